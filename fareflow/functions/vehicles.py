@@ -14,10 +14,10 @@ def standard_vehicle_id(spelling: Column) -> Column:
     gives ``QZV-007`` and ``4512wk`` gives ``WK-4512``. Digits are never cut, since that would
     merge different buses. Text that lacks letters or digits is only upper-cased and stripped.
     """
-    upper = F.upper(spelling)
+    upper, nothing = F.upper(spelling), F.lit("")
     letters = F.regexp_extract(upper, "[A-Z]{1,3}", 0)
     digits = F.regexp_extract(spelling, r"\p{Nd}+", 0)
-    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(3)), "0")
-    incomplete = (letters == "") | (digits == "")
-    stripped = F.btrim(upper, F.lit(WHITE_SPACE))
-    return F.when(incomplete, stripped).otherwise(F.concat(letters, F.lit("-"), padded))
+    zeros = F.repeat(F.lit("0"), 3 - F.length(digits))
+    # The concatenation is null if either run is missing.
+    rewritten = F.concat(F.nullif(letters, nothing), F.lit("-"), zeros, F.nullif(digits, nothing))
+    return F.coalesce(rewritten, F.btrim(upper, F.lit(WHITE_SPACE)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.operators.dedup import keep_first
 from fareflow.operators.graphs import both_ways, connected_components
 from fareflow.scratch import Scratch
 
@@ -10,7 +11,7 @@ from fareflow.scratch import Scratch
 NOISE = 1e-12
 
 
-def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-4) -> DataFrame:
+def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 5e-4) -> DataFrame:
     """Improve a split (``node``, ``community``) of a graph (``src``, ``dst``, ``weight``).
 
     Modularity never falls. In the result every community is connected and named after its
@@ -20,10 +21,10 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.materialize(both_ways(edges))
         total = links.agg(F.sum("weight")).first()[0] or 1
-        links = links.withColumn("weight", F.col("weight") / total)
         members, connected = _split_disconnected(links, start), True
         while True:
-            changes = scratch.materialize(_compatible(_gainful_changes(links, members, min_gain)))
+            options = _ties_abroad(links, members, total)
+            changes = scratch.materialize(_compatible(_gainful_changes(options, min_gain)))
             if not changes.isEmpty():
                 members, connected = scratch.materialize(_apply(members, changes)), False
             elif connected:
@@ -46,56 +47,80 @@ def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
     return parts.withColumnRenamed("component", "community")
 
 
-def _gainful_changes(links: DataFrame, members: DataFrame, min_gain: float) -> DataFrame:
-    """Moves of a ``mover``, or of a whole community (null), from ``source`` to ``target``.
+def _ties_abroad(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Per node and other community that it is linked to, the weights that decide a change.
 
-    Weights are shares of the total. Only linked communities are tried: a node's best place is
-    always beside one of its neighbours.
+    All are shares of ``total``. Unlinked communities need no row: a node's best place is always
+    beside one of its neighbours.
     """
     at_home = F.col("source") == F.col("target")
     ties = _with_communities(links, members).groupBy("src", "source", "target")
-    ties = ties.agg(F.sum("weight").alias("tie"))
-    volumes = ties.groupBy("source").agg(F.sum("tie"))
-    node = Window.partitionBy("src")
-    options = (
-        ties.withColumn("degree", F.sum("tie").over(node))
-        .withColumn("home_tie", F.sum(F.when(at_home, F.col("tie")).otherwise(0)).over(node))
+    ties = ties.agg(F.sum("weight").alias("weight"))
+    volumes = ties.groupBy("source").agg(F.sum("weight") / total)
+    node, weight = Window.partitionBy("src"), F.col("weight")
+    shares = {
+        "tie": weight / total,
+        "degree": F.sum(weight).over(node) / total,
+        "home_tie": F.sum(F.when(at_home, weight).otherwise(0)).over(node) / total,
+    }
+    return (
+        ties.withColumns(shares)
         .where(~at_home)
         .join(volumes.toDF("source", "source_volume"), "source")
         .join(volumes.toDF("target", "target_volume"), "target")
     )
 
-    def change(mover: Column, gain: Column) -> list[Column | str]:
-        return [(2 * gain).alias("gain"), "source", "target", mover.alias("mover")]
+
+def _gainful_changes(options: DataFrame, min_gain: float) -> DataFrame:
+    """Moves of a ``mover``, or of a whole community (null), from ``source`` to ``target``."""
+
+    def change(mover: Column, volume: Column, surplus: Column) -> list[Column | str]:
+        moved = mover.alias("mover"), volume.alias("volume")
+        return ["source", "target", *moved, (2 * surplus).alias("gain")]
 
     extra_volume = F.col("target_volume") - F.col("source_volume") + F.col("degree")
-    move_gain = F.col("tie") - F.col("home_tie") - F.col("degree") * extra_volume
-    moves = options.select(change(F.col("src"), move_gain))
+    surplus = F.col("tie") - F.col("home_tie") - F.col("degree") * extra_volume
+    moves = options.select(change(F.col("src"), F.col("degree"), surplus))
+    best_moves = keep_first(moves, ["mover"], F.desc("gain"), "target")
+    expected_tie = F.col("source_volume") * F.col("target_volume")
     mergers = (
-        options.where(F.col("source") > F.col("target"))
-        .groupBy("source", "target")
-        .agg((F.sum("tie") - F.max("source_volume") * F.max("target_volume")).alias("surplus"))
-        .select(change(F.lit(None), F.col("surplus")))
+        options.where(F.struct("source_volume", "source") < F.struct("target_volume", "target"))
+        .groupBy("source", "target", "source_volume", "target_volume")
+        .agg(F.sum("tie").alias("tie"))
+        .select(change(F.lit(None), F.col("source_volume"), F.col("tie") - expected_tie))
     )
-    return moves.where(F.col("gain") > min_gain).union(mergers.where(F.col("gain") > NOISE))
+    return best_moves.where(F.col("gain") > min_gain).union(mergers.where(F.col("gain") > NOISE))
 
 
 def _compatible(changes: DataFrame) -> DataFrame:
-    """The changes that are the best for both of their communities. Their gains add up."""
-    affected = F.explode(F.array("source", "target")).alias("community")
+    """Changes that together are sure to raise modularity; the best of all is always among them.
+
+    A community either gives or takes, whichever its best change does, and one that merges away
+    does nothing else. Changes then harm each other only by moving volume out of, or into, the same
+    community, so each must still gain after all the better ones there have been made.
+    """
+    ends = F.explode(F.create_map(F.lit(True), "source", F.lit(False), "target"))
+    queue = Window.partitionBy("community").orderBy(F.desc("gain"), "source", "target", "mover")
+    same_way = F.col("gives") == F.first("gives").over(queue)
+    is_merger = F.col("mover").isNull()
+    clashes = F.col("gives") & (is_merger | F.first(is_merger).over(queue))
+    allowed = (F.row_number().over(queue) == 1) | (same_way & ~clashes)
+    ahead = F.sum(F.when(F.col("allowed"), F.col("volume"))).over(queue) - F.col("volume")
     return (
-        changes.select(affected, F.struct("gain", "source", "target", "mover").alias("change"))
-        .groupBy("community")
-        .agg(F.max("change").alias("change"))
-        .groupBy("change.source", "change.target", "change.mover")
-        .count()
-        .where(F.col("count") == 2)
-        .drop("count")
+        changes.select("*", ends.alias("gives", "community"))
+        .withColumn("allowed", allowed)
+        .withColumn("harm", 2 * F.col("volume") * ahead)
+        .groupBy("source", "target", "mover")
+        .agg((F.bool_and("allowed") & (F.max("gain") - F.sum("harm") > NOISE)).alias("safe"))
+        .where("safe")
     )
 
 
 def _apply(members: DataFrame, changes: DataFrame) -> DataFrame:
-    goes = F.col("mover").isNull() | (F.col("mover") == F.col("node"))
-    community = F.coalesce(F.when(goes, F.col("target")), "community")
-    joined = members.join(changes.withColumnRenamed("source", "community"), "community", "left")
-    return joined.select("node", community.alias("community"))
+    moves = changes.select("mover", "target").toDF("node", "moved_to")
+    mergers = changes.where(F.col("mover").isNull()).select("source", "target")
+    return (
+        members.join(moves, "node", "left")
+        .join(mergers.toDF("community", "merged_into"), "community", "left")
+        .select("node", F.coalesce("moved_to", "merged_into", "community").alias("community"))
+    )

@@ -11,7 +11,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> Da
 
     Spark plans a filter on rank 1 as a group limit before the shuffle as well as after it, so a
     key with a billion copies sends one row per map task. Unlike ``min_by`` over a struct, this
-    form also lets unused columns be pruned down to the scan.
+    form also lets unused columns be pruned down to the scan. Name the most varied key first:
+    Spark's sort is fast only on its leading column.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")

@@ -65,7 +65,7 @@ def _is_stars(links: DataFrame) -> bool:
     return nodes.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node``; ``weight`` must be positive.
 
     A node without outgoing edges hands its score to all nodes evenly. That only rescales the
@@ -122,7 +122,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
                 .where(F.col("src") != F.col("dst"))
                 .select("src", "dst", F.col("length") + F.col("hop"), F.lit(legs))
             )
-            best = F.min(F.struct("length", "legs")).alias("best")
-            merged = paths.union(longer).groupBy("src", "dst").agg(best)
-            paths = scratch.materialize(merged.select("src", "dst", "best.*"))
+            known = F.min(F.when(F.col("legs") < legs, F.col("length")))
+            fewest = F.when(F.min("length") == known, F.min("legs")).otherwise(legs)
+            pairs = paths.union(longer).groupBy("src", "dst")
+            paths = scratch.materialize(
+                pairs.agg(F.min("length").alias("length"), fewest.alias("legs"))
+            )
         return materialize(paths)

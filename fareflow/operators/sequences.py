@@ -34,7 +34,7 @@ def with_neighbours(
     """
     if slice_by is None:
         slice_by = time_slot(F.col(order[0]), SLICE)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     across = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
 
     near, far = {}, {}

@@ -50,7 +50,7 @@ def repeated_charges(taps: DataFrame) -> DataFrame:
     paid = rider_taps(taps).where(F.col("gate_in_boo") & (F.col("fare") > 0))
     placed = paid.where(F.coalesce("shelter_name_var", "no_body_var").isNotNull())
     order = [TIME, "line_no"]
-    history = with_neighbours(placed, ["feed", CARD, "place"], order, previous=order)
+    history = with_neighbours(placed, [CARD, "feed", "place"], order, previous=order)
     return history.where(F.col(TIME) - F.col("previous")[TIME] <= REPEAT_WINDOW).select(
         "feed",
         "line_no",

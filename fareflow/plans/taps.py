@@ -53,7 +53,7 @@ def is_feed(feed: Feed) -> Column:
 
 def first_copies(stacked: DataFrame) -> DataFrame:
     """Per feed, the row of each ``uuid`` that stands first in the feed. Null is one id."""
-    return keep_first(stacked, ["feed", "uuid"], "line_no")
+    return keep_first(stacked, ["uuid", "feed"], "line_no")
 
 
 def is_successful() -> Column:

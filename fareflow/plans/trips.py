@@ -24,7 +24,7 @@ from fareflow.sources.tables import read_table
 LONGEST_RIDE = timedelta(hours=3)
 LONGEST_TRANSFER = timedelta(minutes=45)
 
-_RIDER = ("feed", CARD)
+_RIDER = (CARD, "feed")
 _IN_FEED_ORDER = (TIME, "line_no")
 
 
@@ -155,7 +155,7 @@ def chain_journeys(taps: DataFrame) -> DataFrame:
     }
     slots = (
         rider_taps(taps)
-        .groupBy(CARD, time_slot(F.col(TIME), LONGEST_TRANSFER).alias("slot"))
+        .groupBy(time_slot(F.col(TIME), LONGEST_TRANSFER).alias("slot"), CARD)
         .agg(
             F.min(F.struct(*TAP_ORDER, "gate_in_boo")).alias("first"),
             F.max(TIME).alias("ended_at"),

@@ -14,7 +14,7 @@ from fareflow.schemas import DATE, FEEDS, FLAG, HALTE, LONG, TEXT, TIMESTAMP, Fe
 from fareflow.sources.batches import AppendTable
 from fareflow.streaming.runner import start_batches
 
-_ID = ("feed", "uuid")
+_ID = ("uuid", "feed")
 
 
 def arriving_taps(
