@@ -21,9 +21,14 @@ _NUMBER = r"\A-?\d+(\.\d+)?\z"
 _FALSE = r"\A((?i)false|-?0+(\.0+)?)\z"
 
 
+def _is_null_token(text: Column) -> Column:
+    # With isin, the code generated for a whole row grows too long for the JVM to compile.
+    return F.array_contains(F.lit(list(NULL_TOKENS)), text)
+
+
 def without_null_tokens(text: Column) -> Column:
     """Null for a spelling of "missing"; any other text as it is, untrimmed."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~_is_null_token(text), text)
 
 
 def parse_time(text: Column) -> Column:
@@ -72,5 +77,5 @@ def can_be_unreadable(kind: DataType) -> bool:
 
 
 def is_unreadable(text: Column, kind: DataType) -> Column:
-    """True for a field that is not missing and yet is no value of its declared type."""
-    return without_null_tokens(text).isNotNull() & parse(text, kind).isNull()
+    """Whether a field is neither missing nor a value of its declared type; null for null."""
+    return parse(text, kind).isNull() & ~_is_null_token(text)

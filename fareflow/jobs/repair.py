@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.combine import union_labelled
-from fareflow.plans.deliveries import has_unreadable_field, judge_lines, unreadable_fields
+from fareflow.plans.deliveries import (
+    has_unreadable_field,
+    judge_lines,
+    type_lines,
+    unreadable_fields,
+)
 from fareflow.plans.taps import TIME
 from fareflow.schemas import BUS, BUS_LINES, FEEDS, Feed
 from fareflow.scratch import Scratch, materialize
@@ -31,7 +36,7 @@ def quarantine_bad_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_bus_lines(lines: DataFrame, recovered: TableStore, quarantine: TableStore) -> DataFrame:
     """Store a damaged bus file's readable taps and its broken lines; return all lines, judged."""
-    judged = materialize(judge_lines(lines, BUS))
+    judged = type_lines(materialize(judge_lines(lines, BUS)), BUS)
     recovered.replace(BUS.table, judged.where(F.col("verdict") == "ok"))
     quarantine.replace(BUS_LINES, judged.where(F.col("verdict").isin("malformed", "unreadable")))
     return judged

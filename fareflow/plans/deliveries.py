@@ -22,7 +22,7 @@ def _checks(schema: StructType) -> dict[str, Column]:
 
 def has_unreadable_field(schema: StructType) -> Column:
     """True for a row of text in which some field is no value of its type in ``schema``."""
-    return reduce(or_, _checks(schema).values(), F.lit(False))
+    return reduce(or_, _checks(schema).values(), F.lit(False)).eqNullSafe(True)
 
 
 def type_fields(text: DataFrame, schema: StructType) -> DataFrame:
@@ -45,33 +45,46 @@ def unreadable_fields(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select("line_no", F.inline(F.array(*findings))).dropna(subset="raw_value")
 
 
+def _split_line(line: Column, fields: int) -> Column:
+    """The unquoted fields of a CSV line, or null unless it has exactly ``fields`` proper ones."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    plain = F.when(commas == fields - 1, F.split(line, ","))
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\z")
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), plain).when(well_formed, F.transform(pieces, unquoted))
+
+
+def _with_field_columns(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.withColumns({name: F.get("fields", n) for n, name in enumerate(feed.fields.names)})
+
+
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add a ``verdict`` to each ``raw_line`` of a damaged file, and its typed fields if "ok".
+    """Add a ``verdict`` to each ``raw_line`` of a damaged file, and its ``fields`` if it is "ok".
 
     The other verdicts are "blank", "header", "malformed" and "unreadable". Each line is matched
     alone, where a CSV reader would let one stray quote swallow the lines after it.
     """
     names, line = feed.fields.names, F.col("raw_line")
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
     verdict = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == ",".join(names), "header")
-        .when(F.col("_fields").isNull(), "malformed")
+        .when(F.col("fields").isNull(), "malformed")
         .when(has_unreadable_field(feed.fields), "unreadable")
         .otherwise("ok")
     )
-    text = (
-        lines.withColumn("_fields", F.when(well_formed, pieces))
-        .withColumns({name: unquoted(F.get("_fields", i)) for i, name in enumerate(names)})
-        .withColumn("verdict", verdict)
-        .drop("_fields")
-    )
-    is_ok = F.col("verdict") == "ok"
-    typed = type_fields(text, feed.fields)
-    return typed.withColumns({name: F.when(is_ok, F.col(name)) for name in names})
+    text = _with_field_columns(lines.withColumn("fields", _split_line(line, len(names))), feed)
+    fields = F.when(F.col("verdict") == "ok", F.col("fields")).alias("fields")
+    return text.withColumn("verdict", verdict).select(*lines.columns, "verdict", fields)
+
+
+def type_lines(judged: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the ``fields`` of judged lines by typed columns, all null unless a line is "ok"."""
+    typed = type_fields(_with_field_columns(judged, feed), feed.fields)
+    is_ok = F.col("fields").isNotNull()
+    blanked = {name: F.when(is_ok, F.col(name)) for name in feed.fields.names}
+    return typed.withColumns(blanked).drop("fields")
