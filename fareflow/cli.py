@@ -109,14 +109,16 @@ def _fresh_route_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_daily(spark: SparkSession, args: Namespace) -> dict:
     """Ingest, transform and publish, as one run that can be resumed."""
-    staging, tables = _store(spark, args, args.staging), _store(spark, args, args.tables, ReportFolder)
+    staging = _store(spark, args, args.staging)
+    tables = _store(spark, args, args.tables, ReportFolder)
     places = _inputs(spark, args), staging, args.csv, tables, args.quarantine
     return daily_refresh(_run(spark, args), *places, args.replace, args.stop_after)
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> dict:
     """Replace the staging tables with the typed CSV inputs."""
-    stage = partial(ingest, _inputs(spark, args), _store(spark, args, args.staging), args.quarantine)
+    staging = _store(spark, args, args.staging)
+    stage = partial(ingest, _inputs(spark, args), staging, args.quarantine)
     return _run(spark, args).execute({"ingest": stage})
 
 
@@ -129,7 +131,8 @@ def run_transform(spark: SparkSession, args: Namespace) -> dict:
 
 def run_publish(spark: SparkSession, args: Namespace) -> dict:
     """Write computed reports to their CSV outputs and tables."""
-    results, tables = _store(spark, args, args.reports), _store(spark, args, args.tables, ReportFolder)
+    results = _store(spark, args, args.reports)
+    tables = _store(spark, args, args.tables, ReportFolder)
     return publish(_run(spark, args), results, args.csv, tables, args.quarantine, args.replace)
 
 

@@ -53,7 +53,8 @@ class TapStore:
         """
         table = self.table(feed)
         batch = table.next_batch()
-        new = keep_first(typed, ["uuid"], "line_no").withColumn("tanggal", service_date(F.col(TIME)))
+        dated = typed.withColumn("tanggal", service_date(F.col(TIME)))
+        new = keep_first(dated, ["uuid"], "line_no")
         with Scratch(self.spark) as scratch:
             if batch > 0:
                 new = scratch.materialize(new)

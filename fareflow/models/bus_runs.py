@@ -103,7 +103,8 @@ def order_stops(visits: DataFrame) -> DataFrame:
         visits.withColumn("last", F.lag(F.struct(*visits.columns)).over(shift))
         .where(is_driven)
         .groupBy(
-            F.least(last["stop"], "stop").alias("src"), F.greatest(last["stop"], "stop").alias("dst")
+            F.least(last["stop"], "stop").alias("src"),
+            F.greatest(last["stop"], "stop").alias("dst"),
         )
         .agg(F.percentile_approx(seconds, 0.25).alias("length"))
     )

@@ -62,7 +62,8 @@ class DurationModel:
         shelters = materialize(located_taps(trips).groupBy("origin").agg(*position))
         log_time = F.log1p("seconds")
         line = F.regr_intercept(log_time, "log_km"), F.regr_slope(log_time, "log_km")
-        intercept, slope, usual = _with_features(trips, shelters).agg(*line, _median(log_time)).first()
+        fitted = _with_features(trips, shelters).agg(*line, _median(log_time))
+        intercept, slope, usual = fitted.first()
         on_line = F.lit(intercept) + F.col("log_km") * F.lit(slope)
         model = cls(shelters, F.coalesce(on_line, F.lit(usual or 0.0)))
         for keys, half_belief in _CORRECTIONS.items():
@@ -81,7 +82,8 @@ class DurationModel:
     def _estimate(self, trips: DataFrame) -> DataFrame:
         rows = _with_features(trips, self.shelters).withColumn("estimate", self.by_distance)
         for correction in self.corrections:
-            rows = rows.join(correction, correction.drop("shift").columns, "left").fillna(0, "shift")
+            keys = correction.drop("shift").columns
+            rows = rows.join(correction, keys, "left").fillna(0, "shift")
             rows = rows.withColumn("estimate", F.col("estimate") + F.col("shift")).drop("shift")
         return rows
 

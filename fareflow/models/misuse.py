@@ -37,7 +37,8 @@ def warning_signs(taps: DataFrame) -> DataFrame:
     was_located = is_position(before["latitude"], before["longitude"])
     jump = F.col("balance_before_int") - before["balance_after_int"]
     deducted = F.col("balance_before_int") - F.col("balance_after_int")
-    enters_again = before["gate_in_boo"] & F.col("gate_in_boo") & (before["place"] == F.col("place"))
+    same_place = before["place"] == F.col("place")
+    enters_again = before["gate_in_boo"] & F.col("gate_in_boo") & same_place
     events = {
         "impossible_moves": located & was_located & is_too_fast(),
         "balance_losses": jump < 0,
@@ -72,7 +73,7 @@ def rank_by_surprise(cards: DataFrame) -> DataFrame:
         sign: _surprise(F.col(sign), F.col(base) * (rate or 0.0))
         for (sign, base), rate in zip(SIGNS.items(), rates)
     }
-    named = [F.struct(part.alias("part"), F.lit(sign).alias("sign")) for sign, part in parts.items()]
+    named = [F.struct(parts[sign].alias("part"), F.lit(sign).alias("sign")) for sign in SIGNS]
     scored = cards.withColumn("score", F.round(sum(parts.values()), 6)).withColumn(
         "main_sign", F.when(F.col("score") > 0, F.greatest(*named)["sign"])
     )

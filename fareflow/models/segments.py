@@ -2,13 +2,13 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import is_weekend
 from fareflow.plans.taps import CARD, TIME, is_feed, read_taps, rider_taps
 from fareflow.schemas import BUS
-from fareflow.scratch import Scratch, materialize
+from fareflow.scratch import materialize
 from fareflow.session import side_by_side
 
 MIN_ENTRIES = 5
@@ -33,19 +33,20 @@ def travel_habits(taps: DataFrame) -> DataFrame:
 
 def assign_segments(habits: DataFrame, segments: int = 5) -> DataFrame:
     """Add each card's ``segment``. Cards with equal habits enter the fit as one weighted point."""
-    habits = materialize(habits)
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
-    shares = habits.drop(CARD).columns
+    habits, shares = materialize(habits), habits.drop(CARD).columns
+    points = materialize(habits.groupBy(*shares).count())
+    if points.count() <= segments:
+        own_segment = F.rank().over(Window.orderBy(*shares)) - 1
+        numbered = points.withColumn("segment", own_segment)
+        return habits.join(numbered, shares).select(*habits.columns, "segment")
+
     as_vector = VectorAssembler(inputCols=shares, outputCol="features")
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=200, tol=5e-4)
-    with Scratch(habits.sparkSession) as scratch:
-        points = as_vector.transform(scratch.materialize(habits.groupBy(*shares).count()))
 
-        def fit(seed: int) -> KMeansModel:
-            return k_means.copy().setSeed(seed).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=200, tol=5e-4)
+        return k_means.setPredictionCol("segment").fit(as_vector.transform(points))
 
-        fits = side_by_side(habits.sparkSession, fit, SEEDS).values()
+    fits = side_by_side(habits.sparkSession, fit, SEEDS).values()
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(as_vector.transform(habits)).drop("features")
 

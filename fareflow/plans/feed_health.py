@@ -87,7 +87,8 @@ def daytime_gaps(shelter_rows: DataFrame) -> DataFrame:
         )
         .agg(F.min(TIME).alias("silent_until"), F.max(TIME).alias("last_tap"))
     )
-    heard_last = F.lag("last_tap").over(Window.partitionBy("shelter_name", "tanggal").orderBy("hour"))
+    day = Window.partitionBy("shelter_name", "tanggal").orderBy("hour")
+    heard_last = F.lag("last_tap").over(day)
     return (
         hours.select("shelter_name", heard_last.alias("silent_from"), "silent_until")
         .withColumn("seconds", whole_seconds(F.col("silent_from"), F.col("silent_until")))

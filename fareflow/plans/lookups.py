@@ -47,7 +47,8 @@ def distinct_routes(assignments: DataFrame) -> DataFrame:
 def sole_routes(assignments: DataFrame) -> DataFrame:
     """The ``route_code`` of each vehicle-day that has exactly one."""
     days = assignments.dropna().groupBy(*VEHICLE_DAY)
-    span = days.agg(F.min("rute_realisasi").alias("route_code"), F.max("rute_realisasi").alias("to"))
+    route = F.col("rute_realisasi")
+    span = days.agg(F.min(route).alias("route_code"), F.max(route).alias("to"))
     return span.where(F.col("route_code") == F.col("to")).drop("to")
 
 

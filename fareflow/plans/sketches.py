@@ -77,7 +77,8 @@ def corridor_overlap(shelter_taps: DataFrame, corridors: DataFrame) -> DataFrame
     return (
         pairs.join(sketches.toDF("corridor_a", "riders_a"), "corridor_a")
         .join(sketches.toDF("corridor_b", "riders_b"), "corridor_b")
-        .select("corridor_a", "corridor_b", either.alias("either_cards"), both.alias("shared_cards"))
+        .select("corridor_a", "corridor_b", either, both)
+        .toDF("corridor_a", "corridor_b", "either_cards", "shared_cards")
         .withColumn("shared_cards", F.least("shared_cards", "either_cards"))
     )
 

@@ -1,7 +1,8 @@
 -- uses: rider_taps
 WITH marked AS (
     SELECT *, coalesce(
-        waktu_transaksi > lag(waktu_transaksi) OVER (PARTITION BY card_number_var ORDER BY card_step)
+        waktu_transaksi
+        > lag(waktu_transaksi) OVER (PARTITION BY card_number_var ORDER BY card_step)
             + if(is_entry, INTERVAL 45 MINUTE, INTERVAL 3 HOUR), true) AS opens
     FROM rider_taps
 ), numbered AS (

@@ -15,7 +15,7 @@ WITH unlisted AS (
 ), compared AS (
     SELECT raw_name, matched_name,
            array_to_string(letters, '') AS wide,
-           array_to_string([chr(i::INTEGER) FOR i IN generate_series(1, len(letters))], '') AS narrow,
+           array_to_string([chr(i::INTEGER + 1) FOR i IN range(len(letters))], '') AS narrow,
            levenshtein(translate(typed, wide, narrow), translate(meant, wide, narrow)) AS distance
     FROM spelled
 )

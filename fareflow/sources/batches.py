@@ -81,7 +81,7 @@ class UpsertTable:
         return self._log("changes").next_batch()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or was ``before`` a batch; if given, only the keys of ``matching``."""
+        """The table as it is, or was ``before`` a batch; optionally only keys ``matching`` has."""
         snapshot, later = self._live_batches(before)
         base, changes = self._log("snapshots").read(snapshot), self._log("changes").read(later)
         if matching is not None:

@@ -62,7 +62,8 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_report_csv(report: Report, rows: DataFrame, csv_dir: str) -> None:
     """Replace a report's CSV output with its rows in key order, without audit columns."""
-    write_csv(rows.select(*report.schema.names).orderBy(*report.keys), _report_path(report, csv_dir))
+    in_order = rows.select(*report.schema.names).orderBy(*report.keys)
+    write_csv(in_order, _report_path(report, csv_dir))
 
 
 def read_report_csv(spark: SparkSession, report: Report, csv_dir: str) -> DataFrame:

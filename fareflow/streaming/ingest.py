@@ -13,7 +13,7 @@ from fareflow.sources.csv import READ_OPTIONS
 from fareflow.streaming.runner import start_batches
 
 
-@dataclass(frozen=True)
+@dataclass
 class IngestStream:
     """One feed's ingest into ``root``, a folder that the other streams can read taps from."""
 

@@ -73,7 +73,8 @@ class TapStream(ABC):
     ) -> StreamingQuery:
         """Start or resume. Without an ``interval``, absorb the files that have landed and stop."""
         arriving = arriving_taps(self.spark, landing_dir, self.feeds, files_per_batch)
-        counted, checkpoint_dir = with_copy_counts(arriving, self.columns), f"{self.root}/_checkpoint"
+        counted = with_copy_counts(arriving, self.columns)
+        checkpoint_dir = f"{self.root}/_checkpoint"
         return start_batches(counted, self.absorb, checkpoint_dir, interval, newly_accepted)
 
     @abstractmethod

@@ -16,7 +16,18 @@ from fareflow.plans.reports import (
     with_measures,
 )
 from fareflow.plans.taps import CARD, TAP_ORDER, TIME, filled, rider_taps
-from fareflow.schemas import BUS, BY_CARD_TYPE, BY_FARE, BY_ROUTE, HALTE, LONG, TEXT, TIMESTAMP, Report, layout
+from fareflow.schemas import (
+    BUS,
+    BY_CARD_TYPE,
+    BY_FARE,
+    BY_ROUTE,
+    HALTE,
+    LONG,
+    TEXT,
+    TIMESTAMP,
+    Report,
+    layout,
+)
 from fareflow.sources.batches import UpsertTable
 from fareflow.streaming.taps import TapStream
 

@@ -17,9 +17,12 @@ PAUSES = [0, 0, 0.5, 20, 59.999999, 60, 60.000001, 300, 900, 2700, 2700.5, 3600,
 LAGS = [-3600.5, -0.5, 0, 1.5, 90, 3600, 34200, 86400 * 3]
 
 CARDS = ["9000"] * 6 + ["007", "7", "7 ", "", "a", "A", "9" * 101, *"bcdefg", None]
-CARD_TYPES = ["Pass", "Pass ", "PASS", "Tésk", 'a,"b"', "NA", "", "🚌" * 50, "x" * 51, "UNKNOWN", None]
-VEHICLES = ["AB 1", "ab1_b", "ABCD-0001", "4512wk", "WK4512", "\tspare\xa0", "  ", "42", "AB１", None]
-SHELTERS = ["Quay", "Hill", "Park", "Yard", "Öst", "Ab", "quay ", "Hlil", "Ost", "", "UNKNOWN", None]
+CARD_TYPES = ["Pass", "Pass ", "PASS", "Tésk", 'a,"b"', "NA", ""]
+CARD_TYPES += ["🚌" * 50, "x" * 51, "UNKNOWN", None]
+VEHICLES = ["AB 1", "ab1_b", "ABCD-0001", "4512wk", "WK4512"]
+VEHICLES += ["\tspare\xa0", "  ", "42", "AB１", None]
+SHELTERS = ["Quay", "Hill", "Park", "Yard", "Öst"]
+SHELTERS += ["Ab", "quay ", "Hlil", "Ost", "", "UNKNOWN", None]
 STATUSES = ["S"] * 20 + ["F", "P", "s", "S ", "S" * 11, None]
 FARES = [3500, 3500, 1800, 0, -900, None]
 BALANCES = [0, 1800, 3500, 5300, 2**31 - 1, 2**31, -(2**31) - 1, None]
@@ -124,7 +127,8 @@ def _damaged_lines(chance: random.Random, delivery: list[dict]) -> list[tuple]:
 
 def _assignments(chance: random.Random) -> list[tuple]:
     days = [START.date() + timedelta(offset) for offset in range(-12, 30)]
-    texts = [f"{day.month}/{day.day}/{day.year}" for day in days] + [f"{day:%m/%d/%Y}" for day in days]
+    texts = [f"{day.month}/{day.day}/{day.year}" for day in days]
+    texts += [f"{day:%m/%d/%Y}" for day in days]
     texts += ["2/30/2026", "23/3/2026", "3/8/26", " 3/8/2026", "2026-03-08", "pending", None]
     vehicles = ["AB1_A", "AB-001", "abc 0001", "wk 4512-", "SPARE", " ", "ZZ9", None]
     routes = ["1", "1", "2", "10", "B21", "b21", "N0", "GONE", None]
@@ -145,7 +149,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     staged, delivered = _taps(chance, 320, "u"), _taps(chance, 80, "d")
     tables = {feed.table: staged[feed.name] for feed in FEEDS}
     for feed in FEEDS:
-        late = [row for row in delivered[feed.name] if row["waktu_transaksi"] != datetime(2000, 1, 1)]
+        reset = datetime(2000, 1, 1)
+        late = [row for row in delivered[feed.name] if row["waktu_transaksi"] != reset]
         tables[feed.delivery] = [_as_text(chance, row) for row in late]
     return tables | {
         "bus_csv_lines": _damaged_lines(chance, tables[BUS.delivery]),

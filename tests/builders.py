@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareflow.jobs.ingest import INPUTS
 from fareflow.plans.taps import accepted_taps, stack_feeds
 from fareflow.schemas import BUS, HALTE, REPORTS, TABLES
 
@@ -88,7 +89,7 @@ def write_tables(folder: Path, **tables: list) -> str:
 def write_csv_file(path: Path, columns: list[str], records: list, line_end: str = "\n") -> None:
     """One CSV file, written by Python's own CSV writer."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    listed = [[row.get(name) for name in columns] if isinstance(row, dict) else row for row in records]
+    listed = [list(map(row.get, columns)) if isinstance(row, dict) else row for row in records]
     with path.open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([columns, *listed])
 
@@ -101,3 +102,12 @@ def read_csv_output(folder: Path) -> list[list[str]]:
             header, *body = csv.reader(file)
         records += body if records else [header, *body]
     return records
+
+
+def write_inputs(folder: Path, inputs: dict[str, list]) -> str:
+    """An input folder of CSV files, with the columns in reverse to show that names decide."""
+    for name, records in inputs.items():
+        names = INPUTS[name].names
+        named = [row if isinstance(row, dict) else dict(zip(names, row)) for row in records]
+        write_csv_file(folder / f"{name}.csv", names[::-1], named)
+    return str(folder)

@@ -25,7 +25,8 @@ def exact_page_rank(edges: Edges, damping: float = 0.85) -> dict:
         weights[nodes.index(b), nodes.index(a)] += weight
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    base = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(system, base)))
 
 
 def modularity(edges: Edges, community: dict) -> float:

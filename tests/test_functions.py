@@ -31,8 +31,8 @@ def test_vehicle_ids(spark):
         "ß1": "SS-001",
         "é1": "É1",
         "\tspare\xa0": "SPARE",
-        "\x1c a b　\x85": "A B",
-        "​spare": "​SPARE",
+        "\x1c a b\u3000\x85": "A B",
+        "\u200bspare": "\u200bSPARE",
         "42": "42",
         "  ": "",
         None: None,
@@ -84,7 +84,8 @@ def test_only_false_and_zero_are_false(spark):
 
 def test_seconds_ignore_daylight_saving_and_go_down(spark):
     start = datetime(2026, 3, 8, 1, 30)
-    expected = {start + timedelta(seconds=s): w for s, w in {7200: 7200, 3600.9: 3600, -0.5: -1}.items()}
+    whole = {7200: 7200, 3600.9: 3600, -0.5: -1}
+    expected = {start + timedelta(seconds=exact): whole[exact] for exact in whole}
     since = clock.local_time(start)
     assert_maps(spark, lambda time: clock.whole_seconds(since, time), expected, "timestamp_ntz")
 

@@ -18,22 +18,26 @@ FLOWS = "od_matrix", "SELECT origin, destination, trips FROM od_matrix"
 
 def test_components_of_a_long_shuffled_chain_a_star_and_strays(spark, many_partitions):
     chain = random.Random(3).sample(range(150), 150)
-    edges = [*pairwise(chain), *[(230, n) for n in range(200, 230)], (300, 300), (301, 302), (302, 301)]
+    star = [(230, n) for n in range(200, 230)]
+    edges = [*pairwise(chain), *star, (300, 300), (301, 302), (302, 301)]
     nodes = sorted({node for edge in edges for node in edge} | {400})
     found = connected_components(
-        frame(spark, "node int", [(node,) for node in nodes]), frame(spark, "src int, dst int", edges)
+        frame(spark, "node int", [(node,) for node in nodes]),
+        frame(spark, "src int, dst int", edges),
     )
     assert dict(rows(found)) == components(nodes, edges)
 
 
 def test_page_rank_with_a_dead_end_a_source_and_a_separate_cycle(spark):
-    edges = [("a", "b", 3), ("a", "end", 1), ("b", "a", 1), ("in", "a", 9), ("x", "y", 1), ("y", "x", 1)]
+    edges = [("a", "b", 3), ("a", "end", 1), ("b", "a", 1), ("in", "a", 9)]
+    edges += [("x", "y", 1), ("y", "x", 1)]
     found = page_rank(frame(spark, "src string, dst string, weight long", edges))
     assert dict(rows(found)) == pytest.approx(exact_page_rank(edges), abs=1e-8)
 
 
 def test_shortest_paths_prefer_fewer_legs_and_survive_free_cycles(spark):
-    edges = [("a", "b", 0), ("b", "a", 0), ("b", "c", 5), ("a", "c", 5), ("c", "d", 1), ("a", "d", 9)]
+    edges = [("a", "b", 0), ("b", "a", 0), ("b", "c", 5), ("a", "c", 5)]
+    edges += [("c", "d", 1), ("a", "d", 9)]
     assert rows(shortest_paths(frame(spark, "src string, dst string, length long", edges))) == [
         ("a", "b", 0, 1),
         ("a", "c", 5, 1),
@@ -46,7 +50,7 @@ def test_shortest_paths_prefer_fewer_legs_and_survive_free_cycles(spark):
 
 
 def test_fitting_a_flat_matrix_gives_the_product_of_its_margins(spark):
-    cells = [(r, c, 1.0, r_total, c_total) for r, r_total in enumerate([10, 30]) for c, c_total in enumerate([8, 32])]
+    cells = [(r, c, 1.0, [10, 30][r], [8, 32][c]) for r in (0, 1) for c in (0, 1)]
     matrix = frame(spark, "r int, c int, value double, r_total int, c_total int", cells)
     fitted = fit_margins(matrix, "value", {"c": "c_total", "r": "r_total"}, sweeps=1)
     assert [value for *_, value in rows(fitted, "r", "c", "value")] == pytest.approx([2, 8, 6, 24])

@@ -35,7 +35,8 @@ def events(chance):
     """Rows of key, time and serial number, dense enough for ties and for crowded minutes."""
     keys = ["hot"] * 5 + list("abcdefghij")
     times = [at("23:30") + timedelta(seconds=chance.randrange(0, 5400, 15)) for _ in range(900)]
-    return [(chance.choice(keys), time, n) for n, time in enumerate(times)] + [("one", times[0], -1)]
+    lone = ("one", times[0], -1)
+    return [*[(chance.choice(keys), time, n) for n, time in enumerate(times)], lone]
 
 
 def events_frame(spark, events):
@@ -65,7 +66,8 @@ def test_null_keys_match_in_joins(spark):
 
 @pytest.mark.parametrize("wrap", [False, True])
 def test_neighbours_equal_lag_and_lead_over_the_whole_key(spark, events, wrap):
-    table, order = events_frame(spark, [*events, (None, at("01:00"), 1), (None, at("05:00"), 2)]), ["time", "n"]
+    table = events_frame(spark, [*events, (None, at("01:00"), 1), (None, at("05:00"), 2)])
+    order = ["time", "n"]
     found = with_neighbours(table, ["key"], order, previous=["n"], following=["n"], wrap=wrap)
     whole = Window.partitionBy("key").orderBy(*order)
     ahead = F.coalesce(F.lead("n").over(whole), F.first("n").over(whole) if wrap else F.lit(None))
@@ -87,7 +89,12 @@ def test_percentiles_are_exact_for_any_band_width(spark, events, chance, band_wi
     wanted = {"low": 1, "median": 50, "high": 95, "top": 100}
     found = exact_percentiles(table, ["key"], "value", wanted, band_width, sums=["two"])
     assert rows(found) == [
-        (key, len(own), 2 * len(own), *[own[-(-len(own) * p // 100) - 1][0] for p in wanted.values()])
+        (
+            key,
+            len(own),
+            2 * len(own),
+            *[own[math.ceil(len(own) * p / 100) - 1][0] for p in wanted.values()],
+        )
         for key, own in by_key(values).items()
     ]
 
@@ -135,18 +142,23 @@ def test_nearest_site_also_at_the_pole_and_the_date_line(spark, chance):
     def somewhere():
         near = chance.uniform
         seam = (near(-0.01, 0.01), chance.choice([-1, 1]) * near(179.99, 180))
-        return chance.choice([(near(-6.02, -6), near(106, 106.02)), (near(89.99, 90), near(-180, 180)), seam])
+        town, pole = (near(-6.02, -6), near(106, 106.02)), (near(89.99, 90), near(-180, 180))
+        return chance.choice([town, pole, seam])
 
     sites = [(f"site {n:02}", *somewhere()) for n in range(18)]
     sites.append(("twin", *sites[0][1:]))
     points = [(n, *somewhere()) for n in range(400)]
     position = "latitude double, longitude double"
     found = with_nearest_site(
-        frame(spark, f"n int, {position}", points), frame(spark, f"site string, {position}", sites), 500
+        frame(spark, f"n int, {position}", points),
+        frame(spark, f"site string, {position}", sites),
+        max_metres=500,
     )
-    for (_, *point), (_, site, metres) in zip(points, rows(found, "n", "site", "metres"), strict=True):
+    assert found.count() == len(points)
+    for _, *point, site, metres in rows(found):
         distance, name = min((metres_between(point, place), name) for name, *place in sites)
-        assert (site, metres) == ((name, pytest.approx(distance)) if distance <= 500 else (None, None))
+        expected = (name, pytest.approx(distance)) if distance <= 500 else (None, None)
+        assert (site, metres) == expected
 
 
 def test_areas_are_cells_that_touch_by_side_or_corner(spark, chance):

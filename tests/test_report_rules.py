@@ -96,7 +96,7 @@ def test_unreadable_assignment_dates_stop_the_report_by_default(spark):
 
 def test_every_unrouted_tap_has_a_reason_and_revenue_reconciles(spark):
     bus = [tap(n, vehicle=f"AB{n}", fare=10**n) for n in range(4)]
-    assignments = [(TODAY, "AB1", "9"), (TODAY, "AB2", "2"), (TODAY, "AB3", "1"), (TODAY, "AB3", "1")]
+    assignments = [(TODAY, "AB1", "9"), (TODAY, "AB2", "2"), *[(TODAY, "AB3", "1")] * 2]
     known = lookups(spark, assignments, [("1", "One"), ("2", None)])
     outcomes = rows(attribute_taps(accepted(spark, bus), *known), "line_no", "outcome")
     reasons = ["no_assignment", "unknown_route", "unnamed_route", "routed", "routed"]

@@ -42,7 +42,8 @@ def test_distinct_riders_per_period(spark, awkward_dir):
     seen = defaultdict(list)
     for shelter, day, card in rows(read_taps(spark, awkward_dir, HALTE), "place", "tanggal", CARD):
         if day is not None and card is not None:
-            starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1)}
+            monday = day - timedelta(day.weekday())
+            starts = {"day": day, "week": monday, "month": day.replace(day=1)}
             for period in starts.items():
                 seen["UNKNOWN" if shelter is None else shelter, *period].append(card)
     expected = [(*key, len(cards), len(set(cards))) for key, cards in sorted(seen.items())]
@@ -63,7 +64,8 @@ def test_corridor_overlap(spark, awkward_dir):
         riders[code] |= {card for shelter, card in taps if shelter == name}
     codes = sorted(code for code, cards in riders.items() if code is not None and cards)
     assert rows(sketches.approx_corridor_overlap(spark, awkward_dir)) == [
-        (a, b, len(riders[a] | riders[b]), len(riders[a] & riders[b])) for a, b in combinations(codes, 2)
+        (a, b, len(riders[a] | riders[b]), len(riders[a] & riders[b]))
+        for a, b in combinations(codes, 2)
     ]
 
 
@@ -106,7 +108,8 @@ def assert_heavy_cards_are_found(taps) -> None:
 def test_heavy_cards_on_both_sides_of_the_threshold(spark, awkward_dir, many_taps):
     assert_heavy_cards_are_found(read_taps(spark, awkward_dir))
     per_10000 = F.col("line_no") % 10_000
-    planted = F.when(per_10000 < 50, "just in").when(per_10000 < 89, "just out").when(per_10000 < 3400, "hot")
+    planted = F.when(per_10000 < 50, "just in").when(per_10000 < 89, "just out")
+    planted = planted.when(per_10000 < 3400, "hot")
     assert_heavy_cards_are_found(many_taps.withColumn(CARD, F.coalesce(planted, CARD)))
 
 
@@ -123,4 +126,5 @@ def test_panel_cards_keep_all_their_taps(spark, medium_dir):
     chosen = {row[2] for row in panel}
     columns = "feed", "line_no", CARD, "waktu_transaksi", "fare", "gate_in_boo"
     assert chosen and None not in chosen
-    assert panel == [row for row in rows(read_taps(spark, medium_dir), *columns) if row[2] in chosen]
+    every_tap = rows(read_taps(spark, medium_dir), *columns)
+    assert panel == [row for row in every_tap if row[2] in chosen]
