@@ -27,8 +27,9 @@ from fareflow.scratch import Scratch
 from fareflow.session import open_session
 from fareflow.sources.csv import write_csv
 from fareflow.sources.jdbc import Database
-from fareflow.sources.published import ReportFolder
+from fareflow.sources.published import ReportFolder, run_label
 from fareflow.sources.quarantine import set_aside
+from fareflow.sources.spelling import Spelling
 from fareflow.sources.tables import TableFolder
 from fareflow.streaming.ingest import IngestStream
 from fareflow.streaming.taps import CleanTaps
@@ -52,7 +53,11 @@ def _seconds(text: str) -> timedelta:
 OPTIONS = {
     "input": dict(required=True, help="folder with the five CSV inputs"),
     "prefix": dict(default="", help="what the input files' names start with"),
-    "no-line-breaks": dict(action="store_true", help="no tap field holds one; split large files"),
+    "no-line-breaks": dict(action="store_true", help="no field holds one; split large files"),
+    "null-token": dict(action="append", default=[], help="a further spelling of a missing value"),
+    "false-word": dict(action="append", default=[], help="a further spelling of false, such as F"),
+    "time-format": dict(help="Spark pattern of tap times that are not yyyy-MM-dd HH:mm:ss"),
+    "date-format": dict(help="Spark pattern of assignment dates that are not M/d/yyyy"),
     "staging": dict(required=True, help="folder or JDBC URL of the staging tables"),
     "lookups": dict(help="folder or JDBC URL of the lookup tables, if not with the taps"),
     "reports": dict(required=True, help="folder of the computed reports"),
@@ -76,7 +81,8 @@ OPTIONS = {
     "every": dict(type=_seconds, help="seconds between batches; without it, catch up and stop"),
     "output": dict(help="where to write the result; without it, show the first rows"),
 }
-_INPUT = ("input", "prefix", "no-line-breaks")
+_SPELLING = ("null-token", "false-word", "time-format", "date-format")
+_INPUT = ("input", "prefix", "no-line-breaks", *_SPELLING)
 _PUBLISH = ("csv", "tables", "replace")
 _RUN = ("run-log", "run-time", "retries", "retry-delay", "quarantine", "jdbc-options")
 
@@ -86,7 +92,8 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> InputFiles:
-    return InputFiles(spark, args.input, args.prefix, line_breaks=not args.no_line_breaks)
+    spelling = Spelling(args.null_token, args.false_word, args.time_format, args.date_format)
+    return InputFiles(spark, args.input, args.prefix, not args.no_line_breaks, spelling)
 
 
 def _store(spark: SparkSession, args: Namespace, location: str, folder_type: type = TableFolder):
@@ -138,19 +145,20 @@ def run_publish(spark: SparkSession, args: Namespace) -> dict:
 
 def run_increment(spark: SparkSession, args: Namespace) -> dict:
     """Merge delivered taps into the store, and rewrite the reports of the dates they touch."""
-    inputs, store = _inputs(spark, args), TapStore(spark, args.store)
+    run, inputs, store = _run(spark, args), _inputs(spark, args), TapStore(spark, args.store)
 
     def merge() -> dict:
         with Scratch(spark) as scratch:
-            deliveries = {feed: inputs.raw(feed.table, scratch) for feed in FEEDS}
-            return merge_deliveries(store, deliveries, args.quarantine)
+            deliveries = {feed: inputs.typed(feed.table, scratch) for feed in FEEDS}
+            own_quarantine = args.quarantine and f"{args.quarantine}/{run_label(run.time)}"
+            return merge_deliveries(store, deliveries, own_quarantine)
 
     def refresh() -> dict:
         lookups = _route_lookups(inputs.text, args)
         dates = refresh_reports(store, *lookups, Archive(spark, args.archive))
         return {"reports": {"rewritten": sorted(map(str, dates))}}
 
-    return _run(spark, args).execute({"merge": merge, "refresh": refresh})
+    return run.execute({"merge": merge, "refresh": refresh})
 
 
 def run_archive(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +199,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     if args.output is None:
         result.show(truncate=False)
     elif args.output.endswith(".csv"):
-        write_csv(result, args.output, mode="error")
+        write_csv(result, args.output)
     else:
         result.write.parquet(args.output)
 

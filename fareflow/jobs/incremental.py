@@ -12,7 +12,7 @@ from fareflow.jobs.archive import Archive
 from fareflow.jobs.runs import Figures
 from fareflow.operators.combine import join_matching_nulls
 from fareflow.operators.dedup import keep_first
-from fareflow.plans.deliveries import split_readable
+from fareflow.plans.deliveries import Delivery, sort_out, triage
 from fareflow.plans.lookups import read_assignments
 from fareflow.plans.reports import build_reports, stack_reports, tally
 from fareflow.plans.taps import TIME, describe, is_successful, stack_feeds
@@ -68,17 +68,21 @@ class TapStore:
 
 
 def merge_deliveries(
-    store: TapStore, deliveries: Mapping[Feed, DataFrame], quarantine_dir: str | None = None
+    store: TapStore, deliveries: Mapping[Feed, Delivery], quarantine_dir: str | None = None
 ) -> Figures:
-    """Type untyped deliveries and merge them. Without a quarantine, an unreadable row stops it."""
-    parts = {feed: split_readable(text, feed.fields) for feed, text in deliveries.items()}
+    """Merge each feed's readable rows. Without a quarantine, an unreadable row stops all that."""
 
     def check(feed: Feed) -> int:
-        return set_aside(parts[feed][1], feed.delivery, quarantine_dir, shown=["line_no", "uuid"])
+        unreadable = deliveries[feed].unreadable
+        return set_aside(unreadable, feed.delivery, quarantine_dir, shown=["line_no", "uuid"])
 
-    rejected = side_by_side(store.spark, check, parts)
-    inserted = side_by_side(store.spark, lambda feed: store.merge(feed, parts[feed][0]), parts)
-    return {f.table: {"inserted": inserted[f], "set_aside": rejected[f]} for f in deliveries}
+    def merge(feed: Feed) -> dict[str, int]:
+        inserted = store.merge(feed, deliveries[feed].readable)
+        return {"inserted": inserted, "set_aside": rejected[feed]}
+
+    rejected = side_by_side(store.spark, check, deliveries)
+    merged = side_by_side(store.spark, merge, deliveries)
+    return {feed.table: figures for feed, figures in merged.items()}
 
 
 def refresh_reports(
@@ -121,16 +125,22 @@ def _trial_store(spark: SparkSession, data_dir: str) -> TapStore:
     return store
 
 
-def _merge_trial_delivery(store: TapStore, data_dir: str) -> None:
-    deliveries = {feed: read_table(store.spark, data_dir, feed.delivery) for feed in FEEDS}
-    merge_deliveries(store, deliveries, f"{store.root}/quarantine")
+def _merge_trial_delivery(store: TapStore, data_dir: str, times: int = 1) -> None:
+    with Scratch(store.spark) as scratch:
+
+        def typed(feed: Feed) -> Delivery:
+            text = read_table(store.spark, data_dir, feed.delivery)
+            return sort_out(scratch.materialize(triage(text, feed.fields)))
+
+        deliveries = side_by_side(store.spark, typed, FEEDS)
+        for _ in range(times):
+            merge_deliveries(store, deliveries, f"{store.root}/quarantine")
 
 
 def merge_tap_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store of the staged taps after the delivery was merged into it, and then replayed."""
     store = _trial_store(spark, data_dir)
-    for _ in range(2):
-        _merge_trial_delivery(store, data_dir)
+    _merge_trial_delivery(store, data_dir, times=2)
     origin = F.when(F.col("batch") == 0, "staged").otherwise("delivery").alias("origin")
     return store.read().select("feed", origin, "line_no", "uuid", TIME, "fare_int", "status_var")
 

@@ -4,14 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.jobs.runs import Figures
 from fareflow.operators.combine import union_labelled
-from fareflow.plans.deliveries import split_readable, type_fields
+from fareflow.plans.deliveries import Delivery, sort_out, triage, type_fields
 from fareflow.plans.lookups import parse_assignments
 from fareflow.schemas import ASSIGNMENTS, FEEDS, LOOKUPS, as_text
 from fareflow.scratch import Scratch
 from fareflow.session import side_by_side
-from fareflow.sources.csv import read_fields, read_numbered_fields
+from fareflow.sources.csv import ORIGIN, number_records, read_records
 from fareflow.sources.quarantine import set_aside
+from fareflow.sources.spelling import Spelling
 from fareflow.sources.tables import TableStore
 
 INPUTS = {**{feed.table: feed.fields for feed in FEEDS}, **LOOKUPS}
@@ -21,36 +23,48 @@ INPUTS = {**{feed.table: feed.fields for feed in FEEDS}, **LOOKUPS}
 class InputFiles:
     """A folder with ``<prefix><name>.csv`` for each input, as one file or a folder of files.
 
-    Set ``line_breaks`` to False if no tap field holds one; large tap files are then split.
+    Taps are read with their place in the feed, ``line_no``. Set ``line_breaks`` to False if no
+    field holds one; large files are then split among tasks.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
     line_breaks: bool = True
-
-    def raw(self, name: str, scratch: Scratch | None = None) -> DataFrame:
-        """An input's fields as they stand; taps also get their place in the feed, ``line_no``."""
-        path, columns = f"{self.root}/{self.prefix}{name}.csv", INPUTS[name].names
-        if name in LOOKUPS:
-            return read_fields(self.spark, path, columns)
-        return read_numbered_fields(self.spark, path, columns, scratch, self.line_breaks)
+    spelling: Spelling = Spelling()
 
     def text(self, name: str) -> DataFrame:
-        """``raw`` with null for every spelling of a missing value."""
-        return type_fields(self.raw(name), as_text(INPUTS[name]))
+        """An input's fields as text, with null for every spelling of a missing value."""
+        return self._landed(name, type_fields(self._records(name), as_text(INPUTS[name])))
+
+    def typed(self, name: str, scratch: Scratch | None = None) -> Delivery:
+        """An input's readable rows with their types, and its other rows."""
+        triaged = triage(self._records(name, lenient=True), INPUTS[name])
+        return sort_out(self._landed(name, triaged, scratch))
 
     def lookups(self) -> DataFrame:
-        """The three lookups, typed, in one table whose column ``lookup`` tells them apart."""
-        typed = {name: type_fields(self.raw(name), schema) for name, schema in LOOKUPS.items()}
-        return union_labelled("lookup", typed)
+        """The readable rows of the three lookups, told apart by the column ``lookup``."""
+        return union_labelled("lookup", {name: self.typed(name).readable for name in LOOKUPS})
 
     def assignments(self, strict: bool = True) -> DataFrame:
         """The assignment rows, each with a real date and a standard vehicle id."""
         return parse_assignments(self.text(ASSIGNMENTS), strict)
 
+    def _records(self, name: str, lenient: bool = False) -> DataFrame:
+        path, schema = f"{self.root}/{self.prefix}{name}.csv", INPUTS[name]
+        options = {"line_breaks": self.line_breaks, "lenient": lenient}
+        records = read_records(self.spark, path, schema.names, **options)
+        return self.spelling.to_standard(records, schema)
 
-def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None = None) -> dict:
+    def _landed(self, name: str, records: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """The records as a written table, so that their files are parsed only once."""
+        scratch = scratch or Scratch(self.spark)
+        if name in LOOKUPS:
+            return scratch.materialize(records.drop(*ORIGIN))
+        return number_records(records, scratch)
+
+
+def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None = None) -> Figures:
     """Replace the five staging tables with the typed inputs, and return their row counts.
 
     All inputs are read and checked before any table is touched, so a missing file or, without a
@@ -59,15 +73,17 @@ def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None =
     spark = inputs.spark
     with Scratch(spark) as scratch:
 
-        def check(name: str) -> tuple[DataFrame, dict[str, int]]:
-            raw = inputs.raw(name, scratch)
-            typed, unreadable = split_readable(raw, INPUTS[name])
-            rejected = set_aside(unreadable, name, quarantine_dir, shown=raw.columns[:2])
-            return typed, {"input": raw.count(), "set_aside": rejected}
+        def check(name: str) -> tuple[DataFrame, int]:
+            readable, unreadable = inputs.typed(name, scratch)
+            return readable, set_aside(unreadable, name, quarantine_dir, unreadable.columns[:2])
+
+        def stage(name: str) -> dict[str, int]:
+            readable, rejected = checked[name]
+            staging.replace(name, readable)
+            return {"input": readable.count() + rejected, "set_aside": rejected}
 
         checked = side_by_side(spark, check, INPUTS)
-        side_by_side(spark, lambda name: staging.replace(name, checked[name][0]), INPUTS)
-    return {name: figures for name, (_, figures) in checked.items()}
+        return side_by_side(spark, stage, INPUTS)
 
 
 def open_inputs(staging: TableStore) -> dict[str, DataFrame]:

@@ -57,9 +57,10 @@ def upsert_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_report(table, report_by_route(spark, data_dir))
 
 
-def dated_route_table(spark: SparkSession, path: str) -> DatedTable:
-    """A route report stored by date. Rows that came from the log keep its audit columns."""
-    return DatedTable(spark, path, combine(BY_ROUTE.schema, layout(id=LONG, created_at=TIMESTAMP)))
+def dated_route_table(spark: SparkSession, root: str) -> DatedTable:
+    """The route report of an archive at ``root``. Rows from the log keep their audit columns."""
+    schema = combine(BY_ROUTE.schema, layout(id=LONG, created_at=TIMESTAMP))
+    return DatedTable(spark, f"{root}/{BY_ROUTE.name}", schema)
 
 
 def backfill(table: DatedTable, fresh: DataFrame, first: date, last: date) -> None:

@@ -31,7 +31,7 @@ from fareflow.sources.tables import read_table
 # 500th of its route's taps, so a route has at most 500 of them.
 CELLS_PER_DEGREE = 2000
 MIN_CELL_TAPS = 3
-MAX_ROUTE_CELLS = 500
+DENSE_FROM_ONE_IN = 500
 LONGEST_DWELL = timedelta(minutes=2)
 # A bus is still on its run if it takes at most this multiple of the usual time, plus a dwell.
 SLOWEST_PACE = 1.75
@@ -50,7 +50,7 @@ def find_stops(routed_taps: DataFrame) -> DataFrame:
     cells = materialize(routed_taps.groupBy(*_CELL).agg(F.count("*").alias("taps"), *sums))
     totals = cells.groupBy("route_code").agg(F.sum("taps").alias("route_taps"))
     taps = F.col("taps")
-    is_dense = (taps >= MIN_CELL_TAPS) & (taps * MAX_ROUTE_CELLS >= F.col("route_taps"))
+    is_dense = (taps >= MIN_CELL_TAPS) & (taps * DENSE_FROM_ONE_IN >= F.col("route_taps"))
     areas = with_area(cells.join(totals, "route_code").where(is_dense), ["route_code"])
     stop = Window.partitionBy("area")
     centre = [F.round(F.sum(a).over(stop) / F.sum(taps).over(stop), 6).alias(a) for a in axes]

@@ -57,7 +57,7 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
-        """Learn from trips as ``network_trips`` gives them."""
+        """Learn from trips as ``network_trips`` gives them, with the position of their entry."""
         position = [_median(axis).alias(axis) for axis in ("latitude", "longitude")]
         shelters = materialize(located_taps(trips).groupBy("origin").agg(*position))
         log_time = F.log1p("seconds")
@@ -107,5 +107,5 @@ def predict_trip_duration(
 ) -> DataFrame:
     """Predicted beside actual travel times between shelters."""
     corridors = read_table(spark, data_dir, CORRIDORS)
-    trips = network_trips(read_taps(spark, data_dir, HALTE), corridors)
+    trips = network_trips(read_taps(spark, data_dir, HALTE), corridors, "latitude", "longitude")
     return backtest_durations(trips, training_ends)

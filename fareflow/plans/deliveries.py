@@ -2,13 +2,14 @@
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow.functions.parsing import can_be_unreadable, is_unreadable, parse
-from fareflow.schemas import Feed
+from fareflow.schemas import MALFORMED, Feed
 
 # A CSV field: quoted with inner quotes doubled, or bare. Possessive quantifiers keep matching
 # linear and free of recursion on fields of any length.
@@ -30,10 +31,28 @@ def type_fields(text: DataFrame, schema: StructType) -> DataFrame:
     return text.withColumns({f.name: parse(F.col(f.name), f.dataType) for f in schema})
 
 
-def split_readable(text: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The readable rows, typed, and all other rows, unchanged."""
-    unreadable = has_unreadable_field(schema)
-    return type_fields(text.where(~unreadable), schema), text.where(unreadable)
+def triage(text: DataFrame, schema: StructType) -> DataFrame:
+    """Type all rows, and keep the text of an unreadable or malformed one in ``rejected``."""
+    kept, fails = schema.names, has_unreadable_field(schema)
+    if MALFORMED in text.columns:
+        kept, fails = [*kept, MALFORMED], fails | F.col(MALFORMED).isNotNull()
+    marked = text.withColumn("rejected", F.when(fails, F.struct(*kept)))
+    return type_fields(marked, schema).drop(MALFORMED)
+
+
+class Delivery(NamedTuple):
+    """Delivered rows: the readable ones typed, the others as they came."""
+
+    readable: DataFrame
+    unreadable: DataFrame
+
+
+def sort_out(triaged: DataFrame) -> Delivery:
+    """Split the result of ``triage``."""
+    is_readable = F.col("rejected").isNull()
+    others = triaged.where(~is_readable).drop(*triaged.schema["rejected"].dataType.names)
+    parts = triaged.where(is_readable), others.select("*", "rejected.*")
+    return Delivery(*[rows.drop("rejected") for rows in parts])
 
 
 def unreadable_fields(text: DataFrame, schema: StructType) -> DataFrame:

@@ -8,9 +8,9 @@ from fareflow.operators.fitting import fit_margins
 from fareflow.operators.graphs import both_ways, page_rank, shortest_paths
 from fareflow.plans.lookups import shelter_corridors
 from fareflow.plans.taps import read_taps
-from fareflow.plans.trips import od_matrix
+from fareflow.plans.trips import PAIRING_COLUMNS, network_trips, od_matrix, summarize_flows
 from fareflow.schemas import CORRIDORS, HALTE
-from fareflow.scratch import materialize
+from fareflow.scratch import Scratch, materialize
 from fareflow.sources.tables import read_table
 
 FITTING_SWEEPS = 20
@@ -50,11 +50,11 @@ def scale_to_gate_counts(flows: DataFrame, shelter_taps: DataFrame) -> DataFrame
     """Fit the observed trips to each shelter's counted exits and entries; entries end exact."""
     is_entry = F.col("gate_in_boo")
     counts = F.count_if(is_entry).alias("entries"), F.count_if(~is_entry).alias("exits")
-    gates = materialize(shelter_taps.groupBy("shelter_name").agg(*counts))
+    gates = materialize(shelter_taps.groupBy("place").agg(*counts))
     cells = (
         flows.select("origin", "destination", "trips")
-        .join(gates.select(F.col("shelter_name").alias("origin"), "entries"), "origin")
-        .join(gates.select(F.col("shelter_name").alias("destination"), "exits"), "destination")
+        .join(gates.select(F.col("place").alias("origin"), "entries"), "origin")
+        .join(gates.select(F.col("place").alias("destination"), "exits"), "destination")
         .withColumn("expanded_trips", F.col("trips").cast("double"))
     )
     margins = {"destination": "exits", "origin": "entries"}
@@ -64,7 +64,10 @@ def scale_to_gate_counts(flows: DataFrame, shelter_taps: DataFrame) -> DataFrame
 
 def expand_od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination matrix scaled up to the gate counts, making up for missing taps."""
-    return scale_to_gate_counts(od_matrix(spark, data_dir), read_taps(spark, data_dir, HALTE))
+    with Scratch(spark) as scratch:
+        taps = scratch.materialize(read_taps(spark, data_dir, HALTE).select(*PAIRING_COLUMNS))
+        trips = network_trips(taps, read_table(spark, data_dir, CORRIDORS))
+        return scale_to_gate_counts(summarize_flows(trips), taps)
 
 
 def zone_shelters(flows: DataFrame, corridors: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ WALKING_METRES = 500
 # one 20,000th of all, so there are never more than 20,000 of them.
 CELLS_PER_DEGREE = 5000
 MIN_BOARDINGS = 2
-MAX_DENSE_CELLS = 20_000
+DENSE_FROM_ONE_IN = 20_000
 
 
 def locate_shelters(shelter_taps: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def find_hotspots(bus_taps: DataFrame) -> DataFrame:
     with Scratch(bus_taps.sparkSession) as scratch:
         cells = scratch.materialize(entries.groupBy(*cell).agg(F.count("*").alias("boardings")))
         boardings, total = F.col("boardings"), cells.agg(F.sum("boardings")).scalar()
-        is_dense = (boardings >= MIN_BOARDINGS) & (boardings * MAX_DENSE_CELLS >= total)
+        is_dense = (boardings >= MIN_BOARDINGS) & (boardings * DENSE_FROM_ONE_IN >= total)
         areas = with_area(cells.where(is_dense))
     return areas.select(
         "cell_y",

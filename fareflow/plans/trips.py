@@ -24,6 +24,9 @@ from fareflow.sources.tables import read_table
 LONGEST_RIDE = timedelta(hours=3)
 LONGEST_TRANSFER = timedelta(minutes=45)
 
+# What pairing needs to know about a tap.
+PAIRING_COLUMNS = ("feed", "line_no", CARD, TIME, "gate_in_boo", "place")
+
 _RIDER = (CARD, "feed")
 _IN_FEED_ORDER = (TIME, "line_no")
 
@@ -58,10 +61,10 @@ def trip_columns() -> list[Column]:
     ]
 
 
-def complete_trips(taps: DataFrame) -> DataFrame:
-    """The trips with both ends, the position of their entry and their whole ``seconds``."""
+def complete_trips(taps: DataFrame, *from_entry: str) -> DataFrame:
+    """The trips with both ends, their whole ``seconds``, and any columns ``from_entry``."""
     entries = with_next_tap(taps).where(starts_trip())
-    trips = entries.select(*trip_columns(), "latitude", "longitude")
+    trips = entries.select(*trip_columns(), *from_entry)
     return trips.withColumn("seconds", whole_seconds(F.col("entry_time"), F.col("exit_time")))
 
 
@@ -97,10 +100,10 @@ def pair_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_taps(read_taps(spark, data_dir))
 
 
-def network_trips(shelter_taps: DataFrame, corridors: DataFrame) -> DataFrame:
+def network_trips(shelter_taps: DataFrame, corridors: DataFrame, *from_entry: str) -> DataFrame:
     """The trips between two different listed shelters."""
     listed = listed_shelters(corridors).toDF("listed")
-    trips = complete_trips(shelter_taps).where(F.col("origin") != F.col("destination"))
+    trips = complete_trips(shelter_taps, *from_entry).where(F.col("origin") != F.col("destination"))
     for end in ("origin", "destination"):
         trips = trips.join(listed, F.col(end) == F.col("listed"), "semi")
     return trips

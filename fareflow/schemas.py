@@ -110,6 +110,9 @@ TEXT_LIMITS = {
 }
 INT32_COLUMNS = ("balance_before_int", "fare_int", "balance_after_int", "tarif", "jumlah_pelanggan")
 
+# The column in which a CSV record with the wrong number of fields keeps its raw text.
+MALFORMED = "malformed_record"
+
 MEASURES = ("jumlah_pelanggan", "total_amount")
 
 

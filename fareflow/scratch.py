@@ -5,6 +5,7 @@ under ``spark.checkpoint.dir``. That cuts its lineage, survives the loss of any
 Spark its true size, so that it is broadcast only if it really is small.
 """
 
+import atexit
 import tempfile
 from uuid import uuid4
 
@@ -21,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fareflow-"))
+    temporary = tempfile.TemporaryDirectory(prefix="fareflow-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

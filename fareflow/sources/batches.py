@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from fareflow.operators.combine import join_matching_nulls
 from fareflow.operators.dedup import keep_first
 from fareflow.schemas import FLAG, LONG, combine, layout
+from fareflow.scratch import Scratch
 from fareflow.sources import files
 from fareflow.sources.dated import writer_by_date
 from fareflow.sources.tables import conform, no_rows
@@ -98,9 +99,15 @@ class UpsertTable:
             self._log("snapshots").append(current, batch)
 
     def accumulate(self, increments: DataFrame, batch: int, aggregates: Sequence[Column]) -> None:
-        """Fold ``increments`` into the stored rows of their keys by ``aggregates``."""
-        stored = self.read(before=batch, matching=increments)
-        self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*aggregates), batch)
+        """Fold ``increments`` into the stored rows of their keys by ``aggregates``.
+
+        The increments are written first. Spark then knows if they are few enough to broadcast,
+        and in that case does not shuffle the table.
+        """
+        with Scratch(self.spark) as scratch:
+            increments = scratch.materialize(increments)
+            both = self.read(before=batch, matching=increments).unionByName(increments)
+            self.upsert(both.groupBy(*self.keys).agg(*aggregates), batch)
 
     def _log(self, name: str) -> AppendTable:
         schema = combine(self.schema, layout(withdrawn=FLAG))

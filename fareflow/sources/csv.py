@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareflow.operators.numbering import number_blocks
-from fareflow.schemas import Report
+from fareflow.schemas import MALFORMED, TEXT, Report, combine, layout
 from fareflow.scratch import Scratch
 
 DIALECT = {
@@ -16,46 +17,61 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A record with the wrong number of fields, or a file whose header differs from the other files',
-# is an error: the alternative is values silently landing in the wrong columns.
-READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+# A file whose header differs from the others' is an error. By default, Spark would silently put
+# its values in the wrong columns.
+_STRICT = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_LENIENT = {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
-
-def _open(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool) -> DataFrame:
-    records = spark.read.options(**{**READ_OPTIONS, "multiLine": line_breaks}).csv(path)
-    missing = [name for name in columns if name not in records.columns]
-    if missing:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
-    return records
+ORIGIN = ("_file", "_offset")
 
 
-def read_fields(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The named columns of a CSV file, or folder of files, as text."""
-    return _open(spark, path, columns, line_breaks=True).select(*columns)
+def with_malformed_column(schema: StructType) -> StructType:
+    """``schema`` and a column for the raw text of a record that does not fit it."""
+    return combine(schema, layout(**{MALFORMED: TEXT}))
 
 
-def read_numbered_fields(
+def read_records(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
-    scratch: Scratch | None = None,
+    *,
     line_breaks: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
-    """``read_fields`` after ``line_no``, which counts records from 1 through files in name order.
+    """The named columns of a CSV file or folder as text, and each record's ``ORIGIN``.
 
-    Spark cannot split a file whose quoted fields may hold ``line_breaks``, so such a feed should
-    come as many files. Pass False for feeds that have none, and large files are read in parallel.
+    A record with the wrong number of fields is an error or, if ``lenient``, is also returned in
+    the column ``malformed_record``. Spark cannot split a file whose quoted fields may hold
+    ``line_breaks``; pass False if there are none, and a large file is read in parallel.
     """
-    records = _open(spark, path, columns, line_breaks).select(
-        *columns,
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-    )
-    numbered = number_blocks(records, ["_file", "_offset"], "line_no", scratch or Scratch(spark))
-    return numbered.select("line_no", *columns)
+    reader = spark.read.options(**_STRICT).option("multiLine", line_breaks)
+    records = reader.csv(path)
+    if missing := [name for name in columns if name not in records.columns]:
+        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
+    if lenient:
+        reader.options(**_LENIENT).option("multiLine", line_breaks)
+        records = reader.schema(with_malformed_column(records.schema)).csv(path)
+        columns = [*columns, MALFORMED]
+    # Paths come URL-encoded, which would change the order of their names.
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return records.select(*columns, file, "_metadata.file_block_start").toDF(*columns, *ORIGIN)
+
+
+def number_records(records: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Replace ``ORIGIN`` by ``line_no``, which counts records from 1 through files in name order.
+
+    ``records`` must come from ``read_records`` without a shuffle in between.
+    """
+    numbered = number_blocks(records, ORIGIN, "line_no", scratch or Scratch(records.sparkSession))
+    return numbered.select("line_no", *numbered.drop("line_no").columns)
+
+
+def watch_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A stream of the records of CSV files as they land, read leniently."""
+    return spark.readStream.schema(with_malformed_column(schema)).options(**_LENIENT).csv(folder)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     """Write a folder of CSV files. Sorted rows stay sorted across files in name order."""
     rows.write.mode(mode).options(**DIALECT).csv(path)
 
@@ -63,7 +79,7 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_report_csv(report: Report, rows: DataFrame, csv_dir: str) -> None:
     """Replace a report's CSV output with its rows in key order, without audit columns."""
     in_order = rows.select(*report.schema.names).orderBy(*report.keys)
-    write_csv(in_order, _report_path(report, csv_dir))
+    write_csv(in_order, _report_path(report, csv_dir), mode="overwrite")
 
 
 def read_report_csv(spark: SparkSession, report: Report, csv_dir: str) -> DataFrame:
@@ -71,9 +87,9 @@ def read_report_csv(spark: SparkSession, report: Report, csv_dir: str) -> DataFr
 
     Reports hold no nulls, so an empty field is empty text and a card type called NA is kept.
     """
-    fields = read_numbered_fields(spark, _report_path(report, csv_dir), report.schema.names)
+    records = read_records(spark, _report_path(report, csv_dir), report.schema.names)
     values = [F.col(field.name).cast(field.dataType) for field in report.schema]
-    return fields.fillna("").select(*values, F.col("line_no").alias("position"))
+    return number_records(records).fillna("").select(*values, F.col("line_no").alias("position"))
 
 
 def _report_path(report: Report, csv_dir: str) -> str:

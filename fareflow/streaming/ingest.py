@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.plans.deliveries import split_readable
+from fareflow.plans.deliveries import sort_out, triage
 from fareflow.schemas import Feed
 from fareflow.sources.batches import AppendTable
-from fareflow.sources.csv import READ_OPTIONS
+from fareflow.sources.csv import watch_records, with_malformed_column
 from fareflow.streaming.runner import start_batches
 
 
@@ -30,17 +30,17 @@ class IngestStream:
     def quarantine(self) -> AppendTable:
         """Every other row, as text."""
         path = f"{self.root}/quarantine/{self.feed.delivery}"
-        return AppendTable(self.spark, path, self.feed.delivery_schema)
+        return AppendTable(self.spark, path, with_malformed_column(self.feed.delivery_schema))
 
     def start(self, landing_dir: str, interval: timedelta | None = None) -> StreamingQuery:
         """Watch ``<landing_dir>/<delivery>`` for CSV files of ``line_no`` and the tap fields."""
-        reader = self.spark.readStream.schema(self.feed.delivery_schema).options(**READ_OPTIONS)
-        arriving = reader.csv(f"{landing_dir}/{self.feed.delivery}")
-        checkpoint_dir = f"{self.root}/_checkpoint/{self.feed.name}"
-        return start_batches(arriving, self.absorb, checkpoint_dir, interval)
+        feed = self.feed
+        records = watch_records(self.spark, f"{landing_dir}/{feed.delivery}", feed.delivery_schema)
+        checkpoint_dir = f"{self.root}/_checkpoint/{feed.name}"
+        return start_batches(triage(records, feed.fields), self.absorb, checkpoint_dir, interval)
 
-    def absorb(self, text: DataFrame, batch: int) -> None:
+    def absorb(self, triaged: DataFrame, batch: int) -> None:
         """Put each row of a batch in exactly one of the two tables."""
-        typed, unreadable = split_readable(text, self.feed.fields)
-        self.staged.append(typed, batch)
+        readable, unreadable = sort_out(triaged)
+        self.staged.append(readable, batch)
         self.quarantine.append(unreadable, batch)

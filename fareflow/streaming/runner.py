@@ -1,9 +1,10 @@
 """Starting a stream whose batches are handed to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -34,3 +35,15 @@ def start_batches(
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
     return writer.option("checkpointLocation", checkpoint_dir).start()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session's setting for a moment. A stream started meanwhile keeps a copy of it."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

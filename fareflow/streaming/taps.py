@@ -12,7 +12,7 @@ from fareflow.operators.combine import union_all
 from fareflow.plans.taps import CARD, TIME, UNKNOWN, describe, is_feed, is_successful, stack_feeds
 from fareflow.schemas import DATE, FEEDS, FLAG, HALTE, LONG, TEXT, TIMESTAMP, Feed, layout
 from fareflow.sources.batches import AppendTable
-from fareflow.streaming.runner import start_batches
+from fareflow.streaming.runner import shuffle_partitions, start_batches
 
 _ID = ("uuid", "feed")
 
@@ -70,12 +70,18 @@ class TapStream(ABC):
         landing_dir: str,
         interval: timedelta | None = None,
         files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start or resume. Without an ``interval``, absorb the files that have landed and stop."""
+        """Start or resume. Without an ``interval``, absorb the files that have landed and stop.
+
+        The first start fixes ``state_partitions`` for good; by default it is the session's number
+        of shuffle partitions.
+        """
         arriving = arriving_taps(self.spark, landing_dir, self.feeds, files_per_batch)
         counted = with_copy_counts(arriving, self.columns)
         checkpoint_dir = f"{self.root}/_checkpoint"
-        return start_batches(counted, self.absorb, checkpoint_dir, interval, newly_accepted)
+        with shuffle_partitions(self.spark, state_partitions):
+            return start_batches(counted, self.absorb, checkpoint_dir, interval, newly_accepted)
 
     @abstractmethod
     def absorb(self, taps: DataFrame, batch: int) -> None:

@@ -1,13 +1,16 @@
 """Shelter trips, kept right while taps arrive out of time order."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import time_slot
 from fareflow.plans.taps import CARD, TIME, rider_taps
 from fareflow.plans.trips import LONGEST_RIDE, starts_trip, trip_columns, with_next_tap
-from fareflow.schemas import FLAG, HALTE, LONG, TEXT, TIMESTAMP, layout
+from fareflow.schemas import DATE, FLAG, HALTE, LONG, TEXT, TIMESTAMP, layout
 from fareflow.sources.batches import AppendTable, UpsertTable
+from fareflow.sources.dated import dates_of
 from fareflow.streaming.taps import TapStream
 
 _TAPS = layout(
@@ -15,6 +18,7 @@ _TAPS = layout(
     line_no=LONG,
     card_number_var=TEXT,
     waktu_transaksi=TIMESTAMP,
+    tanggal=DATE,
     gate_in_boo=FLAG,
     place=TEXT,
 )
@@ -59,8 +63,13 @@ class ShelterTrips(TapStream):
 
     def _around(self, batch: int) -> DataFrame:
         """A batch's taps and, at least, all earlier ones of their cards within three hours."""
-        slot = time_slot(F.col(TIME), LONGEST_RIDE)
+        new, slot = self.history.read([batch]), time_slot(F.col(TIME), LONGEST_RIDE)
         nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        touched = self.history.read([batch]).select(CARD, nearby).distinct()
-        known = self.history.read(self.history.batches(before=batch + 1))
-        return known.withColumn("slot", slot).join(touched, [CARD, "slot"], "semi")
+        # The dates let Parquet's statistics skip the batches of other days.
+        dates = {day + timedelta(offset) for day in dates_of(new) for offset in (-1, 0, 1)}
+        return (
+            self.history.read(self.history.batches(before=batch + 1))
+            .where(F.col("tanggal").isin(list(dates)))
+            .withColumn("slot", slot)
+            .join(new.select(CARD, nearby).distinct(), [CARD, "slot"], "semi")
+        )

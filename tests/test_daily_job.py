@@ -1,8 +1,8 @@
 """The daily job, from CSV files to published reports, with the ways in which it can stop."""
 
 import json
-from dataclasses import dataclass
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -18,6 +18,7 @@ from fareflow.schemas import ASSIGNMENTS, BUS, CORRIDORS, HALTE, ROUTES
 from fareflow.sources.jdbc import embedded_database
 from fareflow.sources.published import ReportFolder
 from fareflow.sources.quarantine import RejectedRows
+from fareflow.sources.spelling import Spelling
 from fareflow.sources.tables import TableFolder
 from tests.builders import DAY, at, read_csv_output, tap, write_inputs
 from tests.compare import rows, sql_rows
@@ -130,6 +131,32 @@ def test_with_a_quarantine_bad_rows_are_set_aside(site):
     assert read_csv_output(site.root / "csv" / "output_by_card_type.csv")[-1][1] == "x" * 51
 
 
+def test_a_record_with_too_few_fields_is_unreadable(site):
+    inputs = site.deliver()
+    with (site.root / "input" / f"{BUS.table}.csv").open("a") as file:
+        file.write(",cut\n")
+    readable, unreadable = inputs.typed(BUS.table)
+    assert readable.count() == 4
+    assert rows(unreadable, "line_no", "malformed_record") == [(5, ",cut")]
+
+
+def test_other_spellings_can_be_accepted(site):
+    taps = [
+        tap(1, time="8.3.2026 2:30", entry="F", fare="-"),
+        tap(2, entry="T"),
+        tap(3, time="31.4.2026 8:00"),
+    ]
+    delivered = site.deliver({BUS.table: taps, ASSIGNMENTS: [("2026-03-02", "AB1", "-")]})
+    inputs = replace(delivered, spelling=Spelling(["-"], ["f"], "d.M.yyyy H:mm", "yyyy-MM-dd"))
+    readable, unreadable = inputs.typed(BUS.table)
+    assert rows(readable, "line_no", "waktu_transaksi", "gate_in_boo", "fare_int") == [
+        (1, datetime(2026, 3, 8, 2, 30), False, None),
+        (2, at("08:00"), True, 3500),
+    ]
+    assert rows(unreadable, "waktu_transaksi") == [("31.4.2026 8:00",)]
+    assert rows(inputs.assignments(), "tanggal", "rute_realisasi") == [(DAY, None)]
+
+
 def test_a_failed_ingest_leaves_staging_as_it_was(site):
     ingest(site.deliver(), site.staging)
     with pytest.raises(RejectedRows):

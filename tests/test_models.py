@@ -147,7 +147,7 @@ def test_predicted_durations_beat_the_median(spark, any_dir):
 
 def test_predicted_durations_ignore_how_the_trips_turned_out(spark, small_dir):
     corridors = read_table(spark, small_dir, CORRIDORS)
-    trips = network_trips(read_taps(spark, small_dir, HALTE), corridors)
+    trips = network_trips(read_taps(spark, small_dir, HALTE), corridors, "latitude", "longitude")
     is_past = F.col("exit_time").cast("date") < durations.TRAINING_ENDS
     outcomes = ("seconds", "latitude")
     hidden = trips.withColumns({name: F.when(is_past, F.col(name)) for name in outcomes})

@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from fareflow.schemas import BUS, BY_CARD_TYPE, BY_FARE, BY_ROUTE, DATE, LONG, TEXT, layout
 from fareflow.scratch import Scratch, shared_folder
 from fareflow.sources.batches import AppendTable, UpsertTable
-from fareflow.sources.csv import (
-    read_fields,
-    read_numbered_fields,
-    read_report_csv,
-    write_report_csv,
-)
+from fareflow.sources.csv import number_records, read_records, read_report_csv, write_report_csv
 from fareflow.sources.dated import DatedTable
 from fareflow.sources.jdbc import embedded_database
 from fareflow.sources.published import ReportFolder
@@ -37,8 +32,8 @@ def failing(table):
 def test_csv_fields_are_found_by_name_and_left_intact(spark, tmp_path, line_end):
     records = [(text, "unused", f"{n}") for n, text in enumerate(ODD_TEXT)]
     write_csv_file(tmp_path / "a.csv", ["text", "extra", "n"], records, line_end)
-    found = read_fields(spark, str(tmp_path / "a.csv"), ["n", "text"])
-    assert rows(found) == [(n, text) for text, _, n in records]
+    found = read_records(spark, str(tmp_path / "a.csv"), ["n", "text"])
+    assert rows(found, "n", "text") == [(n, text) for text, _, n in records]
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
@@ -50,7 +45,7 @@ def test_csv_records_are_counted_through_files_in_name_order(
     for name, size in sizes.items():
         write_csv_file(tmp_path / name, ["n"], [(written + n + 1,) for n in range(size)])
         written += size
-    found = read_numbered_fields(spark, str(tmp_path), ["n"], line_breaks=line_breaks)
+    found = number_records(read_records(spark, str(tmp_path), ["n"], line_breaks=line_breaks))
     assert rows(found) == [(n, str(n)) for n in range(1, written + 1)]
 
 
@@ -63,7 +58,14 @@ def test_csv_of_the_wrong_shape_is_an_error(spark, tmp_path, files):
     for n, content in enumerate(files):
         (tmp_path / f"{n}.csv").write_text(content)
     with pytest.raises(Exception, match="lacks y|FAILED_READ_FILE"):
-        read_fields(spark, str(tmp_path), ["x", "y"]).collect()
+        read_records(spark, str(tmp_path), ["x", "y"]).collect()
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, line_breaks):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n", encoding="utf-8-sig")
+    found = read_records(spark, str(tmp_path), ["x", "y"], line_breaks=line_breaks, lenient=True)
+    assert rows(found, "x", "y") == [("1", "2")]
 
 
 def test_report_csv_is_sorted_and_keeps_every_text(spark, tmp_path, many_partitions):

@@ -15,6 +15,7 @@ from fareflow.jobs.archive import Archive
 from fareflow.jobs.incremental import TapStore, merge_deliveries, refresh_reports
 from fareflow.jobs.maintenance import backfill, dated_route_table, keyed_route_table, upsert_report
 from fareflow.jobs.repair import quarantine_delivery, recover_bus_lines
+from fareflow.plans.deliveries import sort_out, triage
 from fareflow.plans.lookups import dated_assignments
 from fareflow.schemas import ASSIGNMENTS, BUS, BUS_LINES, BY_FARE, BY_ROUTE, HALTE, LOOKUPS, ROUTES
 from fareflow.sources.dated import DatedTable
@@ -26,10 +27,14 @@ from tests.compare import rows, sql_rows
 NEXT_DAY = DAY + timedelta(1)
 
 
-def delivery(spark, *taps: dict) -> dict:
+def delivered_text(spark, *taps: dict):
     text = [{name: str(value) for name, value in row.items() if value is not None} for row in taps]
     numbered = [row | {"line_no": int(row["line_no"])} for row in text]
-    return {BUS: frame(spark, BUS.delivery_schema, numbered)}
+    return frame(spark, BUS.delivery_schema, numbered)
+
+
+def delivery(spark, *taps: dict) -> dict:
+    return {BUS: sort_out(triage(delivered_text(spark, *taps), BUS.fields))}
 
 
 @pytest.fixture
@@ -100,7 +105,7 @@ def test_repeating_a_backfill_gives_the_same_table(spark, tmp_path):
 
 def test_quarantined_rows_are_whole_and_unchanged(spark, tmp_path):
     damaged = tap(2, fare="1800.5", time="2026-04-31 08:00:00", card="NA")
-    text = delivery(spark, tap(1), damaged)[BUS]
+    text = delivered_text(spark, tap(1), damaged)
     quarantine = TableFolder(spark, str(tmp_path))
     fields = [(2, "fare_int", "1800.5"), (2, "waktu_transaksi", "2026-04-31 08:00:00")]
     assert rows(quarantine_delivery(BUS, text, quarantine)) == fields
