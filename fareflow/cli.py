@@ -17,6 +17,7 @@ from fareflow.jobs.incremental import TapStore, merge_deliveries, refresh_report
 from fareflow.jobs.ingest import InputFiles, ingest
 from fareflow.jobs.maintenance import backfill, dated_route_table, keyed_route_table, upsert_report
 from fareflow.jobs.publish import publish
+from fareflow.jobs.repair import recover_bus_file
 from fareflow.jobs.runs import Run
 from fareflow.jobs.transform import transform
 from fareflow.plans.lookups import dated_assignments, unreadable_assignments
@@ -53,7 +54,7 @@ def _seconds(text: str) -> timedelta:
 OPTIONS = {
     "input": dict(required=True, help="folder with the five CSV inputs"),
     "prefix": dict(default="", help="what the input files' names start with"),
-    "no-line-breaks": dict(action="store_true", help="no field holds one; split large files"),
+    "no-line-breaks": dict(action="store_true", help="no field holds one: read files faster"),
     "null-token": dict(action="append", default=[], help="a further spelling of a missing value"),
     "false-word": dict(action="append", default=[], help="a further spelling of false, such as F"),
     "time-format": dict(help="Spark pattern of tap times that are not yyyy-MM-dd HH:mm:ss"),
@@ -77,6 +78,7 @@ OPTIONS = {
     "target": dict(required=True, help="folder of the stored result"),
     "first": dict(required=True, type=date.fromisoformat, help="first date of the range"),
     "last": dict(required=True, type=date.fromisoformat, help="last date of the range"),
+    "file": dict(required=True, help="a damaged bus tap file, or a folder of them"),
     "landing": dict(required=True, help="folder in which new files appear"),
     "every": dict(type=_seconds, help="seconds between batches; without it, catch up and stop"),
     "output": dict(help="where to write the result; without it, show the first rows"),
@@ -179,6 +181,13 @@ def run_upsert(spark: SparkSession, args: Namespace) -> dict:
     return dict(rows.groupBy("action").count().collect())
 
 
+def run_recover(spark: SparkSession, args: Namespace) -> dict:
+    """Salvage the readable taps of a damaged bus file, and quarantine its broken lines."""
+    recovered = TableFolder(spark, args.target)
+    quarantine = TableFolder(spark, args.quarantine or f"{args.target}/quarantine")
+    return recover_bus_file(spark, args.file, recovered, quarantine)
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream."""
     if args.name == "ingest":
@@ -213,6 +222,7 @@ COMMANDS = {
     "archive": (run_archive, "data", "archive", "quarantine"),
     "backfill": (run_backfill, "data", "target", "first", "last", "quarantine"),
     "upsert": (run_upsert, "data", "target", "quarantine"),
+    "recover": (run_recover, "file", "target", "quarantine"),
     "stream": (run_stream, "landing", "target", "every", "lookups", "quarantine", "jdbc-options"),
     "query": (run_query, "data", "output"),
 }

@@ -11,7 +11,8 @@ from fareflow.plans.lookups import parse_assignments
 from fareflow.schemas import ASSIGNMENTS, FEEDS, LOOKUPS, as_text
 from fareflow.scratch import Scratch
 from fareflow.session import side_by_side
-from fareflow.sources.csv import ORIGIN, number_records, read_records
+from fareflow.sources.csv import read_records
+from fareflow.sources.lines import ORIGIN, number_in_file_order
 from fareflow.sources.quarantine import set_aside
 from fareflow.sources.spelling import Spelling
 from fareflow.sources.tables import TableStore
@@ -24,7 +25,7 @@ class InputFiles:
     """A folder with ``<prefix><name>.csv`` for each input, as one file or a folder of files.
 
     Taps are read with their place in the feed, ``line_no``. Set ``line_breaks`` to False if no
-    field holds one; large files are then split among tasks.
+    field holds one, which makes large files cheaper to read.
     """
 
     spark: SparkSession
@@ -35,12 +36,15 @@ class InputFiles:
 
     def text(self, name: str) -> DataFrame:
         """An input's fields as text, with null for every spelling of a missing value."""
-        return self._landed(name, type_fields(self._records(name), as_text(INPUTS[name])))
+        scratch = Scratch(self.spark)
+        records = self._records(name, scratch, lenient=False)
+        return _landed(name, type_fields(records, as_text(INPUTS[name])), scratch)
 
     def typed(self, name: str, scratch: Scratch | None = None) -> Delivery:
         """An input's readable rows with their types, and its other rows."""
-        triaged = triage(self._records(name, lenient=True), INPUTS[name])
-        return sort_out(self._landed(name, triaged, scratch))
+        scratch = scratch or Scratch(self.spark)
+        records = self._records(name, scratch, lenient=True)
+        return sort_out(_landed(name, triage(records, INPUTS[name]), scratch))
 
     def lookups(self) -> DataFrame:
         """The readable rows of the three lookups, told apart by the column ``lookup``."""
@@ -50,18 +54,19 @@ class InputFiles:
         """The assignment rows, each with a real date and a standard vehicle id."""
         return parse_assignments(self.text(ASSIGNMENTS), strict)
 
-    def _records(self, name: str, lenient: bool = False) -> DataFrame:
+    def _records(self, name: str, scratch: Scratch, lenient: bool) -> DataFrame:
         path, schema = f"{self.root}/{self.prefix}{name}.csv", INPUTS[name]
-        options = {"line_breaks": self.line_breaks, "lenient": lenient}
-        records = read_records(self.spark, path, schema.names, **options)
+        records = read_records(
+            self.spark, path, schema.names, scratch, lenient=lenient, line_breaks=self.line_breaks
+        )
         return self.spelling.to_standard(records, schema)
 
-    def _landed(self, name: str, records: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-        """The records as a written table, so that their files are parsed only once."""
-        scratch = scratch or Scratch(self.spark)
-        if name in LOOKUPS:
-            return scratch.materialize(records.drop(*ORIGIN))
-        return number_records(records, scratch)
+
+def _landed(name: str, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """An input's records as a written table, so that its files are parsed only once."""
+    if name in LOOKUPS:
+        return scratch.materialize(records.drop(*ORIGIN))
+    return number_in_file_order(records, scratch)
 
 
 def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None = None) -> Figures:

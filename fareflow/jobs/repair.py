@@ -14,6 +14,7 @@ from fareflow.plans.taps import TIME
 from fareflow.schemas import BUS, BUS_LINES, FEEDS, Feed
 from fareflow.scratch import Scratch, materialize
 from fareflow.session import side_by_side
+from fareflow.sources.lines import read_lines, without_carriage_return
 from fareflow.sources.tables import TableFolder, TableStore, read_table
 
 
@@ -42,6 +43,16 @@ def recover_bus_lines(lines: DataFrame, recovered: TableStore, quarantine: Table
     return judged
 
 
+def recover_bus_file(
+    spark: SparkSession, path: str, recovered: TableStore, quarantine: TableStore
+) -> dict[str, int]:
+    """``recover_bus_lines`` for a file or folder; returns the number of lines per verdict."""
+    lines = read_lines(spark, path, Scratch(spark))
+    lines = lines.select("line_no", without_carriage_return("raw_line").alias("raw_line"))
+    judged = recover_bus_lines(lines, recovered, quarantine)
+    return dict(judged.groupBy("verdict").count().collect())
+
+
 def recover_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every line of a damaged bus file, with the main fields of the good ones."""
     scratch = Scratch(spark)

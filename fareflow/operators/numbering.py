@@ -26,7 +26,9 @@ def number_blocks(rows: DataFrame, block: Sequence[str], name: str, scratch: Scr
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Count rows from 1 in ``order``, through a range-partitioned sort."""
     ranges = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
-    return number_blocks(ranges, ["_range"], name, Scratch(rows.sparkSession))
+    return number_blocks(ranges, ["_range"], name, scratch or Scratch(rows.sparkSession))

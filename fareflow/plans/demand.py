@@ -11,8 +11,11 @@ from fareflow.plans.reports import report_by_route
 from fareflow.plans.taps import TIME, read_taps
 from fareflow.plans.trips import complete_trips
 from fareflow.schemas import BUS, HALTE
+from fareflow.scratch import materialize
 
 PEAK_SPAN = timedelta(minutes=60)
+WEEKS_COMPARED = 4
+UNUSUAL_DEVIATIONS = 4
 
 
 def shelter_entries(shelter_taps: DataFrame) -> DataFrame:
@@ -20,10 +23,15 @@ def shelter_entries(shelter_taps: DataFrame) -> DataFrame:
     return shelter_taps.where("gate_in_boo").dropna(subset=[TIME, "shelter_name"])
 
 
+def daily_entries(shelter_taps: DataFrame) -> DataFrame:
+    """The number of ``entries`` per date and shelter."""
+    days = shelter_entries(shelter_taps).groupBy("tanggal", "shelter_name")
+    return days.agg(F.count("*").alias("entries"))
+
+
 def busiest_shelters(shelter_taps: DataFrame, top: int = 10) -> DataFrame:
     """Per date, the ``top`` shelters by entries, with their share of all the day's entries."""
-    counts = shelter_entries(shelter_taps).groupBy("tanggal", "shelter_name")
-    counts = counts.agg(F.count("*").alias("entries"))
+    counts = daily_entries(shelter_taps)
     totals = counts.groupBy("tanggal").agg(F.sum("entries").alias("all_entries"))
     ranking = Window.partitionBy("tanggal").orderBy(F.desc("entries"), "shelter_name")
     share = (F.col("entries") / F.col("all_entries")).alias("share")
@@ -40,6 +48,43 @@ def top_shelters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_shelters(read_taps(spark, data_dir, HALTE))
 
 
+def surges_and_slumps(shelter_taps: DataFrame) -> DataFrame:
+    """Shelter-days whose entries differ from the same weekday's before by more than chance.
+
+    ``usual`` is the mean over those of the last four weeks that the feed covers, and ``deviation``
+    the difference in Poisson standard errors. A shelter without a tap on a covered date has 0.
+    """
+    counts = materialize(daily_entries(shelter_taps))
+    is_today = F.col("weeks") == 0
+
+    def spread_forward(days: DataFrame, first_week: int) -> DataFrame:
+        weeks = F.explode(F.sequence(F.lit(first_week), F.lit(WEEKS_COMPARED)))
+        later = F.date_add("tanggal", 7 * F.col("weeks"))
+        return days.withColumn("weeks", weeks).withColumn("tanggal", later)
+
+    covered = counts.select("tanggal").distinct()
+    history = spread_forward(covered, 1).groupBy("tanggal").count().join(covered, "tanggal")
+    entries, earlier, weeks = F.col("entries"), F.col("earlier"), F.col("count")
+    deviation = (entries * weeks - earlier) / F.sqrt(weeks * (entries + earlier))
+    return (
+        spread_forward(counts, 0)
+        .groupBy("tanggal", "shelter_name")
+        .agg(
+            F.sum(F.when(is_today, entries).otherwise(0)).alias("entries"),
+            F.sum(F.when(is_today, 0).otherwise(entries)).alias("earlier"),
+        )
+        .join(history, "tanggal")
+        .withColumns({"usual": earlier / weeks, "deviation": deviation})
+        .where(F.abs("deviation") >= UNUSUAL_DEVIATIONS)
+        .drop("earlier", "count")
+    )
+
+
+def unusual_shelter_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a shelter was far busier or quieter than usual: events, holidays, outages."""
+    return surges_and_slumps(read_taps(spark, data_dir, HALTE))
+
+
 def busiest_hours(shelter_taps: DataFrame) -> DataFrame:
     """Per shelter and date, the sixty minutes from some entry on that hold the most entries.
 

@@ -1,8 +1,8 @@
-"""Health of readers and uploads: delays, failures, silences and misspelt shelter names."""
+"""Health of readers and uploads: delays, clocks, failures, silences and misspelt shelter names."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import service_date, week_start, whole_seconds
@@ -27,6 +27,9 @@ NEXT_RUN = timedelta(days=1, hours=7)
 FIRST_SERVICE_HOUR, LAST_SERVICE_HOUR = 5, 21
 MIN_SILENCE = timedelta(hours=3)
 MAX_TYPOS = 2
+# A tap cannot be stored before it happens, and no reader stays offline for a month.
+CLOCK_TOLERANCE = timedelta(minutes=5)
+LONGEST_OFFLINE = timedelta(days=30)
 
 
 def upload_lags(taps: DataFrame) -> DataFrame:
@@ -52,15 +55,40 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_lags(read_taps(spark, data_dir))
 
 
-def failure_rates(stacked: DataFrame) -> DataFrame:
-    """Per reader and week: the share of first copies that failed, beside its whole feed's."""
-    attempts = describe(first_copies(stacked)).where(F.col("tanggal").isNotNull())
-    readers = attempts.groupBy(
-        "feed",
+def _reader_columns() -> list[Column]:
+    """``feed``, ``site`` (the operator or shelter) and ``reader`` (the vehicle or gate)."""
+    return [
+        F.col("feed"),
         F.coalesce("armada_id_var", "shelter_name_var", F.lit(UNKNOWN)).alias("site"),
         F.coalesce("vehicle_id", "terminal_name_var", F.lit(UNKNOWN)).alias("reader"),
-        week_start(F.col("tanggal")).alias("week_start"),
-    ).agg(F.count("*").alias("attempts"), F.count_if(~is_successful()).alias("failures"))
+    ]
+
+
+def wrong_clocks(taps: DataFrame) -> DataFrame:
+    """Per reader, date of storage and ``fault``: the taps whose time cannot be right."""
+    stored = F.col("insert_on_dtm")
+    lag = stored - F.col(TIME)
+    fault = F.when(lag < -CLOCK_TOLERANCE, "fast").when(lag > LONGEST_OFFLINE, "reset")
+    return (
+        taps.where(fault.isNotNull())
+        .groupBy(*_reader_columns(), service_date(stored).alias("stored_on"), fault.alias("fault"))
+        .agg(F.count("*").alias("taps"), F.sum("fare").alias("total_amount"))
+    )
+
+
+def reader_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers whose clock runs fast or was reset, and the revenue that they may misdate."""
+    return wrong_clocks(read_taps(spark, data_dir))
+
+
+def failure_rates(stacked: DataFrame) -> DataFrame:
+    """Per reader and week: the share of first copies that failed, beside its whole feed's."""
+    readers = (
+        describe(first_copies(stacked))
+        .where(F.col("tanggal").isNotNull())
+        .groupBy(*_reader_columns(), week_start(F.col("tanggal")).alias("week_start"))
+        .agg(F.count("*").alias("attempts"), F.count_if(~is_successful()).alias("failures"))
+    )
     readers = materialize(readers.withColumn("failure_rate", F.col("failures") / F.col("attempts")))
     feed_rate = (F.sum("failures") / F.sum("attempts")).alias("feed_rate")
     feeds = readers.groupBy("feed", "week_start").agg(feed_rate)

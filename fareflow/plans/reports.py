@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.combine import union_labelled
 from fareflow.plans.attribution import named_routes, with_assignments
-from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, shelter_corridors
+from fareflow.plans.lookups import VEHICLE_DAY, dated_assignments, shelter_corridors
 from fareflow.plans.taps import CARD, is_feed, read_taps
 from fareflow.schemas import (
+    ASSIGNMENTS,
     BUS,
     BY_CARD_TYPE,
     BY_FARE,
@@ -100,10 +101,13 @@ def report_by_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily customers and revenue by route and gate direction, from the bus taps with a route."""
+    """Daily customers and revenue by route and gate direction, from the bus taps with a route.
+
+    Assignments with an unreadable date are left out here; by default they stop the daily job.
+    """
+    assignments = dated_assignments(read_table(spark, data_dir, ASSIGNMENTS), strict=False)
     measured = with_measures(read_taps(spark, data_dir, BUS))
-    routes = read_table(spark, data_dir, ROUTES)
-    return summarize_routes(measured, read_assignments(spark, data_dir), routes)
+    return summarize_routes(measured, assignments, read_table(spark, data_dir, ROUTES))
 
 
 def summarize_corridors(shelter_taps: DataFrame, corridors: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from fareflow.functions.clock import week_start
 from fareflow.plans.lookups import shelter_corridors
 from fareflow.plans.taps import CARD, filled, read_taps, rider_taps
 from fareflow.schemas import CORRIDORS, HALTE
-from fareflow.scratch import materialize
+from fareflow.scratch import Scratch, materialize
 from fareflow.sources.tables import read_table
 
 # 2**14 registers or samples per distinct-count sketch give a standard error of 0.8%.
@@ -48,9 +48,16 @@ def riders_per_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct cards per shelter by day, week and month, from stored daily summaries."""
-    return riders_per_period(materialize(daily_rider_sketches(read_taps(spark, data_dir, HALTE))))
+def approx_distinct_riders(
+    spark: SparkSession, data_dir: str, summary_path: str | None = None
+) -> DataFrame:
+    """Estimated distinct cards per shelter by day, week and month, from stored daily summaries.
+
+    The summaries go to a new table at ``summary_path``, or else to a scratch folder.
+    """
+    summary_path = summary_path or Scratch(spark).path("daily_riders")
+    daily_rider_sketches(read_taps(spark, data_dir, HALTE)).write.parquet(summary_path)
+    return riders_per_period(spark.read.parquet(summary_path))
 
 
 def corridor_overlap(shelter_taps: DataFrame, corridors: DataFrame) -> DataFrame:

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareflow.operators.numbering import number_blocks
 from fareflow.schemas import MALFORMED, TEXT, Report, combine, layout
 from fareflow.scratch import Scratch
+from fareflow.sources.lines import (
+    ORIGIN,
+    number_in_file_order,
+    origin_columns,
+    read_lines,
+    stitch_records,
+)
 
 DIALECT = {
     "header": True,
@@ -22,7 +28,8 @@ DIALECT = {
 _STRICT = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _LENIENT = {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
-ORIGIN = ("_file", "_offset")
+# Files up to this size are read by one task each.
+WHOLE_FILE_BYTES = 2**30
 
 
 def with_malformed_column(schema: StructType) -> StructType:
@@ -34,36 +41,49 @@ def read_records(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
+    scratch: Scratch,
     *,
-    line_breaks: bool = True,
     lenient: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """The named columns of a CSV file or folder as text, and each record's ``ORIGIN``.
+    """The named columns of a CSV file or folder as text, in file order and with ``ORIGIN``.
 
     A record with the wrong number of fields is an error or, if ``lenient``, is also returned in
-    the column ``malformed_record``. Spark cannot split a file whose quoted fields may hold
-    ``line_breaks``; pass False if there are none, and a large file is read in parallel.
+    the column ``malformed_record``.
+
+    Spark's reader cannot split a file whose fields may hold ``line_breaks``. So that no task gets
+    a huge file, such input is read as lines and stitched together, at the price of a shuffle.
+    Pass False if no field holds a line break, and Spark's reader splits the files itself.
     """
-    reader = spark.read.options(**_STRICT).option("multiLine", line_breaks)
-    records = reader.csv(path)
-    if missing := [name for name in columns if name not in records.columns]:
+    header = spark.read.options(**_STRICT).csv(path).schema
+    if missing := [name for name in columns if name not in header.names]:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
+    options, schema = _STRICT, header
     if lenient:
-        reader.options(**_LENIENT).option("multiLine", line_breaks)
-        records = reader.schema(with_malformed_column(records.schema)).csv(path)
-        columns = [*columns, MALFORMED]
-    # Paths come URL-encoded, which would change the order of their names.
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return records.select(*columns, file, "_metadata.file_block_start").toDF(*columns, *ORIGIN)
+        options, schema, columns = _LENIENT, with_malformed_column(header), [*columns, MALFORMED]
 
+    if line_breaks and _has_large_file(spark, path):
+        records = stitch_records(read_lines(spark, path, scratch), scratch)
+        return _parse_records(records, header.names, schema, options).select(*columns, *ORIGIN)
+    reader = spark.read.schema(schema).options(**options).option("multiLine", line_breaks)
+    return reader.csv(path).select(*columns, *origin_columns())
 
-def number_records(records: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Replace ``ORIGIN`` by ``line_no``, which counts records from 1 through files in name order.
 
-    ``records`` must come from ``read_records`` without a shuffle in between.
-    """
-    numbered = number_blocks(records, ORIGIN, "line_no", scratch or Scratch(records.sparkSession))
-    return numbered.select("line_no", *numbered.drop("line_no").columns)
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.where(F.col("length") > WHOLE_FILE_BYTES).count() > 0
+
+
+def _parse_records(
+    records: DataFrame, header: list[str], schema: StructType, options: dict
+) -> DataFrame:
+    """Split stitched records into fields, skipping blank lines and checked headers."""
+    as_strings = {name: str(value) for name, value in options.items()}
+    fields = F.from_csv("record", schema.toDDL(), as_strings)
+    differs = F.array(*[fields[name] for name in header]) != F.lit(header)
+    complaint = F.raise_error(F.concat(F.lit("A file has another header: "), "record"))
+    is_data = F.when(~F.col("is_header"), F.col("record") != "").when(differs, complaint)
+    return records.where(is_data).withColumn("fields", fields).select("fields.*", *ORIGIN)
 
 
 def watch_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -87,9 +107,11 @@ def read_report_csv(spark: SparkSession, report: Report, csv_dir: str) -> DataFr
 
     Reports hold no nulls, so an empty field is empty text and a card type called NA is kept.
     """
-    records = read_records(spark, _report_path(report, csv_dir), report.schema.names)
+    scratch = Scratch(spark)
+    records = read_records(spark, _report_path(report, csv_dir), report.schema.names, scratch)
+    numbered = number_in_file_order(records, scratch).fillna("")
     values = [F.col(field.name).cast(field.dataType) for field in report.schema]
-    return number_records(records).fillna("").select(*values, F.col("line_no").alias("position"))
+    return numbered.select(*values, F.col("line_no").alias("position"))
 
 
 def _report_path(report: Report, csv_dir: str) -> str:

@@ -99,6 +99,13 @@ def _taps(chance: random.Random, sessions: int, prefix: str) -> dict[str, list[d
     return taps
 
 
+def _stuck_gate(model: dict) -> list[dict]:
+    """One card entering eighty times at one instant."""
+    stuck = {"waktu_transaksi": START + timedelta(7), "shelter_name_var": "Quay", "status_var": "S"}
+    stuck |= {"card_number_var": "9000", "gate_in_boo": True}
+    return [model | stuck | {"line_no": -n, "uuid": f"stuck{n}"} for n in range(1, 81)]
+
+
 def _as_text(chance: random.Random, row: dict) -> dict:
     text = {name: None if value is None else str(value) for name, value in row.items()}
     damage = {
@@ -147,6 +154,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     """The records of every input table."""
     chance = random.Random(seed)
     staged, delivered = _taps(chance, 320, "u"), _taps(chance, 80, "d")
+    staged["halte"] += _stuck_gate(staged["halte"][0])
     tables = {feed.table: staged[feed.name] for feed in FEEDS}
     for feed in FEEDS:
         reset = datetime(2000, 1, 1)

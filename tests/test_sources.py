@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fareflow.schemas import BUS, BY_CARD_TYPE, BY_FARE, BY_ROUTE, DATE, LONG, TEXT, layout
 from fareflow.scratch import Scratch, shared_folder
+from fareflow.sources import csv, lines
 from fareflow.sources.batches import AppendTable, UpsertTable
-from fareflow.sources.csv import number_records, read_records, read_report_csv, write_report_csv
+from fareflow.sources.csv import read_records, read_report_csv, write_report_csv
 from fareflow.sources.dated import DatedTable
 from fareflow.sources.jdbc import embedded_database
 from fareflow.sources.published import ReportFolder
@@ -28,44 +29,55 @@ def failing(table):
     return table.repartition(2).withColumn("value", F.raise_error("lost").cast("long"))
 
 
+@pytest.fixture(params=["whole files", "stitched lines"])
+def read_csv(spark, request, monkeypatch):
+    """Reads numbered records, in the way for small files and in the way for huge ones."""
+    if request.param == "stitched lines":
+        monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(lines, "LINES_PER_BLOCK", 100)
+
+    def read(path, columns, **options):
+        records = read_records(spark, str(path), columns, Scratch(spark), **options)
+        return rows(lines.number_in_file_order(records, Scratch(spark)))
+
+    return read
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_fields_are_found_by_name_and_left_intact(spark, tmp_path, line_end):
-    records = [(text, "unused", f"{n}") for n, text in enumerate(ODD_TEXT)]
+def test_csv_fields_are_found_by_name_and_intact(read_csv, tmp_path, many_partitions, line_end):
+    texts = [*ODD_TEXT, 'a\n\n"b"\ntext,extra,n\n'] * 150
+    records = [(text, text, f"{n}") for n, text in enumerate(texts, 1)]
     write_csv_file(tmp_path / "a.csv", ["text", "extra", "n"], records, line_end)
-    found = read_records(spark, str(tmp_path / "a.csv"), ["n", "text"])
-    assert rows(found, "n", "text") == [(n, text) for text, _, n in records]
+    assert read_csv(tmp_path, ["n", "text"]) == [(int(n), n, text) for text, _, n in records]
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_records_are_counted_through_files_in_name_order(
-    spark, tmp_path, many_partitions, line_breaks
-):
+def test_csv_records_count_through_files_by_name(read_csv, tmp_path, many_partitions, line_breaks):
     sizes = {"a b.csv": 3, "a!.csv": 4000, "a+.csv": 0, "a-.csv": 50, "b.csv": 900}
     written = 0
     for name, size in sizes.items():
         write_csv_file(tmp_path / name, ["n"], [(written + n + 1,) for n in range(size)])
         written += size
-    found = number_records(read_records(spark, str(tmp_path), ["n"], line_breaks=line_breaks))
-    assert rows(found) == [(n, str(n)) for n in range(1, written + 1)]
+    found = read_csv(tmp_path, ["n"], line_breaks=line_breaks)
+    assert found == [(n, str(n)) for n in range(1, written + 1)]
 
 
 @pytest.mark.parametrize(
     "files",
-    [["x\n1\n"], ["x,y\n1,2,3\n"], ["x,y\n1,2\n", "y,x\n2,1\n"]],
-    ids=["missing column", "extra field", "headers differ"],
+    [["x\n1\n"], ["x,y\n1,2,3\n"], ['x,y\n"1,2\n3,4\n'], ["x,y\n1,2\n", "y,x\n2,1\n"]],
+    ids=["missing column", "extra field", "unclosed quote", "headers differ"],
 )
-def test_csv_of_the_wrong_shape_is_an_error(spark, tmp_path, files):
+def test_csv_of_the_wrong_shape_is_an_error(read_csv, tmp_path, files):
     for n, content in enumerate(files):
         (tmp_path / f"{n}.csv").write_text(content)
-    with pytest.raises(Exception, match="lacks y|FAILED_READ_FILE"):
-        read_records(spark, str(tmp_path), ["x", "y"]).collect()
+    with pytest.raises(Exception, match="lacks y|FAILED_READ|MALFORMED|Unclosed|another header"):
+        read_csv(tmp_path, ["x", "y"])
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, line_breaks):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n", encoding="utf-8-sig")
-    found = read_records(spark, str(tmp_path), ["x", "y"], line_breaks=line_breaks, lenient=True)
-    assert rows(found, "x", "y") == [("1", "2")]
+def test_lenient_reading_skips_byte_order_marks_and_blank_lines(read_csv, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n\n3\n", encoding="utf-8-sig")
+    found = read_csv(tmp_path, ["x", "y"], lenient=True)
+    assert found == [(1, "1", "2", None), (2, "3", None, "3")]
 
 
 def test_report_csv_is_sorted_and_keeps_every_text(spark, tmp_path, many_partitions):

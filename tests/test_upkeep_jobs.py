@@ -192,3 +192,13 @@ def test_the_command_line_stores_the_route_report_in_every_form(spark, awkward_d
     assert rows(backfilled, *BY_ROUTE.schema.names) == report
     assert rows(keyed_route_table(spark, str(tmp_path / "c")).read()) == report
     assert len(read_csv_output(tmp_path / "d.csv")) == len(report) + 1
+
+
+def test_the_command_line_recovers_a_damaged_file(spark, tmp_path, capsys):
+    # A made-up file, damaged on purpose: its second line opens a quote and never closes it.
+    lines = [",".join(BUS.fields.names), '"cut', "", "kept" + "," * 15]
+    (tmp_path / "bus.csv").write_bytes("\r\n".join(lines).encode())
+    main(["recover", f"--file={tmp_path / 'bus.csv'}", f"--target={tmp_path / 'out'}"])
+    assert json.loads(capsys.readouterr().out) == {"header": 1, "malformed": 1, "blank": 1, "ok": 1}
+    recovered = read_table(spark, str(tmp_path / "out"), BUS.table)
+    assert rows(recovered, "line_no", "uuid") == [(4, "kept")]
