@@ -81,11 +81,14 @@ OPTIONS = {
     "file": dict(required=True, help="a damaged bus tap file, or a folder of them"),
     "landing": dict(required=True, help="folder in which new files appear"),
     "every": dict(type=_seconds, help="seconds between batches; without it, catch up and stop"),
+    "batch-files": dict(type=int, help="the most tap files per feed in one batch"),
+    "state-partitions": dict(type=int, help="tasks that share the known ids; fixed at first start"),
     "output": dict(help="where to write the result; without it, show the first rows"),
 }
 _SPELLING = ("null-token", "false-word", "time-format", "date-format")
 _INPUT = ("input", "prefix", "no-line-breaks", *_SPELLING)
 _PUBLISH = ("csv", "tables", "replace")
+_STREAM = ("landing", "target", "every", "batch-files", "state-partitions")
 _RUN = ("run-log", "run-time", "retries", "retry-delay", "quarantine", "jdbc-options")
 
 
@@ -118,10 +121,16 @@ def _fresh_route_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_daily(spark: SparkSession, args: Namespace) -> dict:
     """Ingest, transform and publish, as one run that can be resumed."""
-    staging = _store(spark, args, args.staging)
-    tables = _store(spark, args, args.tables, ReportFolder)
-    places = _inputs(spark, args), staging, args.csv, tables, args.quarantine
-    return daily_refresh(_run(spark, args), *places, args.replace, args.stop_after)
+    return daily_refresh(
+        _run(spark, args),
+        _inputs(spark, args),
+        staging=_store(spark, args, args.staging),
+        csv_dir=args.csv,
+        tables=_store(spark, args, args.tables, ReportFolder),
+        quarantine_dir=args.quarantine,
+        replace=args.replace,
+        stop_after=args.stop_after,
+    )
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> dict:
@@ -133,14 +142,15 @@ def run_ingest(spark: SparkSession, args: Namespace) -> dict:
 
 def run_transform(spark: SparkSession, args: Namespace) -> dict:
     """Build the three reports from the staging tables."""
-    places = args.staging, args.lookups or args.staging, args.reports
-    stage = partial(transform, *[_store(spark, args, place) for place in places], args.quarantine)
+    staging = _store(spark, args, args.staging)
+    lookups = _store(spark, args, args.lookups or args.staging)
+    stage = partial(transform, staging, lookups, TableFolder(spark, args.reports), args.quarantine)
     return _run(spark, args).execute({"transform": stage})
 
 
 def run_publish(spark: SparkSession, args: Namespace) -> dict:
     """Write computed reports to their CSV outputs and tables."""
-    results = _store(spark, args, args.reports)
+    results = TableFolder(spark, args.reports)
     tables = _store(spark, args, args.tables, ReportFolder)
     return publish(_run(spark, args), results, args.csv, tables, args.quarantine, args.replace)
 
@@ -192,12 +202,13 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream."""
     if args.name == "ingest":
         streams = [IngestStream(spark, args.target, feed) for feed in FEEDS]
-    elif args.name == "route_report":
-        lookups = _store(spark, args, args.lookups or args.landing)
-        streams = [RouteReport(spark, args.target, *_route_lookups(lookups.read, args))]
+        running = [stream.start(args.landing, args.every) for stream in streams]
     else:
-        streams = [STREAMS[args.name](spark, args.target)]
-    running = [stream.start(args.landing, args.every) for stream in streams]
+        lookups = []
+        if STREAMS[args.name] is RouteReport:
+            lookups = _route_lookups(_store(spark, args, args.lookups or args.landing).read, args)
+        stream = STREAMS[args.name](spark, args.target, *lookups)
+        running = [stream.start(args.landing, args.every, args.batch_files, args.state_partitions)]
     while running:
         running = [query for query in running if not query.awaitTermination(1)]
 
@@ -223,7 +234,7 @@ COMMANDS = {
     "backfill": (run_backfill, "data", "target", "first", "last", "quarantine"),
     "upsert": (run_upsert, "data", "target", "quarantine"),
     "recover": (run_recover, "file", "target", "quarantine"),
-    "stream": (run_stream, "landing", "target", "every", "lookups", "quarantine", "jdbc-options"),
+    "stream": (run_stream, *_STREAM, "lookups", "quarantine", "jdbc-options"),
     "query": (run_query, "data", "output"),
 }
 

@@ -23,7 +23,7 @@ _FALSE = r"\A((?i)false|-?0+(\.0+)?)\z"
 
 def _is_null_token(text: Column) -> Column:
     # With isin, the code generated for a whole row grows too long for the JVM to compile.
-    return F.array_contains(F.lit(list(NULL_TOKENS)), text)
+    return F.array_contains(F.expr(f"array{NULL_TOKENS}"), text)
 
 
 def without_null_tokens(text: Column) -> Column:

@@ -8,6 +8,7 @@ heavy user is not suspect for one glitch, and every score can be explained by it
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.functions.clock import service_date
 from fareflow.functions.geo import is_position
 from fareflow.operators.numbering import number_rows
 from fareflow.operators.sequences import with_neighbours
@@ -40,6 +41,7 @@ def warning_signs(taps: DataFrame) -> DataFrame:
     same_place = before["place"] == F.col("place")
     enters_again = before["gate_in_boo"] & F.col("gate_in_boo") & same_place
     events = {
+        "active_days": ~service_date(before[TIME]).eqNullSafe(F.col("tanggal")),
         "impossible_moves": located & was_located & is_too_fast(),
         "balance_losses": jump < 0,
         "balance_gains": jump > 0,
@@ -51,7 +53,6 @@ def warning_signs(taps: DataFrame) -> DataFrame:
         .groupBy(CARD)
         .agg(
             F.count("*").alias("taps"),
-            F.size(F.collect_set("tanggal")).cast("long").alias("active_days"),
             *[F.count_if(happens).alias(name) for name, happens in events.items()],
         )
     )

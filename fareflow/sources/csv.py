@@ -28,8 +28,8 @@ DIALECT = {
 _STRICT = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _LENIENT = {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
-# Files up to this size are read by one task each.
-WHOLE_FILE_BYTES = 2**30
+# Files up to this size are always left to one task each.
+WHOLE_FILE_BYTES = 128 * 2**20
 
 
 def with_malformed_column(schema: StructType) -> StructType:
@@ -70,8 +70,10 @@ def read_records(
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and also over twice a core's fair share of the input."""
     listing = spark.read.format("binaryFile").load(path)
-    return listing.where(F.col("length") > WHOLE_FILE_BYTES).count() > 0
+    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
+    return largest > max(WHOLE_FILE_BYTES, 2 * total / spark.sparkContext.defaultParallelism)
 
 
 def _parse_records(

@@ -33,7 +33,7 @@ def failing(table):
 def read_csv(spark, request, monkeypatch):
     """Reads numbered records, in the way for small files and in the way for huge ones."""
     if request.param == "stitched lines":
-        monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv, "_has_large_file", lambda *_: True)
         monkeypatch.setattr(lines, "LINES_PER_BLOCK", 100)
 
     def read(path, columns, **options):
