@@ -2,9 +2,8 @@
 
 1. A route's stops are the connected areas in which its taps are dense.
 2. A bus's taps at one stop, close in time, are one visit.
-3. The time between a bus's visits says how far apart stops are. One end of the longest way
-   through them is the first stop, and the travel time from there orders the rest. Unlike sorting
-   along a direction, this also works for routes that bend back.
+3. The time between a bus's visits says how far apart stops are, and the travel time from one
+   terminal orders them. Unlike sorting along a direction, this works for routes that bend back.
 4. A run is a series of visits that moves one way at a plausible pace.
 5. Taking a run back to its terminal gives its departure, and headways follow from departures.
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import time_slot, whole_seconds
 from fareflow.functions.geo import grid_cell, haversine_km
+from fareflow.operators.dedup import keep_first
 from fareflow.operators.graphs import both_ways, shortest_paths
 from fareflow.operators.spatial import with_area
 from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, sole_routes
@@ -88,34 +88,44 @@ def find_visits(routed_taps: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def order_stops(visits: DataFrame) -> DataFrame:
-    """Per ``stop``: its ``stop_no``, its usual ``offset`` in seconds, and its route's ``span``.
-
-    Stops that no bus was seen to connect with the route's main line get no row.
-    """
+def driving_times(visits: DataFrame) -> DataFrame:
+    """The usual seconds (``length``) between stops that buses visit in turn, both ways alike."""
     shift = Window.partitionBy(*_SHIFT).orderBy("visit_no")
     last = F.col("last")
     seconds = whole_seconds(last["arrived_at"], F.col("arrived_at"))
     km = haversine_km(last["latitude"], last["longitude"], F.col("latitude"), F.col("longitude"))
-    is_driven = F.try_divide(km * 3600, seconds).between(CRAWL_KMH, TOP_SPEED_KMH)
-    # A hop may still hide a short turn, which only lengthens it: take the lower quartile.
-    hops = (
+    return both_ways(
         visits.withColumn("last", F.lag(F.struct(*visits.columns)).over(shift))
-        .where(is_driven)
+        .where(F.try_divide(km * 3600, seconds).between(CRAWL_KMH, TOP_SPEED_KMH))
         .groupBy(
             F.least(last["stop"], "stop").alias("src"),
             F.greatest(last["stop"], "stop").alias("dst"),
         )
-        .agg(F.percentile_approx(seconds, 0.25).alias("length"))
+        .agg(F.percentile_approx(seconds, 0.5).alias("length"))
+    )
+
+
+def order_stops(hops: DataFrame) -> DataFrame:
+    """Per ``stop``: its ``stop_no``, its usual ``offset`` in seconds, and its route's ``span``.
+
+    Seen from a terminal, the offsets of two stops differ by the driving time between them. Seen
+    from the middle they don't, and the span is shorter; this singles out the first stop. Stops
+    that no bus was seen to connect with it get no row.
+    """
+    own_start = hops.select("src").distinct().select("src", "src", F.lit(0))
+    offsets = shortest_paths(hops).drop("legs").union(own_start).toDF("start", "stop", "offset")
+    misfit = F.abs(F.abs(F.col("to_dst") - F.col("to_src")) - F.col("length"))
+    candidates = (
+        hops.join(offsets.toDF("start", "src", "to_src"), "src")
+        .join(offsets.toDF("start", "dst", "to_dst"), ["start", "dst"])
+        .groupBy("start")
+        .agg(F.max("to_dst").alias("span"), (F.sum(misfit) / 2).alias("misfit"))
     )
-    paths = shortest_paths(both_ways(hops))
-    longest = F.min(F.struct((-F.col("length")).alias("minus_span"), "src")).alias("way")
-    terminals = paths.groupBy("src.route_code").agg(longest)
-    terminals = terminals.select("way.src", (-F.col("way.minus_span")).alias("span"))
-    onward = paths.join(terminals, "src").select("dst", "length", "span")
-    offsets = onward.union(terminals.select("src", F.lit(0), "span")).toDF("stop", "offset", "span")
-    along = Window.partitionBy("stop.route_code").orderBy("offset", "stop")
-    return offsets.withColumn("stop_no", F.row_number().over(along))
+    merit = F.col("span") - F.col("misfit")
+    terminals = keep_first(candidates, ["start.route_code"], merit.desc(), "start")
+    stop_no = F.row_number().over(Window.partitionBy("start").orderBy("offset", "stop"))
+    ordered = offsets.join(terminals, "start").withColumn("stop_no", stop_no)
+    return ordered.select("stop", "stop_no", "offset", "span")
 
 
 def split_runs(ordered_visits: DataFrame) -> DataFrame:
@@ -168,7 +178,8 @@ def reconstruct_runs(bus_taps: DataFrame, assignments: DataFrame, routes: DataFr
             .select(*_SHIFT, TIME, "gate_in_boo", "latitude", "longitude", *cell)
         )
         visits = scratch.materialize(find_visits(routed, scratch.materialize(find_stops(routed))))
-        runs = materialize(split_runs(visits.join(order_stops(visits), "stop", "left")))
+        order = order_stops(scratch.materialize(driving_times(visits)))
+        runs = materialize(split_runs(visits.join(order, "stop", "left")))
     return (
         runs.join(find_departures(runs), _RUN, "left")
         .join(names, "route_code")

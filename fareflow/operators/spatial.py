@@ -34,7 +34,9 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, max_metres: float) ->
 
     def measure(site: Column) -> Column:
         metres = 1000 * haversine_km(latitude, longitude, site["latitude"], site["longitude"])
-        return F.struct(metres.alias("metres"), site["site"].alias("site"))
+        # Comparing whole micrometres keeps floating-point noise from deciding a tie.
+        micrometres = F.rint(metres * 1e6).alias("micrometres")
+        return F.struct(micrometres, site["site"].alias("site"), metres.alias("metres"))
 
     nearest = F.when(F.col("_nearest.metres") <= max_metres, F.col("_nearest"))
     return (

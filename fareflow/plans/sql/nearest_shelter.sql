@@ -22,4 +22,5 @@ SELECT t.line_no, shelter_name, metres
 FROM located t
 LEFT JOIN distances d ON d.line_no = t.line_no AND metres <= 500
 WHERE feed = 'bus'
-QUALIFY row_number() OVER (PARTITION BY t.line_no ORDER BY metres, shelter_name) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY t.line_no ORDER BY (metres * 1e6)::BIGINT, shelter_name) = 1
