@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareflow.operators.combine import union_labelled
 from fareflow.plans.deliveries import (
     has_unreadable_field,
-    judge_lines,
+    classify_lines,
     type_lines,
     unreadable_fields,
 )
@@ -36,11 +36,12 @@ def quarantine_bad_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_bus_lines(lines: DataFrame, recovered: TableStore, quarantine: TableStore) -> DataFrame:
-    """Store a damaged bus file's readable taps and its broken lines; return all lines, judged."""
-    judged = type_lines(materialize(judge_lines(lines, BUS)), BUS)
-    recovered.replace(BUS.table, judged.where(F.col("verdict") == "ok"))
-    quarantine.replace(BUS_LINES, judged.where(F.col("verdict").isin("malformed", "unreadable")))
-    return judged
+    """Store a damaged bus file's readable taps and broken lines; return every line's verdict."""
+    classified = type_lines(materialize(classify_lines(lines, BUS)), BUS)
+    recovered.replace(BUS.table, classified.where(F.col("verdict") == "ok"))
+    is_broken = F.col("verdict").isin("malformed", "unreadable")
+    quarantine.replace(BUS_LINES, classified.where(is_broken))
+    return classified
 
 
 def recover_bus_file(
@@ -49,14 +50,14 @@ def recover_bus_file(
     """``recover_bus_lines`` for a file or folder; returns the number of lines per verdict."""
     lines = read_lines(spark, path, Scratch(spark))
     lines = lines.select("line_no", without_carriage_return("raw_line").alias("raw_line"))
-    judged = recover_bus_lines(lines, recovered, quarantine)
-    return dict(judged.groupBy("verdict").count().collect())
+    classified = recover_bus_lines(lines, recovered, quarantine)
+    return dict(classified.groupBy("verdict").count().collect())
 
 
 def recover_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every line of a damaged bus file, with the main fields of the good ones."""
     scratch = Scratch(spark)
     stores = [TableFolder(spark, scratch.path(name)) for name in ("recovered", "quarantine")]
-    judged = recover_bus_lines(read_table(spark, data_dir, BUS_LINES), *stores)
+    classified = recover_bus_lines(read_table(spark, data_dir, BUS_LINES), *stores)
     fields = "uuid", TIME, "no_body_var", "fare_int", "transcode_txt", "gate_in_boo"
-    return judged.select("line_no", "verdict", *fields)
+    return classified.select("line_no", "verdict", *fields)

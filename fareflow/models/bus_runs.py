@@ -137,7 +137,11 @@ def split_runs(ordered_visits: DataFrame) -> DataFrame:
     heading = F.when(in_time & (advance > 0), "outbound").when(in_time & (advance < 0), "inbound")
     turns = F.col("heading") != F.lag("heading").over(shift)
     opens = F.col("heading").isNull() | turns.eqNullSafe(True)
-    direction = F.max(F.when(~F.col("opens"), F.col("heading"))).over(Window.partitionBy(*_RUN))
+    moving = F.max(F.when(~F.col("opens"), F.col("heading"))).over(Window.partitionBy(*_RUN))
+    # A bus seen only at a terminal is setting out if somebody boards, and arriving otherwise.
+    at_start, at_end = F.col("offset") == 0, F.col("offset") == F.col("span")
+    implied = F.when(at_start == (F.col("boardings") > 0), "outbound").otherwise("inbound")
+    direction = F.coalesce(moving, F.when(at_start | at_end, implied))
     return (
         ordered_visits.withColumn("heading", heading)
         .withColumn("opens", opens)

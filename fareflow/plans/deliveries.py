@@ -82,7 +82,7 @@ def _with_field_columns(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.withColumns({name: F.get("fields", n) for n, name in enumerate(feed.fields.names)})
 
 
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add a ``verdict`` to each ``raw_line`` of a damaged file, and its ``fields`` if it is "ok".
 
     The other verdicts are "blank", "header", "malformed" and "unreadable". Each line is matched
@@ -101,9 +101,9 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return text.withColumn("verdict", verdict).select(*lines.columns, "verdict", fields)
 
 
-def type_lines(judged: DataFrame, feed: Feed) -> DataFrame:
-    """Replace the ``fields`` of judged lines by typed columns, all null unless a line is "ok"."""
-    typed = type_fields(_with_field_columns(judged, feed), feed.fields)
+def type_lines(classified: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the ``fields`` of classified lines by typed columns, null unless a line is "ok"."""
+    typed = type_fields(_with_field_columns(classified, feed), feed.fields)
     is_ok = F.col("fields").isNotNull()
     blanked = {name: F.when(is_ok, F.col(name)) for name in feed.fields.names}
     return typed.withColumns(blanked).drop("fields")

@@ -1,6 +1,6 @@
 """Approximate answers from mergeable summaries of bounded size."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import week_start
@@ -19,6 +19,12 @@ BALANCE_PERCENTILES = (5, 25, 50, 75, 95, 99)
 # then finds every card with 0.5% and none below 0.4%.
 TRACKED_CARDS = 10_000
 HEAVY_SHARE = 0.0045
+MERGE_LANES = 256
+
+
+def _lane() -> Column:
+    """An extra key for a first merge, so that no task has to merge the sketches of all tasks."""
+    return F.spark_partition_id() % MERGE_LANES
 
 
 def daily_rider_sketches(shelter_taps: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def corridor_overlap(shelter_taps: DataFrame, corridors: DataFrame) -> DataFrame
     """
     sketches = materialize(
         shelter_taps.where(F.col(CARD).isNotNull())
-        .groupBy("shelter_name")
+        .groupBy("shelter_name", _lane())
         .agg(F.theta_sketch_agg(F.xxhash64(CARD), SKETCH_BITS).alias("riders"))
         .join(shelter_corridors(corridors), "shelter_name")
         .groupBy("corridor_code")
@@ -100,12 +106,14 @@ def balance_spread(taps: DataFrame) -> DataFrame:
     """Per card type and percentile: an observed balance near that place among its entries."""
     sketch = F.kll_sketch_agg_bigint("balance_before_int", QUANTILE_SKETCH_SIZE)
     ranks = F.lit([percentile / 100 for percentile in BALANCE_PERCENTILES])
-    balances = F.kll_sketch_get_quantile_bigint(sketch, ranks).alias("balances")
+    balances = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), ranks)
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(BALANCE_PERCENTILES)), "balances"))
     return (
         taps.where(F.col("gate_in_boo") & F.col("balance_before_int").isNotNull())
+        .groupBy("card_type", _lane())
+        .agg(F.count("*").alias("entries"), sketch.alias("sketch"))
         .groupBy("card_type")
-        .agg(F.count("*").alias("entries"), balances)
+        .agg(F.sum("entries").alias("entries"), balances.alias("balances"))
         .select("card_type", "entries", by_percentile.alias("percentile", "balance"))
         .select("card_type", "percentile", "entries", "balance")
     )
@@ -118,12 +126,14 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_cards(taps: DataFrame) -> DataFrame:
     """Per feed, the cards with an outsized share of its taps, found without grouping by card."""
-    most_possible = F.lit(2 * int(1 / HEAVY_SHARE))
-    leaders = F.call_function("approx_top_k", F.col(CARD), most_possible, F.lit(TRACKED_CARDS))
+    sketch = F.expr(f"approx_top_k_accumulate({CARD}, {TRACKED_CARDS})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {TRACKED_CARDS})")
     return (
         taps.where(F.col(CARD).isNotNull())
+        .groupBy("feed", _lane())
+        .agg(F.count("*").alias("taps"), sketch.alias("sketch"))
         .groupBy("feed")
-        .agg(F.count("*").alias("feed_taps"), leaders.alias("leaders"))
+        .agg(F.sum("taps").alias("feed_taps"), leaders.alias("leaders"))
         .select("feed", "feed_taps", F.inline("leaders").alias(CARD, "estimated_taps"))
         .where(F.col("estimated_taps") >= HEAVY_SHARE * F.col("feed_taps"))
         .select("feed", CARD, "feed_taps", "estimated_taps")

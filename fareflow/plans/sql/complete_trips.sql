@@ -1,6 +1,6 @@
 -- Entries that are directly followed by an exit within three hours.
 -- uses: rider_taps
-SELECT a.feed, a.card_number_var, a.line_no AS entry_line_no, b.line_no AS exit_line_no,
+SELECT a.feed, a.line_no AS entry_line_no, b.line_no AS exit_line_no, a.card_number_var,
        a.waktu_transaksi AS entry_time, b.waktu_transaksi AS exit_time,
        a.place AS origin, b.place AS destination, a.fare + b.fare AS amount,
        (epoch_us(b.waktu_transaksi) - epoch_us(a.waktu_transaksi)) // 1000000 AS seconds

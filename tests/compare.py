@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fareflow.catalog import standalone_sql
+from fareflow.catalog import sql_definition
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -19,9 +19,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def sql_rows(uses: str, statement: str, data_dir: str) -> list[tuple]:
-    """The sorted result of a statement over some of the library's SQL definitions."""
-    return rows(run_sql(standalone_sql(f"-- uses: {uses}\n{statement}"), data_dir))
+def sql_rows(name: str, data_dir: str, *columns: str) -> list[tuple]:
+    """The sorted result of one of the library's SQL definitions."""
+    return rows(run_sql(sql_definition(name), data_dir), *columns)
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -207,7 +207,7 @@ def test_a_stage_is_retried_twice_unless_the_data_is_at_fault(site, error, attem
 
 
 def test_publishing_twice_stores_every_accepted_row_under_rising_ids(spark, awkward_dir):
-    accepted = sql_rows("published_reports", "SELECT * FROM published_reports", awkward_dir)
+    accepted = sql_rows("published_reports", awkward_dir)
     table = job_publish(spark, awkward_dir).toArrow()
     stored = rows(table, *table.column_names[1:])
     assert stored == [(*row, run_time) for row in accepted for run_time in TRIAL_RUN_TIMES]
@@ -217,7 +217,7 @@ def test_publishing_twice_stores_every_accepted_row_under_rising_ids(spark, awkw
 
 
 def test_audit_ids_rise_with_the_keys(spark, awkward_dir, many_partitions):
-    report = sql_rows("report_by_route", "SELECT * FROM report_by_route", awkward_dir)
+    report = sql_rows("report_by_route", awkward_dir)
     audited = rows(add_audit_columns(spark, awkward_dir))
     assert [row[1:] for row in audited] == [(*row, TRIAL_RUN_TIMES[0]) for row in report]
     assert len({row[0] for row in audited}) == len(report)

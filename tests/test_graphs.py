@@ -9,11 +9,15 @@ from fareflow.operators.communities import refine_communities
 from fareflow.operators.fitting import fit_margins
 from fareflow.operators.graphs import connected_components, page_rank, shortest_paths
 from fareflow.plans.network import shelter_rank, travel_zones
+from fareflow.schemas import CORRIDORS
+from fareflow.sources.tables import read_table
 from tests.builders import frame
 from tests.compare import rows, sql_rows
 from tests.graph_checks import assert_locally_best, components, exact_page_rank
 
-FLOWS = "od_matrix", "SELECT origin, destination, trips FROM od_matrix"
+
+def flows(data_dir: str) -> list[tuple]:
+    return sql_rows("od_matrix", data_dir, "origin", "destination", "trips")
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_strays(spark, many_partitions):
@@ -70,7 +74,7 @@ def test_communities_recover_planted_cliques(spark, groups):
 
 
 def test_shelter_rank_is_the_fixed_point(spark, awkward_dir):
-    edges, ranked = sql_rows(*FLOWS, awkward_dir), shelter_rank(spark, awkward_dir).toArrow()
+    edges, ranked = flows(awkward_dir), shelter_rank(spark, awkward_dir).toArrow()
     scores = dict(rows(ranked, "shelter_name", "score"))
     assert scores == pytest.approx(exact_page_rank(edges), abs=1e-8)
     arrivals = {name: sum(trips for _, to, trips in edges if to == name) for name in scores}
@@ -78,9 +82,9 @@ def test_shelter_rank_is_the_fixed_point(spark, awkward_dir):
 
 
 def test_travel_zones_beat_the_corridors_and_cannot_be_improved(spark, small_dir):
-    edges, zones = sql_rows(*FLOWS, small_dir), travel_zones(spark, small_dir).toArrow()
-    listed = "SELECT shelter_name_var, min(corridor_code) FROM shelter_corridor GROUP BY ALL"
+    edges, zones = flows(small_dir), travel_zones(spark, small_dir).toArrow()
+    listed = read_table(spark, small_dir, CORRIDORS).groupBy("shelter_name_var")
     found = dict(rows(zones, "shelter_name", "zone"))
-    assert_locally_best(edges, found, dict(sql_rows("od_matrix", listed, small_dir)))
+    assert_locally_best(edges, found, dict(rows(listed.min("corridor_code"))))
     ends = {name: sum(trips for *pair, trips in edges if name in pair) for name in found}
     assert dict(rows(zones, "shelter_name", "trip_ends")) == ends

@@ -18,12 +18,6 @@ from fareflow.sources.tables import read_table
 from tests.builders import DAY, accepted, at, frame, tap
 from tests.compare import rows, sql_rows
 
-HOURLY_ENTRIES = (
-    "shelter_entries",
-    """SELECT shelter_name, date_trunc('hour', waktu_transaksi), count(*)
-       FROM shelter_entries GROUP BY ALL""",
-)
-
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def any_dir(request) -> str:
@@ -37,7 +31,7 @@ def as_pandas(result) -> pd.DataFrame:
 
 def test_the_forecast_beats_repeating_last_week(spark, any_dir):
     found = as_pandas(forecast.forecast_hourly_entries(spark, any_dir))
-    counts = {(name, hour): entries for name, hour, entries in sql_rows(*HOURLY_ENTRIES, any_dir)}
+    counts = {(name, hour): count for name, hour, count in sql_rows("hourly_entries", any_dir)}
     keys = list(zip(found.shelter_name, found.hour_start))
     assert len(set(keys)) == len(keys) == 168 * found.shelter_name.nunique()
     assert list(found.actual) == [counts.get(key, 0) for key in keys]
@@ -61,13 +55,8 @@ def test_the_forecast_ignores_its_own_week(spark, small_dir):
 
 def test_segments_are_tight_and_every_card_is_in_its_nearest(spark, any_dir):
     found = as_pandas(segments.segment_riders(spark, any_dir))
-    habits = """SELECT card_number_var, avg((isodow(tanggal) > 5)::INT),
-                       avg((hour(waktu_transaksi) < 9)::INT),
-                       avg((hour(waktu_transaksi) > 15)::INT),
-                       avg((feed = 'bus')::INT)
-                FROM rider_taps WHERE is_entry GROUP BY ALL HAVING count(*) >= 5"""
     shares = found.iloc[:, 1:5]
-    assert np.allclose(shares, [row[1:] for row in sql_rows("rider_taps", habits, any_dir)])
+    assert np.allclose(shares, [row[1:] for row in sql_rows("travel_habits", any_dir)])
     assert set(found.segment) == set(range(5))
     means = shares.groupby(found.segment).mean().to_numpy()
     squared = ((shares.to_numpy()[:, None] - means) ** 2).sum(axis=2)
@@ -82,11 +71,7 @@ def test_cards_with_equal_habits_share_a_segment(spark):
 
 def test_lapse_risk_ranks_lapsing_cards_higher(spark, any_dir):
     found = as_pandas(lapse.predict_card_lapse(spark, any_dir))
-    facts = """SELECT card_number_var,
-                      count(*) FILTER (tanggal BETWEEN '2026-03-09' AND '2026-03-22') AS recent,
-                      count(*) FILTER (tanggal BETWEEN '2026-03-23' AND '2026-04-05') = 0
-               FROM rider_taps GROUP BY ALL HAVING recent > 0"""
-    expected = sql_rows("rider_taps", facts, any_dir)
+    expected = sql_rows("card_lapses", any_dir)
     assert list(zip(found[CARD], found.recent_taps, found.lapsed)) == expected
     assert found.risk.between(0, 1).all()
     lapsed, stayed = found.lapsed.sum(), (~found.lapsed).sum()
@@ -106,11 +91,7 @@ def test_lapse_risk_ignores_the_fortnight_that_it_predicts(spark, medium_dir):
 
 def test_routes_are_recognized_on_later_days(spark, any_dir):
     found = as_pandas(vehicle_routes.infer_vehicle_routes(spark, any_dir))
-    days = """SELECT tanggal, vehicle_id,
-                     CASE count(DISTINCT rute_realisasi) WHEN 1 THEN min(rute_realisasi) END
-              FROM accepted_taps LEFT JOIN dated_assignments USING (tanggal, vehicle_id)
-              WHERE is_located AND tanggal IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY ALL"""
-    expected = sql_rows("accepted_taps, dated_assignments", days, any_dir)
+    expected = sql_rows("located_vehicle_days", any_dir)
     assert list(zip(found.tanggal, found.vehicle_id, found.assigned_route)) == expected
     is_late = found.tanggal >= vehicle_routes.TRAINING_ENDS
     learned = set(found.assigned_route[~is_late].dropna())
@@ -133,14 +114,12 @@ def test_route_recognition_ignores_later_assignments(spark, small_dir):
 
 def test_predicted_durations_beat_the_median(spark, any_dir):
     result = durations.predict_trip_duration(spark, any_dir)
-    held_out = """SELECT entry_line_no, entry_time, origin, destination, seconds
-                  FROM network_trips WHERE entry_time >= '2026-03-30'"""
-    assert rows(result.drop("predicted_seconds")) == sql_rows("network_trips", held_out, any_dir)
+    assert rows(result.drop("predicted_seconds")) == sql_rows("held_out_trips", any_dir)
     found = as_pandas(result)
     assert found.predicted_seconds.between(0, 10_800).all()
     if len(found) >= 300:
-        training = "SELECT median(seconds) FROM network_trips WHERE exit_time < '2026-03-30'"
-        [(median,)] = sql_rows("network_trips", training, any_dir)
+        trips = sql_rows("network_trips", any_dir, "exit_time", "seconds")
+        median = np.median([took for end, took in trips if end.date() < durations.TRAINING_ENDS])
         error = (found.actual_seconds - found.predicted_seconds).abs().mean()
         assert error <= 0.5 * (found.actual_seconds - median).abs().mean()
 
@@ -180,8 +159,9 @@ def test_cloned_and_tampered_cards_rank_first_with_their_reason(spark):
 
 
 def test_every_card_gets_one_rank_and_a_finite_score(spark, awkward_dir):
-    ranked = rows(misuse.score_card_misuse(spark, awkward_dir), "rank", "score", CARD)
-    cards = sql_rows("rider_taps", "SELECT DISTINCT card_number_var FROM rider_taps", awkward_dir)
+    facts = CARD, "taps", "active_days"
+    ranked = rows(misuse.score_card_misuse(spark, awkward_dir), "rank", "score", *facts)
+    cards = sql_rows("card_profiles", awkward_dir, *facts)
     assert sorted(row[2:] for row in ranked) == cards
     assert [row[0] for row in ranked] == list(range(1, len(cards) + 1))
     scores = [row[1] for row in ranked]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareflow.catalog import all_queries
 from fareflow.operators.dedup import keep_first
 from fareflow.operators.sequences import with_neighbours
-from fareflow.plans.deliveries import judge_lines, triage
+from fareflow.plans.deliveries import classify_lines, triage
 from fareflow.plans.reports import report_by_card_type, report_by_route
 from fareflow.schemas import BUS, BUS_LINES
 from fareflow.sources.tables import read_table
@@ -55,7 +55,7 @@ def test_copies_are_dropped_before_the_shuffle_too(spark, small_dir):
 
 def test_typing_stays_within_the_method_size_that_the_jvm_compiles(spark, small_dir):
     typed = triage(read_table(spark, small_dir, BUS.delivery), BUS.fields)
-    for query in (typed, judge_lines(read_table(spark, small_dir, BUS_LINES), BUS)):
+    for query in (typed, classify_lines(read_table(spark, small_dir, BUS_LINES), BUS)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(query, "codegen"))
         assert 0 < max(map(int, sizes)) < 8000
 

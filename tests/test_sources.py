@@ -95,7 +95,8 @@ def test_report_csv_is_sorted_and_keeps_every_text(spark, tmp_path, many_partiti
 def test_fetching_a_range_opens_no_other_date(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path / "dated"), DATED)
     records = [(None, 9), *[(DAY + timedelta(n), n) for n in range(4)]]
-    table.replace(frame(spark, DATED, records))
+    for content in ([(date(2000, 1, 1), 1), (DAY, 1)], records):
+        table.replace(frame(spark, DATED, content))
     assert rows(table.read()) == records
     for path in (tmp_path / "dated" / f"tanggal={DAY}").glob("*.parquet"):
         path.write_text("deliberately corrupted for the test")

@@ -71,23 +71,23 @@ def test_clean_taps_equal_the_batch(spark, awkward_dir, tmp_path):
 
 
 def test_card_and_fare_reports_equal_the_batch(spark, awkward_dir, tmp_path):
-    reports = "SELECT * EXCLUDE (route_name) FROM job_reports WHERE report <> 'by_route'"
+    reports = sql_rows("job_reports", awkward_dir)
+    expected = [row[:3] + row[4:] for row in reports if row[0] != "by_route"]
     stream = CardAndFareReports(spark, str(tmp_path / "out"))
-    assert replay(stream, awkward_dir, tmp_path) == sql_rows("job_reports", reports, awkward_dir)
+    assert replay(stream, awkward_dir, tmp_path) == expected
 
 
 def test_route_report_equals_the_batch(spark, awkward_dir, tmp_path):
     lookups = read_assignments(spark, awkward_dir), read_table(spark, awkward_dir, ROUTES)
-    expected = sql_rows("report_by_route", "SELECT * FROM report_by_route", awkward_dir)
+    expected = sql_rows("report_by_route", awkward_dir)
     stream = RouteReport(spark, str(tmp_path / "out"), *lookups)
     assert replay(stream, awkward_dir, tmp_path) == expected
 
 
 def test_trips_equal_the_batch_although_taps_arrive_in_random_order(spark, awkward_dir, tmp_path):
-    trips = """SELECT entry_line_no, exit_line_no, card_number_var, entry_time, exit_time,
-                      origin, destination FROM complete_trips WHERE feed = 'halte'"""
+    expected = [row[1:8] for row in sql_rows("complete_trips", awkward_dir) if row[0] == "halte"]
     stream = ShelterTrips(spark, str(tmp_path / "out"))
-    assert replay(stream, awkward_dir, tmp_path) == sql_rows("complete_trips", trips, awkward_dir)
+    assert replay(stream, awkward_dir, tmp_path) == expected
 
 
 def test_late_taps_add_correct_and_withdraw_trips(spark, tmp_path, arrive):

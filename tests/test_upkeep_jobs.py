@@ -14,7 +14,7 @@ from fareflow.functions.parsing import NULL_TOKENS
 from fareflow.jobs.archive import Archive
 from fareflow.jobs.incremental import TapStore, merge_deliveries, refresh_reports
 from fareflow.jobs.maintenance import backfill, dated_route_table, keyed_route_table, upsert_report
-from fareflow.jobs.repair import quarantine_delivery, recover_bus_lines
+from fareflow.jobs.repair import quarantine_delivery, recover_bus_lines, recover_csv_lines
 from fareflow.plans.deliveries import sort_out, triage
 from fareflow.plans.lookups import dated_assignments
 from fareflow.schemas import ASSIGNMENTS, BUS, BUS_LINES, BY_FARE, BY_ROUTE, HALTE, LOOKUPS, ROUTES
@@ -134,7 +134,7 @@ def typed_by_hand(name: str, text: str):
     return float(text) if name.endswith("_flo") else text
 
 
-def judged_by_hand(line: str | None) -> tuple:
+def classified_by_hand(line: str | None) -> tuple:
     """A line is well-formed if its fields, written back with the same quoting, give the line."""
     if not line:
         return ("blank",)
@@ -158,11 +158,13 @@ def judged_by_hand(line: str | None) -> tuple:
 def test_every_damaged_line_is_recovered_or_accounted_for(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, BUS_LINES)
     recovered, quarantine = (TableFolder(spark, str(tmp_path / name)) for name in ("good", "bad"))
-    judged = recover_bus_lines(lines, recovered, quarantine)
-    expected = {line_no: judged_by_hand(line) for line_no, line in rows(lines)}
+    classified = recover_bus_lines(lines, recovered, quarantine)
+    expected = {line_no: classified_by_hand(line) for line_no, line in rows(lines)}
     assert len({verdict for verdict, *_ in expected.values()}) == 5
     padded = [(line_no, *found, *[None] * (17 - len(found))) for line_no, found in expected.items()]
-    assert rows(judged.drop("raw_line")) == padded
+    assert rows(classified.drop("raw_line")) == padded
+    summary = recover_csv_lines(spark, awkward_dir)
+    assert rows(summary) == rows(classified, *summary.columns)
     good = [(line_no, *values) for line_no, verdict, *values in padded if verdict == "ok"]
     assert rows(recovered.read(BUS.table)) == good
     broken = [row for row in rows(lines) if expected[row[0]][0] in ("malformed", "unreadable")]
@@ -180,7 +182,7 @@ def test_the_command_line_loads_an_increment(spark, tmp_path, capsys):
 
 
 def test_the_command_line_stores_the_route_report_in_every_form(spark, awkward_dir, tmp_path):
-    report = sql_rows("report_by_route", "SELECT * FROM report_by_route", awkward_dir)
+    report = sql_rows("report_by_route", awkward_dir)
     common = [f"--data={awkward_dir}", f"--quarantine={tmp_path / 'bad'}"]
     main(["archive", *common, f"--archive={tmp_path / 'a'}"])
     year = "--first=2026-01-01", "--last=2026-12-31"
