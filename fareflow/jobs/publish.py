@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.functions.limits import fits_limits
 from fareflow.jobs.runs import Figures, Run, Stage, trial_run
-from fareflow.jobs.transform import read_trial_reports
+from fareflow.plans.lookups import read_assignments
 from fareflow.plans.reports import (
+    build_reports,
     report_by_card_type,
     report_by_fare,
     report_by_route,
     stack_reports,
+    tally,
 )
-from fareflow.schemas import BY_CARD_TYPE, BY_FARE, BY_ROUTE, REPORTS, Report
+from fareflow.plans.taps import read_taps
+from fareflow.schemas import BY_CARD_TYPE, BY_FARE, BY_ROUTE, REPORTS, ROUTES, Report
 from fareflow.scratch import Scratch, materialize
 from fareflow.session import side_by_side
 from fareflow.sources.csv import read_report_csv, write_report_csv
 from fareflow.sources.published import ReportFolder, ReportStore, with_audit_columns
 from fareflow.sources.quarantine import set_aside
-from fareflow.sources.tables import TableStore, conform
+from fareflow.sources.tables import TableFolder, TableStore, conform
 
 # Trial runs take place on two fixed mornings, so that their results can be compared.
 TRIAL_RUN_TIMES = (datetime(2026, 4, 6, 7), datetime(2026, 4, 7, 7))
@@ -96,11 +99,23 @@ def read_published(tables: ReportStore) -> DataFrame:
     return stacked.select("id", *stacked.drop("id").columns)
 
 
+def _trial_reports(spark: SparkSession, data_dir: str) -> TableStore:
+    """The three reports of a folder of tables, stored in a scratch folder."""
+    assignments = read_assignments(spark, data_dir)
+    routes = TableFolder(spark, data_dir).read(ROUTES)
+    results = TableFolder(spark, Scratch(spark).path("reports"))
+    with Scratch(spark) as scratch:
+        tallied = scratch.materialize(tally(read_taps(spark, data_dir)))
+        built = build_reports(tallied, assignments, routes)
+        side_by_side(spark, lambda report: results.replace(report.name, built[report]), REPORTS)
+    return results
+
+
 def job_publish(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = TRIAL_RUN_TIMES
 ) -> DataFrame:
     """The report tables after the same reports were published at each of ``run_times``."""
-    results, scratch = read_trial_reports(spark, data_dir), Scratch(spark)
+    results, scratch = _trial_reports(spark, data_dir), Scratch(spark)
     tables = ReportFolder(spark, scratch.path("tables"))
     for run in (trial_run(spark, run_time) for run_time in run_times):
         publish(run, results, scratch.path("csv"), tables, f"{run.folder}/quarantine")
@@ -110,7 +125,7 @@ def job_publish(
 def sink_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports as read back from their CSV outputs, with each row's place there."""
     csv_dir = Scratch(spark).path("csv")
-    export_reports(spark, read_trial_reports(spark, data_dir), csv_dir)
+    export_reports(spark, _trial_reports(spark, data_dir), csv_dir)
     return stack_reports(
         side_by_side(spark, lambda report: read_report_csv(spark, report, csv_dir), REPORTS)
     )

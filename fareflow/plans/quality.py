@@ -90,9 +90,9 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_stages(
-    inputs: Mapping[str, DataFrame], profiled: DataFrame, reports: Mapping[Report, DataFrame]
+    inputs: Mapping[str, DataFrame], tallied: DataFrame, reports: Mapping[Report, DataFrame]
 ) -> DataFrame:
-    """The ``row_count`` of each ``dataset`` and ``stage``, from inputs, a profile and reports."""
+    """The ``row_count`` of each ``dataset`` and ``stage``. ``tallied`` includes failed taps."""
 
     def entry(dataset: str, stage: str, rows: DataFrame, size: str = "count(*)") -> DataFrame:
         labels = F.lit(dataset).alias("dataset"), F.lit(stage).alias("stage")
@@ -100,7 +100,7 @@ def count_stages(
 
     entries = [entry(name, "input", rows) for name, rows in inputs.items()]
     for feed in FEEDS:
-        copies = profiled.where(is_feed(feed))
+        copies = tallied.where(is_feed(feed))
         entries.append(entry(feed.table, "deduplicated", copies, "sum(taps)"))
         entries.append(entry(feed.table, "successful", copies.where("successful"), "sum(taps)"))
     entries += [entry(report.name, "report", rows) for report, rows in reports.items()]
@@ -111,10 +111,11 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every input, cleaning stage and report, to see where a run loses rows."""
     names = [feed.table for feed in FEEDS] + list(LOOKUPS)
     inputs = {name: read_table(spark, data_dir, name) for name in names}
-    profiled = materialize(profiled_tally({feed: inputs[feed.table] for feed in FEEDS}))
+    copies = first_copies(read_stacked(spark, data_dir)).withColumn("successful", is_successful())
+    tallied = materialize(tally(describe(copies), "successful"))
     assignments = dated_assignments(inputs[ASSIGNMENTS], strict=False)
-    reports = build_reports(profiled.where("successful"), assignments, inputs[ROUTES])
-    return count_stages(inputs, profiled, reports)
+    reports = build_reports(tallied.where("successful"), assignments, inputs[ROUTES])
+    return count_stages(inputs, tallied, reports)
 
 
 def vehicle_spellings(stacked_bus: DataFrame) -> DataFrame:
