@@ -30,7 +30,8 @@ from fareflow.sources.tables import read_table
 class TapStore:
     """Per feed, the first copy of every tap id ever delivered.
 
-    Failed taps are kept too, since they must go on hiding later copies. Rows never change.
+    Failed taps are kept too, since they must go on hiding later copies. Rows never change. Each
+    file is sorted by date, which needs no shuffle and lets Parquet skip the dates not asked for.
     """
 
     spark: SparkSession
@@ -39,12 +40,16 @@ class TapStore:
     def table(self, feed: Feed) -> AppendTable:
         """A feed's stored taps. Each merge that finds new ids adds one batch."""
         schema = combine(feed.table_schema, layout(tanggal=DATE))
-        return AppendTable(self.spark, f"{self.root}/{feed.table}", schema, by_date=True)
+        return AppendTable(self.spark, f"{self.root}/{feed.table}", schema)
 
     def read(self) -> DataFrame:
         """The stored taps of both feeds, stacked."""
         return stack_feeds({feed: self.table(feed).read() for feed in FEEDS})
 
+    def taps(self) -> DataFrame:
+        """The accepted taps, ready for any plan. Being unique already, they need no shuffle."""
+        return describe(self.read().where(is_successful()))
+
     def merge(self, feed: Feed, typed: DataFrame) -> int:
         """Insert the first row of each id that the store lacks, and return their number.
 
@@ -63,7 +68,7 @@ class TapStore:
                 new = join_matching_nulls(new, scratch.materialize(resent), ["uuid"], "anti")
                 if new.isEmpty():
                     return 0
-            table.append(new, batch)
+            table.append(new.sortWithinPartitions("tanggal"), batch)
         return table.read([batch]).count()
 
 
@@ -105,7 +110,7 @@ def refresh_reports(
     merged = stack_feeds({feed: store.table(feed).read(pending[feed]) for feed in FEEDS})
     dates = dates_of(merged.where(is_successful()))
     if dates:
-        taps = describe(store.read().where(F.col("tanggal").isin(list(dates)) & is_successful()))
+        taps = store.taps().where(F.col("tanggal").isin(list(dates)))
         with Scratch(spark) as scratch:
             built = build_reports(scratch.materialize(tally(taps)), assignments, routes)
 

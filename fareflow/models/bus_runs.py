@@ -184,16 +184,12 @@ def reconstruct_runs(bus_taps: DataFrame, assignments: DataFrame, routes: DataFr
         visits = scratch.materialize(find_visits(routed, scratch.materialize(find_stops(routed))))
         order = order_stops(scratch.materialize(driving_times(visits)))
         runs = materialize(split_runs(visits.join(order, "stop", "left")))
-    return (
-        runs.join(find_departures(runs), _RUN, "left")
-        .join(names, "route_code")
-        .select(
-            *["route_code", "route_name", *VEHICLE_DAY],
-            *["run_no", "direction", "departed_at", "headway_seconds"],
-            *["stop_no", "latitude", "longitude"],
-            *["arrived_at", "left_at", "boardings", "alightings"],
-        )
-    )
+    shift = ["route_code", "route_name", *VEHICLE_DAY]
+    run = ["run_no", "direction", "departed_at", "headway_seconds"]
+    stop = ["stop_no", "latitude", "longitude"]
+    visit = ["arrived_at", "left_at", "boardings", "alightings"]
+    timed = runs.join(find_departures(runs), _RUN, "left")
+    return timed.join(names, "route_code").select(*shift, *run, *stop, *visit)
 
 
 def reconstruct_bus_runs(spark: SparkSession, data_dir: str) -> DataFrame:

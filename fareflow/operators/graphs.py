@@ -6,6 +6,7 @@ Every iteration ends in a written table, so plans stay short and lost executors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.operators.combine import join_matching_nulls, union_all
 from fareflow.scratch import Scratch, materialize
 
 STEPS_PER_WRITE = 8
@@ -68,36 +69,43 @@ def _is_stars(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node``; ``weight`` must be positive.
 
-    A node without outgoing edges hands its score to all nodes evenly. That only rescales the
-    solution of ``score = 1 - damping + damping * received``, so it is left to one normalization
-    at the end. Iteration stops when the scores' summed error is provably below ``tolerance``.
+    A node without outgoing edges hands its score to all nodes evenly. That happens through a hub,
+    the null node, whose only other effect is a common factor that the final division removes.
+    Iteration stops when the scores' summed error is provably below ``tolerance``.
     """
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.materialize(_transition_shares(edges))
         scores = links.select("node").distinct().withColumn("score", F.lit(1.0))
-        received = F.sum(F.col("score") * F.col("share"))
-        own_score = F.max(F.when(F.col("node") == F.col("dst"), F.col("score")))
+        score, is_real = F.col("score"), F.col("node").isNotNull()
+        received = F.sum(score * F.col("share"))
+        own_score = F.max(F.when(F.col("node").eqNullSafe(F.col("dst")), score))
         while True:
             for _ in range(STEPS_PER_WRITE):
                 scores = (
-                    links.join(scores, "node")
+                    join_matching_nulls(links, scores, ["node"])
                     .groupBy("dst")
                     .agg((1 - damping + damping * received).alias("score"), own_score.alias("last"))
                     .withColumnRenamed("dst", "node")
                 )
             scores = scratch.materialize(scores)
-            step = F.sum(F.abs(F.col("score") - F.col("last")))
-            total, moved = scores.agg(F.sum("score"), step).first()
+            sums = scores.agg(F.sum(F.when(is_real, score)), F.sum(F.abs(score - F.col("last"))))
+            total, moved = sums.first()
             if total is None or 2 * moved * damping / (1 - damping) <= tolerance * total:
-                return materialize(scores.select("node", (F.col("score") / total).alias("score")))
+                normalized = (score / total).alias("score")
+                return materialize(scores.where(is_real).select("node", normalized))
 
 
 def _transition_shares(edges: DataFrame) -> DataFrame:
     """The ``share`` of its score that ``node`` hands to ``dst``, and an empty loop per node."""
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "src").select("src", "dst", F.col("weight") / F.col("outgoing"))
-    loops = both_ways(edges).select("src").distinct().select("src", "src", F.lit(0.0))
-    return shares.union(loops).toDF("node", "dst", "share")
+    nodes, hub = both_ways(edges).select("src").distinct(), F.lit(None)
+    parts = [
+        edges.join(outgoing, "src").select("src", "dst", F.col("weight") / F.col("outgoing")),
+        nodes.join(outgoing, "src", "anti").select("src", hub, F.lit(1.0)),
+        nodes.select(hub, "src", F.lit(1 / max(nodes.count(), 1))),
+        nodes.union(nodes.select(hub).distinct()).select("src", "src", F.lit(0.0)),
+    ]
+    return union_all(part.toDF("node", "dst", "share") for part in parts)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

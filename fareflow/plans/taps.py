@@ -92,14 +92,16 @@ def describe(stacked: DataFrame) -> DataFrame:
 
     They are ``tanggal``, ``fare``, ``card_type``, ``vehicle_id``, ``shelter_name``, ``place``
     (the vehicle or the shelter), ``latitude`` and ``longitude``. The two flags are filled. All
-    other raw columns keep their nulls, so that audits can tell "missing" from zero.
+    other raw columns keep their nulls, so that audits can tell "missing" from zero. A stored
+    ``tanggal`` is kept, so that filters on it reach the files.
     """
+    day = F.col("tanggal") if "tanggal" in stacked.columns else service_date(F.col(TIME))
     vehicle = standard_vehicle_id(F.col("no_body_var"))
     return stacked.withColumns(
         {
             "gate_in_boo": filled("gate_in_boo"),
             "free_service_boo": filled("free_service_boo"),
-            "tanggal": service_date(F.col(TIME)),
+            "tanggal": day,
             "fare": filled("fare_int"),
             "card_type": filled("card_type_var"),
             "vehicle_id": vehicle,

@@ -17,18 +17,16 @@ from fareflow.operators.dedup import keep_first
 from fareflow.schemas import FLAG, LONG, combine, layout
 from fareflow.scratch import Scratch
 from fareflow.sources import files
-from fareflow.sources.dated import writer_by_date
 from fareflow.sources.tables import conform, no_rows
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which rows are only added. ``by_date`` partitions each batch by ``tanggal``."""
+    """A table to which rows are only added."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    by_date: bool = False
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -53,11 +51,9 @@ class AppendTable:
         """Store ``rows`` as a batch, unless that batch is finished already."""
         if files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
             return
-        rows = conform(rows, self.schema)
-        writer = writer_by_date(rows) if self.by_date else rows.write
+        writer = conform(rows, self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._folder(batch))
+        writer.parquet(self._folder(batch))
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.catalog import all_queries
+from fareflow.jobs.incremental import TapStore
 from fareflow.operators.dedup import keep_first
 from fareflow.operators.sequences import with_neighbours
 from fareflow.plans.deliveries import classify_lines, triage
@@ -53,6 +54,13 @@ def test_copies_are_dropped_before_the_shuffle_too(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_stored_taps_need_no_shuffle_and_take_date_filters_at_the_scan(spark, small_dir, tmp_path):
+    store = TapStore(spark, str(tmp_path))
+    store.merge(BUS, read_table(spark, small_dir, BUS.table))
+    plan = explained(store.taps().where("tanggal = '2026-03-02'"), "formatted")
+    assert "Exchange" not in plan and "EqualTo(tanggal,2026-03-02)" in plan
+
+
 def test_typing_stays_within_the_method_size_that_the_jvm_compiles(spark, small_dir):
     typed = triage(read_table(spark, small_dir, BUS.delivery), BUS.fields)
     for query in (typed, classify_lines(read_table(spark, small_dir, BUS_LINES), BUS)):

@@ -21,7 +21,7 @@ from tests.compare import rows
 
 PAIRS = layout(key=TEXT, value=LONG)
 DATED = layout(tanggal=DATE, value=LONG)
-ODD_TEXT = [' a,"b" ', "back\\", '\\"', "two\nlines", "#note", "007", "é🚌", '"', "\t"]
+ODD_TEXT = [' a,"b" ', "back\\", '\\"', "two\nlines", "#note", "007", "é🚌", '"', "\t", '"\0,']
 
 
 def failing(table):
