@@ -25,8 +25,9 @@ from fareflow.plans.reports import summarize_routes, with_measures
 from fareflow.plans.taps import read_taps
 from fareflow.schemas import ASSIGNMENTS, BUS, FEEDS, ROUTES
 from fareflow.scratch import Scratch
-from fareflow.session import open_session
+from fareflow.session import fit_shuffle_partitions, open_session
 from fareflow.sources.csv import write_csv
+from fareflow.sources.files import total_bytes
 from fareflow.sources.jdbc import Database
 from fareflow.sources.published import ReportFolder, run_label
 from fareflow.sources.quarantine import set_aside
@@ -263,6 +264,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    figures = args.action(SparkSession.getActiveSession() or open_session(), args)
+    spark = SparkSession.getActiveSession() or open_session()
+    source = next((vars(args)[name] for name in ("input", "data", "staging") if name in args), None)
+    if source and not source.startswith("jdbc:"):
+        fit_shuffle_partitions(spark, total_bytes(spark, source))
+    figures = args.action(spark, args)
     if figures is not None:
         print(json.dumps(figures, indent=2))

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+BYTES_PER_PARTITION = 256 * 2**20
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -38,6 +40,18 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def fit_shuffle_partitions(spark: SparkSession, input_bytes: int) -> None:
+    """Give each shuffle task about 256 MB of the input, unless the number has been configured.
+
+    Adaptive execution can merge partitions that are too small, but cannot split Spark's default
+    200 for a sort or an aggregation.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        needed = input_bytes // BYTES_PER_PARTITION
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

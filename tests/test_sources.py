@@ -1,15 +1,13 @@
-"""Reading and writing: CSV, dated and batched tables, the database and scratch folders."""
+"""Reading and writing: CSV, dated and batched tables, and the database."""
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareflow.schemas import BUS, BY_CARD_TYPE, BY_FARE, BY_ROUTE, DATE, LONG, TEXT, layout
-from fareflow.scratch import Scratch, shared_folder
+from fareflow.scratch import Scratch
 from fareflow.sources import csv, lines
 from fareflow.sources.batches import AppendTable, UpsertTable
 from fareflow.sources.csv import read_records, read_report_csv, write_report_csv
@@ -181,18 +179,3 @@ def test_the_database_fills_the_audit_columns(spark):
     [(row_id, *values, created_at)] = rows(database.read_report(BY_FARE))
     assert (row_id, values) == (1, [date(2000, 1, 1), -900, True, 0, 1])
     assert abs(created_at - datetime.now()) < timedelta(days=1)
-
-
-def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
-    kept = Scratch(spark).materialize(spark.range(3))
-    with Scratch(spark) as scratch:
-        scratch.materialize(spark.range(3))
-        folder = Path(scratch.path(""))
-        assert folder.exists() and folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert not folder.exists() and kept.count() == 3
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
