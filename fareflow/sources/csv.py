@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fareflow.schemas import MALFORMED, TEXT, Report, combine, layout
 from fareflow.scratch import Scratch
+from fareflow.sources.files import total_bytes
 from fareflow.sources.lines import (
     ORIGIN,
     number_in_file_order,
@@ -72,6 +73,8 @@ def read_records(
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     """Whether some file is large, and also over twice a core's fair share of the input."""
+    if total_bytes(spark, path) <= WHOLE_FILE_BYTES:
+        return False
     listing = spark.read.format("binaryFile").load(path)
     largest, total = listing.agg(F.max("length"), F.sum("length")).first()
     return largest > max(WHOLE_FILE_BYTES, 2 * total / spark.sparkContext.defaultParallelism)

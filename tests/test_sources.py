@@ -78,6 +78,20 @@ def test_lenient_reading_skips_byte_order_marks_and_blank_lines(read_csv, tmp_pa
     assert found == [(1, "1", "2", None), (2, "3", None, "3")]
 
 
+def test_only_a_file_that_would_hold_up_the_others_is_stitched(spark, tmp_path, monkeypatch):
+    def is_stitched() -> bool:
+        records = read_records(spark, str(tmp_path), ["n"], Scratch(spark))
+        return not any(name.endswith(".csv") for name in records.inputFiles())
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 100)
+    for n in range(8):
+        write_csv_file(tmp_path / f"{n}.csv", ["n"], [(1,)] * 100)
+    assert not is_stitched()
+    write_csv_file(tmp_path / "huge.csv", ["n"], [(1,)] * 1000)
+    assert is_stitched()
+
+
 def test_report_csv_is_sorted_and_keeps_every_text(spark, tmp_path, many_partitions):
     names = [*ODD_TEXT, "", "NA"]
     records = [(DAY, name, entry, 1, -5) for name in names for entry in (True, False)]
