@@ -56,7 +56,9 @@ class TapStream(ABC):
     """A result under ``root`` that arriving taps keep current.
 
     A subclass names the ``feeds`` it reads and the described ``columns`` it needs, and is handed
-    each accepted tap exactly once. Ids are never forgotten, so run it on the RocksDB state store.
+    each accepted tap exactly once. The first copy of an id is the one in the earliest batch, and
+    there the one with the lowest ``line_no``. Ids are never forgotten, so use the RocksDB state
+    store, as ``open_session`` does.
     """
 
     feeds: Sequence[Feed] = FEEDS

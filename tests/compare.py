@@ -49,9 +49,8 @@ def _same_value(found, wanted) -> bool:
     return found == wanted
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows, in any row order."""
-    found = result.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows

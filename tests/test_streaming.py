@@ -43,7 +43,7 @@ def replay(stream: TapStream, data_dir: str, landing) -> list[tuple]:
             write_parquet(landing / feed.table / f"{wave}.parquet", feed.table_schema, part)
         if wave == 1:
             crash_once_after_writing(stream, landing)
-        stream.start(str(landing)).awaitTermination()
+        stream.start(str(landing), state_partitions=3).awaitTermination()
     return rows(stream.read())
 
 
@@ -131,6 +131,19 @@ def test_a_failed_copy_in_an_earlier_batch_hides_a_success(spark, tmp_path, arri
     assert rows(stored, "feed", "line_no") == [("bus", 3), ("bus", 4)]
 
 
+def test_a_running_stream_stores_each_file_as_its_own_batch(spark, tmp_path):
+    for n in range(3):
+        write_parquet(tmp_path / HALTE.table / f"{n}.parquet", HALTE.table_schema, [tap(n), tap(9)])
+    stream = ShelterCrowding(spark, str(tmp_path / "out"))
+    query = stream.start(str(tmp_path), timedelta(seconds=0.5), files_per_batch=1)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and stream.table.next_batch() == 3
+    finally:
+        query.stop()
+    assert rows(stream.read(), "entries") == [(4,)] * 3
+
+
 def test_ingest_puts_every_row_in_one_place_and_feeds_other_streams(spark, tmp_path):
     landing, staging = tmp_path / "landing", tmp_path / "staging"
     waves = [[tap(1, card="NA", transcode_txt="a\nb"), tap(2, fare="x")], [tap(3, uuid="tap-1")]]
