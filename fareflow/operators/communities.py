@@ -1,6 +1,6 @@
 """Communities of a weighted, undirected graph, by local search on modularity."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.operators.dedup import keep_first
@@ -23,10 +23,10 @@ def refine_communities(edges: DataFrame, start: DataFrame, min_gain: float = 5e-
         total = links.agg(F.sum("weight")).first()[0] or 1
         members, connected = _split_disconnected(links, start), True
         while True:
-            options = _ties_abroad(links, members, total)
-            changes = scratch.materialize(_compatible(_gainful_changes(options, min_gain)))
-            if not changes.isEmpty():
-                members, connected = scratch.materialize(_apply(members, changes)), False
+            changes = _gainful_changes(_ties_abroad(_ties(links, members), total), min_gain)
+            updated = scratch.materialize(_apply(members, _compatible(changes)))
+            if not updated.where("moved").isEmpty():
+                members, connected = updated, False
             elif connected:
                 return members
             else:
@@ -47,15 +47,19 @@ def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
     return parts.withColumnRenamed("component", "community")
 
 
-def _ties_abroad(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``weight`` between each node and each community that it is linked to."""
+    linked = _with_communities(links, members).groupBy("src", "source", "target")
+    return linked.agg(F.sum("weight").alias("weight"))
+
+
+def _ties_abroad(ties: DataFrame, total: float) -> DataFrame:
     """Per node and other community that it is linked to, the weights that decide a change.
 
     All are shares of ``total``. Unlinked communities need no row: a node's best place is always
     beside one of its neighbours.
     """
     at_home = F.col("source") == F.col("target")
-    ties = _with_communities(links, members).groupBy("src", "source", "target")
-    ties = ties.agg(F.sum("weight").alias("weight"))
     volumes = ties.groupBy("source").agg(F.sum("weight") / total)
     node, weight = Window.partitionBy("src"), F.col("weight")
     shares = {
@@ -72,24 +76,26 @@ def _ties_abroad(links: DataFrame, members: DataFrame, total: float) -> DataFram
 
 
 def _gainful_changes(options: DataFrame, min_gain: float) -> DataFrame:
-    """Moves of a ``mover``, or of a whole community (null), from ``source`` to ``target``."""
-
-    def change(mover: Column, volume: Column, surplus: Column) -> list[Column | str]:
-        moved = mover.alias("mover"), volume.alias("volume")
-        return ["source", "target", *moved, (2 * surplus).alias("gain")]
-
-    extra_volume = F.col("target_volume") - F.col("source_volume") + F.col("degree")
-    surplus = F.col("tie") - F.col("home_tie") - F.col("degree") * extra_volume
-    moves = options.select(change(F.col("src"), F.col("degree"), surplus))
-    best_moves = keep_first(moves, ["mover"], F.desc("gain"), "target")
-    expected_tie = F.col("source_volume") * F.col("target_volume")
-    mergers = (
-        options.where(F.struct("source_volume", "source") < F.struct("target_volume", "target"))
-        .groupBy("source", "target", "source_volume", "target_volume")
-        .agg(F.sum("tie").alias("tie"))
-        .select(change(F.lit(None), F.col("source_volume"), F.col("tie") - expected_tie))
+    """The best move of each ``mover`` from ``source`` to ``target``, if it gains enough.
+
+    A null mover is a whole community, merging into a larger one. It moves like one big node that
+    leaves no tie behind.
+    """
+    pair = ["source", "source_volume", "target", "target_volume"]
+    is_merger = F.col("mover").isNull()
+    volume = F.when(is_merger, F.col("source_volume")).otherwise(F.col("degree"))
+    ties_won = F.col("tie") - F.when(is_merger, 0).otherwise(F.col("home_tie"))
+    by_chance = volume * (F.col("target_volume") - F.col("source_volume") + volume)
+    into_larger = F.struct("source_volume", "source") < F.struct("target_volume", "target")
+    gain = F.col("gain")
+    changes = (
+        options.withColumnRenamed("src", "mover")
+        .groupingSets([[*pair, "mover"], pair], *pair, "mover")
+        .agg(*[F.sum(name).alias(name) for name in ("tie", "home_tie", "degree")])
+        .withColumns({"volume": volume, "gain": 2 * (ties_won - by_chance)})
+        .where(F.when(is_merger, into_larger & (gain > NOISE)).otherwise(gain > min_gain))
     )
-    return best_moves.where(F.col("gain") > min_gain).union(mergers.where(F.col("gain") > NOISE))
+    return keep_first(changes, ["source", "mover"], gain.desc(), "target")
 
 
 def _compatible(changes: DataFrame) -> DataFrame:
@@ -117,10 +123,10 @@ def _compatible(changes: DataFrame) -> DataFrame:
 
 
 def _apply(members: DataFrame, changes: DataFrame) -> DataFrame:
-    moves = changes.select("mover", "target").toDF("node", "moved_to")
-    mergers = changes.where(F.col("mover").isNull()).select("source", "target")
-    return (
-        members.join(moves, "node", "left")
-        .join(mergers.toDF("community", "merged_into"), "community", "left")
-        .select("node", F.coalesce("moved_to", "merged_into", "community").alias("community"))
+    """The new split, and for each node whether it ``moved``. No node matches two changes."""
+    is_meant = F.col("mover").isNull() | (F.col("mover") == F.col("node"))
+    return members.join(changes, (F.col("community") == F.col("source")) & is_meant, "left").select(
+        "node",
+        F.coalesce("target", "community").alias("community"),
+        F.col("target").isNotNull().alias("moved"),
     )
