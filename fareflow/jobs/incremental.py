@@ -96,7 +96,8 @@ def refresh_reports(
     """Rewrite the archived reports for the dates of newly merged taps, and return those dates.
 
     A note marks each batch of the store that the reports reflect. It is written last, so an
-    interrupted refresh is finished by the next one.
+    interrupted refresh is finished by the next one. A late tap has its whole date rebuilt, so
+    ``assignments`` must reach as far back as the taps do.
     """
     spark = store.spark
 
