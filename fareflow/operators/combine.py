@@ -1,9 +1,9 @@
-"""Joins on keys that may be null, and labelled unions."""
+"""Joins on keys that may be null or hot, and labelled unions."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """``union_all`` with a first column, ``label``, that names each row's part."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
+def group_summary(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Each group's ``keys``, ``count`` and ``measures``, to be joined to rows with a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. So the
+    keys are restated in a way that the planner cannot see through, and the small result is
+    shuffled once more instead of pinning every row of the hot key to one task.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *measures)
+    return groups.withColumns({key: F.when(F.col("count") > 0, F.col(key)) for key in keys})

@@ -6,7 +6,7 @@ Every iteration ends in a written table, so plans stay short and lost executors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.operators.combine import join_matching_nulls, union_all
+from fareflow.operators.combine import group_summary, join_matching_nulls, union_all
 from fareflow.scratch import Scratch, materialize
 
 STEPS_PER_WRITE = 8
@@ -20,12 +20,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)), *others)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, keep_in: Scratch | None = None
+) -> DataFrame:
     """Add ``component`` to ``nodes``: the smallest ``node`` that undirected edges lead to.
 
     Edges are rewired until every component is a star around its smallest node, which takes a
     logarithmic number of iterations even for long chains (Kiveris et al., "Connected Components
-    in MapReduce and Beyond", SoCC 2014).
+    in MapReduce and Beyond", SoCC 2014). The result is stored in ``keep_in``, if given.
     """
     with Scratch(nodes.sparkSession) as scratch:
         links = scratch.materialize(_downhill(edges))
@@ -33,7 +35,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             links = scratch.materialize(_small_star(_large_star(links)))
         centres = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
         labelled = nodes.join(centres, "node", "left")
-        return materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+        store = keep_in.materialize if keep_in else materialize
+        return store(labelled.withColumn("component", F.coalesce("component", "node")))
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("src").agg(F.min(F.least("src", "dst")).alias("lowest"))
+    lowest = group_summary(links, ["src"], F.min(F.least("src", "dst")).alias("lowest"))
     return links.join(lowest, "src")
 
 
