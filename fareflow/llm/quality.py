@@ -23,6 +23,7 @@ CHAR_GRAMS = range(2, 5)
 ACCEPT_FROM = 0.5
 
 _SEEN_BEFORE = np.uint64(1)
+_MARKERS_PER_REPEAT = 8
 _BAG = pa.struct({"buckets": pa.list_(pa.int32()), "shares": pa.list_(pa.float32())})
 
 Bag = tuple[np.ndarray, np.ndarray]
@@ -32,16 +33,18 @@ def subword_buckets(text: str, words: np.ndarray) -> Iterator[np.ndarray]:
     """The bucket of every word, word pair and character n-gram of a text, in blocks.
 
     A mean cannot tell a text from the same text said over and over. So every word pair that has
-    occurred before is replaced by one marker, whose vector learns what repetition means.
+    occurred before adds a marker, whose vector learns what repetition means. It counts several
+    times, to weigh against the pair's many character n-grams.
     """
 
     def buckets(hashes: np.ndarray) -> np.ndarray:
         return ((hashes * GOLDEN) >> (64 - BUCKET_BITS)).view(np.int64)
 
     pairs = np.sort(ngrams(words, 2))
-    pairs[1:][pairs[1:] == pairs[:-1]] = _SEEN_BEFORE
+    repeats = np.count_nonzero(pairs[1:] == pairs[:-1])
     yield buckets(words)
     yield buckets(pairs)
+    yield buckets(np.full(repeats * _MARKERS_PER_REPEAT, _SEEN_BEFORE))
 
     padded = f" {text} "
     for start in range(0, len(padded), PIECE_CHARS):
