@@ -65,7 +65,7 @@ def find_leaks(
 
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     passes = reduce(DataFrame.union, map(leaks_of, _blocks(items, block_bytes)))
-    leaks = F.sort_array(F.array_distinct(F.flatten(F.collect_set("leaks")))).alias("leaks")
+    leaks = F.sort_array(F.flatten(F.collect_set("leaks"))).alias("leaks")
     return passes.groupBy("key").agg(leaks).select("key", "key.doc_id", "leaks")
 
 

@@ -102,7 +102,7 @@ class Ledger:
 
     def by_blob(self, column: str) -> DataFrame:
         """``blob`` and all its ``rule_versions`` or ``findings``, where it has any."""
-        merged = F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+        merged = F.flatten(F.collect_set(column)).alias(column)
         return self.entries().where(F.size(column) > 0).groupBy("blob").agg(merged)
 
 
