@@ -19,6 +19,8 @@ from fareflow.llm.words import GOLDEN, expand, mix
 
 Bag = tuple[np.ndarray, np.ndarray]
 
+_ELEMENTS_AT_ONCE = 2**17
+
 
 class _Processes(NamedTuple):
     """Processes over the levels ``low + 1`` to ``low + width``, each at its current point."""
@@ -60,14 +62,25 @@ def _halved(ranges: _Processes) -> _Processes:
 def signatures(bags: Sequence[Bag], slots: int) -> np.ndarray:
     """A row of ``slots`` times for each bag of distinct hashes and their positive counts."""
     earliest = np.full((len(bags), slots), np.inf)
+    elements, weights = map(np.concatenate, zip(*bags))
+    owners = np.repeat(np.arange(len(bags)), [len(counts) for _, counts in bags])
+    for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
+        some = slice(start, start + _ELEMENTS_AT_ONCE)
+        _add_elements(earliest, owners[some], elements[some], weights[some])
+    return earliest
+
+
+def _add_elements(
+    earliest: np.ndarray, owners: np.ndarray, elements: np.ndarray, weights: np.ndarray
+) -> None:
+    """Lower the signatures in ``earliest`` by the points of some of their bags' elements."""
+    slots = earliest.shape[1]
 
     def record(bag: np.ndarray, point: np.ndarray, time: np.ndarray) -> None:
         slot = ((point & 0xFFFF) * slots >> 16).view(np.int64)
         np.minimum.at(earliest.reshape(-1), (bag * slots + slot).ravel(), time.ravel())
 
     # The roots are the ranges 1, 2, 3-4, 5-8, ..., so that a count of 1 needs no halving.
-    elements, weights = map(np.concatenate, zip(*bags))
-    owners = np.repeat(np.arange(len(bags)), [len(counts) for _, counts in bags])
     of, root = expand(np.frexp(weights - 1)[1] + 1)
     low = (1 << root) >> 1
     ranges = _started(owners[of], elements[of], weights[of], low, np.maximum(low, 1), 0.0)
@@ -89,7 +102,6 @@ def signatures(bags: Sequence[Bag], slots: int) -> np.ndarray:
         record(bag, points, times)
         useful = np.flatnonzero(times[-1] < earliest.max(axis=1)[bag])
         bag, seed, time, drawn = bag[useful], seed[useful], times[-1][useful], 2 * drawn
-    return earliest
 
 
 def weighted_jaccard(first: Bag, second: Bag) -> float:
