@@ -192,7 +192,7 @@ KINDS = (
         (
             by_gazetteer("given_name", r"(?<!\p{L})\p{L}++(?= \p{L}++$)", GIVEN_NAMES),
             by_gazetteer("surname", r"(?<= )\p{L}++$", SURNAMES),
-            by_context("name_cue", "dear dr frau herr madame monsieur mr mrs ms name señor señora"),
+            by_context("name_cue", "dear dr frau herr madame mr mrs ms name señor señora"),
             by_regex(
                 "institution",
                 r"\b(?:Avenue|Bank|Company|Inc|Institute|Ltd|Road|Street|University)\b",
