@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 256
 
+MAX_FILTER_WORDS = 2**22
+_KEYS_PER_WORD = 6
+
 
 def whole_text() -> Column:
     """The ``text`` column, with a missing text read as the empty one."""
@@ -45,6 +48,27 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the written table ``wanted``, and those whose key is not.
+
+    Only the first part then needs to be shuffled for a join. A Bloom filter of 64-bit words
+    decides, and passes about 2% too many. If it would need more than ``MAX_FILTER_WORDS`` words,
+    nothing is broadcast and all rows are in the first part.
+    """
+    words = wanted.count() // _KEYS_PER_WORD + 1
+    if words > MAX_FILTER_WORDS:
+        return rows, rows.limit(0)
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    number, held = spare_name(rows, "word"), spare_name(rows, "bits")
+    bloom = F.broadcast(wanted.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(held)))
+    passes = (F.col(number) == word) & (F.col(held).bitwiseAND(mask) == mask)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def hash_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
     """The ``size`` rows whose column ``by`` has the smallest hash, which is added as ``draw``.
 

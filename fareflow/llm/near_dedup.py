@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fareflow.llm.bagminhash import Bag, signatures, weighted_jaccard
-from fareflow.llm.documents import document_key, keyed_texts, spare_name, text_udf
+from fareflow.llm.documents import document_key, keyed_texts, sift, spare_name, text_udf
 from fareflow.llm.words import GOLDEN, Words, expand, mix, ngrams
 from fareflow.operators.combine import group_summary
 from fareflow.operators.graphs import connected_components
@@ -82,16 +82,16 @@ def near_duplicate_classes(
     bands: int = 25,
     band_slots: int = 4,
 ) -> DataFrame:
-    """``key``, ``doc_id``, ``class_id``, ``class_size`` and ``is_first`` for every document.
+    """``key``, ``doc_id``, ``class_id``, ``class_size``, ``is_first`` and ``rows`` per document.
 
     Documents are linked from a similarity of ``threshold``, and a class is what links connect. Its
     id is the smallest ``doc_id`` in it. With the default bands, a pair right at 0.8 shares no
     bucket about twice in a million times. Words stand between white space, and case is ignored.
 
     A text shorter than a shingle is one shingle, and long texts count whole. Missing, empty and
-    blank texts are copies of each other. Rows with the same id and text are one document. Missing
-    ids come last, and a hash of the text breaks ties between ids. Other columns are ignored, and
-    an empty table gives an empty one.
+    blank texts are copies of each other. The ``rows`` with one id and text are one document.
+    Missing ids come last, and a hash of the text breaks ties between ids. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     shingles, keyed = _Shingles(shingle_words), keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
@@ -105,7 +105,8 @@ def near_duplicate_classes(
         )
         members = _bucket_members(nodes, scratch)
         involved = store(nodes.join(members, "node", "left_semi").select("node", "key"))
-        texts = store(keyed.join(involved, "key").select("node", "text").dropDuplicates(["node"]))
+        likely, _ = sift(keyed, involved, "key")
+        texts = store(likely.join(involved, "key").select("node", "text").dropDuplicates(["node"]))
 
         def verified(pairs: DataFrame) -> DataFrame:
             both = pairs.join(texts.toDF("src", "text"), "src")
@@ -203,7 +204,7 @@ def _named_classes(
     """Hand each node's class to its documents, and name it after the first of them."""
     component = F.coalesce("component", "node").alias("component")
     contents = nodes.join(classes, "node", "left").select("content", component)
-    documents = sketches.select("key", "content").distinct()
+    documents = sketches.groupBy("key", "content").agg(F.count("*").alias("rows"))
     placed = scratch.materialize(documents.join(contents, "content").drop("content"))
     firsts = group_summary(placed, ["component"], F.min("key").alias("first"))
     return placed.join(firsts, "component").select(
@@ -212,6 +213,7 @@ def _named_classes(
         F.col("first.doc_id").alias("class_id"),
         F.col("count").alias("class_size"),
         (F.col("key") == F.col("first")).alias("is_first"),
+        "rows",
     )
 
 
@@ -221,7 +223,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Among rows with the same id and text, a hash of the whole row chooses.
     """
     key, number = spare_name(docs, "key"), spare_name(docs, "number")
-    firsts = near_duplicate_classes(docs, **options).where("is_first").select("key").toDF(key)
+    classes = near_duplicate_classes(docs, **options).withColumnRenamed("key", key)
+    surplus = classes.where(~F.col("is_first") | (F.col("rows") > 1))
+    likely, untouched = sift(docs.withColumn(key, document_key()), surplus, key)
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    numbered = docs.withColumn(key, document_key()).withColumn(number, F.row_number().over(repeats))
-    return numbered.where(F.col(number) == 1).join(firsts, key, "left_semi").drop(key, number)
+    once = likely.withColumn(number, F.row_number().over(repeats)).where(F.col(number) == 1)
+    firsts = once.join(surplus.where(~F.col("is_first")).select(key), key, "left_anti")
+    return untouched.unionByName(firsts.drop(number)).drop(key)
