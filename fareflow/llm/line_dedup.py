@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from fareflow.llm.documents import document_key, keyed_texts, spare_name, text_udf
+from fareflow.llm.documents import document_key, keyed_texts, sift, spare_name, text_udf
 from fareflow.llm.expressions import let
 from fareflow.operators.combine import group_summary
 from fareflow.scratch import Scratch, materialize
@@ -146,5 +146,6 @@ def drop_repeated_lines(docs: DataFrame, *, count_as: str | None = None, **optio
     changed = {"text": F.when(gone.isNull(), text).otherwise(_without_lines(text, gone))}
     if count_as:
         changed[count_as] = F.coalesce(F.array_size(gone), F.lit(0))
-    marked = docs.withColumn(key, document_key()).join(repeats, key, "left")
+    likely, untouched = sift(docs.withColumn(key, document_key()), repeats, key)
+    marked = likely.join(repeats, key, "left").unionByName(untouched, allowMissingColumns=True)
     return marked.withColumns(changed).drop(key, lines)
