@@ -3,19 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareflow.jobs.runs import Figures
 from fareflow.operators.combine import union_labelled
 from fareflow.plans.deliveries import Delivery, sort_out, triage, type_fields
 from fareflow.plans.lookups import parse_assignments
-from fareflow.schemas import ASSIGNMENTS, FEEDS, LOOKUPS, as_text
+from fareflow.schemas import ASSIGNMENTS, FEEDS, LOOKUPS, TABLES, Feed, as_text
 from fareflow.scratch import Scratch
 from fareflow.session import side_by_side
 from fareflow.sources.csv import read_records
-from fareflow.sources.lines import ORIGIN, number_in_file_order
+from fareflow.sources.files import exists
 from fareflow.sources.quarantine import set_aside
 from fareflow.sources.spelling import Spelling
-from fareflow.sources.tables import TableStore
+from fareflow.sources.tables import TableStore, no_rows
 
 INPUTS = {**{feed.table: feed.fields for feed in FEEDS}, **LOOKUPS}
 
@@ -24,27 +25,29 @@ INPUTS = {**{feed.table: feed.fields for feed in FEEDS}, **LOOKUPS}
 class InputFiles:
     """A folder with ``<prefix><name>.csv`` for each input, as one file or a folder of files.
 
-    Taps are read with their place in the feed, ``line_no``. Set ``line_breaks`` to False if no
-    field holds one, which makes large files cheaper to read.
+    Taps are read with their place in the feed, ``line_no``.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
-    line_breaks: bool = True
     spelling: Spelling = Spelling()
 
     def text(self, name: str) -> DataFrame:
         """An input's fields as text, with null for every spelling of a missing value."""
-        scratch = Scratch(self.spark)
-        records = self._records(name, scratch, lenient=False)
-        return _landed(name, type_fields(records, as_text(INPUTS[name])), scratch)
+        return type_fields(self._records(name, lenient=False), as_text(INPUTS[name]))
+
+    def triaged(self, name: str) -> DataFrame:
+        """An input's rows with their types; an unreadable one has its text in ``rejected``."""
+        return triage(self._records(name, lenient=True), INPUTS[name])
 
     def typed(self, name: str, scratch: Scratch | None = None) -> Delivery:
-        """An input's readable rows with their types, and its other rows."""
-        scratch = scratch or Scratch(self.spark)
-        records = self._records(name, scratch, lenient=True)
-        return sort_out(_landed(name, triage(records, INPUTS[name]), scratch))
+        """An input's readable rows with their types, and its other rows, parsed only once."""
+        return sort_out((scratch or Scratch(self.spark)).materialize(self.triaged(name)))
+
+    def deliveries(self, scratch: Scratch) -> dict[Feed, Delivery]:
+        """Both tap inputs, typed."""
+        return side_by_side(self.spark, lambda feed: self.typed(feed.table, scratch), FEEDS)
 
     def lookups(self) -> DataFrame:
         """The readable rows of the three lookups, told apart by the column ``lookup``."""
@@ -54,41 +57,39 @@ class InputFiles:
         """The assignment rows, each with a real date and a standard vehicle id."""
         return parse_assignments(self.text(ASSIGNMENTS), strict)
 
-    def _records(self, name: str, scratch: Scratch, lenient: bool) -> DataFrame:
+    def _records(self, name: str, lenient: bool) -> DataFrame:
         path, schema = f"{self.root}/{self.prefix}{name}.csv", INPUTS[name]
-        records = read_records(
-            self.spark, path, schema.names, scratch, lenient=lenient, line_breaks=self.line_breaks
-        )
+        records = read_records(self.spark, path, schema.names, lenient=lenient)
+        if name in LOOKUPS:
+            records = records.drop("line_no")
         return self.spelling.to_standard(records, schema)
 
 
-def _landed(name: str, records: DataFrame, scratch: Scratch) -> DataFrame:
-    """An input's records as a written table, so that its files are parsed only once."""
-    if name in LOOKUPS:
-        return scratch.materialize(records.drop(*ORIGIN))
-    return number_in_file_order(records, scratch)
-
-
 def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None = None) -> Figures:
     """Replace the five staging tables with the typed inputs, and return their row counts.
 
-    All inputs are read and checked before any table is touched, so a missing file or, without a
-    quarantine, an unreadable row leaves the previous staging as it was.
+    Each row is written once, beside the tables, which switch over after all inputs were checked.
+    So a missing file or, without a quarantine, an unreadable row leaves the staging as it was.
     """
     spark = inputs.spark
     with Scratch(spark) as scratch:
-
-        def check(name: str) -> tuple[DataFrame, int]:
-            readable, unreadable = inputs.typed(name, scratch)
-            return readable, set_aside(unreadable, name, quarantine_dir, unreadable.columns[:2])
-
-        def stage(name: str) -> dict[str, int]:
-            readable, rejected = checked[name]
-            staging.replace(name, readable)
-            return {"input": readable.count() + rejected, "set_aside": rejected}
-
-        checked = side_by_side(spark, check, INPUTS)
-        return side_by_side(spark, stage, INPUTS)
+        folder = staging.draft_folder(scratch)
+        drafts = {name: f"{folder}/{name}/readable=true" for name in INPUTS}
+
+        def draft(name: str) -> dict[str, int]:
+            triaged = inputs.triaged(name).withColumn("readable", F.isnull("rejected"))
+            writer = triaged.write.partitionBy("readable").mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(f"{folder}/{name}")
+            if not exists(spark, drafts[name]):
+                no_rows(spark, TABLES[name]).write.parquet(drafts[name])
+            written = spark.read.schema(triaged.schema).parquet(f"{folder}/{name}")
+            unreadable = sort_out(written.where(~F.col("readable")).drop("readable")).unreadable
+            rejected = set_aside(unreadable, name, quarantine_dir, unreadable.columns[:2])
+            return {"input": written.count(), "set_aside": rejected}
+
+        figures = side_by_side(spark, draft, INPUTS)
+        staging.switch_to(drafts)
+        return figures
 
 
 def open_inputs(staging: TableStore) -> dict[str, DataFrame]:

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.combine import union_labelled
 from fareflow.plans.deliveries import (
-    has_unreadable_field,
     classify_lines,
+    has_unreadable_field,
     type_lines,
     unreadable_fields,
 )
 from fareflow.plans.taps import TIME
 from fareflow.schemas import BUS, BUS_LINES, FEEDS, Feed
-from fareflow.scratch import Scratch, materialize
+from fareflow.scratch import Scratch
 from fareflow.session import side_by_side
-from fareflow.sources.lines import read_lines, without_carriage_return
+from fareflow.sources.lines import read_lines
 from fareflow.sources.tables import TableFolder, TableStore, read_table
 
 
@@ -35,9 +35,12 @@ def quarantine_bad_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("feed", {feed.name: fields for feed, fields in findings.items()})
 
 
-def recover_bus_lines(lines: DataFrame, recovered: TableStore, quarantine: TableStore) -> DataFrame:
+def recover_bus_lines(
+    lines: DataFrame, recovered: TableStore, quarantine: TableStore, scratch: Scratch | None = None
+) -> DataFrame:
     """Store a damaged bus file's readable taps and broken lines; return every line's verdict."""
-    classified = type_lines(materialize(classify_lines(lines, BUS)), BUS)
+    scratch = scratch or Scratch(lines.sparkSession)
+    classified = type_lines(scratch.materialize(classify_lines(lines, BUS)), BUS)
     recovered.replace(BUS.table, classified.where(F.col("verdict") == "ok"))
     is_broken = F.col("verdict").isin("malformed", "unreadable")
     quarantine.replace(BUS_LINES, classified.where(is_broken))
@@ -48,10 +51,10 @@ def recover_bus_file(
     spark: SparkSession, path: str, recovered: TableStore, quarantine: TableStore
 ) -> dict[str, int]:
     """``recover_bus_lines`` for a file or folder; returns the number of lines per verdict."""
-    lines = read_lines(spark, path, Scratch(spark))
-    lines = lines.select("line_no", without_carriage_return("raw_line").alias("raw_line"))
-    classified = recover_bus_lines(lines, recovered, quarantine)
-    return dict(classified.groupBy("verdict").count().collect())
+    with Scratch(spark) as scratch:
+        lines = read_lines(spark, path, scratch)
+        classified = recover_bus_lines(lines, recovered, quarantine, scratch)
+        return dict(classified.groupBy("verdict").count().collect())
 
 
 def recover_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

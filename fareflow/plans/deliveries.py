@@ -1,15 +1,20 @@
 """Typing delivered taps, and finding the rows and lines that cannot be typed."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow.functions.parsing import can_be_unreadable, is_unreadable, parse
-from fareflow.schemas import MALFORMED, Feed
+from fareflow.schemas import FEEDS, MALFORMED, Feed
+from fareflow.scratch import Scratch
+from fareflow.session import side_by_side
+from fareflow.sources.quarantine import set_aside
+from fareflow.sources.tables import read_table
 
 # A CSV field: quoted with inner quotes doubled, or bare. Possessive quantifiers keep matching
 # linear and free of recursion on fields of any length.
@@ -55,6 +60,26 @@ def sort_out(triaged: DataFrame) -> Delivery:
     return Delivery(*[rows.drop("rejected") for rows in parts])
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, scratch: Scratch) -> dict[Feed, Delivery]:
+    """Both delivery tables of a folder, typed once."""
+
+    def typed(feed: Feed) -> Delivery:
+        text = read_table(spark, data_dir, feed.delivery)
+        return sort_out(scratch.materialize(triage(text, feed.fields)))
+
+    return side_by_side(spark, typed, FEEDS)
+
+
+def set_unreadable_aside(
+    deliveries: Mapping[Feed, Delivery], quarantine_dir: str | None
+) -> dict[Feed, int]:
+    """Quarantine and count each feed's unreadable rows; without a quarantine, any is an error."""
+    return {
+        feed: set_aside(rows.unreadable, feed.delivery, quarantine_dir, shown=["line_no", "uuid"])
+        for feed, rows in deliveries.items()
+    }
+
+
 def unreadable_fields(text: DataFrame, schema: StructType) -> DataFrame:
     """One row per unreadable field: ``line_no``, ``column_name`` and ``raw_value``."""
     findings = [

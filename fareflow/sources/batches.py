@@ -49,8 +49,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as a batch, unless that batch is finished already."""
-        if files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
-            return
+        if not files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+            self.rewrite(rows, batch)
+
+    def rewrite(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as a batch, whatever it held."""
         writer = conform(rows, self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch))

@@ -1,21 +1,25 @@
-"""CSV in the warehouse's dialect: a header, doubled quotes, and nothing trimmed."""
+"""CSV in the warehouse's dialect: a header, doubled quotes, and nothing trimmed.
 
-from collections.abc import Sequence
+Spark's own reader cannot split a file whose fields may hold line breaks, rewrites such breaks, and
+lets one stray quote swallow the records after it. So files are read as lines, in parallel at any
+size and without a shuffle, and ``records`` says how lines make records.
+"""
 
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from fareflow.schemas import MALFORMED, TEXT, Report, combine, layout
-from fareflow.scratch import Scratch
-from fareflow.sources.files import total_bytes
-from fareflow.sources.lines import (
-    ORIGIN,
-    number_in_file_order,
-    origin_columns,
-    read_lines,
-    stitch_records,
-)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from fareflow.schemas import LONG, MALFORMED, TEXT, Report, combine, layout
+from fareflow.sources.records import Course, Share, Outline, chain_splits, split_fields
 
 DIALECT = {
     "header": True,
@@ -25,13 +29,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose header differs from the others' is an error. By default, Spark would silently put
-# its values in the wrong columns.
-_STRICT = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-_LENIENT = {**_STRICT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+# A file's URI, and the start and length in bytes of the stretch that one task reads.
+Split = tuple[str, int, int]
 
-# Files up to this size are always left to one task each.
-WHOLE_FILE_BYTES = 128 * 2**20
+_SPLIT = layout(file_path=TEXT, file_block_start=LONG, file_block_length=LONG)
+_OUTLINE = layout(lines=LONG, first_line=TEXT, outside=ArrayType(LONG), inside=ArrayType(LONG))
+_FRAGMENT = layout(line_no=LONG, start=LONG, text=TEXT)
+_BATCH_ROWS = 4096
 
 
 def with_malformed_column(schema: StructType) -> StructType:
@@ -41,60 +45,149 @@ def with_malformed_column(schema: StructType) -> StructType:
 
 def read_records(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Sequence[str],
-    scratch: Scratch,
     *,
     lenient: bool = False,
-    line_breaks: bool = True,
+    place: str = "line_no",
 ) -> DataFrame:
-    """The named columns of a CSV file or folder as text, in file order and with ``ORIGIN``.
-
-    A record with the wrong number of fields is an error or, if ``lenient``, is also returned in
-    the column ``malformed_record``.
+    """Each record's ``place`` and its named columns, as unchanged text, from files or a folder.
 
-    Spark's reader cannot split a file whose fields may hold ``line_breaks``. So that no task gets
-    a huge file, such input is read as lines and stitched together, at the price of a shuffle.
-    Pass False if no field holds a line break, and Spark's reader splits the files itself.
+    Records count from 1, through the files in name order. One with the wrong number of fields or
+    an unclosed quote is an error or, if ``lenient``, is also returned in the column
+    ``malformed_record``. All files must have the same header.
     """
-    header = spark.read.options(**_STRICT).csv(path).schema
-    if missing := [name for name in columns if name not in header.names]:
+    lines = _scan_lines(spark, path)
+    header, shares = _plan(_outline(lines))
+    if missing := [name for name in columns if name not in header]:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
-    options, schema = _STRICT, header
-    if lenient:
-        options, schema, columns = _LENIENT, with_malformed_column(header), [*columns, MALFORMED]
-
-    if line_breaks and _has_large_file(spark, path):
-        records = stitch_records(read_lines(spark, path, scratch), scratch)
-        return _parse_records(records, header.names, schema, options).select(*columns, *ORIGIN)
-    reader = spark.read.schema(schema).options(**options).option("multiLine", line_breaks)
-    return reader.csv(path).select(*columns, *origin_columns())
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large, and also over twice a core's fair share of the input."""
-    if total_bytes(spark, path) <= WHOLE_FILE_BYTES:
-        return False
-    listing = spark.read.format("binaryFile").load(path)
-    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
-    return largest > max(WHOLE_FILE_BYTES, 2 * total / spark.sparkContext.defaultParallelism)
-
-
-def _parse_records(
-    records: DataFrame, header: list[str], schema: StructType, options: dict
-) -> DataFrame:
-    """Split stitched records into fields, skipping blank lines and checked headers."""
-    as_strings = {name: str(value) for name, value in options.items()}
-    fields = F.from_csv("record", schema.toDDL(), as_strings)
-    differs = F.array(*[fields[name] for name in header]) != F.lit(header)
-    complaint = F.raise_error(F.concat(F.lit("A file has another header: "), "record"))
-    is_data = F.when(~F.col("is_header"), F.col("record") != "").when(differs, complaint)
-    return records.where(is_data).withColumn("fields", fields).select("fields.*", *ORIGIN)
-
-
-def watch_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the records of CSV files as they land, read leniently."""
-    return spark.readStream.schema(with_malformed_column(schema)).options(**_LENIENT).csv(folder)
+    parser = _Parser(len(header), [header.index(name) for name in columns], lenient)
+    names = [*columns, MALFORMED] if lenient else columns
+    schema = layout(**{place: LONG}, **dict.fromkeys(names, TEXT))
+
+    def parse_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, share, own in _with_shares(batches, shares):
+            records = islice(share.whole_records(own), share.has_header, None)
+            yield from parser.rows(enumerate(records, share.before + 1))
+
+    def parse_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from parser.rows(zip(*batch.to_pydict().values()))
+
+    parsed = _map_to_rows(lines, parse_whole, schema)
+    if cut := {split: share for split, share in shares.items() if share.has_fragments}:
+        return parsed.union(_map_to_rows(_crossing_records(lines, cut), parse_joined, schema))
+    return parsed
+
+
+@dataclass(frozen=True)
+class _Parser:
+    width: int
+    places: list[int]
+    lenient: bool
+
+    def rows(self, records: Iterable[tuple[int, str]]) -> Iterator[tuple]:
+        """Each numbered record as its number, the wanted fields and, if malformed, its text."""
+        pick = itemgetter(-2, *self.places, *[-1] * self.lenient)
+        for number, record in records:
+            fields = split_fields(record)
+            if len(fields) == self.width:
+                fields += number, None
+            elif self.lenient:
+                fields += *[None] * self.width, number, record.removesuffix("\r")
+            else:
+                raise ValueError(f"Record {number} is malformed: it needs {self.width} fields")
+            yield pick(fields)
+
+
+def _scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    # Spark sizes splits by the cores alive at the moment, unless this is set. Every pass must see
+    # the same splits, even if executors come or go in between.
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    split = [f"_metadata.{name}" for name in _SPLIT.names]
+    return spark.read.text(path, lineSep="\n").select(*split, F.make_valid_utf8("value"))
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[str]]]:
+    def stretches() -> Iterator[tuple[Split, pa.Array]]:
+        for batch in batches:
+            *split, lines = batch.columns
+            differs = pc.or_(*(pc.not_equal(part[1:], part[:-1]) for part in split[:2]))
+            cuts = [index + 1 for index in pc.indices_nonzero(differs).to_pylist()]
+            for start, end in pairwise([0, *cuts, len(batch)]):
+                yield tuple(part[start].as_py() for part in split), lines[start:end]
+
+    for split, own in groupby(stretches(), itemgetter(0)):
+        yield split, chain.from_iterable(lines.to_pylist() for _, lines in own)
+
+
+def _with_shares(
+    batches: Iterator[pa.RecordBatch], shares: Mapping[Split, Share]
+) -> Iterator[tuple[Split, Share, Iterator[str]]]:
+    for split, lines in _by_split(batches):
+        if split not in shares:
+            raise RuntimeError(f"{split[0]} or the size of splits changed while it was being read")
+        yield split, shares[split], lines
+
+
+def _outline(lines: DataFrame) -> dict[Split, Outline]:
+    """One small row per split is collected; planning the scan lists as many anyway."""
+
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for split, own in _by_split(batches):
+            yield *split, *astuple(Outline.of(own))
+
+    found = _map_to_rows(lines, outlines, combine(_SPLIT, _OUTLINE)).collect()
+    return {
+        row[:3]: Outline(row.lines, row.first_line, Course(*row.outside), Course(*row.inside))
+        for row in found
+    }
+
+
+def _plan(outlines: Mapping[Split, Outline]) -> tuple[list[str], dict[Split, Share]]:
+    """The files' common header, and each split's share of their records."""
+    headers, shares, total = set(), {}, 0
+    in_order = sorted(outlines, key=lambda split: (unquote(split[0]), split[1]))
+    for file, splits in groupby(in_order, itemgetter(0)):
+        splits = list(splits)
+        for split, share in zip(splits, chain_splits(map(outlines.get, splits), total)):
+            shares[split], total = share, total + share.count
+            if share.has_header:
+                headers.add(tuple(split_fields(outlines[split].first_line)))
+        if len(headers) > 1:
+            raise ValueError(f"{file} has another header than the files before it")
+    return list(next(iter(headers), ())), shares
+
+
+def _crossing_records(lines: DataFrame, shares: Mapping[Split, Share]) -> DataFrame:
+    """Number and text of the records that span splits, at most one per split of ``shares``."""
+
+    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for split, share, own in _with_shares(batches, shares):
+            for number, part in groupby(share.sorted_out(own), itemgetter(0)):
+                if number is not None:
+                    yield number, split[1], "\n".join(line for _, line in part)
+
+    in_files = F.col("file_path").isin([file for file, *_ in shares])
+    named = F.concat_ws(" ", "file_path", "file_block_start")
+    in_splits = named.isin([f"{file} {start}" for file, start, _ in shares])
+    pieces = _map_to_rows(lines.where(in_files & in_splits), fragments, _FRAGMENT)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
+    return pieces.groupBy("line_no").agg(F.array_join(in_order, "\n").alias("record"))
+
+
+def _map_to_rows(table: DataFrame, function, schema: StructType) -> DataFrame:
+    """The tuples that ``function`` makes of each partition's Arrow batches."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tuples = function(batches)
+        while some := list(islice(tuples, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return table.mapInArrow(apply, schema)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
@@ -113,11 +206,9 @@ def read_report_csv(spark: SparkSession, report: Report, csv_dir: str) -> DataFr
 
     Reports hold no nulls, so an empty field is empty text and a card type called NA is kept.
     """
-    scratch = Scratch(spark)
-    records = read_records(spark, _report_path(report, csv_dir), report.schema.names, scratch)
-    numbered = number_in_file_order(records, scratch).fillna("")
+    records = read_records(spark, _report_path(report, csv_dir), report.schema.names)
     values = [F.col(field.name).cast(field.dataType) for field in report.schema]
-    return numbered.select(*values, F.col("line_no").alias("position"))
+    return records.select(*values, F.col("line_no").alias("position"))
 
 
 def _report_path(report: Report, csv_dir: str) -> str:

@@ -1,80 +1,22 @@
-"""Text files in file order: numbered lines, and the CSV records that they form."""
+"""Text files as numbered lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.operators.numbering import number_blocks, number_rows
+from fareflow.operators.numbering import number_blocks
 from fareflow.scratch import Scratch
 
-# The columns that name the stretch of a file from which a row was read.
-ORIGIN = ("_file", "_offset")
-
-# A record with more lines than this is taken for a stray quote, and is an error.
-MAX_RECORD_LINES = 100_000
-LINES_PER_BLOCK = 100_000
-
-
-def origin_columns() -> list[Column]:
-    """``ORIGIN`` for the rows of a file scan."""
-    # Paths come URL-encoded, which would change the order of their names.
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return [file.alias("_file"), F.col("_metadata.file_block_start").alias("_offset")]
-
-
-def number_in_file_order(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Replace ``ORIGIN`` by ``line_no``, which counts from 1 through the files in name order.
-
-    ``rows`` must still be in the order in which they were read.
-    """
-    numbered = number_blocks(rows, ORIGIN, "line_no", scratch)
-    return numbered.select("line_no", *numbered.drop("line_no").columns)
-
 
 def read_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """``line_no``, ``file`` and ``raw_line`` of every line. A carriage return stays in its line."""
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.select(F.col("value").alias("raw_line"), *origin_columns())
-    return number_in_file_order(lines.select(F.col("_file").alias("file"), "*"), scratch)
-
-
-def without_carriage_return(line: str) -> Column:
-    """A line without the first half of a Windows line ending."""
-    return F.regexp_replace(line, r"\r\z", "")
-
-
-def stitch_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Join the lines that a quoted field spans. Gives ``record``, ``is_header`` and ``ORIGIN``.
+    """``line_no`` and ``raw_line``, counted from 1 through the files in name order.
 
-    Only the first and last line of such a record have an odd number of quotes. These few lines
-    are paired in order, and only the lines between a pair are regrouped.
+    Lines end in LF or CRLF; any other carriage return stays in its line.
     """
-    line = F.col("raw_line")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    unbalanced = lines.where(quotes % 2 == 1).select("line_no")
-    first, last = F.min("line_no"), F.max("line_no")
-    is_closed = (last - first).between(1, MAX_RECORD_LINES)
-    complaint = F.raise_error(F.concat(F.lit("Unclosed quote in line "), first))
-    span = F.when(is_closed, F.sequence(first, last)).otherwise(complaint)
-    spanned = scratch.materialize(
-        number_rows(unbalanced, ["line_no"], "nth", scratch)
-        .groupBy(F.ceil(F.col("nth") / 2))
-        .agg(first.alias("first"), span.alias("span"))
-        .select("first", F.explode("span").alias("line_no"))
-    )
-
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    stitched = lines.join(spanned, "line_no").groupBy("first").agg(F.array_join(pieces, "\n"))
-    single = lines.join(spanned, "line_no", "anti").select("line_no", "raw_line")
-    headers = scratch.materialize(lines.groupBy("file").agg(first.alias("line_no")))
-    return (
-        single.union(stitched)
-        .join(headers, "line_no", "left")
-        .withColumns({"_file": F.lit(""), "_offset": F.floor(F.col("line_no") / LINES_PER_BLOCK)})
-        .repartition("_offset")
-        .sortWithinPartitions("line_no")
-        .select(
-            without_carriage_return("raw_line").alias("record"),
-            F.col("file").isNotNull().alias("is_header"),
-            *ORIGIN,
-        )
+    # Paths come URL-encoded, which would change the order of their names.
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
     )
+    return number_blocks(lines, ["file", "start"], "line_no", scratch).select("line_no", "raw_line")

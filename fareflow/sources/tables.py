@@ -1,5 +1,6 @@
 """Named tables with declared schemas."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,33 +9,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareflow.schemas import TABLES
+from fareflow.scratch import Scratch
+from fareflow.sources import files
 
 
 class TableStore(Protocol):
     """A place for the tables of ``schemas.TABLES``: a folder or a database."""
 
+    def load(self, name: str) -> DataFrame:
+        """Any table as it is stored, declared or not. A missing table is an error."""
+
     def read(self, name: str) -> DataFrame:
-        """The whole table. A missing table is an error."""
+        """The declared columns of a whole table. A missing table or column is an error."""
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's only content."""
 
+    def draft_folder(self, scratch: Scratch) -> str:
+        """Where to write the Parquet files that ``switch_to`` may then put in place."""
+
+    def switch_to(self, drafts: Mapping[str, str]) -> None:
+        """Make the files at each path the content of the table of that name."""
+
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder in which each table is ``<name>.parquet``, one file or a folder of files."""
+    """A folder in which each table is ``<name>.parquet``, one file or a folder of files.
+
+    Tables that are drafted and then switched to, always all together, alternate between two
+    subfolders instead. The latest note in ``_switches`` names the current one, so a switch copies
+    nothing and happens whole or not at all.
+    """
 
     spark: SparkSession
     root: str
 
+    def load(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(name))
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        path = self._path(name)
+        require_columns(self.spark.read.parquet(path), TABLES[name].names, path)
+        return self.spark.read.schema(TABLES[name]).parquet(path)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         conform(rows, TABLES[name]).write.mode("overwrite").parquet(self._path(name))
 
+    def draft_folder(self, scratch: Scratch) -> str:
+        return f"{self.root}/copy-{len(self._switches()) % 2}"
+
+    def switch_to(self, drafts: Mapping[str, str]) -> None:
+        note = f"{self.root}/_switches/{len(self._switches()):09d}.json"
+        places = {name: path.removeprefix(f"{self.root}/") for name, path in drafts.items()}
+        files.write_note(self.spark, note, places)
+
+    def _switches(self) -> list[str]:
+        return files.matching(self.spark, f"{self.root}/_switches/*.json")
+
     def _path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        switches = self._switches()
+        places = files.read_note(self.spark, max(switches)) if switches else {}
+        return f"{self.root}/{places.get(name, f'{name}.parquet')}"
+
+
+def require_columns(stored: DataFrame, columns: Iterable[str], table: str) -> None:
+    """Raise if a table lacks a column, which a declared schema would read as all null."""
+    present = {name.lower() for name in stored.columns}
+    if missing := [name for name in columns if name.lower() not in present]:
+        raise ValueError(f"The table {table} lacks {', '.join(missing)}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

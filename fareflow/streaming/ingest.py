@@ -1,17 +1,23 @@
 """Continuous ingest: tap files are typed as they land and appended to staging exactly once."""
 
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.plans.deliveries import sort_out, triage
-from fareflow.schemas import Feed
+from fareflow.schemas import MALFORMED, Feed
+from fareflow.scratch import Scratch
 from fareflow.sources.batches import AppendTable
-from fareflow.sources.csv import watch_records, with_malformed_column
+from fareflow.sources.csv import read_records, with_malformed_column
 from fareflow.streaming.runner import start_batches
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 @dataclass
 class IngestStream:
@@ -33,14 +39,32 @@ class IngestStream:
         return AppendTable(self.spark, path, with_malformed_column(self.feed.delivery_schema))
 
     def start(self, landing_dir: str, interval: timedelta | None = None) -> StreamingQuery:
-        """Watch ``<landing_dir>/<delivery>`` for CSV files of ``line_no`` and the tap fields."""
-        feed = self.feed
-        records = watch_records(self.spark, f"{landing_dir}/{feed.delivery}", feed.delivery_schema)
-        checkpoint_dir = f"{self.root}/_checkpoint/{feed.name}"
-        return start_batches(triage(records, feed.fields), self.absorb, checkpoint_dir, interval)
-
-    def absorb(self, triaged: DataFrame, batch: int) -> None:
-        """Put each row of a batch in exactly one of the two tables."""
-        readable, unreadable = sort_out(triaged)
-        self.staged.append(readable, batch)
-        self.quarantine.append(unreadable, batch)
+        """Watch ``<landing_dir>/<delivery>`` for CSV files of ``line_no`` and the tap fields.
+
+        The stream carries only the files' names. Each batch reads them as the daily job would,
+        so a large file is shared by many tasks.
+        """
+        listing = self.spark.readStream.format("binaryFile").schema(_LISTING)
+        landed = listing.load(f"{landing_dir}/{self.feed.delivery}").where("length > 0")
+        checkpoint_dir = f"{self.root}/_checkpoint/{self.feed.name}"
+        return start_batches(landed.select("path"), self.absorb, checkpoint_dir, interval)
+
+    def absorb(self, landed: DataFrame, batch: int) -> None:
+        """Put each row of a batch's files in exactly one of the two tables."""
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", row.path) for row in landed.collect()]
+        columns = self.feed.delivery_schema.names
+        records = read_records(self.spark, paths, columns, lenient=True, place="place")
+        with Scratch(self.spark) as scratch:
+            triaged = scratch.materialize(triage(_with_own_line_no(records), self.feed.fields))
+            readable, unreadable = sort_out(triaged)
+            self.staged.append(readable, batch)
+            self.quarantine.append(unreadable, batch)
+
+
+def _with_own_line_no(records: DataFrame) -> DataFrame:
+    """Take ``line_no`` from its field; a record in which that is no number is malformed."""
+    fields = records.drop("place")
+    line_no = F.col("line_no").try_cast("long")
+    as_text = F.concat_ws(",", *fields.drop(MALFORMED).columns)
+    malformed = F.coalesce(MALFORMED, F.when(line_no.isNull(), as_text))
+    return fields.withColumns({"line_no": line_no, MALFORMED: malformed})

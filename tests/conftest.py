@@ -46,9 +46,21 @@ def many_partitions(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def leaves_no_scratch(spark):
+    """Fail a test that leaves anything new in the shared folder."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    yield
+    assert set(shared.iterdir()) == before
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.fail(message, pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,20 +6,29 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from fareflow.schemas import BUS, BY_CARD_TYPE, BY_FARE, BY_ROUTE, DATE, LONG, TEXT, layout
-from fareflow.scratch import Scratch
-from fareflow.sources import csv, lines
+from fareflow.schemas import (
+    BUS,
+    BY_CARD_TYPE,
+    BY_FARE,
+    BY_ROUTE,
+    DATE,
+    LONG,
+    ROUTES,
+    TABLES,
+    TEXT,
+    layout,
+)
 from fareflow.sources.batches import AppendTable, UpsertTable
-from fareflow.sources.csv import read_records, read_report_csv, write_report_csv
+from fareflow.sources.csv import read_report_csv, write_report_csv
 from fareflow.sources.dated import DatedTable
-from fareflow.sources.jdbc import embedded_database
+from fareflow.sources.jdbc import Database, embedded_database
 from fareflow.sources.published import ReportFolder
-from tests.builders import DAY, at, frame, read_csv_output, tap, write_csv_file
+from fareflow.sources.tables import TableFolder
+from tests.builders import DAY, ODD_TEXT, at, frame, read_csv_output, tap
 from tests.compare import rows
 
 PAIRS = layout(key=TEXT, value=LONG)
 DATED = layout(tanggal=DATE, value=LONG)
-ODD_TEXT = [' a,"b" ', "back\\", '\\"', "two\nlines", "#note", "007", "é🚌", '"', "\t", '"\0,']
 
 
 def failing(table):
@@ -27,73 +36,8 @@ def failing(table):
     return table.repartition(2).withColumn("value", F.raise_error("lost").cast("long"))
 
 
-@pytest.fixture(params=["whole files", "stitched lines"])
-def read_csv(spark, request, monkeypatch):
-    """Reads numbered records, in the way for small files and in the way for huge ones."""
-    if request.param == "stitched lines":
-        monkeypatch.setattr(csv, "_has_large_file", lambda *_: True)
-        monkeypatch.setattr(lines, "LINES_PER_BLOCK", 100)
-
-    def read(path, columns, **options):
-        records = read_records(spark, str(path), columns, Scratch(spark), **options)
-        return rows(lines.number_in_file_order(records, Scratch(spark)))
-
-    return read
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_fields_are_found_by_name_and_intact(read_csv, tmp_path, many_partitions, line_end):
-    texts = [*ODD_TEXT, 'a\n\n"b"\ntext,extra,n\n'] * 150
-    records = [(text, text, f"{n}") for n, text in enumerate(texts, 1)]
-    write_csv_file(tmp_path / "a.csv", ["text", "extra", "n"], records, line_end)
-    assert read_csv(tmp_path, ["n", "text"]) == [(int(n), n, text) for text, _, n in records]
-
-
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_records_count_through_files_by_name(read_csv, tmp_path, many_partitions, line_breaks):
-    sizes = {"a b.csv": 3, "a!.csv": 4000, "a+.csv": 0, "a-.csv": 50, "b.csv": 900}
-    written = 0
-    for name, size in sizes.items():
-        write_csv_file(tmp_path / name, ["n"], [(written + n + 1,) for n in range(size)])
-        written += size
-    found = read_csv(tmp_path, ["n"], line_breaks=line_breaks)
-    assert found == [(n, str(n)) for n in range(1, written + 1)]
-
-
-@pytest.mark.parametrize(
-    "files",
-    [["x\n1\n"], ["x,y\n1,2,3\n"], ['x,y\n"1,2\n3,4\n'], ["x,y\n1,2\n", "y,x\n2,1\n"]],
-    ids=["missing column", "extra field", "unclosed quote", "headers differ"],
-)
-def test_csv_of_the_wrong_shape_is_an_error(read_csv, tmp_path, files):
-    for n, content in enumerate(files):
-        (tmp_path / f"{n}.csv").write_text(content)
-    with pytest.raises(Exception, match="lacks y|FAILED_READ|MALFORMED|Unclosed|another header"):
-        read_csv(tmp_path, ["x", "y"])
-
-
-def test_lenient_reading_skips_byte_order_marks_and_blank_lines(read_csv, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n\n3\n", encoding="utf-8-sig")
-    found = read_csv(tmp_path, ["x", "y"], lenient=True)
-    assert found == [(1, "1", "2", None), (2, "3", None, "3")]
-
-
-def test_only_a_file_that_would_hold_up_the_others_is_stitched(spark, tmp_path, monkeypatch):
-    def is_stitched() -> bool:
-        records = read_records(spark, str(tmp_path), ["n"], Scratch(spark))
-        return not any(name.endswith(".csv") for name in records.inputFiles())
-
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 100)
-    for n in range(8):
-        write_csv_file(tmp_path / f"{n}.csv", ["n"], [(1,)] * 100)
-    assert not is_stitched()
-    write_csv_file(tmp_path / "huge.csv", ["n"], [(1,)] * 1000)
-    assert is_stitched()
-
-
 def test_report_csv_is_sorted_and_keeps_every_text(spark, tmp_path, many_partitions):
-    names = [*ODD_TEXT, "", "NA"]
+    names = [*ODD_TEXT, "", "NA", "a\r\nb", "c\r"]
     records = [(DAY, name, entry, 1, -5) for name in names for entry in (True, False)]
     for _ in range(2):
         write_report_csv(BY_CARD_TYPE, frame(spark, BY_CARD_TYPE.schema, records), str(tmp_path))
@@ -193,3 +137,22 @@ def test_the_database_fills_the_audit_columns(spark):
     [(row_id, *values, created_at)] = rows(database.read_report(BY_FARE))
     assert (row_id, values) == (1, [date(2000, 1, 1), -900, True, 0, 1])
     assert abs(created_at - datetime.now()) < timedelta(days=1)
+
+
+def test_retried_inserts_add_no_row_and_a_failed_load_changes_nothing(spark, monkeypatch):
+    database, insert = embedded_database(spark), Database._insert
+    routes = [(None, None), ("1", "One"), ("1", "One"), ("1", "One ")]
+    monkeypatch.setattr(Database, "_insert", lambda *load: [insert(*load) for _ in range(3)])
+    database.replace(ROUTES, frame(spark, TABLES[ROUTES], routes))
+    assert rows(database.read(ROUTES)) == routes
+    monkeypatch.setattr(Database, "_insert", lambda *load: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        database.replace(ROUTES, frame(spark, TABLES[ROUTES], []))
+    assert rows(database.read(ROUTES)) == routes
+
+
+def test_a_missing_parquet_column_is_an_error(spark, tmp_path):
+    stored = frame(spark, BUS.table_schema, [tap(1)]).drop("line_no", "status_var")
+    stored.write.parquet(str(tmp_path / f"{BUS.table}.parquet"))
+    with pytest.raises(ValueError, match="lacks line_no, status_var"):
+        TableFolder(spark, str(tmp_path)).read(BUS.table)
