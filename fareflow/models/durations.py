@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import is_weekend, local_time, service_date
 from fareflow.functions.geo import haversine_km
-from fareflow.plans.taps import located_taps, read_taps
+from fareflow.plans.histories import read_card_taps
+from fareflow.plans.taps import located_taps
 from fareflow.plans.trips import LONGEST_RIDE, network_trips
 from fareflow.schemas import CORRIDORS, HALTE
 from fareflow.scratch import materialize
@@ -107,5 +108,6 @@ def predict_trip_duration(
 ) -> DataFrame:
     """Predicted beside actual travel times between shelters."""
     corridors = read_table(spark, data_dir, CORRIDORS)
-    trips = network_trips(read_taps(spark, data_dir, HALTE), corridors, "latitude", "longitude")
+    taps = read_card_taps(spark, data_dir, HALTE)
+    trips = network_trips(taps, corridors, "latitude", "longitude")
     return backtest_durations(trips, training_ends)

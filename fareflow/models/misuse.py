@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fareflow.functions.clock import service_date
 from fareflow.functions.geo import is_position
 from fareflow.operators.numbering import number_rows
-from fareflow.operators.sequences import with_neighbours
+from fareflow.plans.histories import card_history, read_card_taps
 from fareflow.plans.revenue import is_too_fast, move_since_previous
-from fareflow.plans.taps import CARD, TAP_ORDER, TIME, read_taps, rider_taps
+from fareflow.plans.taps import CARD, TIME
 from fareflow.scratch import materialize
 
 PASSBACK_SECONDS = 300
@@ -32,7 +32,7 @@ SIGNS = {
 def warning_signs(taps: DataFrame) -> DataFrame:
     """Per card: its taps, active days and the number of times it shows each sign."""
     carried = [TIME, "latitude", "longitude", "balance_after_int", "gate_in_boo", "place"]
-    history = with_neighbours(rider_taps(taps), [CARD], TAP_ORDER, previous=carried)
+    history = card_history(taps, previous=carried)
     before = F.col("previous")
     located = is_position(F.col("latitude"), F.col("longitude"))
     was_located = is_position(before["latitude"], before["longitude"])
@@ -83,4 +83,4 @@ def rank_by_surprise(cards: DataFrame) -> DataFrame:
 
 def score_card_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cards, ranked by how far their travel and balances depart from what is normal."""
-    return rank_by_surprise(warning_signs(read_taps(spark, data_dir)))
+    return rank_by_surprise(warning_signs(read_card_taps(spark, data_dir)))

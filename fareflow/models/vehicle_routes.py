@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.geo import grid_cell
-from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, sole_routes
+from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, sole_routes, uses_assignments
 from fareflow.plans.taps import TIME, located_taps, read_taps
 from fareflow.schemas import BUS
 from fareflow.scratch import materialize
@@ -68,6 +68,7 @@ def classify_vehicle_days(
     )
 
 
+@uses_assignments
 def infer_vehicle_routes(
     spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS
 ) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.operators.combine import join_matching_nulls
+from fareflow.scratch import Scratch
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
     """The first row of each key in ``order``. Nulls in a key equal each other.
@@ -18,6 +21,18 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> Da
     return rows.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")
 
 
+def not_yet_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The written ``rows`` whose key ``stored`` lacks. Nulls in a key equal each other.
+
+    The store is much larger than the rows, so it is cut down to their keys first. Only its key
+    columns are read, and it is not shuffled while the new keys fit a broadcast.
+    """
+    known = join_matching_nulls(stored.select(*keys), rows.select(*keys), keys, "semi")
+    return join_matching_nulls(rows, scratch.materialize(known), keys, "anti")
+
+
 def count_surplus(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``total_rows``, ``distinct_ids`` and the ``duplicate_rows`` that would go."""
     copies = rows.groupBy(*keys).count()

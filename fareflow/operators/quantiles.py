@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.scratch import materialize
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -24,7 +26,7 @@ def exact_percentiles(
     Keys and values must not be null.
     """
     added_up = [F.sum(name).alias(name) for name in sums]
-    histogram = (
+    histogram = materialize(
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("_rows"), *added_up)
         .withColumn("_band", F.floor(F.col(value) / band_width))

@@ -3,13 +3,28 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import time_slot
 
 SLICE = timedelta(minutes=1)
 
+HOT_ROWS = 20_000
+MAX_HOT_VALUES = 10_000
+_SAMPLED_SHARE = 1 / 200
+
+
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values that a sample shows to fill about ``HOT_ROWS`` rows or more.
+
+    Only the ``MAX_HOT_VALUES`` commonest are listed, so no other has a larger share than one in
+    that many. Use them to choose a plan, never a result.
+    """
+    counts = rows.select(column).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(column).count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    return [row[column] for row in hot.take(MAX_HOT_VALUES)]
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -19,41 +34,52 @@ def with_neighbours(
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     wrap: bool = False,
-    slice_by: Column | None = None,
+    slices: Sequence[Column] | None = None,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``: columns of a key's adjacent rows.
 
-    The result equals ``lag`` and ``lead`` over the whole key, but no task sees a whole key. A
-    first window finds neighbours within slices of the key. A second one brings together only the
-    first and last row of each slice, which are each other's missing neighbours, and leaves all
-    other rows spread by slice. A hot key thus costs one task two rows per slice at most.
+    The result equals ``lag`` and ``lead`` over the whole key, but no task sees a whole hot key. A
+    first window finds neighbours within slices of the key. Each further one brings together only
+    the first and last row of each slice, which are each other's missing neighbours, and leaves all
+    other rows spread. Keys for which ``hot`` is false take one plain window; by default none do.
 
-    ``order`` must be unique within a key. ``slice_by`` must be non-null and never fall along
-    ``order``; by default it is the minute of the first order column, a zone-less time. A struct
-    is null where there is no neighbour; with ``wrap``, a key's first row follows its last.
+    ``order`` must be unique within a key. ``slices`` go from fine to coarse, and each must cut
+    ``order`` into unbroken stretches; by default they are the minutes of the first order column, a
+    zone-less time. A struct is null where there is no neighbour; with ``wrap``, a key's first row
+    follows its last.
     """
-    if slice_by is None:
-        slice_by = time_slot(F.col(order[0]), SLICE)
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    across = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
-
-    near, far = {}, {}
-    if previous:
-        near["previous"] = F.lag(F.struct(*previous)).over(in_slice)
-        far["previous"] = F.coalesce("previous", F.lag(F.struct(*previous)).over(across))
-    if following:
-        ahead = F.struct(*following)
-        wrapped = [F.first(ahead).over(across)] if wrap else []
-        near["following"] = F.lead(ahead).over(in_slice)
-        far["following"] = F.coalesce("following", F.lead(ahead).over(across), *wrapped)
-
-    enclosed = F.lag("_slice").over(in_slice) == F.lead("_slice").over(in_slice)
-    return (
-        rows.withColumn("_slice", slice_by)
-        .withColumns({**near, "_inner_slice": F.when(enclosed, F.col("_slice"))})
-        .withColumns(far)
-        .drop("_slice", "_inner_slice")
-    )
+
+    def linked(window: WindowSpec, is_first: bool, wraps: bool) -> dict[str, Column]:
+        found = {}
+        if previous:
+            found["previous"] = [F.lag(F.struct(*previous)).over(window)]
+        if following:
+            ahead = F.struct(*following)
+            wrapped = [F.first(ahead).over(window)] if wraps else []
+            found["following"] = [F.lead(ahead).over(window), *wrapped]
+        return {
+            name: F.coalesce(*ways) if is_first else F.coalesce(name, *ways)
+            for name, ways in found.items()
+        }
+
+    def through(part: DataFrame, levels: Sequence[Column]) -> DataFrame:
+        spread = []
+        for level in levels:
+            window = Window.partitionBy("_slice", *keys, *spread).orderBy(*order)
+            enclosed = F.lag(F.lit(True)).over(window) & F.lead(F.lit(True)).over(window)
+            settled = F.coalesce(*spread, F.when(enclosed, F.xxhash64("_slice")))
+            added = {**linked(window, not spread, False), "_settled_in": settled}
+            part = part.withColumn("_slice", level).withColumns(added)
+            spread = ["_settled_in"]
+        whole = Window.partitionBy(*keys, *spread).orderBy(*order)
+        return part.withColumns(linked(whole, not spread, wrap)).drop("_slice", *spread)
+
+    if slices is None:
+        slices = [time_slot(F.col(order[0]), SLICE)]
+    if hot is None:
+        return through(rows, slices)
+    return through(rows.where(~hot), []).unionByName(through(rows.where(hot), slices))
 
 
 def run_of_days(keys: Sequence[str], day: str) -> Column:

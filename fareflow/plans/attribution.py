@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.combine import join_matching_nulls
-from fareflow.plans.lookups import VEHICLE_DAY, read_assignments
+from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, uses_assignments
 from fareflow.plans.taps import is_feed, read_taps
 from fareflow.schemas import BUS, ROUTES
 from fareflow.sources.tables import read_table
@@ -43,6 +43,7 @@ def attribute_taps(bus_taps: DataFrame, assignments: DataFrame, routes: DataFram
     )
 
 
+@uses_assignments
 def attribute_bus_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route of every bus tap, including the taps that the route report drops, and why."""
     routes = read_table(spark, data_dir, ROUTES)
@@ -76,6 +77,7 @@ def bridge_revenue(taps: DataFrame, assignments: DataFrame, routes: DataFrame) -
     )
 
 
+@uses_assignments
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, why the route report's revenue differs from total revenue."""
     routes = read_table(spark, data_dir, ROUTES)

@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import service_date
 from fareflow.operators.intervals import peak_overlap
+from fareflow.plans.histories import read_card_taps
+from fareflow.plans.lookups import uses_assignments
 from fareflow.plans.reports import report_by_route
 from fareflow.plans.taps import TIME, read_taps
 from fareflow.plans.trips import complete_trips
@@ -15,6 +17,7 @@ from fareflow.scratch import materialize
 
 PEAK_SPAN = timedelta(minutes=60)
 WEEKS_COMPARED = 4
+UNUSUAL_PERCENT = 25
 UNUSUAL_DEVIATIONS = 4
 
 
@@ -48,41 +51,74 @@ def top_shelters_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_shelters(read_taps(spark, data_dir, HALTE))
 
 
-def surges_and_slumps(shelter_taps: DataFrame) -> DataFrame:
-    """Shelter-days whose entries differ from the same weekday's before by more than chance.
+def _against_earlier_weeks(counts: DataFrame, covered: DataFrame, *keys: str) -> DataFrame:
+    """Per date and keys: ``entries``, and what the same weekday had in the weeks before.
 
-    ``usual`` is the mean over those of the last four weeks that the feed covers, and ``deviation``
-    the difference in Poisson standard errors. A shelter without a tap on a covered date has 0.
+    ``usual`` is the median, which one odd day cannot move, and ``scatter`` the median distance
+    from it, scaled to a standard deviation. No entry on a ``covered`` date counts as 0.
     """
-    counts = materialize(daily_entries(shelter_taps))
-    is_today = F.col("weeks") == 0
 
     def spread_forward(days: DataFrame, first_week: int) -> DataFrame:
         weeks = F.explode(F.sequence(F.lit(first_week), F.lit(WEEKS_COMPARED)))
-        later = F.date_add("tanggal", 7 * F.col("weeks"))
-        return days.withColumn("weeks", weeks).withColumn("tanggal", later)
+        later = F.date_add("tanggal", 7 * F.col("ago"))
+        return days.withColumn("ago", weeks).withColumn("tanggal", later)
 
-    covered = counts.select("tanggal").distinct()
-    history = spread_forward(covered, 1).groupBy("tanggal").count().join(covered, "tanggal")
-    entries, earlier, weeks = F.col("entries"), F.col("earlier"), F.col("count")
-    deviation = (entries * weeks - earlier) / F.sqrt(weeks * (entries + earlier))
+    def median(values: Column) -> Column:
+        ordered, last = F.sort_array(values), F.col("weeks") - 1
+        return (ordered[F.floor(last / 2)] + ordered[F.ceil(last / 2)]) / 2
+
+    history = spread_forward(covered, 1).join(covered, "tanggal").groupBy("tanggal")
+    is_today, entries = F.col("ago") == 0, F.col("entries")
+    zeros = F.array_repeat(F.lit(0), F.col("weeks") - F.size("earlier"))
+    distances = F.transform("earlier", lambda count: F.abs(count - F.col("usual")))
     return (
         spread_forward(counts, 0)
-        .groupBy("tanggal", "shelter_name")
+        .groupBy("tanggal", *keys)
         .agg(
             F.sum(F.when(is_today, entries).otherwise(0)).alias("entries"),
-            F.sum(F.when(is_today, 0).otherwise(entries)).alias("earlier"),
+            F.collect_list(F.when(~is_today, entries)).alias("earlier"),
         )
-        .join(history, "tanggal")
-        .withColumns({"usual": earlier / weeks, "deviation": deviation})
-        .where(F.abs("deviation") >= UNUSUAL_DEVIATIONS)
-        .drop("earlier", "count")
+        .join(history.agg(F.count("*").cast("int").alias("weeks")), "tanggal")
+        .withColumn("earlier", F.concat("earlier", zeros))
+        .withColumn("usual", median(F.col("earlier")))
+        .withColumn("scatter", 1.4826 * median(distances))
+    )
+
+
+def surges_and_slumps(counts: DataFrame) -> DataFrame:
+    """From ``daily_entries``: the shelter-days at least a quarter off their weekday's ``usual``.
+
+    The change must also be beyond chance, which is the larger of counting noise and the scatter of
+    earlier weeks; ``deviation`` is measured in that. A small shelter's own counts prove little, so
+    it is enough if the whole network moved the same way by both tests. The ``cause`` is then
+    "network", such as a holiday, and otherwise "shelter", such as an event or an outage.
+    """
+    entries, usual = F.col("entries"), F.col("usual")
+    noise = F.greatest((entries + usual) / 2, F.col("scatter") ** 2) * (1 + 1 / F.col("weeks"))
+    change = F.try_divide(entries, usual) - 1
+    deviation = F.try_divide(entries - usual, F.sqrt(noise))
+    is_large = F.abs(entries - usual) * 100 >= usual * UNUSUAL_PERCENT
+    is_sure = F.round(F.abs(deviation), 9) >= UNUSUAL_DEVIATIONS
+
+    totals = counts.groupBy("tanggal").agg(F.sum("entries").alias("entries"))
+    covered = totals.select("tanggal")
+    network = _against_earlier_weeks(totals, covered).select(
+        "tanggal", change.alias("network_change"), (is_large & is_sure).alias("network_moved")
+    )
+    with_network = F.col("network_moved") & (F.col("network_change") * (entries - usual) > 0)
+    cause = F.when(with_network, "network").otherwise("shelter").alias("cause")
+    measures = change.alias("change"), deviation.alias("deviation"), "network_change"
+    return (
+        _against_earlier_weeks(counts, covered, "shelter_name")
+        .join(network, "tanggal")
+        .where(is_large & (is_sure | with_network))
+        .select("tanggal", "shelter_name", "entries", "usual", *measures, cause)
     )
 
 
 def unusual_shelter_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a shelter was far busier or quieter than usual: events, holidays, outages."""
-    return surges_and_slumps(read_taps(spark, data_dir, HALTE))
+    return surges_and_slumps(materialize(daily_entries(read_taps(spark, data_dir, HALTE))))
 
 
 def busiest_hours(shelter_taps: DataFrame) -> DataFrame:
@@ -118,6 +154,7 @@ def boarding_trends(route_report: DataFrame) -> DataFrame:
     return trends.withColumn("growth", F.try_divide("boardings", "week_before") - 1)
 
 
+@uses_assignments
 def route_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily boardings per route with a seven-day mean and the change against the week before."""
     return boarding_trends(report_by_route(spark, data_dir))
@@ -134,4 +171,4 @@ def peak_loads(bus_taps: DataFrame) -> DataFrame:
 
 def vehicle_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most riders aboard each bus at one moment of each day, to spot crowding."""
-    return peak_loads(read_taps(spark, data_dir, BUS))
+    return peak_loads(read_card_taps(spark, data_dir, BUS))

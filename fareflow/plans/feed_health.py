@@ -64,11 +64,16 @@ def _reader_columns() -> list[Column]:
     ]
 
 
+def clock_was_reset() -> Column:
+    """True for a tap dated longer before its upload than any reader stays offline; never null."""
+    return (F.col("insert_on_dtm") - F.col(TIME) > LONGEST_OFFLINE).eqNullSafe(True)
+
+
 def wrong_clocks(taps: DataFrame) -> DataFrame:
     """Per reader, date of storage and ``fault``: the taps whose time cannot be right."""
     stored = F.col("insert_on_dtm")
     lag = stored - F.col(TIME)
-    fault = F.when(lag < -CLOCK_TOLERANCE, "fast").when(lag > LONGEST_OFFLINE, "reset")
+    fault = F.when(lag < -CLOCK_TOLERANCE, "fast").when(clock_was_reset(), "reset")
     return (
         taps.where(fault.isNotNull())
         .groupBy(*_reader_columns(), service_date(stored).alias("stored_on"), fault.alias("fault"))

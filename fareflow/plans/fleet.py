@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareflow.functions.clock import week_start
 from fareflow.operators.combine import join_matching_nulls
 from fareflow.operators.sequences import run_of_days
-from fareflow.plans.lookups import VEHICLE_DAY, distinct_routes, read_assignments
+from fareflow.plans.lookups import VEHICLE_DAY, distinct_routes, read_assignments, uses_assignments
 from fareflow.plans.taps import TIME, UNKNOWN, read_taps
 from fareflow.schemas import BUS
 from fareflow.scratch import materialize
@@ -39,6 +39,7 @@ def route_spells(assignments: DataFrame) -> DataFrame:
     )
 
 
+@uses_assignments
 def vehicle_route_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily assignments as a history of the date ranges in which a vehicle ran a route."""
     return route_spells(read_assignments(spark, data_dir))
@@ -62,6 +63,7 @@ def repeated_assignments(bus_taps: DataFrame, assignments: DataFrame) -> DataFra
     )
 
 
+@uses_assignments
 def assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle-days with several assignments, and the taps and revenue that they multiply."""
     return repeated_assignments(read_taps(spark, data_dir, BUS), read_assignments(spark, data_dir))
@@ -88,6 +90,7 @@ def compare_with_assignments(bus_taps: DataFrame, assignments: DataFrame) -> Dat
     )
 
 
+@uses_assignments
 def assignment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which buses ran unassigned, and which assigned buses took no taps."""
     taps = read_taps(spark, data_dir, BUS)
@@ -116,6 +119,7 @@ def propose_routes(bus_taps: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+@uses_assignments
 def carry_forward_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed route for each unassigned vehicle-day, from the vehicle's recent assignments."""
     return propose_routes(read_taps(spark, data_dir, BUS), read_assignments(spark, data_dir))

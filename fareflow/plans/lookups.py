@@ -1,5 +1,7 @@
 """The lookups as the other plans use them: dated assignments, routes and listed shelters."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,12 @@ def shelter_corridors(corridors: DataFrame) -> DataFrame:
     return pairs.dropna().distinct()
 
 
-def read_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated assignments of a folder, with unreadable ones set aside."""
-    return dated_assignments(read_table(spark, data_dir, ASSIGNMENTS), strict=False)
+def read_assignments(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The dated assignments of a folder. Unreadable ones are left out or, if ``strict``, fail."""
+    return dated_assignments(read_table(spark, data_dir, ASSIGNMENTS), strict)
+
+
+def uses_assignments(query: Callable) -> Callable:
+    """Mark a query that leaves out unreadable assignments, so that callers can check for them."""
+    query.uses_assignments = True
+    return query

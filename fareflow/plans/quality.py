@@ -9,7 +9,7 @@ from fareflow.functions.clock import service_date
 from fareflow.functions.limits import beyond_limit, fits_limits, limited_columns
 from fareflow.operators.combine import union_all, union_labelled
 from fareflow.operators.dedup import count_surplus
-from fareflow.plans.lookups import dated_assignments
+from fareflow.plans.lookups import dated_assignments, uses_assignments
 from fareflow.plans.reports import build_reports, tally
 from fareflow.plans.taps import (
     CARD,
@@ -69,8 +69,12 @@ def profiled_copies(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def profiled_tally(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """A report tally that also keeps failed taps and ``missing``: one pass for all run figures."""
-    return tally(describe(profiled_copies(feeds)), "successful", "missing")
+    """A report tally from which all run figures follow as well.
+
+    It keeps failed taps, ``missing`` and raw vehicle numbers apart, with their first ``line_no``.
+    """
+    finer, first = ("successful", "missing", "no_body_var"), F.min("line_no").alias("line_no")
+    return tally(describe(profiled_copies(feeds)), *finer, also=[first])
 
 
 def count_nulls(profiled: DataFrame) -> DataFrame:
@@ -107,6 +111,7 @@ def count_stages(
     return union_all(entries)
 
 
+@uses_assignments
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every input, cleaning stage and report, to see where a run loses rows."""
     names = [feed.table for feed in FEEDS] + list(LOOKUPS)
@@ -118,25 +123,30 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_stages(inputs, tallied, reports)
 
 
-def vehicle_spellings(stacked_bus: DataFrame) -> DataFrame:
+def vehicle_spellings(bus_copies: DataFrame) -> DataFrame:
     """Each raw vehicle number among the first copies, its standard id and where it first stands."""
-    spellings = first_copies(stacked_bus).groupBy("no_body_var")
+    spellings = bus_copies.groupBy("no_body_var")
     first_seen = with_standard_vehicle(spellings.agg(F.min("line_no").alias("first_line_no")))
     return first_seen.select("first_line_no", "no_body_var_original", "no_body_var")
 
 
 def distinct_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a vehicle number with its standard id, to check the standardization."""
-    return vehicle_spellings(read_stacked(spark, data_dir, BUS))
+    return vehicle_spellings(first_copies(read_stacked(spark, data_dir, BUS)))
 
 
-def sample_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten spellings in the feed with their standard ids, as a quick look."""
-    first = distinct_id_pairs(spark, data_dir).orderBy("first_line_no").limit(SPELLINGS_SHOWN)
+def first_spellings(spellings: DataFrame) -> DataFrame:
+    """The ten ``vehicle_spellings`` that come first, with their ``position``."""
+    first = spellings.orderBy("first_line_no").limit(SPELLINGS_SHOWN)
     position = F.row_number().over(Window.orderBy("first_line_no"))
     return first.select(position.alias("position"), "no_body_var_original", "no_body_var")
 
 
+def sample_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten spellings in the feed with their standard ids, as a quick look."""
+    return first_spellings(distinct_id_pairs(spark, data_dir))
+
+
 def limit_violations(stacked: DataFrame) -> DataFrame:
     """One row per field beyond its declared limit, with the length or number ``found``."""
     checks = [

@@ -25,7 +25,7 @@ def changed_figures(log: DataFrame, report: Report = BY_ROUTE) -> DataFrame:
         report.keys,
         ["id"],
         previous=["id", "figures"],
-        slice_by=F.shiftright("id", ID_SLICE_BITS),
+        slices=[F.shiftright("id", ID_SLICE_BITS)],
     )
     now, before = F.col("figures"), F.col("previous.figures")
     count_change, amount_change = (now[name].cast("long") - before[name] for name in MEASURES)

@@ -4,17 +4,21 @@
 measures therefore add up, and a report can be built from single taps or from any finer tally.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.combine import union_labelled
 from fareflow.plans.attribution import named_routes, with_assignments
-from fareflow.plans.lookups import VEHICLE_DAY, dated_assignments, shelter_corridors
+from fareflow.plans.lookups import (
+    VEHICLE_DAY,
+    read_assignments,
+    shelter_corridors,
+    uses_assignments,
+)
 from fareflow.plans.taps import CARD, is_feed, read_taps
 from fareflow.schemas import (
-    ASSIGNMENTS,
     BUS,
     BY_CARD_TYPE,
     BY_FARE,
@@ -41,10 +45,10 @@ def summed_measures() -> list[Column]:
     return [F.sum(name).alias(name) for name in MEASURES]
 
 
-def tally(taps: DataFrame, *finer: str) -> DataFrame:
+def tally(taps: DataFrame, *finer: str, also: Sequence[Column] = ()) -> DataFrame:
     """The measures and the number of ``taps``, at the coarsest grain that serves all reports."""
     groups = with_measures(taps).groupBy(*TALLY_KEYS, *finer)
-    return groups.agg(*summed_measures(), F.count("*").alias("taps"))
+    return groups.agg(*summed_measures(), F.count("*").alias("taps"), *also)
 
 
 def with_whole_keys(measured: DataFrame, report: Report) -> DataFrame:
@@ -100,12 +104,13 @@ def report_by_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(with_measures(read_taps(spark, data_dir)), BY_FARE)
 
 
-def report_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+@uses_assignments
+def report_by_route(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Daily customers and revenue by route and gate direction, from the bus taps with a route.
 
-    Assignments with an unreadable date are left out here; by default they stop the daily job.
+    An assignment with an unreadable date is left out or, if ``strict``, fails the query.
     """
-    assignments = dated_assignments(read_table(spark, data_dir, ASSIGNMENTS), strict=False)
+    assignments = read_assignments(spark, data_dir, strict)
     measured = with_measures(read_taps(spark, data_dir, BUS))
     return summarize_routes(measured, assignments, read_table(spark, data_dir, ROUTES))
 

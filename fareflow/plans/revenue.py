@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import whole_seconds
 from fareflow.functions.geo import haversine_km
-from fareflow.operators.sequences import with_neighbours
-from fareflow.plans.taps import CARD, TAP_ORDER, TIME, located_taps, read_taps, rider_taps
+from fareflow.plans.histories import card_history, read_card_taps
+from fareflow.plans.taps import CARD, TIME, located_taps, read_taps
 
 REPEAT_WINDOW = timedelta(seconds=60)
 POSITION_NOISE_KM = 2
@@ -32,7 +32,7 @@ def balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_jumps(taps: DataFrame) -> DataFrame:
     """Taps that start from another balance than the card's previous tap ended with."""
-    history = with_neighbours(rider_taps(taps), [CARD], TAP_ORDER, previous=["balance_after_int"])
+    history = card_history(taps, previous=["balance_after_int"])
     change = F.col("balance_before_int") - F.col("previous.balance_after_int")
     kind = F.when(change > 0, "top_up").otherwise("loss")
     return history.where(change != 0).select(
@@ -42,15 +42,14 @@ def balance_jumps(taps: DataFrame) -> DataFrame:
 
 def card_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ups and unexplained losses, inferred from balance jumps between a card's taps."""
-    return balance_jumps(read_taps(spark, data_dir))
+    return balance_jumps(read_card_taps(spark, data_dir))
 
 
 def repeated_charges(taps: DataFrame) -> DataFrame:
     """Paid entries at most a minute after the same card's last paid entry at the same place."""
-    paid = rider_taps(taps).where(F.col("gate_in_boo") & (F.col("fare") > 0))
+    paid = taps.where(F.col("gate_in_boo") & (F.col("fare") > 0))
     placed = paid.where(F.coalesce("shelter_name_var", "no_body_var").isNotNull())
-    order = [TIME, "line_no"]
-    history = with_neighbours(placed, [CARD, "feed", "place"], order, previous=order)
+    history = card_history(placed, "feed", "place", previous=[TIME, "line_no"])
     return history.where(F.col(TIME) - F.col("previous")[TIME] <= REPEAT_WINDOW).select(
         "feed",
         "line_no",
@@ -64,7 +63,7 @@ def repeated_charges(taps: DataFrame) -> DataFrame:
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards charged again within a minute at one shelter or on one bus, for refunds."""
-    return repeated_charges(read_taps(spark, data_dir))
+    return repeated_charges(read_card_taps(spark, data_dir))
 
 
 def move_since_previous() -> dict[str, Column]:
@@ -84,15 +83,14 @@ def is_too_fast() -> Column:
 
 def impossible_moves(taps: DataFrame) -> DataFrame:
     """Taps too far from the card's previous located tap for the time between the two."""
-    located = located_taps(rider_taps(taps))
-    history = with_neighbours(located, [CARD], TAP_ORDER, previous=[TIME, "latitude", "longitude"])
+    history = card_history(located_taps(taps), previous=[TIME, "latitude", "longitude"])
     moves = history.withColumns(move_since_previous()).where(is_too_fast())
     return moves.select("feed", "line_no", CARD, TIME, "km", "seconds")
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of cloned or shared cards: consecutive taps too far apart for their times."""
-    return impossible_moves(read_taps(spark, data_dir))
+    return impossible_moves(read_card_taps(spark, data_dir))
 
 
 def settlement(taps: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from fareflow.operators.numbering import number_rows
 from fareflow.plans.attribution import with_assignments, with_routes
 from fareflow.plans.deliveries import type_fields
-from fareflow.plans.lookups import VEHICLE_DAY, parse_assignments, read_assignments
+from fareflow.plans.lookups import (
+    VEHICLE_DAY,
+    parse_assignments,
+    read_assignments,
+    uses_assignments,
+)
 from fareflow.plans.reports import report_by_route, with_measures, with_whole_keys
 from fareflow.plans.taps import (
     CARD,
@@ -104,22 +109,26 @@ def parse_assignment_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_assignments(raw, strict=False).drop("vehicle_id")
 
 
+@uses_assignments
 def join_daily_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted bus tap, once per assignment of its vehicle that day, or once without."""
     taps = read_taps(spark, data_dir, BUS).select("line_no", *VEHICLE_DAY)
     return with_assignments(taps, read_assignments(spark, data_dir))
 
 
+@uses_assignments
 def join_route_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``join_daily_assignment`` with their listed routes, or without."""
     return with_routes(join_daily_assignment(spark, data_dir), read_table(spark, data_dir, ROUTES))
 
 
+@uses_assignments
 def filter_matched_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``join_route_dimension`` that found a route."""
     return join_route_dimension(spark, data_dir).where(F.col("route_code").isNotNull())
 
 
+@uses_assignments
 def sort_by_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route report with each row's ``position`` in the published order."""
     return number_rows(report_by_route(spark, data_dir), BY_ROUTE.keys, "position")

@@ -5,19 +5,21 @@ hours later. A journey is a chain of taps in either feed without a long pause.
 """
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import exact_seconds, time_slot, whole_seconds
-from fareflow.operators.sequences import with_neighbours
+from fareflow.plans.histories import card_history, read_card_taps
 from fareflow.plans.lookups import (
     VEHICLE_DAY,
     distinct_routes,
     listed_shelters,
     read_assignments,
+    uses_assignments,
 )
-from fareflow.plans.taps import CARD, TAP_ORDER, TIME, is_feed, read_taps, rider_taps
+from fareflow.plans.taps import CARD, TIME, is_feed, read_taps, rider_taps
 from fareflow.schemas import BUS, CORRIDORS, HALTE
 from fareflow.sources.tables import read_table
 
@@ -27,7 +29,6 @@ LONGEST_TRANSFER = timedelta(minutes=45)
 # What pairing needs to know about a tap.
 PAIRING_COLUMNS = ("feed", "line_no", CARD, TIME, "gate_in_boo", "place")
 
-_RIDER = (CARD, "feed")
 _IN_FEED_ORDER = (TIME, "line_no")
 
 
@@ -45,7 +46,7 @@ def starts_trip() -> Column:
 def with_next_tap(taps: DataFrame, *carried: str) -> DataFrame:
     """Add ``following``: the card's next tap in the feed, with ``carried`` columns too."""
     columns = ["line_no", TIME, "gate_in_boo", "place", *carried]
-    return with_neighbours(rider_taps(taps), _RIDER, _IN_FEED_ORDER, following=columns)
+    return card_history(taps, "feed", following=columns)
 
 
 def trip_columns() -> list[Column]:
@@ -70,14 +71,9 @@ def complete_trips(taps: DataFrame, *from_entry: str) -> DataFrame:
 
 def pair_taps(taps: DataFrame) -> DataFrame:
     """Every tap with a card and a time in one row: a "complete" trip, "no_exit" or "no_entry"."""
-    history = with_neighbours(
-        rider_taps(taps),
-        _RIDER,
-        _IN_FEED_ORDER,
-        previous=[TIME, "gate_in_boo"],
-        following=[TIME, "gate_in_boo", "place", "fare"],
-    )
-    tap, is_entry = F.struct(TIME, "gate_in_boo", "place", "fare"), F.col("gate_in_boo")
+    ahead = [TIME, "gate_in_boo", "place", "fare"]
+    history = card_history(taps, "feed", previous=[TIME, "gate_in_boo"], following=ahead)
+    tap, is_entry = F.struct(*ahead), F.col("gate_in_boo")
     entry = F.when(is_entry, tap)
     leaving = F.when(starts_trip(), F.col("following")).when(~is_entry, tap)
     outcome = F.when(starts_trip(), "complete").when(is_entry, "no_exit").otherwise("no_entry")
@@ -97,7 +93,7 @@ def pair_taps(taps: DataFrame) -> DataFrame:
 
 def pair_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's entries paired with its exits, keeping taps whose other end is missing."""
-    return pair_taps(read_taps(spark, data_dir))
+    return pair_taps(read_card_taps(spark, data_dir))
 
 
 def network_trips(shelter_taps: DataFrame, corridors: DataFrame, *from_entry: str) -> DataFrame:
@@ -139,44 +135,59 @@ def summarize_flows(trips: DataFrame) -> DataFrame:
 def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination matrix between shelters: trips, cards and typical travel time."""
     corridors = read_table(spark, data_dir, CORRIDORS)
-    return summarize_flows(network_trips(read_taps(spark, data_dir, HALTE), corridors))
+    return summarize_flows(network_trips(read_card_taps(spark, data_dir, HALTE), corridors))
 
 
-def chain_journeys(taps: DataFrame) -> DataFrame:
-    """One row per journey, numbered within its card.
+def journey_slot() -> Column:
+    """The 45-minute ``slot`` of a tap. No journey ends inside a slot."""
+    return time_slot(F.col(TIME), LONGEST_TRANSFER).alias("slot")
+
+
+def journey_slots(taps: DataFrame, /, **measures: Column) -> DataFrame:
+    """Per card and slot: ``journey_no``, ``started_at``, ``ended_at`` and the named aggregates.
 
     A journey ends before an entry more than 45 minutes after the previous tap, or an exit more
-    than three hours after it. It thus never ends inside a 45-minute slot, so taps are summed per
-    slot first and a card's window sees 32 rows a day at most.
+    than three hours after it. Taps are summed per slot first, so a card's window sees 32 rows a
+    day at most.
     """
-    is_entry = F.col("gate_in_boo")
-    counters = {
-        "taps": F.count("*"),
-        "bus_boardings": F.count_if(is_entry & is_feed(BUS)),
-        "shelter_boardings": F.count_if(is_entry & is_feed(HALTE)),
-        "amount": F.sum("fare"),
-    }
     slots = (
         rider_taps(taps)
-        .groupBy(time_slot(F.col(TIME), LONGEST_TRANSFER).alias("slot"), CARD)
+        .groupBy(journey_slot(), CARD)
         .agg(
-            F.min(F.struct(*TAP_ORDER, "gate_in_boo")).alias("first"),
+            F.min_by("gate_in_boo", _order_in_slot()).alias("begins_with_entry"),
+            F.min(TIME).alias("started_at"),
             F.max(TIME).alias("ended_at"),
-            *[counter.alias(name) for name, counter in counters.items()],
+            *[measure.alias(name) for name, measure in measures.items()],
         )
     )
     history = Window.partitionBy(CARD).orderBy("slot")
-    pause = F.col("first")[TIME] - F.lag("ended_at").over(history)
-    allowed = F.when(F.col("first.gate_in_boo"), LONGEST_TRANSFER).otherwise(LONGEST_RIDE)
-    return (
-        slots.withColumn("opens", F.when(pause <= allowed, 0).otherwise(1))
-        .withColumn("journey_no", F.sum("opens").over(history))
-        .groupBy(CARD, "journey_no")
-        .agg(
-            F.min(F.col("first")[TIME]).alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *[F.sum(name).alias(name) for name in counters],
-        )
+    pause = F.col("started_at") - F.lag("ended_at").over(history)
+    allowed = F.when(F.col("begins_with_entry"), LONGEST_TRANSFER).otherwise(LONGEST_RIDE)
+    marked = slots.withColumn("opens", F.when(pause <= allowed, 0).otherwise(1))
+    return marked.withColumn("journey_no", F.sum("opens").over(history))
+
+
+def _order_in_slot() -> Column:
+    """Time of day, feed and ``line_no`` as one number, which Spark can aggregate without a sort."""
+    since_midnight = exact_seconds(F.col(TIME).cast("date"), F.col(TIME))
+    moment = (since_midnight * 2_000_000).cast("long") + is_feed(HALTE).cast("long")
+    return moment.cast("decimal(12,0)") * F.lit(Decimal(2**64)) + F.col("line_no")
+
+
+def chain_journeys(taps: DataFrame) -> DataFrame:
+    """One row per journey, numbered within its card."""
+    is_entry = F.col("gate_in_boo")
+    counters = {
+        "taps": F.count("*"),
+        "bus_boardings": F.count_if(is_entry & is_feed(BUS)),
+        "shelter_boardings": F.count_if(is_entry & is_feed(HALTE)),
+        "amount": F.sum("fare"),
+    }
+    journeys = journey_slots(taps, **counters).groupBy(CARD, "journey_no")
+    return journeys.agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *[F.sum(name).alias(name) for name in counters],
     )
 
 
@@ -188,7 +199,7 @@ def link_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_transfers(taps: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per route, shelter and direction: exits followed in time by an entry in the other feed."""
     carried = [TIME, "feed", "gate_in_boo", "place"]
-    history = with_neighbours(rider_taps(taps), [CARD], TAP_ORDER, previous=carried)
+    history = card_history(taps, previous=carried)
     left, entered = F.col("previous"), F.struct(*carried)
     changes_feed = ~left["gate_in_boo"] & F.col("gate_in_boo") & (left["feed"] != F.col("feed"))
     to_bus = is_feed(BUS)
@@ -215,9 +226,10 @@ def count_transfers(taps: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+@uses_assignments
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers between bus routes and shelters with their mean wait, to plan connections."""
-    return count_transfers(read_taps(spark, data_dir), read_assignments(spark, data_dir))
+    return count_transfers(read_card_taps(spark, data_dir), read_assignments(spark, data_dir))
 
 
 def guess_destinations(shelter_taps: DataFrame) -> DataFrame:
@@ -226,9 +238,7 @@ def guess_destinations(shelter_taps: DataFrame) -> DataFrame:
     Riders mostly set out from where they last got off, and end the day where they began it.
     """
     entries = with_next_tap(shelter_taps).withColumn("paired", starts_trip()).where("gate_in_boo")
-    day = with_neighbours(
-        entries, [CARD, "tanggal"], _IN_FEED_ORDER, following=[*_IN_FEED_ORDER, "place"], wrap=True
-    )
+    day = card_history(entries, "tanggal", following=[*_IN_FEED_ORDER, "place"], wrap=True)
     candidate = F.col("following")
     is_later = candidate > F.struct(*_IN_FEED_ORDER, "place")
     resolved = candidate["place"] != F.col("place")
@@ -244,4 +254,4 @@ def guess_destinations(shelter_taps: DataFrame) -> DataFrame:
 
 def infer_missing_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where riders probably left when they did not tap out."""
-    return guess_destinations(read_taps(spark, data_dir, HALTE))
+    return guess_destinations(read_card_taps(spark, data_dir, HALTE))

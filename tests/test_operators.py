@@ -64,11 +64,16 @@ def test_null_keys_match_in_joins(spark):
     assert rows(join_matching_nulls(left, right, ["k"], "anti")) == [("", 2)]
 
 
+@pytest.mark.parametrize("only_hot", [False, True])
 @pytest.mark.parametrize("wrap", [False, True])
-def test_neighbours_equal_lag_and_lead_over_the_whole_key(spark, events, wrap):
+def test_neighbours_equal_lag_and_lead_over_the_whole_key(spark, events, wrap, only_hot):
     table = events_frame(spark, [*events, (None, at("01:00"), 1), (None, at("05:00"), 2)])
     order = ["time", "n"]
-    found = with_neighbours(table, ["key"], order, previous=["n"], following=["n"], wrap=wrap)
+    options = {"previous": ["n"], "following": ["n"], "wrap": wrap}
+    if only_hot:
+        slices = [F.struct("time", F.shiftright("n", 6)), F.expr("struct(date(time), hour(time))")]
+        options |= {"slices": slices, "hot": F.col("key").eqNullSafe("hot")}
+    found = with_neighbours(table, ["key"], order, **options)
     whole = Window.partitionBy("key").orderBy(*order)
     ahead = F.coalesce(F.lead("n").over(whole), F.first("n").over(whole) if wrap else F.lit(None))
     expected = table.select("key", "n", F.lag("n").over(whole).alias("a"), ahead.alias("b"))

@@ -12,6 +12,7 @@ from fareflow.jobs.incremental import TapStore
 from fareflow.operators.dedup import keep_first
 from fareflow.operators.sequences import with_neighbours
 from fareflow.plans.deliveries import classify_lines, triage
+from fareflow.plans.histories import card_history
 from fareflow.plans.reports import report_by_card_type, report_by_route
 from fareflow.schemas import BUS, BUS_LINES
 from fareflow.sources.tables import read_table
@@ -23,7 +24,7 @@ SHUFFLES = {
     "report_by_fare": 2,
     "cross_feed_duplicates": 2,
     "report_by_route": 3,
-    "pair_trips": 3,
+    "pair_trips": 2,
     "link_journeys": 3,
     "card_profiles": 3,
     "check_declared_limits": 0,
@@ -41,6 +42,7 @@ def test_shuffle_counts_and_no_slow_operators(spark, small_dir, name, shuffles):
     plan = explained(all_queries()[name](spark, small_dir))
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
+    assert "SortAggregate" not in plan or name != "link_journeys"
 
 
 def test_reports_read_only_the_columns_that_they_need(spark, small_dir):
@@ -78,3 +80,17 @@ def test_a_key_with_half_of_all_rows_is_spread_over_tasks(spark, many_partitions
     sizes = F.count("*").alias("rows"), F.count("previous")
     tasks = history.groupBy(F.spark_partition_id()).agg(*sizes)
     assert max(row.rows for row in tasks.collect()) < 200_000 / 8 * 1.5
+
+
+def test_a_busy_card_with_a_frozen_clock_is_spread_and_stays_in_order(spark, many_partitions):
+    taps = spark.range(900_000).selectExpr(
+        "id AS line_no",
+        "'bus' AS feed",
+        "string(if(id % 3 = 0, 0, id)) AS card_number_var",
+        "timestamp_ntz'2000-01-01' AS waktu_transaksi",
+    )
+    history = card_history(taps, previous=["line_no"])
+    linked = F.count_if(F.col("previous.line_no") == F.col("line_no") - 3).alias("linked")
+    tasks = history.groupBy(F.spark_partition_id()).agg(linked, F.count("previous")).collect()
+    assert sum(row[1] for row in tasks) == sum(row[2] for row in tasks) == 300_000 - 1
+    assert max(row.linked for row in tasks) < 300_000 / 8 * 2
