@@ -7,6 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -38,12 +46,23 @@ def start_batches(
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session's setting for a moment. A stream started meanwhile keeps a copy of it."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
+def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give a stream that starts meanwhile, and copies the session, its state store and partitions.
+
+    State that is never forgotten must not live on the heap, so RocksDB is chosen unless the
+    session names a store.
+    """
+    wanted = {name: value for name, value in _ROCKSDB.items() if spark.conf.get(name, None) is None}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = partitions
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

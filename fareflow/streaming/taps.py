@@ -12,7 +12,7 @@ from fareflow.operators.combine import union_all
 from fareflow.plans.taps import CARD, TIME, UNKNOWN, describe, is_feed, is_successful, stack_feeds
 from fareflow.schemas import DATE, FEEDS, FLAG, HALTE, LONG, TEXT, TIMESTAMP, Feed, layout
 from fareflow.sources.batches import AppendTable
-from fareflow.streaming.runner import shuffle_partitions, start_batches
+from fareflow.streaming.runner import start_batches, state_settings
 
 _ID = ("uuid", "feed")
 
@@ -57,8 +57,8 @@ class TapStream(ABC):
 
     A subclass names the ``feeds`` it reads and the described ``columns`` it needs, and is handed
     each accepted tap exactly once. The first copy of an id is the one in the earliest batch, and
-    there the one with the lowest ``line_no``. Ids are never forgotten, so use the RocksDB state
-    store, as ``open_session`` does.
+    there the one with the lowest ``line_no``. Ids are never forgotten, so they are kept in RocksDB
+    unless the session names another state store.
     """
 
     feeds: Sequence[Feed] = FEEDS
@@ -82,7 +82,7 @@ class TapStream(ABC):
         arriving = arriving_taps(self.spark, landing_dir, self.feeds, files_per_batch)
         counted = with_copy_counts(arriving, self.columns)
         checkpoint_dir = f"{self.root}/_checkpoint"
-        with shuffle_partitions(self.spark, state_partitions):
+        with state_settings(self.spark, state_partitions):
             return start_batches(counted, self.absorb, checkpoint_dir, interval, newly_accepted)
 
     @abstractmethod

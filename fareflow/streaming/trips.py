@@ -1,6 +1,6 @@
 """Shelter trips, kept right while taps arrive out of time order."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fareflow.functions.clock import time_slot
 from fareflow.plans.taps import CARD, TIME, rider_taps
 from fareflow.plans.trips import LONGEST_RIDE, starts_trip, trip_columns, with_next_tap
-from fareflow.schemas import DATE, FLAG, HALTE, LONG, TEXT, TIMESTAMP, layout
-from fareflow.sources.batches import AppendTable, UpsertTable
+from fareflow.schemas import DATE, FLAG, HALTE, LONG, TEXT, TIMESTAMP, combine, layout
+from fareflow.sources.batches import UpsertTable
 from fareflow.sources.dated import dates_of
+from fareflow.sources.files import exists
 from fareflow.streaming.taps import TapStream
 
 _TAPS = layout(
@@ -37,7 +38,8 @@ class ShelterTrips(TapStream):
     """Finished shelter trips. A late tap can complete, change or cancel a stored one.
 
     A tap matters only to entries of its card up to three hours before it. So each batch pairs its
-    taps again with the stored ones around them, and no card's history is held in state.
+    taps again with the stored ones around them, and no card's history is held in state. The taps
+    are stored by date, so a batch opens only its own days, however long the stream has run.
     """
 
     feeds = (HALTE,)
@@ -45,12 +47,16 @@ class ShelterTrips(TapStream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.history = AppendTable(spark, f"{root}/taps", _TAPS)
+        self._history = f"{root}/taps"
         self.table = UpsertTable(spark, f"{root}/trips", _TRIPS, ["entry_line_no"])
 
     def absorb(self, taps: DataFrame, batch: int) -> None:
-        self.history.append(rider_taps(taps), batch)
-        paired = with_next_tap(self._around(batch), "batch")
+        new = rider_taps(taps).withColumn("batch", F.lit(batch))
+        if not (dates := dates_of(new)):
+            return
+        writer = new.hint("rebalance", "tanggal").write.partitionBy("tanggal", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._history)
+        paired = with_next_tap(self._around(new, dates).where(F.col("batch") <= batch), "batch")
         is_new, next_is_new = F.col("batch") == batch, F.col("following.batch") == batch
         next_is_near = F.col("following")[TIME] - F.col(TIME) <= LONGEST_RIDE
         affected = F.when(is_new, starts_trip()).otherwise(next_is_new & next_is_near)
@@ -61,15 +67,13 @@ class ShelterTrips(TapStream):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _around(self, batch: int) -> DataFrame:
-        """A batch's taps and, at least, all earlier ones of their cards within three hours."""
-        new, slot = self.history.read([batch]), time_slot(F.col(TIME), LONGEST_RIDE)
-        nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        # The dates let Parquet's statistics skip the batches of other days.
-        dates = {day + timedelta(offset) for day in dates_of(new) for offset in (-1, 0, 1)}
-        return (
-            self.history.read(self.history.batches(before=batch + 1))
-            .where(F.col("tanggal").isin(list(dates)))
-            .withColumn("slot", slot)
-            .join(new.select(CARD, nearby).distinct(), [CARD, "slot"], "semi")
-        )
+    def _around(self, new: DataFrame, dates: set[date]) -> DataFrame:
+        """The new taps as stored and, at least, all others of their cards within three hours."""
+        days = {day + timedelta(offset) for day in dates for offset in (-1, 0, 1)}
+        folders = [f"{self._history}/tanggal={day}" for day in sorted(days)]
+        reader = self.spark.read.schema(combine(_TAPS, layout(batch=LONG)))
+        reader = reader.option("basePath", self._history)
+        stored = reader.parquet(*[folder for folder in folders if exists(self.spark, folder)])
+        slot = time_slot(F.col(TIME), LONGEST_RIDE)
+        nearby = new.select(CARD, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        return stored.withColumn("slot", slot).join(nearby.distinct(), [CARD, "slot"], "semi")

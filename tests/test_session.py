@@ -9,7 +9,7 @@ from fareflow.catalog import all_queries
 from fareflow.cli import main
 from fareflow.scratch import Scratch, shared_folder
 from fareflow.session import fit_shuffle_partitions, side_by_side
-from fareflow.streaming.runner import shuffle_partitions
+from fareflow.streaming.runner import state_settings
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -29,7 +29,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_shuffles_are_sized_to_the_input_unless_configured(spark):
     setting = "spark.sql.shuffle.partitions"
-    with shuffle_partitions(spark, 5):
+    with state_settings(spark, 5):
         fit_shuffle_partitions(spark, 100 * 2**40)
         assert spark.conf.get(setting) == "5"
         spark.conf.unset(setting)

@@ -98,6 +98,8 @@ def test_late_taps_add_correct_and_withdraw_trips(spark, tmp_path, arrive):
 
     much_later = tap(2, time=at("08:00", DAY + timedelta(30)))
     assert pairs(tap(1, time=at("09:00"), entry=False), much_later) == []
+    [other_day] = (tmp_path / "out" / "taps").glob(f"tanggal={DAY + timedelta(30)}/*/*.parquet")
+    other_day.write_text("deliberately corrupted for the test")
     assert pairs(tap(3, time=at("06:00"))) == [(3, 1)]
     assert pairs(tap(4, time=at("08:00"), entry=False)) == [(3, 4)]
     assert pairs(tap(5, time=at("07:00"))) == [(5, 4)]
@@ -160,3 +162,30 @@ def test_ingest_puts_every_row_in_one_place_and_feeds_other_streams(spark, tmp_p
     main(["stream", "clean_taps", f"--landing={staging}", f"--target={tmp_path / 'clean'}"])
     clean = CleanTaps(spark, str(tmp_path / "clean")).read()
     assert rows(clean, "feed", "line_no") == [("bus", 1), ("halte", 1)]
+
+
+def test_a_large_landed_file_is_read_by_several_tasks(spark, tmp_path, many_partitions):
+    taps = [tap(n, transcode_txt="a\r\nb") for n in range(200)]
+    folder = tmp_path / BUS.delivery
+    write_csv_file(folder / "taps [1].csv", BUS.delivery_schema.names, [*taps, tap("x")])
+    (folder / "empty.csv").touch()
+    stream = IngestStream(spark, str(tmp_path / "out"), BUS)
+    stream.start(str(tmp_path)).awaitTermination()
+    staged = stream.staged.read()
+    assert rows(staged, "line_no", "transcode_txt") == [(n, "a\r\nb") for n in range(200)]
+    assert len(staged.inputFiles()) > 2
+    assert rows(stream.quarantine.read(), "line_no", "uuid") == [(None, "tap-x")]
+
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_ids_are_kept_in_rocksdb_unless_the_session_chooses(spark, tmp_path, chosen):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    provider = chosen and f"org.apache.spark.sql.execution.streaming.state.{chosen}"
+    if provider:
+        plain.conf.set(setting, provider)
+    write_parquet(tmp_path / HALTE.table / "0.parquet", HALTE.table_schema, [tap(1)])
+    query = ShelterCrowding(plain, str(tmp_path / "out")).start(str(tmp_path), state_partitions=1)
+    query.awaitTermination()
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) == (chosen is None)
+    assert plain.conf.get(setting, None) == provider
