@@ -1,6 +1,6 @@
 """Bus operations recovered from taps alone: stops, their order, single runs and headways.
 
-1. A route's stops are the connected areas in which its taps are dense.
+1. A route's stops are the places at which its taps stand out from those around them.
 2. A bus's taps at one stop, close in time, are one visit.
 3. The time between a bus's visits says how far apart stops are, and the travel time from one
    terminal orders them. Unlike sorting along a direction, this works for routes that bend back.
@@ -12,26 +12,27 @@ A bus is seen only where somebody taps. Empty runs are missed, so headways err o
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareflow.functions.clock import time_slot, whole_seconds
-from fareflow.functions.geo import grid_cell, haversine_km
-from fareflow.operators.dedup import keep_first
-from fareflow.operators.graphs import both_ways, shortest_paths
-from fareflow.operators.spatial import with_area
-from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, sole_routes
+from fareflow.functions.geo import grid_cell, haversine_km, is_position
+from fareflow.models.stop_order import offsets_along_line
+from fareflow.operators.combine import union_all
+from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, sole_routes, uses_assignments
 from fareflow.plans.revenue import TOP_SPEED_KMH
-from fareflow.plans.taps import TIME, located_taps, read_taps
+from fareflow.plans.taps import TIME, read_taps
 from fareflow.schemas import BUS, ROUTES
 from fareflow.scratch import Scratch, materialize
 from fareflow.sources.tables import read_table
 
-# Cells are about 55 metres wide. One that is part of a stop holds at least three taps and one
-# 500th of its route's taps, so a route has at most 500 of them.
+# Cells are about 55 metres wide. A stop's core is a cell with those that touch it, and it takes
+# the taps of all cells within its reach.
 CELLS_PER_DEGREE = 2000
-MIN_CELL_TAPS = 3
-DENSE_FROM_ONE_IN = 500
+REACH_CELLS = 3
+MIN_STOP_TAPS = 3
 LONGEST_DWELL = timedelta(minutes=2)
 # A bus is still on its run if it takes at most this multiple of the usual time, plus a dwell.
 SLOWEST_PACE = 1.75
@@ -41,36 +42,60 @@ CRAWL_KMH = 7
 _CELL = ["route_code", "cell_y", "cell_x"]
 _SHIFT = ["route_code", *VEHICLE_DAY]
 _RUN = [*_SHIFT, "run_no"]
+_ORDER = pa.schema(
+    {"route_code": pa.string(), "stop": pa.int64(), "stop_no": pa.int32()}
+    | dict.fromkeys(["offset", "span"], pa.int64())
+)
 
 
-def find_stops(routed_taps: DataFrame) -> DataFrame:
-    """Per dense cell of a route: the ``stop`` that it belongs to, and that stop's position."""
+def _within_reach(cells: DataFrame) -> DataFrame:
+    """Each row once for every cell in its reach, moved there, with the squared ``distance``."""
+    steps = F.explode(F.sequence(F.lit(-REACH_CELLS), F.lit(REACH_CELLS)))
+    north, east = F.col("north"), F.col("east")
+    moved = {"cell_y": F.col("cell_y") + north, "cell_x": F.col("cell_x") + east}
+    stepped = cells.withColumn("north", steps).withColumn("east", steps)
+    return stepped.withColumns({**moved, "distance": north * north + east * east})
+
+
+def find_stops(routed_taps: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per cell of a route that is in reach of a stop: the nearest ``stop``, and its position.
+
+    A stop's core holds at least half of the taps in its reach, where an even scatter would put a
+    fifth, and no core in that reach holds more. The test is local and relative, so a quiet stop
+    is found beside busy ones, and noise stays noise however many taps there are.
+    """
     axes = ("latitude", "longitude")
-    sums = [F.sum(axis).alias(axis) for axis in axes]
-    cells = materialize(routed_taps.groupBy(*_CELL).agg(F.count("*").alias("taps"), *sums))
-    totals = cells.groupBy("route_code").agg(F.sum("taps").alias("route_taps"))
-    taps = F.col("taps")
-    is_dense = (taps >= MIN_CELL_TAPS) & (taps * DENSE_FROM_ONE_IN >= F.col("route_taps"))
-    areas = with_area(cells.join(totals, "route_code").where(is_dense), ["route_code"])
-    stop = Window.partitionBy("area")
-    centre = [F.round(F.sum(a).over(stop) / F.sum(taps).over(stop), 6).alias(a) for a in axes]
-    return areas.select(*_CELL, F.col("area").alias("stop"), *centre)
-
-
-def find_visits(routed_taps: DataFrame, stops: DataFrame) -> DataFrame:
+    cells = routed_taps.groupBy(*_CELL).agg(
+        F.count("*").alias("taps"), *[F.sum(axis).alias(axis) for axis in axes]
+    )
+
+    def in_core(name: str) -> Column:
+        return F.sum(F.when(F.col("distance") <= 2, F.col(name)))
+
+    centre = [F.round(in_core(axis) / in_core("taps"), 6).alias(axis) for axis in axes]
+    cores = scratch.materialize(
+        _within_reach(cells)
+        .groupBy(*_CELL)
+        .agg(in_core("taps").alias("core"), F.sum("taps").alias("around"), *centre)
+        .where((F.col("core") >= MIN_STOP_TAPS) & (2 * F.col("core") >= F.col("around")))
+        .withColumn("stop", F.col("cell_y") * 2**32 + F.col("cell_x"))
+    )
+    fullest = F.max_by("stop", F.struct("core", "stop")).alias("stop")
+    stops = cores.join(_within_reach(cores).groupBy(*_CELL).agg(fullest), [*_CELL, "stop"])
+    nearest = F.min(F.struct("distance", "stop", *axes)).alias("nearest")
+    return _within_reach(stops).groupBy(*_CELL).agg(nearest).select(*_CELL, "nearest.*")
+
+
+def _tap_counts() -> list[Column]:
+    is_entry = F.col("gate_in_boo")
+    return [F.count_if(is_entry).alias("boardings"), F.count_if(~is_entry).alias("alightings")]
+
+
+def find_visits(placed_taps: DataFrame) -> DataFrame:
     """One row each time that a bus halts at a stop. Taps are summed per dwell-long slot first."""
     stop = ["stop", "latitude", "longitude"]
-    is_entry = F.col("gate_in_boo")
-    slots = (
-        routed_taps.drop("latitude", "longitude")
-        .join(stops, _CELL)
-        .groupBy(*_SHIFT, *stop, time_slot(F.col(TIME), LONGEST_DWELL))
-        .agg(
-            F.min(TIME).alias("arrived_at"),
-            F.max(TIME).alias("left_at"),
-            F.count_if(is_entry).alias("boardings"),
-            F.count_if(~is_entry).alias("alightings"),
-        )
+    slots = placed_taps.groupBy(*_SHIFT, *stop, time_slot(F.col(TIME), LONGEST_DWELL)).agg(
+        F.min(TIME).alias("arrived_at"), F.max(TIME).alias("left_at"), *_tap_counts()
     )
     shift = Window.partitionBy(*_SHIFT).orderBy("arrived_at", "stop")
     pause = F.col("arrived_at") - F.lag("left_at").over(shift)
@@ -89,43 +114,39 @@ def find_visits(routed_taps: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def driving_times(visits: DataFrame) -> DataFrame:
-    """The usual seconds (``length``) between stops that buses visit in turn, both ways alike."""
+    """The usual seconds (``length``) between stops that ``trips`` visit in turn, either way."""
     shift = Window.partitionBy(*_SHIFT).orderBy("visit_no")
     last = F.col("last")
     seconds = whole_seconds(last["arrived_at"], F.col("arrived_at"))
     km = haversine_km(last["latitude"], last["longitude"], F.col("latitude"), F.col("longitude"))
-    return both_ways(
+    return (
         visits.withColumn("last", F.lag(F.struct(*visits.columns)).over(shift))
         .where(F.try_divide(km * 3600, seconds).between(CRAWL_KMH, TOP_SPEED_KMH))
         .groupBy(
+            "route_code",
             F.least(last["stop"], "stop").alias("src"),
             F.greatest(last["stop"], "stop").alias("dst"),
         )
-        .agg(F.percentile_approx(seconds, 0.5).alias("length"))
+        .agg(F.percentile_approx(seconds, 0.5).alias("length"), F.count("*").alias("trips"))
     )
 
 
 def order_stops(hops: DataFrame) -> DataFrame:
     """Per ``stop``: its ``stop_no``, its usual ``offset`` in seconds, and its route's ``span``.
 
-    Seen from a terminal, the offsets of two stops differ by the driving time between them. Seen
-    from the middle they don't, and the span is shorter; this singles out the first stop. Stops
-    that no bus was seen to connect with it get no row.
+    A task gets one row per pair of a route's stops that buses connect, however many taps there
+    are. Stops that no bus was seen to connect with the others get no row.
     """
-    own_start = hops.select("src").distinct().select("src", "src", F.lit(0))
-    offsets = shortest_paths(hops).drop("legs").union(own_start).toDF("start", "stop", "offset")
-    misfit = F.abs(F.abs(F.col("to_dst") - F.col("to_src")) - F.col("length"))
-    candidates = (
-        hops.join(offsets.toDF("start", "src", "to_src"), "src")
-        .join(offsets.toDF("start", "dst", "to_dst"), ["start", "dst"])
-        .groupBy("start")
-        .agg(F.max("to_dst").alias("span"), (F.sum(misfit) / 2).alias("misfit"))
-    )
-    merit = F.col("span") - F.col("misfit")
-    terminals = keep_first(candidates, ["start.route_code"], merit.desc(), "start")
-    stop_no = F.row_number().over(Window.partitionBy("start").orderBy("offset", "stop"))
-    ordered = offsets.join(terminals, "start").withColumn("stop_no", stop_no)
-    return ordered.select("stop", "stop_no", "offset", "span")
+
+    def order(route: pa.Table) -> pa.Table:
+        code = route["route_code"][0].as_py()
+        columns = (route[name].to_pylist() for name in ("src", "dst", "length", "trips"))
+        offsets = offsets_along_line(sorted(zip(*columns)))
+        span = offsets[-1][0]
+        rows = [(code, stop, n, offset, span) for n, (offset, stop) in enumerate(offsets, 1)]
+        return pa.table(list(zip(*rows)), schema=_ORDER)
+
+    return hops.groupBy("route_code").applyInArrow(order, from_arrow_schema(_ORDER))
 
 
 def split_runs(ordered_visits: DataFrame) -> DataFrame:
@@ -170,28 +191,40 @@ def find_departures(runs: DataFrame) -> DataFrame:
 def reconstruct_runs(bus_taps: DataFrame, assignments: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per visit of a bus to a stop, with the stop's place in the route and the bus's run.
 
-    Only vehicle-days with exactly one route are used, and that route must be listed.
+    Such rows have the ``outcome`` "visit". Every other tap is counted in a row of its vehicle-day
+    that says why it has no place: "no_time", "no_position", "no_route" (the day has not exactly
+    one) or "off_route" (no stop is in reach). So boardings and alightings add up to all taps.
     """
-    names = routes.groupBy("route_code").agg(F.min("route_name").alias("route_name"))
-    shifts = sole_routes(assignments).join(names, "route_code", "semi")
-    cell = grid_cell(F.col("latitude"), F.col("longitude"), CELLS_PER_DEGREE)
+    position = F.col("latitude"), F.col("longitude")
+    is_located = is_position(*position).eqNullSafe(True)
+    cell = grid_cell(*(F.when(is_located, axis) for axis in position), CELLS_PER_DEGREE)
+    outcome = (
+        F.when(F.isnull(TIME), "no_time")
+        .when(F.isnull("cell_y"), "no_position")
+        .when(F.isnull("route_code"), "no_route")
+        .otherwise("off_route")
+    )
     with Scratch(bus_taps.sparkSession) as scratch:
-        routed = scratch.materialize(
-            located_taps(bus_taps)
-            .join(shifts, VEHICLE_DAY)
-            .select(*_SHIFT, TIME, "gate_in_boo", "latitude", "longitude", *cell)
-        )
-        visits = scratch.materialize(find_visits(routed, scratch.materialize(find_stops(routed))))
-        order = order_stops(scratch.materialize(driving_times(visits)))
-        runs = materialize(split_runs(visits.join(order, "stop", "left")))
-    shift = ["route_code", "route_name", *VEHICLE_DAY]
+        routed = bus_taps.join(sole_routes(assignments), VEHICLE_DAY, "left")
+        routed = scratch.materialize(routed.select(*_SHIFT, TIME, "gate_in_boo", *position, *cell))
+        stops = scratch.materialize(find_stops(routed.dropna(subset=_CELL), scratch))
+        placed = routed.drop("latitude", "longitude").join(stops, _CELL, "left")
+        visits = scratch.materialize(find_visits(placed.dropna(subset="stop")))
+        order = scratch.materialize(order_stops(driving_times(visits)))
+        runs = materialize(split_runs(visits.join(order, ["route_code", "stop"], "left")))
+        unplaced = placed.where(F.isnull("stop")).groupBy(*_SHIFT, outcome.alias("outcome"))
+        unplaced = materialize(unplaced.agg(*_tap_counts()))
+    shift = ["route_code", "route_name", *VEHICLE_DAY, "outcome"]
     run = ["run_no", "direction", "departed_at", "headway_seconds"]
     stop = ["stop_no", "latitude", "longitude"]
     visit = ["arrived_at", "left_at", "boardings", "alightings"]
-    timed = runs.join(find_departures(runs), _RUN, "left")
-    return timed.join(names, "route_code").select(*shift, *run, *stop, *visit)
+    timed = runs.join(find_departures(runs), _RUN, "left").withColumn("outcome", F.lit("visit"))
+    names = routes.groupBy("route_code").agg(F.min("route_name").alias("route_name"))
+    named = union_all([timed, unplaced]).join(names, "route_code", "left")
+    return named.select(*shift, *run, *stop, *visit)
 
 
+@uses_assignments
 def reconstruct_bus_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's stop order, its single runs and the gaps between its buses."""
     taps, routes = read_taps(spark, data_dir, BUS), read_table(spark, data_dir, ROUTES)

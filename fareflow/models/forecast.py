@@ -3,6 +3,7 @@
 A shelter is expected to follow the network's rhythm of working days and weekends at its own size.
 Its own record for an hour moves the forecast away from that as far as the evidence warrants: the
 gamma-Poisson estimate, with the strength of the prior learned from how much shelters differ.
+All earlier taps count, the older the less, except those of readers whose clock was reset.
 """
 
 from datetime import date, timedelta
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.clock import is_weekend
 from fareflow.plans.demand import shelter_entries
+from fareflow.plans.feed_health import clock_was_reset
 from fareflow.plans.lookups import listed_shelters
 from fareflow.plans.taps import TIME, read_taps
 from fareflow.schemas import CORRIDORS, HALTE
@@ -20,7 +22,8 @@ from fareflow.sources.tables import read_table
 
 FORECAST_START = date(2026, 3, 30)
 HORIZON_DAYS = 7
-HISTORY_DAYS = 56
+# A day this old weighs a quarter as much as the last one. No day's weight ever reaches zero.
+FADING_DAYS = 120
 
 _SLOT = ["weekend", "hour"]
 
@@ -30,31 +33,40 @@ def _each_hour(rows: DataFrame) -> DataFrame:
 
 
 def hourly_entries(shelter_taps: DataFrame, shelters: DataFrame) -> DataFrame:
-    """The ``entries`` of the given shelters per date and clock ``hour``."""
+    """Per shelter, date and clock ``hour``: the ``entries``, and those ``well_timed``."""
     hours = shelter_entries(shelter_taps).withColumn("hour", F.hour(TIME))
-    counts = hours.groupBy("shelter_name", "tanggal", "hour").agg(F.count("*").alias("entries"))
+    counts = hours.groupBy("shelter_name", "tanggal", "hour").agg(
+        F.count("*").alias("entries"), F.count_if(~clock_was_reset()).alias("well_timed")
+    )
     return counts.join(shelters, "shelter_name", "semi")
 
 
-def fit_hourly_rates(history: DataFrame) -> DataFrame:
-    """From hourly entries: the ``rate`` of entries per shelter, kind of day and hour."""
-    history = history.withColumn("weekend", is_weekend(F.col("tanggal")))
-    days = history.groupBy("weekend").agg(F.count_distinct("tanggal").alias("days"))
+def fit_hourly_rates(counts: DataFrame, start: date) -> DataFrame:
+    """From the hourly entries before ``start``: a ``rate`` per shelter, kind of day and hour."""
+    age = F.datediff(F.lit(start), "tanggal") - 1
+    weight = (FADING_DAYS / (FADING_DAYS + age)) ** 2
+    history = counts.where((age >= 0) & (F.col("well_timed") > 0)).withColumns(
+        {"weekend": is_weekend(F.col("tanggal")), "entries": F.col("well_timed") * weight}
+    )
+    dates = history.select("weekend", "tanggal").distinct()
+    days = dates.groupBy("weekend").agg(F.sum(weight).alias("days"))
     rhythm = history.groupBy(*_SLOT).agg(F.sum("entries").alias("everywhere"))
     sizes = history.groupBy("shelter_name").agg(F.sum("entries").alias("size"))
-    own = history.groupBy("shelter_name", *_SLOT).agg(F.sum("entries").alias("seen"))
+    own = history.groupBy("shelter_name", *_SLOT).agg(
+        F.sum("entries").alias("seen"), F.sum(F.col("entries") * weight).alias("chance")
+    )
 
     share = F.col("everywhere") / F.sum("everywhere").over(Window.partitionBy("shelter_name"))
     slots = materialize(
         _each_hour(sizes.withColumn("weekend", F.explode(F.lit([False, True]))))
         .join(rhythm.join(days, "weekend"), _SLOT)
         .join(own, ["shelter_name", *_SLOT], "left")
-        .fillna(0, "seen")
+        .fillna(0, ["seen", "chance"])
         .withColumn("expected", F.col("size") * share)
     )
 
     seen, expected = F.col("seen"), F.col("expected")
-    beyond_chance = F.sum((seen - expected) ** 2 - seen) / F.sum(expected**2)
+    beyond_chance = F.sum((seen - expected) ** 2 - F.col("chance")) / F.sum(expected**2)
     spread = max(slots.agg(beyond_chance).first()[0] or 0.0, 0.0)
     rate = expected * (1 + spread * seen) / (1 + spread * expected) / F.col("days")
     return slots.select("shelter_name", *_SLOT, rate.alias("rate"))
@@ -64,14 +76,13 @@ def forecast_week(shelter_taps: DataFrame, corridors: DataFrame, start: date) ->
     """Per listed shelter and hour of the week from ``start``: actual and forecast entries."""
     shelters = listed_shelters(corridors)
     counts = materialize(hourly_entries(shelter_taps, shelters))
-    is_past = F.col("tanggal").between(start - timedelta(HISTORY_DAYS), start - timedelta(1))
     week = F.lit([start + timedelta(day) for day in range(HORIZON_DAYS)])
     hour_start = F.col("tanggal").cast("timestamp_ntz") + F.col("hour") * timedelta(hours=1)
     return (
         _each_hour(shelters.withColumn("tanggal", F.explode(week)))
         .withColumn("weekend", is_weekend(F.col("tanggal")))
         .join(counts, ["shelter_name", "tanggal", "hour"], "left")
-        .join(fit_hourly_rates(counts.where(is_past)), ["shelter_name", *_SLOT], "left")
+        .join(fit_hourly_rates(counts, start), ["shelter_name", *_SLOT], "left")
         .select("shelter_name", hour_start, "entries", "rate")
         .toDF("shelter_name", "hour_start", "actual", "forecast")
         .fillna(0)

@@ -53,6 +53,17 @@ def test_the_forecast_ignores_its_own_week(spark, small_dir):
     assert full.sum() > 0 and np.allclose(full, cut)
 
 
+def test_the_forecast_learns_from_old_taps_but_not_from_reset_clocks(spark):
+    old, recent, reset = (at("08:00", DAY - timedelta(days)) for days in (364, 7, 9555))
+    taps = [tap(n, time=old, shelter="Old", insert_on_dtm=old) for n in range(40)]
+    taps += [tap(n, time=recent, shelter="Recent") for n in range(40, 80)]
+    taps += [tap(80, time=reset, shelter="Reset", insert_on_dtm=recent)]
+    listed = frame(spark, LOOKUPS[CORRIDORS], [(name,) for name in ("Old", "Recent", "Reset")])
+    week = forecast.forecast_week(accepted(spark, halte=taps), listed, DAY)
+    totals = dict(rows(week.groupBy("shelter_name").sum("forecast")))
+    assert totals["Recent"] > totals["Old"] > 5 and totals["Reset"] == 0
+
+
 def test_segments_are_tight_and_every_card_is_in_its_nearest(spark, any_dir):
     found = as_pandas(segments.segment_riders(spark, any_dir))
     shares = found.iloc[:, 1:5]
@@ -193,7 +204,11 @@ def test_stop_order_runs_and_headways_of_a_known_timetable(spark):
     assigned = frame(spark, LOOKUPS[ASSIGNMENTS], [("3/2/2026", f"AB{n}", "U") for n in (0, 1, 1)])
     routes = frame(spark, LOOKUPS[ROUTES], [("U", "Loop"), ("U", None)])
     lookups = dated_assignments(assigned), routes
-    visits = reconstruct_runs(accepted(spark, timetable_taps()), *lookups).toArrow()
+    unassigned = tap(903, vehicle="XY1", lat=-7.0, lon=106.0)
+    found = reconstruct_runs(accepted(spark, [*timetable_taps(), unassigned]), *lookups)
+    reasons = rows(found.where("outcome != 'visit'"), "outcome", "boardings")
+    assert reasons == [("no_position", 1), ("no_route", 1), ("no_time", 1), ("off_route", 1)]
+    visits = found.where("outcome = 'visit'").toArrow()
     assert len(visits) == 39 and set(rows(visits, "boardings", "alightings")) == {(1, 1)}
     stops = sorted(set(rows(visits, "stop_no", "latitude", "longitude")))
     assert np.allclose([stop[1:] for stop in stops], HORSESHOE)
@@ -211,8 +226,34 @@ def test_stop_order_runs_and_headways_of_a_known_timetable(spark):
     }
 
 
+def test_a_noisy_winding_route_with_a_quiet_stop(spark):
+    random, quiet, taps = np.random.default_rng(2), 13, []
+    angles = np.linspace(0, 1.5 * math.pi, 20)
+    places = np.column_stack([-6.2 - 0.02 * np.cos(angles), 106.8 + 0.02 * np.sin(angles)])
+    for bus, run, step in np.ndindex(10, 12, 20):
+        stop = 19 - step if run % 2 else step
+        riders = int(run == 3 and bus < 5) if stop == quiet else random.poisson(2)
+        planned = at("05:00") + timedelta(minutes=5 * bus + 50 * run + 2 * step)
+        time = planned + timedelta(seconds=random.normal(0, 8))
+        for _ in range(riders):
+            is_far_off = stop != quiet and random.random() < 0.03
+            lat, lon = places[stop] + random.normal(0, 0.05 if is_far_off else 0.0002, 2)
+            taps.append(tap(len(taps), vehicle=f"AB{bus}", time=time, lat=lat, lon=lon))
+    assigned = frame(spark, LOOKUPS[ASSIGNMENTS], [("3/2/2026", f"AB{n}", "C") for n in range(10)])
+    lookups = dated_assignments(assigned), frame(spark, LOOKUPS[ROUTES], [])
+    found = as_pandas(reconstruct_runs(accepted(spark, taps), *lookups))
+
+    visits = found[found.outcome == "visit"]
+    stops = visits[["stop_no", "latitude", "longitude"]].drop_duplicates().sort_values("stop_no")
+    assert np.allclose(stops[["latitude", "longitude"]], places, rtol=0, atol=0.0004)
+    assert visits.groupby(["vehicle_id", "run_no"]).ngroups == 10 * 12
+    assert found.boardings.sum() == len(taps) > 500 * 5
+    assert visits.boardings.sum() > 0.96 * len(taps)
+
+
 def test_runs_never_turn_back(spark, any_dir):
     visits = as_pandas(reconstruct_bus_runs(spark, any_dir)).sort_values("arrived_at")
-    assert len(visits) > 0
+    assert (visits.outcome == "visit").any()
+    assert (visits.boardings + visits.alightings).sum() == read_taps(spark, any_dir, BUS).count()
     for (*_, direction), run in visits.groupby(["tanggal", "vehicle_id", "run_no", "direction"]):
         assert list(run.stop_no) == sorted(set(run.stop_no), reverse=direction == "inbound")
