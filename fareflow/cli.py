@@ -11,19 +11,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.catalog import all_queries
+from fareflow.jobs.adoption import ForeignTable, adopt_staging
 from fareflow.jobs.archive import Archive
 from fareflow.jobs.daily import daily_refresh
 from fareflow.jobs.incremental import TapStore, merge_deliveries, refresh_reports
 from fareflow.jobs.ingest import InputFiles, ingest
 from fareflow.jobs.maintenance import backfill, dated_route_table, keyed_route_table, upsert_report
 from fareflow.jobs.publish import publish
+from fareflow.jobs.record import RunRecord
 from fareflow.jobs.repair import recover_bus_file
 from fareflow.jobs.runs import Run
+from fareflow.jobs.settlement import settle_operators, statement_table
+from fareflow.jobs.star_schema import Warehouse, load_delivery
 from fareflow.jobs.transform import transform
+from fareflow.jobs.vetting import DRIFT_LIMIT, vet_delivery
 from fareflow.plans.lookups import dated_assignments, unreadable_assignments
 from fareflow.plans.reports import summarize_routes, with_measures
 from fareflow.plans.taps import read_taps
-from fareflow.schemas import ASSIGNMENTS, BUS, FEEDS, ROUTES
+from fareflow.schemas import ASSIGNMENTS, BUS, FEEDS, HALTE, ROUTES
 from fareflow.scratch import Scratch
 from fareflow.session import fit_shuffle_partitions, open_session
 from fareflow.sources.csv import write_csv
@@ -38,6 +43,8 @@ from fareflow.streaming.taps import CleanTaps
 from fareflow.streaming.totals import CardAndFareReports, CardBalances, RouteReport, ShelterCrowding
 from fareflow.streaming.trips import ShelterTrips
 
+log = logging.getLogger(__name__)
+
 STREAMS = {
     "clean_taps": CleanTaps,
     "card_and_fare_reports": CardAndFareReports,
@@ -55,13 +62,17 @@ def _seconds(text: str) -> timedelta:
 OPTIONS = {
     "input": dict(required=True, help="folder with the five CSV inputs"),
     "prefix": dict(default="", help="what the input files' names start with"),
-    "no-line-breaks": dict(action="store_true", help="no field holds one: read files faster"),
     "null-token": dict(action="append", default=[], help="a further spelling of a missing value"),
     "false-word": dict(action="append", default=[], help="a further spelling of false, such as F"),
     "time-format": dict(help="Spark pattern of tap times that are not yyyy-MM-dd HH:mm:ss"),
     "date-format": dict(help="Spark pattern of assignment dates that are not M/d/yyyy"),
     "staging": dict(required=True, help="folder or JDBC URL of the staging tables"),
     "lookups": dict(help="folder or JDBC URL of the lookup tables, if not with the taps"),
+    "bus-table": dict(required=True, help="name of the other system's table of bus taps"),
+    "bus-order": dict(required=True, nargs="+", help="its columns that say which copy is first"),
+    "shelter-table": dict(required=True, help="name of the other system's table of shelter taps"),
+    "shelter-order": dict(required=True, nargs="+", help="likewise for that table"),
+    "limit": dict(type=float, default=DRIFT_LIMIT, help="the largest distance that is no drift"),
     "reports": dict(required=True, help="folder of the computed reports"),
     "csv": dict(required=True, help="folder of the published CSV outputs"),
     "tables": dict(required=True, help="folder or JDBC URL of the published report tables"),
@@ -87,7 +98,8 @@ OPTIONS = {
     "output": dict(help="where to write the result; without it, show the first rows"),
 }
 _SPELLING = ("null-token", "false-word", "time-format", "date-format")
-_INPUT = ("input", "prefix", "no-line-breaks", *_SPELLING)
+_INPUT = ("input", "prefix", *_SPELLING)
+_FOREIGN = ("bus-table", "bus-order", "shelter-table", "shelter-order")
 _PUBLISH = ("csv", "tables", "replace")
 _STREAM = ("landing", "target", "every", "batch-files", "state-partitions")
 _RUN = ("run-log", "run-time", "retries", "retry-delay", "quarantine", "jdbc-options")
@@ -99,7 +111,7 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 def _inputs(spark: SparkSession, args: Namespace) -> InputFiles:
     spelling = Spelling(args.null_token, args.false_word, args.time_format, args.date_format)
-    return InputFiles(spark, args.input, args.prefix, not args.no_line_breaks, spelling)
+    return InputFiles(spark, args.input, args.prefix, spelling)
 
 
 def _store(spark: SparkSession, args: Namespace, location: str, folder_type: type = TableFolder):
@@ -109,10 +121,25 @@ def _store(spark: SparkSession, args: Namespace, location: str, folder_type: typ
     return Database(spark, location, options)
 
 
-def _route_lookups(read: Callable[[str], DataFrame], args: Namespace) -> list[DataFrame]:
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(truncate=False)
+    elif output.endswith(".csv"):
+        write_csv(result, output)
+    else:
+        result.write.parquet(output)
+
+
+def _checked_assignments(read: Callable[[str], DataFrame], args: Namespace) -> DataFrame:
     raw = read(ASSIGNMENTS)
-    set_aside(unreadable_assignments(raw), ASSIGNMENTS, args.quarantine, shown=raw.columns)
-    return [dated_assignments(raw, strict=False), read(ROUTES)]
+    unreadable = unreadable_assignments(raw)
+    if count := set_aside(unreadable, ASSIGNMENTS, args.quarantine, shown=raw.columns):
+        log.warning("%d assignments with an unreadable date are in %s", count, args.quarantine)
+    return dated_assignments(raw, strict=False)
+
+
+def _route_lookups(read: Callable[[str], DataFrame], args: Namespace) -> list[DataFrame]:
+    return [_checked_assignments(read, args), read(ROUTES)]
 
 
 def _fresh_route_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,6 +176,18 @@ def run_transform(spark: SparkSession, args: Namespace) -> dict:
     return _run(spark, args).execute({"transform": stage})
 
 
+def run_adopt(spark: SparkSession, args: Namespace) -> dict:
+    """Build the three reports from tap tables that another system filled."""
+    tables = {
+        BUS: ForeignTable(args.bus_table, args.bus_order),
+        HALTE: ForeignTable(args.shelter_table, args.shelter_order),
+    }
+    source, results = _store(spark, args, args.staging), TableFolder(spark, args.reports)
+    lookups = _store(spark, args, args.lookups or args.staging)
+    stage = partial(adopt_staging, source, tables, lookups, results, args.quarantine)
+    return _run(spark, args).execute({"transform": stage})
+
+
 def run_publish(spark: SparkSession, args: Namespace) -> dict:
     """Write computed reports to their CSV outputs and tables."""
     results = TableFolder(spark, args.reports)
@@ -156,15 +195,40 @@ def run_publish(spark: SparkSession, args: Namespace) -> dict:
     return publish(_run(spark, args), results, args.csv, tables, args.quarantine, args.replace)
 
 
+def run_record(spark: SparkSession, args: Namespace) -> None:
+    """Show the record of all daily runs, the latest first."""
+    record = RunRecord(spark, args.run_log).read()
+    _deliver(record.orderBy(record.run_no.desc(), "position", "stage"), args.output)
+
+
+def run_vet(spark: SparkSession, args: Namespace) -> dict:
+    """Compare a delivery with the stored taps, and release or hold back each feed."""
+    with Scratch(spark) as scratch:
+        deliveries = _inputs(spark, args).deliveries(scratch)
+        stored = _store(spark, args, args.staging)
+        return vet_delivery(deliveries, stored, args.target, args.limit, args.quarantine)
+
+
+def run_load(spark: SparkSession, args: Namespace) -> dict:
+    """Load a delivery into a warehouse of tap facts and their dimensions."""
+    with Scratch(spark) as scratch:
+        deliveries = _inputs(spark, args).deliveries(scratch)
+        return load_delivery(Warehouse(spark, args.target), deliveries, args.quarantine)
+
+
+def run_settle(spark: SparkSession, args: Namespace) -> dict:
+    """Share the fares of all journeys among their operators, in daily statements."""
+    return settle_operators(read_taps(spark, args.data), statement_table(spark, args.target))
+
+
 def run_increment(spark: SparkSession, args: Namespace) -> dict:
     """Merge delivered taps into the store, and rewrite the reports of the dates they touch."""
     run, inputs, store = _run(spark, args), _inputs(spark, args), TapStore(spark, args.store)
 
     def merge() -> dict:
         with Scratch(spark) as scratch:
-            deliveries = {feed: inputs.typed(feed.table, scratch) for feed in FEEDS}
             own_quarantine = args.quarantine and f"{args.quarantine}/{run_label(run.time)}"
-            return merge_deliveries(store, deliveries, own_quarantine)
+            return merge_deliveries(store, inputs.deliveries(scratch), own_quarantine)
 
     def refresh() -> dict:
         lookups = _route_lookups(inputs.text, args)
@@ -188,8 +252,9 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
 
 def run_upsert(spark: SparkSession, args: Namespace) -> dict:
     """Upsert a fresh route report into a table with one row per key."""
-    rows = upsert_report(keyed_route_table(spark, args.target), _fresh_route_report(spark, args))
-    return dict(rows.groupBy("action").count().collect())
+    table, fresh = keyed_route_table(spark, args.target), _fresh_route_report(spark, args)
+    with Scratch(spark) as scratch:
+        return dict(upsert_report(table, fresh, scratch).groupBy("action").count().collect())
 
 
 def run_recover(spark: SparkSession, args: Namespace) -> dict:
@@ -216,13 +281,10 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a query. An output that ends in .csv is written as CSV, any other as Parquet."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output is None:
-        result.show(truncate=False)
-    elif args.output.endswith(".csv"):
-        write_csv(result, args.output)
-    else:
-        result.write.parquet(args.output)
+    query = all_queries()[args.name]
+    if getattr(query, "uses_assignments", False):
+        _checked_assignments(TableFolder(spark, args.data).read, args)
+    _deliver(query(spark, args.data), args.output)
 
 
 COMMANDS = {
@@ -230,13 +292,18 @@ COMMANDS = {
     "ingest": (run_ingest, *_INPUT, "staging", *_RUN),
     "transform": (run_transform, "staging", "lookups", "reports", *_RUN),
     "publish": (run_publish, "reports", *_PUBLISH, *_RUN),
+    "adopt": (run_adopt, "staging", *_FOREIGN, "lookups", "reports", *_RUN),
+    "record": (run_record, "run-log", "output"),
+    "vet": (run_vet, *_INPUT, "staging", "target", "limit", "quarantine", "jdbc-options"),
+    "load": (run_load, *_INPUT, "target", "quarantine"),
+    "settle": (run_settle, "data", "target"),
     "increment": (run_increment, *_INPUT, "store", "archive", *_RUN),
     "archive": (run_archive, "data", "archive", "quarantine"),
     "backfill": (run_backfill, "data", "target", "first", "last", "quarantine"),
     "upsert": (run_upsert, "data", "target", "quarantine"),
     "recover": (run_recover, "file", "target", "quarantine"),
     "stream": (run_stream, *_STREAM, "lookups", "quarantine", "jdbc-options"),
-    "query": (run_query, "data", "output"),
+    "query": (run_query, "data", "output", "quarantine"),
 }
 
 

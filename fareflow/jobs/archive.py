@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.combine import union_labelled
-from fareflow.plans.lookups import read_assignments
+from fareflow.plans.lookups import read_assignments, uses_assignments
 from fareflow.plans.reports import build_reports, tally
 from fareflow.plans.taps import clean_feed, describe, stack_feeds
 from fareflow.schemas import FEEDS, REPORTS, ROUTES, Feed, Report
@@ -52,6 +52,7 @@ class Archive:
         return days.agg(F.count("*").alias("row_count"), amount)
 
 
+@uses_assignments
 def sink_date_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of an archive of clean taps and reports, as read back from it."""
     archive, tables = Archive(spark, Scratch(spark).path("archive")), TableFolder(spark, data_dir)

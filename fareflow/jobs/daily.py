@@ -1,11 +1,15 @@
 """The daily job: ingest, transform and publish, as one run that can be resumed."""
 
+import time
+from collections.abc import Iterable
 from functools import partial
 
 from fareflow.jobs.ingest import InputFiles, ingest
 from fareflow.jobs.publish import publish_stages
+from fareflow.jobs.record import RunRecord, StageRecord
 from fareflow.jobs.runs import Figures, Run
-from fareflow.jobs.transform import transform
+from fareflow.jobs.transform import VEHICLES, transform
+from fareflow.schemas import FEEDS, REPORTS
 from fareflow.sources.published import ReportStore
 from fareflow.sources.tables import TableFolder, TableStore
 
@@ -24,16 +28,63 @@ def daily_refresh(
 
     The whole history is rebuilt, so a late tap counts under its own date. Without a quarantine,
     the first unreadable or over-limit row stops the run. To resume a run that failed, or that was
-    told to ``stop_after`` a stage, call again with the same run time.
+    told to ``stop_after`` a stage, call again with the same run time. Every call, whatever its
+    end, is added to the ``RunRecord`` of the run's log folder.
     """
 
     def quarantine(stage: str) -> str | None:
         return quarantine_dir and f"{quarantine_dir}/{stage}"
 
     results = TableFolder(run.spark, f"{run.folder}/reports")
+    publishing = publish_stages(run, results, csv_dir, tables, quarantine("publish"), replace)
     stages = {
         "ingest": partial(ingest, inputs, staging, quarantine("ingest")),
         "transform": partial(transform, staging, staging, results, quarantine("transform")),
-        **publish_stages(run, results, csv_dir, tables, quarantine("publish"), replace),
+        **publishing,
     }
-    return run.execute(stages, stop_after)
+    parts = {"ingest": ["ingest"], "transform": ["transform"], "publish": list(publishing)}
+    started, failure = time.perf_counter() - _seconds(run, stages), None
+    try:
+        return run.execute(stages, stop_after)
+    except BaseException as error:
+        failure = error
+        raise
+    finally:
+        elapsed = time.perf_counter() - started
+        RunRecord(run.spark, run.log_dir).add(run.time, _outcomes(run, parts, failure, elapsed))
+
+
+def _seconds(run: Run, stages: Iterable[str]) -> float:
+    return sum(run.seconds(stage) or 0 for stage in stages)
+
+
+def _outcomes(
+    run: Run, parts: dict[str, list[str]], failure: BaseException | None, elapsed: float
+) -> list[StageRecord]:
+    """A failure, and the time not spent on finished parts, belong to the first unfinished one."""
+    outcomes = []
+    for name, stages in parts.items():
+        spent = _seconds(run, stages)
+        if run.figures(stages[-1]) is not None:
+            outcome = StageRecord(name, "success", seconds=spent, **_achieved(run, name))
+            elapsed -= spent
+        elif failure is not None:
+            outcome = StageRecord(name, "failed", f"{type(failure).__name__}: {failure}", elapsed)
+            failure = None
+        else:
+            outcome = StageRecord(name, "stopped" if spent else "skipped", seconds=spent or None)
+        outcomes.append(outcome)
+    return outcomes
+
+
+def _achieved(run: Run, part: str) -> dict:
+    """The taps staged, the report rows built and the vehicle spellings, or the rows appended."""
+    if part == "publish":
+        stored = [run.figures(f"store_{report.name}")[report.name] for report in REPORTS]
+        return {"row_count": sum(figures["stored"] for figures in stored)}
+    figures = run.figures(part)
+    if part == "ingest":
+        feeds = [figures[feed.table] for feed in FEEDS]
+        return {"row_count": sum(feed["input"] - feed["set_aside"] for feed in feeds)}
+    built = sum(figures[report.name]["report"] for report in REPORTS)
+    return {"row_count": built, "spellings": figures[VEHICLES]["first_spellings"]}

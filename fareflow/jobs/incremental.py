@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from fareflow.functions.clock import service_date
 from fareflow.jobs.archive import Archive
 from fareflow.jobs.runs import Figures
-from fareflow.operators.combine import join_matching_nulls
-from fareflow.operators.dedup import keep_first
-from fareflow.plans.deliveries import Delivery, sort_out, triage
-from fareflow.plans.lookups import read_assignments
+from fareflow.operators.dedup import keep_first, not_yet_stored
+from fareflow.plans.deliveries import Delivery, read_deliveries, set_unreadable_aside
+from fareflow.plans.lookups import read_assignments, uses_assignments
 from fareflow.plans.reports import build_reports, stack_reports, tally
 from fareflow.plans.taps import TIME, describe, is_successful, stack_feeds
 from fareflow.schemas import DATE, FEEDS, REPORTS, ROUTES, Feed, Report, combine, layout
@@ -22,9 +21,10 @@ from fareflow.session import side_by_side
 from fareflow.sources import files
 from fareflow.sources.batches import AppendTable
 from fareflow.sources.dated import dates_of
-from fareflow.sources.quarantine import set_aside
 from fareflow.sources.tables import read_table
 
+LINES_PER_BATCH = 2**43
+
 
 @dataclass(frozen=True)
 class TapStore:
@@ -47,25 +47,25 @@ class TapStore:
         return stack_feeds({feed: self.table(feed).read() for feed in FEEDS})
 
     def taps(self) -> DataFrame:
-        """The accepted taps, ready for any plan. Being unique already, they need no shuffle."""
-        return describe(self.read().where(is_successful()))
-
-    def merge(self, feed: Feed, typed: DataFrame) -> int:
-        """Insert the first row of each id that the store lacks, and return their number.
+        """The accepted taps, ready for any plan. Being unique already, they need no shuffle.
 
-        The store is much larger than a delivery, so it is cut down to the delivered ids first.
-        Only its id column is read, and it is not shuffled while those ids fit a broadcast.
+        Each delivery counts its lines anew, so the batch is put into the upper bits of
+        ``line_no``. It then orders a feed's taps as if all deliveries were one file.
         """
+        own = F.col("line_no")
+        place = F.when(own.between(0, LINES_PER_BATCH - 1), F.col("batch") * LINES_PER_BATCH + own)
+        place = place.otherwise(F.raise_error(F.lit("A stored line_no is out of range")))
+        return describe(self.read().where(is_successful())).withColumn("line_no", place)
+
+    def merge(self, feed: Feed, typed: DataFrame) -> int:
+        """Insert the first row of each id that the store lacks, and return their number."""
         table = self.table(feed)
         batch = table.next_batch()
         dated = typed.withColumn("tanggal", service_date(F.col(TIME)))
         new = keep_first(dated, ["uuid"], "line_no")
         with Scratch(self.spark) as scratch:
             if batch > 0:
-                new = scratch.materialize(new)
-                stored_ids, delivered_ids = table.read().select("uuid"), new.select("uuid")
-                resent = join_matching_nulls(stored_ids, delivered_ids, ["uuid"], "semi")
-                new = join_matching_nulls(new, scratch.materialize(resent), ["uuid"], "anti")
+                new = not_yet_stored(scratch.materialize(new), table.read(), ["uuid"], scratch)
                 if new.isEmpty():
                     return 0
             table.append(new.sortWithinPartitions("tanggal"), batch)
@@ -76,16 +76,12 @@ def merge_deliveries(
     store: TapStore, deliveries: Mapping[Feed, Delivery], quarantine_dir: str | None = None
 ) -> Figures:
     """Merge each feed's readable rows. Without a quarantine, an unreadable row stops all that."""
-
-    def check(feed: Feed) -> int:
-        unreadable = deliveries[feed].unreadable
-        return set_aside(unreadable, feed.delivery, quarantine_dir, shown=["line_no", "uuid"])
+    rejected = set_unreadable_aside(deliveries, quarantine_dir)
 
     def merge(feed: Feed) -> dict[str, int]:
         inserted = store.merge(feed, deliveries[feed].readable)
         return {"inserted": inserted, "set_aside": rejected[feed]}
 
-    rejected = side_by_side(store.spark, check, deliveries)
     merged = side_by_side(store.spark, merge, deliveries)
     return {feed.table: figures for feed, figures in merged.items()}
 
@@ -133,12 +129,7 @@ def _trial_store(spark: SparkSession, data_dir: str) -> TapStore:
 
 def _merge_trial_delivery(store: TapStore, data_dir: str, times: int = 1) -> None:
     with Scratch(store.spark) as scratch:
-
-        def typed(feed: Feed) -> Delivery:
-            text = read_table(store.spark, data_dir, feed.delivery)
-            return sort_out(scratch.materialize(triage(text, feed.fields)))
-
-        deliveries = side_by_side(store.spark, typed, FEEDS)
+        deliveries = read_deliveries(store.spark, data_dir, scratch)
         for _ in range(times):
             merge_deliveries(store, deliveries, f"{store.root}/quarantine")
 
@@ -151,6 +142,7 @@ def merge_tap_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("feed", origin, "line_no", "uuid", TIME, "fare_int", "status_var")
 
 
+@uses_assignments
 def refresh_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports after a delivery, and for each row whether its date was rewritten."""
     store, archive = _trial_store(spark, data_dir), Archive(spark, Scratch(spark).path("archive"))

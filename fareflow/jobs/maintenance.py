@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.combine import join_matching_nulls
+from fareflow.plans.lookups import uses_assignments
 from fareflow.plans.report_log import current_figures
 from fareflow.plans.reports import report_by_route
 from fareflow.schemas import BY_ROUTE, LONG, REPORT_LOG, TIMESTAMP, combine, layout
-from fareflow.scratch import Scratch, materialize
+from fareflow.scratch import Scratch
 from fareflow.sources.batches import UpsertTable
 from fareflow.sources.dated import DatedTable
 from fareflow.sources.tables import read_table
@@ -34,12 +35,14 @@ def keyed_route_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, BY_ROUTE.schema, BY_ROUTE.keys)
 
 
-def upsert_report(table: UpsertTable, fresh: DataFrame) -> DataFrame:
+def upsert_report(
+    table: UpsertTable, fresh: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
     """Upsert a fresh report; return the table, each row "inserted", "updated" or "kept".
 
     Until the upsert has finished, readers see the table as it was.
     """
-    fresh, batch = materialize(fresh), table.next_batch()
+    fresh, batch = (scratch or Scratch(table.spark)).materialize(fresh), table.next_batch()
     table.upsert(fresh, batch)
     rows = table.read(before=batch + 1)
     for flag, side in {"was_stored": table.read(before=batch), "is_fresh": fresh}.items():
@@ -50,6 +53,7 @@ def upsert_report(table: UpsertTable, fresh: DataFrame) -> DataFrame:
     return rows.select(*table.schema.names, action.alias("action"))
 
 
+@uses_assignments
 def upsert_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's current figures after a fresh route report was upserted by its business key."""
     table = keyed_route_table(spark, Scratch(spark).path("routes"))
@@ -75,6 +79,7 @@ def backfill(table: DatedTable, fresh: DataFrame, first: date, last: date) -> No
     table.replace_dates(fresh.withColumns(unaudited), dates)
 
 
+@uses_assignments
 def backfill_route_report(
     spark: SparkSession, data_dir: str, dates: tuple[date, date] = TRIAL_BACKFILL
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.functions.limits import fits_limits
 from fareflow.jobs.runs import Figures, Run, Stage, trial_run
-from fareflow.plans.lookups import read_assignments
+from fareflow.plans.lookups import read_assignments, uses_assignments
 from fareflow.plans.reports import (
     build_reports,
     report_by_card_type,
@@ -111,6 +111,7 @@ def _trial_reports(spark: SparkSession, data_dir: str) -> TableStore:
     return results
 
 
+@uses_assignments
 def job_publish(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = TRIAL_RUN_TIMES
 ) -> DataFrame:
@@ -122,6 +123,7 @@ def job_publish(
     return read_published(tables)
 
 
+@uses_assignments
 def sink_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports as read back from their CSV outputs, with each row's place there."""
     csv_dir = Scratch(spark).path("csv")
@@ -136,6 +138,7 @@ def conform_report_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_limits(BY_CARD_TYPE, report_by_card_type(spark, data_dir))[0]
 
 
+@uses_assignments
 def add_audit_columns(
     spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIMES[0]
 ) -> DataFrame:

@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 class Run:
     """One run of a job, identified by its time.
 
-    A finished stage leaves a JSON note with its figures under ``log_dir``. Starting again with
-    the same time skips those stages. A stage can stop between its work and its note, so every
-    stage is written to be safe to repeat.
+    A finished stage leaves a JSON note with its figures and duration under ``log_dir``. Starting
+    again with the same time skips those stages. A stage can stop between its work and its note,
+    so every stage is written to be safe to repeat.
     """
 
     spark: SparkSession
@@ -42,7 +42,11 @@ class Run:
 
     def figures(self, stage: str) -> Figures | None:
         """What a stage recorded, or None if it has not finished."""
-        return read_note(self.spark, f"{self.folder}/{stage}.json")
+        return self._note(stage).get("figures")
+
+    def seconds(self, stage: str) -> float | None:
+        """How long a stage took, retries included, or None if it has not finished."""
+        return self._note(stage).get("seconds")
 
     def execute(
         self, stages: Mapping[str, Stage], stop_after: str | None = None
@@ -54,14 +58,19 @@ class Run:
         for name, stage in stages.items():
             figures = self.figures(name)
             if figures is None:
+                started = time.perf_counter()
                 figures = self._attempt(name, stage)
-                write_note(self.spark, f"{self.folder}/{name}.json", figures)
+                note = {"figures": figures, "seconds": time.perf_counter() - started}
+                write_note(self.spark, f"{self.folder}/{name}.json", note)
             log.info("Stage %s has finished: %s", name, figures)
             recorded[name] = figures
             if name == stop_after:
                 break
         return recorded
 
+    def _note(self, stage: str) -> dict:
+        return read_note(self.spark, f"{self.folder}/{stage}.json") or {}
+
     def _attempt(self, name: str, stage: Stage) -> Figures:
         for _ in range(self.retries):
             try:

@@ -1,27 +1,44 @@
 """Transform: from staged feeds and lookups to the three daily reports."""
 
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Mapping
+from functools import partial, reduce
+from operator import call, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.jobs.runs import Figures, trial_run
-from fareflow.plans.lookups import dated_assignments, unreadable_assignments
-from fareflow.plans.quality import count_nulls, profiled_tally
+from fareflow.operators.combine import union_all
+from fareflow.plans.lookups import dated_assignments, unreadable_assignments, uses_assignments
+from fareflow.plans.quality import first_spellings, profiled_tally, vehicle_spellings
 from fareflow.plans.reports import build_reports, stack_reports
-from fareflow.plans.taps import is_feed
-from fareflow.schemas import ASSIGNMENTS, FEEDS, REPORTS, ROUTES, Feed, Report
+from fareflow.plans.taps import is_feed, stack_feeds
+from fareflow.schemas import ASSIGNMENTS, BUS, FEEDS, REPORTS, ROUTES, Feed, Report
 from fareflow.scratch import Scratch
 from fareflow.session import side_by_side
 from fareflow.sources.quarantine import set_aside
 from fareflow.sources.tables import TableFolder, TableStore
 
+VEHICLES = "vehicles"
+
 
 def transform(
     staging: TableStore,
     lookups: TableStore,
     results: TableStore,
     quarantine_dir: str | None = None,
+) -> Figures:
+    """``transform_feeds`` for the two tap tables of ``staging``."""
+    staged = {feed: staging.read(feed.table) for feed in FEEDS}
+    return transform_feeds(staged, lookups, results, quarantine_dir)
+
+
+def transform_feeds(
+    staged: Mapping[Feed, DataFrame],
+    lookups: TableStore,
+    results: TableStore,
+    quarantine_dir: str | None = None,
 ) -> Figures:
     """Replace the three reports in ``results``, and return the run's data-quality figures.
 
@@ -31,7 +48,6 @@ def transform(
     assignments, routes = lookups.read(ASSIGNMENTS), lookups.read(ROUTES)
     unreadable = unreadable_assignments(assignments)
     rejected = set_aside(unreadable, ASSIGNMENTS, quarantine_dir, shown=assignments.columns)
-    staged = {feed: staging.read(feed.table) for feed in FEEDS}
     spark = routes.sparkSession
 
     with Scratch(spark) as scratch:
@@ -39,30 +55,44 @@ def transform(
         dated = dated_assignments(assignments, strict=False)
         reports = build_reports(profiled.where("successful"), dated, routes)
 
-        def store(report: Report) -> dict:
+        def store(report: Report) -> Figures:
             results.replace(report.name, reports[report])
-            return {"report": results.read(report.name).count()}
+            return {report.name: {"report": results.read(report.name).count()}}
+
+        work = [partial(store, report) for report in REPORTS]
+        work += [partial(_feed_figures, staged, profiled), partial(_spelling_figures, profiled)]
+        found = side_by_side(spark, call, work).values()
+    return reduce(or_, found, {ASSIGNMENTS: {"set_aside": rejected}})
+
+
+def _feed_figures(staged: Mapping[Feed, DataFrame], profiled: DataFrame) -> Figures:
+    """Both feeds' counts, from one row per feed and pattern of null columns."""
+    inputs = stack_feeds(staged).select("feed", F.lit(1).alias("taps"))
+    rows = union_all([inputs, profiled]).groupBy("feed", "successful", "missing").sum("taps")
+    counts, nulls = defaultdict(Counter), defaultdict(Counter)
+    for feed, successful, missing, taps in rows.collect():
+        counts[feed][successful] += taps
+        nulls[feed].update(dict.fromkeys((missing or "").split(), taps))
+
+    def figures(feed: str) -> dict:
+        staged_rows, successful, failed = (counts[feed][kind] for kind in (None, True, False))
+        return {
+            "input": staged_rows,
+            "duplicates": staged_rows - successful - failed,
+            "deduplicated": successful + failed,
+            "successful": successful,
+            "nulls": dict(nulls[feed]),
+        }
 
-        work = {feed.table: partial(_feed_figures, feed, staged[feed], profiled) for feed in FEEDS}
-        work |= {report.name: partial(store, report) for report in REPORTS}
-        figures = side_by_side(spark, lambda name: work[name](), work)
-    return {**figures, ASSIGNMENTS: {"set_aside": rejected}}
+    return {feed.table: figures(feed.name) for feed in FEEDS}
 
 
-def _feed_figures(feed: Feed, staged: DataFrame, profiled: DataFrame) -> dict:
-    copies = profiled.where(is_feed(feed))
-    sums = copies.agg(F.sum("taps"), F.sum(F.when(F.col("successful"), F.col("taps"))))
-    deduplicated, successful = (total or 0 for total in sums.first())
-    rows = staged.count()
-    return {
-        "input": rows,
-        "duplicates": rows - deduplicated,
-        "deduplicated": deduplicated,
-        "successful": successful,
-        "nulls": dict(count_nulls(copies).drop("feed").collect()),
-    }
+def _spelling_figures(profiled: DataFrame) -> Figures:
+    first = first_spellings(vehicle_spellings(profiled.where(is_feed(BUS))))
+    return {VEHICLES: {"first_spellings": [row.asDict() for row in first.collect()]}}
 
 
+@uses_assignments
 def job_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three daily reports from one run of the transform job, in one table."""
     run, tables = trial_run(spark), TableFolder(spark, data_dir)

@@ -13,6 +13,7 @@ from fareflow.jobs import runs
 from fareflow.jobs.daily import daily_refresh
 from fareflow.jobs.ingest import InputFiles, ingest, open_inputs
 from fareflow.jobs.publish import TRIAL_RUN_TIMES, add_audit_columns, job_publish, read_published
+from fareflow.jobs.record import RunRecord
 from fareflow.jobs.runs import Run
 from fareflow.schemas import ASSIGNMENTS, BUS, CORRIDORS, HALTE, ROUTES
 from fareflow.sources.jdbc import embedded_database
@@ -74,6 +75,9 @@ class Site:
         places = self.staging, str(self.root / "csv"), self.tables
         return daily_refresh(self.run(clock), inputs, *places, **options)
 
+    def record(self, *columns: str) -> list[tuple]:
+        return rows(RunRecord(self.spark, str(self.root / "runs")).read(), *columns)
+
     def published(self) -> list[tuple]:
         return rows(read_published(self.tables).drop("id", "created_at"))
 
@@ -93,6 +97,11 @@ def test_a_run_publishes_reports_and_records_its_figures(site):
     bus = site.run().figures("transform")[BUS.table]
     assert (bus["input"], bus["duplicates"], bus["deduplicated"], bus["successful"]) == (4, 1, 3, 2)
     assert bus["nulls"]["fare_int"] == 1 and "uuid" not in bus["nulls"]
+    assert figures["transform"]["vehicles"]["first_spellings"] == [
+        {"position": 1, "no_body_var_original": "AB 1", "no_body_var": "AB-001"},
+        {"position": 2, "no_body_var_original": "ab_1/2", "no_body_var": "AB-001"},
+    ]
+    assert all(0 < site.run().seconds(stage) < 300 for stage in figures)
     assert figures["ingest"][ROUTES] == {"input": 2, "set_aside": 0}
     assert figures["store_by_tarif"] == {"by_tarif": {"stored": 3}}
     assert rows(open_inputs(site.staging)[CORRIDORS]) == [("Quay", 1, None)]
@@ -118,6 +127,36 @@ def test_bad_rows_stop_the_run_and_all_later_stages(site, damage, stage):
         site.refresh(site.deliver(damage))
     assert site.run().figures(stage) is None
     assert not (site.root / "csv").exists() and not (site.root / "tables").exists()
+    assert (stage.replace("check_limits", "publish"), "failed") in site.record("stage", "status")
+
+
+def test_the_record_keeps_failed_stopped_and_resumed_runs(site, capsys):
+    assert site.record() == []
+    inputs, lenient = site.deliver(UNREADABLE_DATE), {"quarantine_dir": str(site.root / "bad")}
+    with pytest.raises(RejectedRows):
+        site.refresh(inputs)
+    first = site.record()
+    site.refresh(inputs, stop_after="export", **lenient)
+    site.refresh(inputs, **lenient)
+    assert site.record()[:3] == first
+    whole = site.record("position", "run_no", "stage", "status", "row_count", "error", "seconds")
+    assert [row[1:5] for row in whole[:9]] == [
+        (1, "ingest", "success", 5),
+        (1, "publish", "skipped", None),
+        (1, "transform", "failed", None),
+        (2, "ingest", "success", 5),
+        (2, "publish", "stopped", None),
+        (2, "transform", "success", 7),
+        (3, "ingest", "success", 5),
+        (3, "publish", "success", 7),
+        (3, "transform", "success", 7),
+    ]
+    for *_, status, _, error, seconds in whole[:9]:
+        assert "2/30/2026" in error if status == "failed" else error is None
+        assert seconds is None if status == "skipped" else seconds > 0
+    assert whole[9:] == [(n, run, "transform", *[None] * 4) for n in (1, 2) for run in (2, 3)]
+    main(["record", f"--run-log={site.root / 'runs'}"])
+    assert "ab_1/2" in capsys.readouterr().out
 
 
 def test_with_a_quarantine_bad_rows_are_set_aside(site):
@@ -166,6 +205,8 @@ def test_a_failed_ingest_leaves_staging_as_it_was(site):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         ingest(inputs, site.staging)
     assert site.staging.read(HALTE.table).count() == 1
+    ingest(site.deliver({HALTE.table: []}), site.staging)
+    assert site.staging.read(HALTE.table).count() == 0
 
 
 def test_a_run_that_dies_before_each_note_still_publishes_once(site, monkeypatch):

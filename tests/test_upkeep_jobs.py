@@ -17,11 +17,12 @@ from fareflow.jobs.maintenance import backfill, dated_route_table, keyed_route_t
 from fareflow.jobs.repair import quarantine_delivery, recover_bus_lines, recover_csv_lines
 from fareflow.plans.deliveries import sort_out, triage
 from fareflow.plans.lookups import dated_assignments
+from fareflow.plans.trips import pair_taps
 from fareflow.schemas import ASSIGNMENTS, BUS, BUS_LINES, BY_FARE, BY_ROUTE, HALTE, LOOKUPS, ROUTES
 from fareflow.sources.dated import DatedTable
 from fareflow.sources.quarantine import RejectedRows
 from fareflow.sources.tables import TableFolder, read_table
-from tests.builders import DAY, at, frame, read_csv_output, tap, write_inputs
+from tests.builders import DAY, accepted, at, frame, read_csv_output, tap, write_inputs
 from tests.compare import rows, sql_rows
 
 NEXT_DAY = DAY + timedelta(1)
@@ -50,6 +51,19 @@ def test_a_merge_inserts_only_unseen_ids(spark, store):
     assert stored == [(0, 5, "F"), (0, 6, "S"), (1, 3, "S")]
 
 
+def test_merged_deliveries_pair_like_one_joined_feed(spark, tmp_path):
+    store = TapStore(spark, str(tmp_path))
+    first = [tap(1, entry=False), tap(2)]
+    second = [tap(1, uuid="a", entry=False), tap(2, uuid="b")]
+    for taps in (first, second):
+        store.merge(BUS, frame(spark, BUS.table_schema, taps))
+    joined = accepted(spark, [row | {"line_no": n} for n, row in enumerate(first + second)])
+    found, expected = rows(pair_taps(store.taps())), rows(pair_taps(joined))
+    assert [row[2:] for row in found] == [row[2:] for row in expected]
+    assert [row[3] for row in found] == ["no_entry", "complete", "no_exit"]
+    assert len({row[:2] for row in found}) == 3
+
+
 def test_an_unreadable_delivery_is_not_merged_by_default(spark, store):
     with pytest.raises(RejectedRows):
         merge_deliveries(store, delivery(spark, tap(1), tap(2, time="yesterday")))
@@ -171,6 +185,7 @@ def test_every_damaged_line_is_recovered_or_accounted_for(spark, awkward_dir, tm
     assert rows(quarantine.read(BUS_LINES)) == broken
 
 
+@pytest.mark.usefixtures("leaves_no_scratch")
 def test_the_command_line_loads_an_increment(spark, tmp_path, capsys):
     lookups = {ASSIGNMENTS: [("3/2/2026", "AB1", "1")], ROUTES: [("1", "One")]}
     write_inputs(tmp_path / "input", {BUS.table: [tap(1)], HALTE.table: [], **lookups})
@@ -181,6 +196,7 @@ def test_the_command_line_loads_an_increment(spark, tmp_path, capsys):
     assert rows(stored.read()) == [(DAY, "1", "One", True, 1, 3500)]
 
 
+@pytest.mark.usefixtures("leaves_no_scratch")
 def test_the_command_line_stores_the_route_report_in_every_form(spark, awkward_dir, tmp_path):
     report = sql_rows("report_by_route", awkward_dir)
     common = [f"--data={awkward_dir}", f"--quarantine={tmp_path / 'bad'}"]
@@ -188,7 +204,10 @@ def test_the_command_line_stores_the_route_report_in_every_form(spark, awkward_d
     year = "--first=2026-01-01", "--last=2026-12-31"
     main(["backfill", *common, f"--target={tmp_path / 'b'}", *year])
     main(["upsert", *common, f"--target={tmp_path / 'c'}"])
-    main(["query", "report_by_route", common[0], f"--output={tmp_path / 'd.csv'}"])
+    with pytest.raises(RejectedRows):
+        main(["query", "report_by_route", common[0]])
+    main(["query", "report_by_fare", common[0]])
+    main(["query", "report_by_route", *common, f"--output={tmp_path / 'd.csv'}"])
     assert rows(Archive(spark, str(tmp_path / "a")).report(BY_ROUTE).read()) == report
     backfilled = dated_route_table(spark, str(tmp_path / "b")).read()
     assert rows(backfilled, *BY_ROUTE.schema.names) == report
@@ -196,6 +215,7 @@ def test_the_command_line_stores_the_route_report_in_every_form(spark, awkward_d
     assert len(read_csv_output(tmp_path / "d.csv")) == len(report) + 1
 
 
+@pytest.mark.usefixtures("leaves_no_scratch")
 def test_the_command_line_recovers_a_damaged_file(spark, tmp_path, capsys):
     # A made-up file, damaged on purpose: its second line opens a quote and never closes it.
     lines = [",".join(BUS.fields.names), '"cut', "", "kept" + "," * 15]
