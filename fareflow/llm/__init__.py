@@ -4,10 +4,3 @@ Documents are DataFrames with ``doc_id`` and ``text``. Each module holds one ope
 what it does with missing, empty and repeated rows; ``queries`` applies them to a data folder.
 Nothing else in fareflow depends on this subpackage.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs inside tasks travels with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.cgk import PassageIndex
-from fareflow.llm.documents import document_key, keyed_texts, spare_name, text_udf, whole_text
+from fareflow.llm.documents import document_key, keyed_texts, sift, spare_name, text_udf, whole_text
 from fareflow.llm.words import Words
 from fareflow.scratch import materialize
 
@@ -85,4 +85,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     key = spare_name(docs, "key")
     leaking = find_leaks(docs, benchmark, **options).where(F.size("leaks") > 0)
     keys = materialize(leaking.select(F.col("key").alias(key)))
-    return docs.withColumn(key, document_key()).join(keys, key, "left_anti").drop(key)
+    likely, clean = sift(docs.withColumn(key, document_key()), keys, key)
+    return clean.unionByName(likely.join(keys, key, "left_anti")).drop(key)

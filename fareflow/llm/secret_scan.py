@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareflow.llm.documents import whole_text
+from fareflow.llm.documents import sift, whole_text
 from fareflow.llm.expressions import each_match, in_text_order
 from fareflow.scratch import Scratch, materialize
 from fareflow.sources.files import exists
@@ -141,7 +141,8 @@ def scan_secrets(
             .where(F.size("rule_versions") > 0)
         )
         if not unseen.isEmpty():
-            due = addressed.join(unseen, ["blob", "holder"])
+            likely, _ = sift(addressed, unseen, "blob")
+            due = likely.join(unseen, ["blob", "holder"])
             scanned = due.select("blob", "rule_versions", _findings(rules).alias("findings"))
             scanned.write.mode("append").parquet(ledger.folder)
 

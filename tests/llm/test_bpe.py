@@ -44,7 +44,8 @@ def plain_merges(data: bytes, ranks: dict[bytes, int]) -> list[int]:
 def test_merges_follow_rank_then_position_even_if_a_merge_opens_a_lower_rank():
     draw, queue = random.Random(7), RankQueue(70_000)
     for _ in range(300):
-        tokens = {b"a", b"b", *(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(20))}
+        tokens = {bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(20)}
+        tokens |= {b"a", b"b"}
         ranks = dict(zip(sorted(tokens), draw.sample(range(70_000), len(tokens))))
         data = bytes(draw.choices(b"ab", k=draw.randint(1, 60)))
         assert merge_pairs(data, ranks, queue) == plain_merges(data, ranks)
@@ -64,8 +65,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library_ids):
 
 
 def test_digests_of_the_sample_table(spark, small_dir, library_ids):
-    expected = []
-    for doc_id, text in rows(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id", "text"):
+    docs, expected = spark.read.parquet(f"{small_dir}/documents.parquet"), []
+    for doc_id, text in rows(docs, "doc_id", "text"):
         ids = library_ids(text)
         both = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in both)))
