@@ -155,7 +155,9 @@ class _Codec:
             else:
                 ids = merged(head)
             if len(memo) >= MEMO_ENTRIES:
-                memo.clear()
+                # Common words are learned early, so the newest entries are the ones to give up.
+                for _ in range(MEMO_ENTRIES // 8):
+                    memo.popitem()
             if len(word) <= MEMO_CHARS:
                 memo[word] = ids
             return ids
