@@ -20,6 +20,7 @@ from fareflow.scratch import Scratch
 
 BUCKET_BITS = 19
 CHAR_GRAMS = range(2, 5)
+REPEAT_REACH = 256
 ACCEPT_FROM = 0.5
 
 _SEEN_BEFORE = np.uint64(1)
@@ -32,16 +33,18 @@ Bag = tuple[np.ndarray, np.ndarray]
 def subword_buckets(text: str, words: np.ndarray) -> Iterator[np.ndarray]:
     """The bucket of every word, word pair and character n-gram of a text, in blocks.
 
-    A mean cannot tell a text from the same text said over and over. So every word pair that has
-    occurred before adds a marker, whose vector learns what repetition means. It counts several
-    times, to weigh against the pair's many character n-grams.
+    A mean cannot tell a text from the same text said over and over. So a word pair that recurs
+    within ``REPEAT_REACH`` words adds a marker, whose vector learns what repetition means. Farther
+    apart, pairs recur in any long text. The marker counts several times, to weigh against the
+    pair's many character n-grams.
     """
 
     def buckets(hashes: np.ndarray) -> np.ndarray:
         return ((hashes * GOLDEN) >> (64 - BUCKET_BITS)).view(np.int64)
 
-    pairs = np.sort(ngrams(words, 2))
-    repeats = np.count_nonzero(pairs[1:] == pairs[:-1])
+    pairs = ngrams(words, 2)
+    order = np.argsort(pairs, kind="stable")
+    repeats = np.count_nonzero((np.diff(pairs[order]) == 0) & (np.diff(order) <= REPEAT_REACH))
     yield buckets(words)
     yield buckets(pairs)
     yield buckets(np.full(repeats * _MARKERS_PER_REPEAT, _SEEN_BEFORE))
