@@ -30,21 +30,24 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("fareflow")
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
     for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+        set_default(spark, name, value)
     return spark
 
 
+def set_default(spark: SparkSession, setting: str, value: str | int) -> None:
+    """Give a setting of the session a value, unless it has been given one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def fit_shuffle_partitions(spark: SparkSession, input_bytes: int) -> None:
     """Give each shuffle task about 256 MB of the input, unless the number has been configured.
 
     Adaptive execution can merge partitions that are too small, but cannot split Spark's default
     200 for a sort or an aggregation.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None:
-        needed = input_bytes // BYTES_PER_PARTITION
-        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+    needed = max(input_bytes // BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    set_default(spark, "spark.sql.shuffle.partitions", needed)
 
 
 def side_by_side(

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from fareflow.schemas import LONG, MALFORMED, TEXT, Report, combine, layout
+from fareflow.session import set_default
 from fareflow.sources.records import Course, Share, Outline, chain_splits, split_fields
 
 DIALECT = {
@@ -103,9 +104,7 @@ class _Parser:
 def _scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     # Spark sizes splits by the cores alive at the moment, unless this is set. Every pass must see
     # the same splits, even if executors come or go in between.
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    set_default(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     split = [f"_metadata.{name}" for name in _SPLIT.names]
     return spark.read.text(path, lineSep="\n").select(*split, F.make_valid_utf8("value"))
 
