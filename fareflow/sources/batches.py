@@ -17,6 +17,7 @@ from fareflow.operators.dedup import keep_first
 from fareflow.schemas import FLAG, LONG, combine, layout
 from fareflow.scratch import Scratch
 from fareflow.sources import files
+from fareflow.sources.dated import dates_of
 from fareflow.sources.tables import conform, no_rows
 
 
@@ -67,7 +68,7 @@ class UpsertTable:
     """A table with one row per key. Null keys equal each other.
 
     A batch writes only the rows that it changes, and a key's latest row wins on reading. After
-    ``compact_after`` batches a snapshot is written, from which later reads start.
+    ``compact_after`` batches a snapshot is written, sorted by key, from which later reads start.
     """
 
     spark: SparkSession
@@ -95,18 +96,22 @@ class UpsertTable:
         self._log("changes").append(rows.withColumn("withdrawn", withdrawn), batch)
         if len(self._live_batches(batch + 1)[1]) >= self.compact_after:
             current = self.read(before=batch + 1).withColumn("withdrawn", F.lit(False))
-            self._log("snapshots").append(current, batch)
+            self._log("snapshots").append(current.orderBy(*self.keys), batch)
 
     def accumulate(self, increments: DataFrame, batch: int, aggregates: Sequence[Column]) -> None:
         """Fold ``increments`` into the stored rows of their keys by ``aggregates``.
 
         The increments are written first. Spark then knows if they are few enough to broadcast,
-        and in that case does not shuffle the table.
+        and in that case does not shuffle the table. If the first key is ``tanggal``, only the
+        increments' dates are read.
         """
         with Scratch(self.spark) as scratch:
             increments = scratch.materialize(increments)
-            both = self.read(before=batch, matching=increments).unionByName(increments)
-            self.upsert(both.groupBy(*self.keys).agg(*aggregates), batch)
+            stored = self.read(before=batch, matching=increments)
+            if self.keys[0] == "tanggal":
+                day = F.col("tanggal")
+                stored = stored.where(day.isin(list(dates_of(increments))) | day.isNull())
+            self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*aggregates), batch)
 
     def _log(self, name: str) -> AppendTable:
         schema = combine(self.schema, layout(withdrawn=FLAG))

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.functions.clock import service_date
 from fareflow.plans.reports import (
     stack_reports,
     summarize,
@@ -21,6 +22,7 @@ from fareflow.schemas import (
     BY_CARD_TYPE,
     BY_FARE,
     BY_ROUTE,
+    DATE,
     HALTE,
     LONG,
     TEXT,
@@ -85,11 +87,13 @@ class ShelterCrowding(TapStream):
 
     feeds = (HALTE,)
     columns = ("shelter_name_var", TIME, "gate_in_boo")
-    schema = layout(shelter_name=TEXT, window_start=TIMESTAMP, entries=LONG, exits=LONG)
+    schema = layout(
+        tanggal=DATE, shelter_name=TEXT, window_start=TIMESTAMP, entries=LONG, exits=LONG
+    )
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        keys = ["shelter_name", "window_start"]
+        keys = ["tanggal", "shelter_name", "window_start"]
         self.table = UpsertTable(spark, f"{root}/windows", self.schema, keys)
 
     def absorb(self, taps: DataFrame, batch: int) -> None:
@@ -99,12 +103,13 @@ class ShelterCrowding(TapStream):
             taps.groupBy(filled("shelter_name_var").alias("shelter_name"), F.window(TIME, *spans))
             .agg(F.count_if(is_entry).alias("entries"), F.count_if(~is_entry).alias("exits"))
             .withColumn("window_start", F.col("window.start"))
+            .withColumn("tanggal", service_date(F.col("window_start")))
             .drop("window")
         )
         self.table.accumulate(increments, batch, _sums("entries", "exits"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("tanggal")
 
 
 class CardBalances(TapStream):

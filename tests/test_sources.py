@@ -91,6 +91,19 @@ def test_upserts_withdrawals_and_totals_survive_compaction(spark, tmp_path):
     assert rows(table.read(before=2)) == [(None, 1), ("a", 2), ("c", 1)]
 
 
+def test_running_totals_read_only_their_own_dates_from_a_snapshot(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), DATED, ["tanggal"], compact_after=2)
+    for batch, day in enumerate([DAY, DAY, DAY + timedelta(1)]):
+        for path in tmp_path.glob("snapshots/*/*.parquet"):
+            # The first page is deliberately corrupted for the test; the footer stays readable.
+            path.write_bytes(b"PAR1" + b"\xff" * 20 + path.read_bytes()[24:])
+            path.with_name(f".{path.name}.crc").unlink()
+        table.accumulate(frame(spark, DATED, [(day, 1)]), batch, [F.sum("value").alias("value")])
+    assert rows(table.read().where(F.col("tanggal") > DAY)) == [(DAY + timedelta(1), 1)]
+    with pytest.raises(Exception, match="FAILED_READ"):
+        rows(table.read())
+
+
 def test_a_stopped_upsert_leaves_the_earlier_table_readable(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
     first = frame(spark, PAIRS, [("a", 1)])
