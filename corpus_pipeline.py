@@ -74,7 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder.
 
-    Only the last result outlives the call.
+    Of these, only the last outlives the call.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, encode) = STAGES
