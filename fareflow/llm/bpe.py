@@ -7,8 +7,6 @@ wait in one bucket per rank, and a two-level bitmap names the lowest bucket in u
 """
 
 import os
-import re
-import struct
 from base64 import b64decode
 from heapq import heappop, heappush
 from pathlib import Path
@@ -20,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.documents import chunk_bounds, text_udf, whole_text
+from fareflow.llm.documents import BATCH_BYTES, chunk_bounds, text_udf, whole_text
 from fareflow.llm.words import pieces
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -28,11 +26,10 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-token pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMO_ENTRIES = 1_000_000
-MEMO_CHARS = 48
+MEMO_BYTES = 48 * 2**20
 
-_LEADING_SPACE = re.compile(r" (?=\S)")
-_PACKED_ID = np.dtype("<u4")
+_IDS = pa.list_(pa.int32())
+_MEMO = pa.schema({"pre_token": pa.binary(), "ids": _IDS})
 
 
 class RankQueue:
@@ -126,8 +123,7 @@ def read_ranks(rank_file: str | None = None) -> dict[bytes, int]:
 class _Codec:
     """The task side of a vocabulary.
 
-    A space before a visible character always begins a pre-token, so a text is first cut into such
-    words, and only those not yet in a memo are split and merged. The memo travels empty in the
+    Each distinct pre-token is merged once and then found in a memo. The memo travels empty in the
     broadcast, of which a Python worker keeps its copy from task to task.
     """
 
@@ -138,36 +134,34 @@ class _Codec:
         self._split = regex.compile(SPLIT_PATTERN)
         self._shared = spark.sparkContext.broadcast((ranks, {}))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        ranks, memo = self._shared.value
-        queue, known, split = RankQueue(len(self._tokens)), memo.get, self._split.findall
-
-        def merged(pre_token: str) -> bytes:
-            data = pre_token.encode()
-            ids = [ranks[data]] if data in ranks else merge_pairs(data, ranks, queue)
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        def learned(word: str) -> bytes:
-            head, *tail = split(" " + word)
-            if tail:
-                ids = b"".join([known(head[1:]) or learned(head[1:]), *map(merged, tail)])
-            else:
-                ids = merged(head)
-            if len(memo) >= MEMO_ENTRIES:
-                # Common words are learned early, so the newest entries are the ones to give up.
-                for _ in range(MEMO_ENTRIES // 8):
-                    memo.popitem()
-            if len(word) <= MEMO_CHARS:
-                memo[word] = ids
-            return ids
-
-        def packed(piece: str) -> bytes:
-            opening, *words = _LEADING_SPACE.split(piece)
-            encoded = [known(word) or learned(word) for word in words]
-            return b"".join([*map(merged, split(opening)), *encoded])
-
-        return [b"".join(map(packed, pieces(text))) for text in texts]
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text."""
+        split = [
+            pa.concat_arrays([pa.array(self._split.findall(p), pa.binary()) for p in pieces(text)])
+            for text in texts
+        ]
+        pre_tokens = pa.concat_arrays(split)
+        lookup = self._lookup(pre_tokens.unique())
+        ids = lookup["ids"].combine_chunks().take(pc.index_in(pre_tokens, lookup["pre_token"]))
+        offsets = ids.offsets.take(_offsets(list(map(len, split))))
+        return pa.ListArray.from_arrays(offsets, ids.values)
+
+    def _lookup(self, distinct: pa.Array) -> pa.Table:
+        """The ids of these pre-tokens. Common ones come early, so a full memo drops the newest."""
+        ranks, kept = self._shared.value
+        memo, queue = kept.get("memo", _MEMO.empty_table()), RankQueue(len(self._tokens))
+        known = memo.filter(pc.is_in(memo["pre_token"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["pre_token"])))
+        ids = [
+            [ranks[data]] if data in ranks else merge_pairs(data, ranks, queue)
+            for data in new.to_numpy(zero_copy_only=False)
+        ]
+        learned = pa.table([new, ids], schema=_MEMO)
+        memo = pa.concat_tables([memo, learned])
+        while memo.nbytes > MEMO_BYTES:
+            memo = memo.take(np.arange(len(memo) * 3 // 4))
+        kept["memo"] = memo.combine_chunks() if memo["ids"].num_chunks > 64 else memo
+        return pa.concat_tables([known, learned])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is, or if it holds an unknown id."""
@@ -182,10 +176,9 @@ def _offsets(lengths) -> pa.Array:
     return pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
 
 
-def _unpacked(packed: list[bytes]) -> pa.ListArray:
-    offsets = _offsets([len(ids) // _PACKED_ID.itemsize for ids in packed])
-    ids = np.frombuffer(b"".join(packed), _PACKED_ID)
-    return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
+def _packed(ids: pa.ListArray) -> pa.Array:
+    rows = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+    return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
 def encode_texts(
@@ -202,20 +195,19 @@ def encode_texts(
     and of pairs with equal rank the leftmost merges first. Other columns are ignored.
     """
     codec = _Codec(docs.sparkSession, rank_file)
-    fields = {"n_tokens": pa.int64(), "token_ids": pa.binary() if packed else pa.list_(pa.int32())}
+    fields = {"n_tokens": pa.int64(), "token_ids": pa.binary() if packed else _IDS}
     if decode:
         fields |= {"decoded": pa.binary(), "lossless": pa.bool_()}
 
     def encode(texts: list[str]) -> pa.StructArray:
-        binary = codec.encode(texts)
-        ids = _unpacked(binary)
-        columns = [ids.value_lengths().cast(pa.int64()), pa.array(binary) if packed else ids]
+        ids = codec.encode(texts)
+        columns = [ids.value_lengths().cast(pa.int64()), _packed(ids) if packed else ids]
         if decode:
             decoded = codec.decode(ids)
             columns += [decoded, pc.equal(decoded, pa.array(texts, pa.binary()))]
         return pa.StructArray.from_arrays(columns, list(fields))
 
-    tokens = text_udf(encode, pa.struct(fields))(whole_text())
+    tokens = text_udf(encode, pa.struct(fields), 2 * BATCH_BYTES)(whole_text())
     return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 

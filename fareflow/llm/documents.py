@@ -6,10 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fareflow.session import set_default
+
+BATCH_BYTES = 2**21
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 256
 
@@ -80,23 +83,28 @@ def hash_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
     return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
 
 
-def chunk_bounds(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut rows of the given sizes into ranges of about ``CHUNK_BYTES``, never inside a row."""
-    filled = np.cumsum(sizes.astype(np.int64) + _BYTES_PER_ROW) // CHUNK_BYTES
+def chunk_bounds(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows of the given sizes into ranges of about ``chunk_bytes``, never inside a row."""
+    filled = np.cumsum(sizes.astype(np.int64) + _BYTES_PER_ROW) // chunk_bytes
     return pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(sizes)])
 
 
-def text_udf(function: Callable[..., Sequence], result: pa.DataType) -> Callable[..., Column]:
+def text_udf(
+    function: Callable[..., Sequence], result: pa.DataType, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """Make a column function of ``function``, which maps lists of texts to one result per row.
 
     It gets one list per argument column, with missing texts as empty ones. The lists hold only a
-    chunk of an Arrow batch, so working memory follows the longest text and not the batch.
+    chunk of an Arrow batch, so working memory follows the longest text and not the batch. Unless
+    the session says otherwise, batches are made small too: each is held several times over,
+    outside the heap.
     """
+    set_default(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
         results = []
-        for start, end in chunk_bounds(sizes):
+        for start, end in chunk_bounds(sizes, chunk_bytes):
             texts = ([text or "" for text in column[start:end].to_pylist()] for column in columns)
             results.append(pa.array(function(*texts), result))
         return pa.concat_arrays(results)

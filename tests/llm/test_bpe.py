@@ -51,7 +51,8 @@ def test_merges_follow_rank_then_position_even_if_a_merge_opens_a_lower_rank():
         assert merge_pairs(data, ranks, queue) == plain_merges(data, ranks)
 
 
-def test_ids_equal_the_library_and_decode_to_the_text(spark, library_ids):
+def test_ids_equal_the_library_and_decode_to_the_text(spark, library_ids, monkeypatch):
+    monkeypatch.setattr("fareflow.llm.bpe.MEMO_BYTES", 50_000)
     draw = random.Random(8)
     texts = ["".join(draw.choices(PARTS + SPACES, k=30)) for _ in range(2000)]
     texts += [None, "", "".join(draw.choices(PARTS + SPACES, k=150_000))]
