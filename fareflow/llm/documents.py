@@ -94,19 +94,23 @@ def text_udf(
 ) -> Callable[..., Column]:
     """Make a column function of ``function``, which maps lists of texts to one result per row.
 
-    It gets one list per argument column, with missing texts as empty ones. The lists hold only a
-    chunk of an Arrow batch, so working memory follows the longest text and not the batch. Unless
-    the session says otherwise, batches are made small too: each is held several times over,
-    outside the heap.
+    It gets one list per argument column, with missing texts as empty ones and U+FFFD for invalid
+    bytes. The lists hold only a chunk of an Arrow batch, so working memory follows the longest
+    text and not the batch. Unless the session says otherwise, batches are made small too: each is
+    held several times over, outside the heap.
     """
     set_default(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
+    def texts(values: pa.Array) -> list[str]:
+        raw = values.cast(pa.large_binary()).to_pylist()
+        return [(data or b"").decode(errors="replace") for data in raw]
+
     def apply(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
-        results = []
-        for start, end in chunk_bounds(sizes, chunk_bytes):
-            texts = ([text or "" for text in column[start:end].to_pylist()] for column in columns)
-            results.append(pa.array(function(*texts), result))
+        results = [
+            pa.array(function(*(texts(column[start:end]) for column in columns)), result)
+            for start, end in chunk_bounds(sizes, chunk_bytes)
+        ]
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, from_arrow_type(result))

@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareflow.llm.documents import CHUNK_BYTES, chunk_bounds, hash_sample
+from fareflow.llm.documents import CHUNK_BYTES, chunk_bounds, hash_sample, text_udf
 from fareflow.llm.words import PIECE_CHARS, HashIndex, Words, pieces
 from tests.compare import rows
 from tests.llm.corpora import prose
@@ -52,3 +53,8 @@ def test_chunks_cover_all_rows_and_part_the_large_ones():
 def test_a_sample_does_not_depend_on_partitioning(spark):
     samples = [rows(hash_sample(spark.range(0, 5000, 1, parts), "id", 40)) for parts in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 40
+
+
+def test_missing_texts_and_invalid_bytes_reach_python_as_text(spark):
+    table = spark.sql("SELECT explode(array(NULL, string(x'61ff'))) AS text")
+    assert rows(table.select(text_udf(list, pa.string())("text"))) == [("",), ("a" + chr(0xFFFD),)]
