@@ -1,12 +1,13 @@
 """Ingest: from five CSV inputs to typed staging tables."""
 
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.jobs.runs import Figures
-from fareflow.operators.combine import union_labelled
+from fareflow.operators.combine import count_each, union_labelled
 from fareflow.plans.deliveries import Delivery, sort_out, triage, type_fields
 from fareflow.plans.lookups import parse_assignments
 from fareflow.schemas import ASSIGNMENTS, FEEDS, LOOKUPS, TABLES, Feed, as_text
@@ -14,7 +15,7 @@ from fareflow.scratch import Scratch
 from fareflow.session import side_by_side
 from fareflow.sources.csv import read_records
 from fareflow.sources.files import exists
-from fareflow.sources.quarantine import set_aside
+from fareflow.sources.quarantine import reject
 from fareflow.sources.spelling import Spelling
 from fareflow.sources.tables import TableStore, no_rows
 
@@ -76,7 +77,7 @@ def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None =
         folder = staging.draft_folder(scratch)
         drafts = {name: f"{folder}/{name}/readable=true" for name in INPUTS}
 
-        def draft(name: str) -> dict[str, int]:
+        def draft(name: str) -> dict[tuple[str, str], DataFrame]:
             triaged = inputs.triaged(name).withColumn("readable", F.isnull("rejected"))
             writer = triaged.write.partitionBy("readable").mode("overwrite")
             writer.option("partitionOverwriteMode", "static").parquet(f"{folder}/{name}")
@@ -84,12 +85,12 @@ def ingest(inputs: InputFiles, staging: TableStore, quarantine_dir: str | None =
                 no_rows(spark, TABLES[name]).write.parquet(drafts[name])
             written = spark.read.schema(triaged.schema).parquet(f"{folder}/{name}")
             unreadable = sort_out(written.where(~F.col("readable")).drop("readable")).unreadable
-            rejected = set_aside(unreadable, name, quarantine_dir, unreadable.columns[:2])
-            return {"input": written.count(), "set_aside": rejected}
+            rejected = reject(unreadable, name, quarantine_dir, unreadable.columns[:2])
+            return {(name, "input"): written, (name, "set_aside"): rejected}
 
-        figures = side_by_side(spark, draft, INPUTS)
+        counts = count_each(ChainMap(*side_by_side(spark, draft, INPUTS).values()))
         staging.switch_to(drafts)
-        return figures
+    return {name: {kind: counts[name, kind] for kind in ("input", "set_aside")} for name in INPUTS}
 
 
 def open_inputs(staging: TableStore) -> dict[str, DataFrame]:

@@ -1,13 +1,14 @@
 """Publish: each report to a CSV output and to an audited table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.functions.limits import fits_limits
 from fareflow.jobs.runs import Figures, Run, Stage, trial_run
+from fareflow.operators.combine import count_each
 from fareflow.plans.lookups import read_assignments, uses_assignments
 from fareflow.plans.reports import (
     build_reports,
@@ -23,7 +24,7 @@ from fareflow.scratch import Scratch, materialize
 from fareflow.session import side_by_side
 from fareflow.sources.csv import read_report_csv, write_report_csv
 from fareflow.sources.published import ReportFolder, ReportStore, with_audit_columns
-from fareflow.sources.quarantine import set_aside
+from fareflow.sources.quarantine import reject
 from fareflow.sources.tables import TableFolder, TableStore, conform
 
 # Trial runs take place on two fixed mornings, so that their results can be compared.
@@ -36,15 +37,9 @@ def split_by_limits(report: Report, rows: DataFrame) -> tuple[DataFrame, DataFra
     return conform(rows.where(fits), report.narrow_schema), rows.where(~fits)
 
 
-def export_reports(spark: SparkSession, results: TableStore, csv_dir: str) -> Figures:
+def export_reports(spark: SparkSession, read: Callable[[str], DataFrame], csv_dir: str) -> None:
     """Replace each report's CSV output. Files have no width limits, so they get every row."""
-
-    def export(report: Report) -> dict:
-        rows = results.read(report.name)
-        write_report_csv(report, rows, csv_dir)
-        return {"exported": rows.count()}
-
-    return {report.name: found for report, found in side_by_side(spark, export, REPORTS).items()}
+    side_by_side(spark, lambda each: write_report_csv(each, read(each.name), csv_dir), REPORTS)
 
 
 def publish_stages(
@@ -56,23 +51,35 @@ def publish_stages(
     replace: bool = False,
 ) -> dict[str, Stage]:
     """The stages of ``publish``. Each table is a stage of its own, as they cannot commit as one."""
+    read = cache(results.read)
+
+    @cache
+    def split(report: Report) -> dict[str, DataFrame]:
+        return dict(zip(("stored", "set_aside"), split_by_limits(report, read(report.name))))
 
-    def check(report: Report) -> int:
-        _, too_wide = split_by_limits(report, results.read(report.name))
-        return set_aside(too_wide, report.table, quarantine_dir, shown=report.keys)
+    @cache
+    def counts() -> dict[tuple[Report, str], int]:
+        return count_each({(r, kind): rows for r in REPORTS for kind, rows in split(r).items()})
+
+    def check(report: Report) -> None:
+        reject(split(report)["set_aside"], report.table, quarantine_dir, shown=report.keys)
 
     def check_all() -> Figures:
-        rejected = side_by_side(run.spark, check, REPORTS)
-        return {report.name: {"set_aside": count} for report, count in rejected.items()}
+        side_by_side(run.spark, check, REPORTS)
+        return {report.name: {"set_aside": counts()[report, "set_aside"]} for report in REPORTS}
+
+    def export() -> Figures:
+        export_reports(run.spark, read, csv_dir)
+        rows = {r.name: counts()[r, "stored"] + counts()[r, "set_aside"] for r in REPORTS}
+        return {name: {"exported": count} for name, count in rows.items()}
 
     def store(report: Report) -> Figures:
-        accepted, _ = split_by_limits(report, results.read(report.name))
-        tables.add_report(report, accepted, run.time, replace)
-        return {report.name: {"stored": accepted.count()}}
+        tables.add_report(report, split(report)["stored"], run.time, replace)
+        return {report.name: {"stored": counts()[report, "stored"]}}
 
     return {
         "check_limits": check_all,
-        "export": partial(export_reports, run.spark, results, csv_dir),
+        "export": export,
         **{f"store_{report.name}": partial(store, report) for report in REPORTS},
     }
 
@@ -127,7 +134,7 @@ def job_publish(
 def sink_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports as read back from their CSV outputs, with each row's place there."""
     csv_dir = Scratch(spark).path("csv")
-    export_reports(spark, _trial_reports(spark, data_dir), csv_dir)
+    export_reports(spark, _trial_reports(spark, data_dir).read, csv_dir)
     return stack_reports(
         side_by_side(spark, lambda report: read_report_csv(spark, report, csv_dir), REPORTS)
     )

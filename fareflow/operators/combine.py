@@ -1,6 +1,6 @@
 """Joins on keys that may be null or hot, and labelled unions."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,13 @@ def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def count_each(parts: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
+    """The number of rows of each part, from one query."""
+    tagged = union_all(rows.selectExpr(f"{n} AS part") for n, rows in enumerate(parts.values()))
+    counts = dict(tagged.groupBy("part").count().collect())
+    return {name: counts.get(n, 0) for n, name in enumerate(parts)}
+
+
 def group_summary(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Each group's ``keys``, ``count`` and ``measures``, to be joined to rows with a hot key.
 

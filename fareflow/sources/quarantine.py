@@ -9,8 +9,10 @@ class RejectedRows(ValueError):
     """The input holds rows that break a rule. Running the job again will not help."""
 
 
-def set_aside(rejected: DataFrame, name: str, quarantine_dir: str | None, shown: list[str]) -> int:
-    """Write ``rejected`` to ``<quarantine_dir>/<name>.parquet`` and return their number.
+def reject(
+    rejected: DataFrame, name: str, quarantine_dir: str | None, shown: list[str]
+) -> DataFrame:
+    """Write ``rejected`` to ``<quarantine_dir>/<name>.parquet`` and return them as stored.
 
     Without a quarantine, any such row is an error whose message gives the ``shown`` columns of a
     few of them. Whole rows stay out of logs, because they hold card numbers.
@@ -19,7 +21,12 @@ def set_aside(rejected: DataFrame, name: str, quarantine_dir: str | None, shown:
         examples = [row.asDict() for row in rejected.select(*shown).take(EXAMPLES_SHOWN)]
         if examples:
             raise RejectedRows(f"{name} has rows that cannot be accepted, such as {examples}")
-        return 0
+        return rejected.limit(0)
     path = f"{quarantine_dir}/{name}.parquet"
     rejected.write.mode("overwrite").parquet(path)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(path).count()
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+
+
+def set_aside(rejected: DataFrame, name: str, quarantine_dir: str | None, shown: list[str]) -> int:
+    """``reject`` the rows, and return their number."""
+    return reject(rejected, name, quarantine_dir, shown).count()
