@@ -18,7 +18,8 @@ TABLES_PER_WALK = 4
 SAMPLES_PER_TABLE = 5
 RECALL_TRIALS = 1_000
 
-_FILTER_CELLS = 2**20
+_WINDOWS_AT_ONCE = 2**15
+_FILTER_CELLS = 2**18
 
 
 class Match(NamedTuple):
@@ -31,6 +32,14 @@ class Match(NamedTuple):
     end: int
 
 
+class _Windows(NamedTuple):
+    """For each window: the sequence that it lies in, and its first and last word in the stream."""
+
+    owners: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
 class _Stream:
     """Sequences laid end to end, with the index at which each begins and ends."""
 
@@ -40,19 +49,13 @@ class _Stream:
         self.ends = np.cumsum(self.lengths)
         self.begins = self.ends - self.lengths
 
-    def windows(self, size: int, stride: int, least: int) -> "_Windows":
+    def windows(self, size: int, stride: int, least: int) -> _Windows:
         """Windows of ``size`` words at every ``stride``-th word that has ``least`` words left."""
         owners, steps = expand(np.maximum((self.lengths - least) // stride + 1, 0))
         first = self.begins[owners] + steps * stride
         return _Windows(owners, first, np.minimum(first + size, self.ends[owners]) - 1)
 
 
-class _Windows(NamedTuple):
-    owners: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-
-
 class Walk:
     """One random embedding of windows of ``size`` words, and the positions that tables sample.
 
@@ -69,11 +72,13 @@ class Walk:
             for stretch in stretches:
                 self._tables_at[random.choice(stretch)].append(table)
 
-    def keys(self, words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def keys(self, stream: _Stream, windows: _Windows) -> np.ndarray:
         """A key per table (row) and window (column). A window is padded with its last word."""
-        keys = np.empty((TABLES_PER_WALK, len(first)), np.uint64)
+        origin = windows.first[0]
+        words = stream.words[origin : windows.last[-1] + 1]
+        at, last = windows.first - origin, windows.last - origin
+        keys = np.empty((TABLES_PER_WALK, len(at)), np.uint64)
         keys[:] = np.arange(TABLES_PER_WALK)[:, None]
-        at = first.copy()
         for step, tables in enumerate(self._tables_at):
             if tables:
                 written = words.take(np.minimum(at, last))
@@ -86,6 +91,20 @@ class Walk:
         return keys
 
 
+class _Tables:
+    """The hash tables of one walk. A key lists an item once, even one that repeats itself."""
+
+    def __init__(self, walk: Walk, items: _Stream, windows: _Windows):
+        keys, owners = walk.keys(items, windows).ravel(), np.tile(windows.owners, TABLES_PER_WALK)
+        _, once = np.unique(keys + mix(owners.view(np.uint64)), return_index=True)
+        self._walk, self._index, self._owners = walk, HashIndex(keys[once]), owners[once]
+
+    def collisions(self, texts: _Stream, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The windows and items that share a key, pair by pair."""
+        hits, entries = self._index.matches(self._walk.keys(texts, windows).ravel())
+        return hits % len(windows.first), self._owners[entries]
+
+
 class _SizeClass:
     """The hash tables of items of similar length, which share one window size.
 
@@ -99,61 +118,48 @@ class _SizeClass:
         shortest = int(self.items.lengths.min())
         self.stride = shortest // 4 + 1
         self.size = shortest - self.stride + 1
-        self._windows = self.items.windows(self.size, 1, self.size)
         self._salts = mix(np.arange(1, len(items) + 1, dtype=np.uint64))
         pairs = [ngrams(words, 2) + salt for words, salt in zip(items, self._salts)]
         self._word_pairs = HashIndex(np.concatenate(pairs))
-        self.tables: list[tuple[Walk, HashIndex]] = []
+        self.tables: list[_Tables] = []
         self._add_walks(items, target_recall, np.random.default_rng(shortest))
 
     def _add_walks(self, items: list[np.ndarray], target: float, random: np.random.Generator):
         """Add walks until they find the target share of trial copies with all edits spent."""
         originals = random.integers(len(items), size=RECALL_TRIALS)
         trials = _Stream([_edited(items[i], self.edits[i], self.stride, random) for i in originals])
-        windows = self._text_windows(trials)
+        windows, indexed = self._text_windows(trials), self.items.windows(self.size, 1, self.size)
         found = np.zeros(RECALL_TRIALS, bool)
         while found.mean() < target:
-            walk = Walk(self.size, random)
-            keys = walk.keys(self.items.words, self._windows.first, self._windows.last)
-            self.tables.append((walk, HashIndex(keys.ravel())))
-            trial, item, _ = self._collisions(*self.tables[-1], trials, windows)
+            self.tables.append(_Tables(Walk(self.size, random), self.items, indexed))
+            window, item = self.tables[-1].collisions(trials, windows)
+            trial = windows.owners[window]
             found[trial[originals[trial] == item]] = True
 
     def _text_windows(self, texts: _Stream) -> _Windows:
         return texts.windows(self.size, self.stride, (self.size + 1) // 2)
 
-    def _collisions(self, walk: Walk, index: HashIndex, texts: _Stream, windows: _Windows):
-        """Rows of text, item, and the word at which the item would begin if it were there."""
-        hits, entries = index.matches(walk.keys(texts.words, windows.first, windows.last).ravel())
-        hits, entries = hits % len(windows.first), entries % len(self._windows.first)
-        item = self._windows.owners[entries]
-        offset = self._windows.first[entries] - self.items.begins[item]
-        return np.stack([windows.owners[hits], item, windows.first[hits] - offset])
-
     def candidates(self, texts: _Stream) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and a range of words to verify, sorted so; ranges may overlap."""
-        windows = self._text_windows(texts)
-        if not len(windows.first):
-            return iter(())
-        found = np.hstack([self._collisions(*table, texts, windows) for table in self.tables])
-        found = found[:, np.lexsort(found[::-1])]
-        text, item, begin = found[:, np.diff(found, prepend=-1).any(axis=0)]
-        slack = self.edits[item] + self.stride
-        start = np.maximum(begin - slack, texts.begins[text])
-        end = np.minimum(begin + self.items.lengths[item] + slack, texts.ends[text])
-        possible = self._share_enough_pairs(texts.words, item, start, end)
-        return zip(*(values[possible].tolist() for values in (text, item, start, end)))
+        """Text, item and a range of words to verify. Ranges that overlap mostly come in turn."""
+        all_windows, lengths = self._text_windows(texts), self.items.lengths
+        for at in range(0, len(all_windows.first), _WINDOWS_AT_ONCE):
+            windows = _Windows(*(values[at : at + _WINDOWS_AT_ONCE] for values in all_windows))
+            window, item = np.hstack([tables.collisions(texts, windows) for tables in self.tables])
+            pairs = np.unique(item * _WINDOWS_AT_ONCE + window)
+            for some in np.array_split(pairs, len(pairs) * lengths.max() // _FILTER_CELLS + 1):
+                item, window = np.divmod(some, _WINDOWS_AT_ONCE)
+                text, first = windows.owners[window], windows.first[window]
+                reach = lengths[item] + self.edits[item] + self.stride
+                start = np.maximum(first + self.size - reach, texts.begins[text])
+                end = np.minimum(first + reach, texts.ends[text])
+                possible = self._share_enough_pairs(texts.words, item, start, end)
+                yield from zip(*(values[possible].tolist() for values in (text, item, start, end)))
 
     def _share_enough_pairs(self, words, item, start, end) -> np.ndarray:
         """False only for ranges that cannot match: an edit breaks at most two word pairs."""
-        pairs = ngrams(np.append(words, GOLDEN), 2)
-        across = np.arange((end - start).max(initial=1))
-        shared = np.zeros(len(item), np.int64)
-        rows = max(_FILTER_CELLS // len(across), 1)
-        for at in range(0, len(item), rows):
-            some = slice(at, at + rows)
-            nearby = pairs.take(start[some, None] + across, mode="clip")
-            shared[some] = self._word_pairs.may_hold(nearby + self._salts[item[some], None]).sum(1)
+        places = np.arange((end - start).max(initial=1))[:, None] + start
+        nearby = ngrams(words.take(places, mode="clip"), 2)
+        shared = self._word_pairs.may_hold(nearby + self._salts[item]).sum(axis=0)
         return shared >= self.items.lengths[item] - 1 - 2 * self.edits[item]
 
 
@@ -217,7 +223,7 @@ class PassageIndex:
 
 
 def _merged(ranges: Iterator[tuple[int, int, int, int]]) -> list[list[int]]:
-    """Join the overlapping ranges of each text and item, so that no word is verified twice."""
+    """Join successive ranges of a text and item that overlap, to verify their words only once."""
     merged = []
     for text, item, start, end in ranges:
         if merged and merged[-1][:2] == [text, item] and start <= merged[-1][3]:

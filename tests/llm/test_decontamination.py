@@ -1,6 +1,7 @@
 """Decontamination, against planted items and the plain edit-distance table."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -72,6 +73,16 @@ def test_copies_with_all_edits_spent_reach_the_recall_and_worse_ones_never_match
     assert index.search(hashed(too_far)) == []
 
 
+def test_repetitive_items_and_texts_take_little_memory():
+    index = PassageIndex(hashed([["0"] * 30, ["0"] * 29 + ["1"]]), 0.15, 0.95)
+    text = hashed([["0"] * 500_000 + ["1"]])
+    tracemalloc.start()
+    found, (_, peak) = index.search(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, 0, 0, 0, 30), (0, 1, 0, 499_971, 500_001)]
+    assert peak < 100 * 2**20
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 300])
 def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     first, second, filler = prose("first", 20), prose("second", 30), prose("long", 300_000) + " 🚌 "
