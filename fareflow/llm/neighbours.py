@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareflow.llm.documents import hash_sample
 from fareflow.llm.multi_index import Quantiser
 from fareflow.llm.words import expand
 from fareflow.operators.combine import group_summary
+from fareflow.schemas import combine
 from fareflow.scratch import materialize
 from fareflow.sources.tables import no_rows
 
@@ -29,7 +30,7 @@ ENTRIES_PER_CELL = 16
 MAX_CENTROIDS = 1024
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_VISITS = pa.list_(pa.struct({"shard": pa.int64(), "cells": pa.list_(pa.int32())}))
+_VISITS_AT_ONCE = 1024
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.int32(), "score": pa.float64()}
 )
@@ -61,8 +62,8 @@ class _Layout:
     def occupied_cells(self, query: np.ndarray) -> Iterator[int]:
         return filter(self.sizes.item, self.quantiser.traverse(query))
 
-    def visits(self, query: np.ndarray, probes: int, least: int) -> list[tuple[int, np.ndarray]]:
-        """By shard, the nearest ``probes`` occupied cells, and more until they hold ``least``."""
+    def visits(self, query: np.ndarray, probes: int, least: int) -> pa.Table:
+        """Per ``shard``: its ``cells`` among the nearest ``probes``, or more to hold ``least``."""
         nearest = self.occupied_cells(query)
         cells = list(islice(nearest, probes))
         while self.sizes[cells].sum() < least and (cell := next(nearest, None)) is not None:
@@ -72,7 +73,8 @@ class _Layout:
         last = (self.starts[cells] + self.sizes[cells] - 1) // self.shard_size
         owners, offsets = expand(last - first + 1)
         shards, cuts = np.unique(first[owners] + offsets, return_index=True)
-        return list(zip(shards.tolist(), np.split(cells[owners], cuts[1:])))
+        by_shard = pa.ListArray.from_arrays(np.append(cuts, len(owners)), cells[owners])
+        return pa.table({"shard": shards, "cells": by_shard})
 
 
 def _rerank(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -144,16 +146,22 @@ class VectorIndex:
         """``query_id``, ``rank``, ``vec_id``, ``score`` and ``cell`` from ``probes`` cells each."""
         layout = self.layout
 
-        def visits(batch: pa.Array) -> pa.Array:
-            return pa.array([layout.visits(row, probes, k + 1) for row in _matrix(batch)], _VISITS)
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, query in enumerate(_matrix(batch["embedding"])):
+                    for visits in layout.visits(query, probes, k + 1).to_batches(_VISITS_AT_ONCE):
+                        columns = batch.take(np.full(len(visits), row)).columns + visits.columns
+                        yield pa.record_batch(columns, batch.column_names + visits.column_names)
 
         def shards(cell: pa.Array, draw: pa.Array) -> pa.Array:
             cell, draw = cell.to_numpy(), draw.to_numpy()
             return pa.array((layout.starts[cell] + draw % layout.sizes[cell]) // layout.shard_size)
 
-        route = F.inline_outer(F.arrow_udf(visits, from_arrow_type(_VISITS))("embedding"))
-        asking = self._askable(queries).withColumnRenamed("vec_id", "query_id")
-        routed = materialize(asking.select("*", route))
+        # A query is few bytes and much work, so its partitions must not be merged by size.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        asking = self._askable(queries).toDF("query_id", "embedding").repartition(tasks)
+        routes = combine(asking.schema, StructType.fromDDL("shard long, cells array<int>"))
+        routed = materialize(asking.mapInArrow(route, routes))
         demand = group_summary(routed, ["shard"])
         lanes = demand.select("shard", F.ceil(F.col("count") / lane_size).alias("lanes"))
         lanes = materialize(lanes)
