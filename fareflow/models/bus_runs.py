@@ -22,7 +22,7 @@ from fareflow.functions.geo import grid_cell, haversine_km, is_position
 from fareflow.models.stop_order import offsets_along_line
 from fareflow.operators.combine import union_all
 from fareflow.plans.lookups import VEHICLE_DAY, read_assignments, sole_routes, uses_assignments
-from fareflow.plans.revenue import TOP_SPEED_KMH
+from fareflow.plans.revenue import TOP_SPEED_KMH, is_too_fast
 from fareflow.plans.taps import TIME, read_taps
 from fareflow.schemas import BUS, ROUTES
 from fareflow.scratch import Scratch, materialize
@@ -113,15 +113,34 @@ def find_visits(placed_taps: DataFrame) -> DataFrame:
     )
 
 
-def driving_times(visits: DataFrame) -> DataFrame:
-    """The usual seconds (``length``) between stops that ``trips`` visit in turn, either way."""
-    shift = Window.partitionBy(*_SHIFT).orderBy("visit_no")
-    last = F.col("last")
+def _with_last_move(visits: DataFrame) -> DataFrame:
+    """Add the bus's ``last`` visit, and the ``km`` and ``seconds`` from there."""
+    shift, last = Window.partitionBy(*_SHIFT).orderBy("visit_no"), F.col("last")
     seconds = whole_seconds(last["arrived_at"], F.col("arrived_at"))
     km = haversine_km(last["latitude"], last["longitude"], F.col("latitude"), F.col("longitude"))
+    followed = visits.withColumn("last", F.lag(F.struct(*visits.columns)).over(shift))
+    return followed.withColumns({"km": km, "seconds": seconds})
+
+
+def mark_strays(visits: DataFrame) -> DataFrame:
+    """Add ``outcome``: "visit", or "stray" for a lone tap too far from a neighbouring visit.
+
+    A wrong position may happen to lie at another stop, and would cut the bus's run in two.
+    """
+    shift = Window.partitionBy(*_SHIFT).orderBy("visit_no")
+    out_of_reach = F.col("too_fast") | F.lead("too_fast").over(shift)
+    is_stray = out_of_reach & (F.col("boardings") + F.col("alightings") == 1)
+    outcome = F.when(is_stray, "stray").otherwise("visit").alias("outcome")
+    moves = _with_last_move(visits).withColumn("too_fast", is_too_fast())
+    return moves.select(*visits.columns, outcome)
+
+
+def driving_times(visits: DataFrame) -> DataFrame:
+    """The usual seconds (``length``) between stops that ``trips`` visit in turn, either way."""
+    last, seconds = F.col("last"), F.col("seconds")
     return (
-        visits.withColumn("last", F.lag(F.struct(*visits.columns)).over(shift))
-        .where(F.try_divide(km * 3600, seconds).between(CRAWL_KMH, TOP_SPEED_KMH))
+        _with_last_move(visits)
+        .where(F.try_divide(F.col("km") * 3600, seconds).between(CRAWL_KMH, TOP_SPEED_KMH))
         .groupBy(
             "route_code",
             F.least(last["stop"], "stop").alias("src"),
@@ -191,9 +210,10 @@ def find_departures(runs: DataFrame) -> DataFrame:
 def reconstruct_runs(bus_taps: DataFrame, assignments: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per visit of a bus to a stop, with the stop's place in the route and the bus's run.
 
-    Such rows have the ``outcome`` "visit". Every other tap is counted in a row of its vehicle-day
-    that says why it has no place: "no_time", "no_position", "no_route" (the day has not exactly
-    one) or "off_route" (no stop is in reach). So boardings and alightings add up to all taps.
+    Such rows have the ``outcome`` "visit", or "stray" if they belong to no run. Every other tap is
+    counted in a row of its vehicle-day that says why it has no place: "no_time", "no_position",
+    "no_route" (the day has not exactly one) or "off_route" (no stop is in reach). So boardings and
+    alightings add up to all taps.
     """
     position = F.col("latitude"), F.col("longitude")
     is_located = is_position(*position).eqNullSafe(True)
@@ -209,16 +229,17 @@ def reconstruct_runs(bus_taps: DataFrame, assignments: DataFrame, routes: DataFr
         routed = scratch.materialize(routed.select(*_SHIFT, TIME, "gate_in_boo", *position, *cell))
         stops = scratch.materialize(find_stops(routed.dropna(subset=_CELL), scratch))
         placed = routed.drop("latitude", "longitude").join(stops, _CELL, "left")
-        visits = scratch.materialize(find_visits(placed.dropna(subset="stop")))
+        halts = scratch.materialize(mark_strays(find_visits(placed.dropna(subset="stop"))))
+        visits, strays = (halts.where(F.col("outcome") == kind) for kind in ("visit", "stray"))
         order = scratch.materialize(order_stops(driving_times(visits)))
         runs = materialize(split_runs(visits.join(order, ["route_code", "stop"], "left")))
         unplaced = placed.where(F.isnull("stop")).groupBy(*_SHIFT, outcome.alias("outcome"))
-        unplaced = materialize(unplaced.agg(*_tap_counts()))
+        unplaced = materialize(union_all([unplaced.agg(*_tap_counts()), strays]))
     shift = ["route_code", "route_name", *VEHICLE_DAY, "outcome"]
     run = ["run_no", "direction", "departed_at", "headway_seconds"]
     stop = ["stop_no", "latitude", "longitude"]
     visit = ["arrived_at", "left_at", "boardings", "alightings"]
-    timed = runs.join(find_departures(runs), _RUN, "left").withColumn("outcome", F.lit("visit"))
+    timed = runs.join(find_departures(runs), _RUN, "left")
     names = routes.groupBy("route_code").agg(F.min("route_name").alias("route_name"))
     named = union_all([timed, unplaced]).join(names, "route_code", "left")
     return named.select(*shift, *run, *stop, *visit)
