@@ -25,7 +25,6 @@ ACCEPT_FROM = 0.5
 
 _SEEN_BEFORE = np.uint64(1)
 _MARKERS_PER_REPEAT = 8
-_BAG = pa.struct({"buckets": pa.list_(pa.int32()), "shares": pa.list_(pa.float32())})
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -158,17 +157,10 @@ def train_quality_model(
         sample = hash_sample(labelled, "key", max_examples)
         sample = sample.withColumn("fits", earlier_bytes < max_bytes).where("fits")
         chosen = texts.join(F.broadcast(sample), "key").dropDuplicates(["key"])
-        bagged = chosen.select("draw", F.col("label").cast("int"), _bag().alias("bag"))
-        examples = bagged.select("draw", "label", "bag.*").toArrow()
-    order = np.argsort(examples["draw"].to_numpy()).tolist()
-    bags = [tuple(examples[part][i].values.to_numpy() for part in _BAG.names) for i in order]
-    return descend(bags, examples["label"].to_numpy()[order], dimensions, epochs, learning_rate)
-
-
-def _bag() -> Column:
-    splitter = Words()
-    bags = text_udf(lambda texts: list(map(subword_bag, texts, splitter.hashes(texts))), _BAG)
-    return bags("text")
+        examples = chosen.select("draw", F.col("label").cast("int"), "text").toArrow()
+    examples, splitter = examples.sort_by("draw").to_pydict(), Words()
+    bags = [subword_bag(text, *splitter.hashes([text])) for text in examples["text"]]
+    return descend(bags, examples["label"], dimensions, epochs, learning_rate)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
