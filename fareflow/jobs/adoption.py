@@ -30,7 +30,7 @@ class ForeignTable:
         if not self.order:
             raise ValueError(f"{self.name} needs at least one order column")
         stored = source.load(self.name)
-        require_columns(stored, [*feed.fields.names, *self.order], self.name)
+        require_columns(stored.columns, [*feed.fields.names, *self.order], self.name)
         parts = [part for name in self.order for part in (stored[name].isNull(), stored[name])]
         key = F.struct(*[part.alias(f"part{n}") for n, part in enumerate(parts)])
         fields = [stored[f.name].cast(f.dataType).alias(f.name) for f in feed.fields]

@@ -20,7 +20,7 @@ _BUSY = "is_busy_card"
 
 def _marked(taps: DataFrame, counted_in: DataFrame) -> DataFrame:
     busy = hot_values(counted_in, CARD)
-    return taps.withColumn(_BUSY, F.col(CARD).isin(busy) if busy else F.lit(False))
+    return taps.select("*", F.col(CARD).isin(busy).alias(_BUSY, metadata={"cards": len(busy)}))
 
 
 def read_card_taps(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
@@ -35,7 +35,9 @@ def card_history(taps: DataFrame, *within: str, **wanted) -> DataFrame:
     Taps that do not come from ``read_card_taps`` are first sampled for busy cards.
     """
     marked = rider_taps(taps if _BUSY in taps.columns else _marked(taps, taps))
+    keys = [CARD, *within]
+    if marked.schema[_BUSY].metadata.get("cards") == 0:
+        return with_neighbours(marked, keys, TAP_ORDER, slices=[], **wanted)
     lines = F.shiftright("line_no", LINE_BLOCK_BITS).alias("lines")
     slices = [F.struct(TIME, "feed", lines), time_slot(F.col(TIME), SLICE)]
-    keys = [CARD, *within]
     return with_neighbours(marked, keys, TAP_ORDER, slices=slices, hot=F.col(_BUSY), **wanted)

@@ -1,6 +1,7 @@
 """Listings and small JSON notes on any file system that Spark can reach."""
 
 import json
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -32,6 +33,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
+    """The top-level columns of one Parquet file. Having Spark infer them would cost a job."""
+    file_system, location = locate(spark, unquote(file_uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(file_system.getConf(), location).getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new JSON file under a hidden name first, so that it appears whole or not at all."""
     file_system, location = locate(spark, path)

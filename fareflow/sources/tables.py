@@ -48,9 +48,10 @@ class TableFolder:
         return self.spark.read.parquet(self._path(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self._path(name)
-        require_columns(self.spark.read.parquet(path), TABLES[name].names, path)
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+        rows = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        for file in rows.inputFiles()[:1]:
+            require_columns(files.parquet_columns(self.spark, file), TABLES[name].names, name)
+        return rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
         conform(rows, TABLES[name]).write.mode("overwrite").parquet(self._path(name))
@@ -72,9 +73,9 @@ class TableFolder:
         return f"{self.root}/{places.get(name, f'{name}.parquet')}"
 
 
-def require_columns(stored: DataFrame, columns: Iterable[str], table: str) -> None:
+def require_columns(stored: Iterable[str], columns: Iterable[str], table: str) -> None:
     """Raise if a table lacks a column, which a declared schema would read as all null."""
-    present = {name.lower() for name in stored.columns}
+    present = {name.lower() for name in stored}
     if missing := [name for name in columns if name.lower() not in present]:
         raise ValueError(f"The table {table} lacks {', '.join(missing)}")
 
