@@ -8,6 +8,7 @@ wait in one bucket per rank, and a two-level bitmap names the lowest bucket in u
 
 import os
 from base64 import b64decode
+from collections.abc import Iterator
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -26,6 +27,16 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pre-token pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers added after Unicode 16. tiktoken splits them as it does punctuation.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 MEMO_BYTES = 48 * 2**20
 
 _IDS = pa.list_(pa.int32())
@@ -120,6 +131,27 @@ def read_ranks(rank_file: str | None = None) -> dict[bytes, int]:
     return ranks
 
 
+class PreTokenizer:
+    """Splits texts by ``SPLIT_PATTERN``, with the letters and numbers of Unicode 16.
+
+    The ``regex`` module knows later ones too. Taking them out of its classes slows the pattern
+    down, so that form is kept for the texts in which it makes a difference.
+    """
+
+    def __init__(self):
+        ranges = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+        narrow = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{ranges}]]", SPLIT_PATTERN)
+        self._newer = f"[{ranges}]"
+        self._plain, self._narrow = regex.compile(SPLIT_PATTERN), regex.compile(narrow, regex.V1)
+
+    def split(self, texts: list[str]) -> Iterator[pa.Array]:
+        """The bytes of each text's pre-tokens."""
+        has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), self._newer)
+        for text, newer in zip(texts, has_newer.to_pylist()):
+            find = (self._narrow if newer else self._plain).findall
+            yield pa.concat_arrays([pa.array(find(piece), pa.binary()) for piece in pieces(text)])
+
+
 class _Codec:
     """The task side of a vocabulary.
 
@@ -131,15 +163,12 @@ class _Codec:
         ranks = read_ranks(rank_file)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-        self._split = regex.compile(SPLIT_PATTERN)
+        self._pre_tokenizer = PreTokenizer()
         self._shared = spark.sparkContext.broadcast((ranks, {}))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        split = [
-            pa.concat_arrays([pa.array(self._split.findall(p), pa.binary()) for p in pieces(text)])
-            for text in texts
-        ]
+        split = list(self._pre_tokenizer.split(texts))
         pre_tokens = pa.concat_arrays(split)
         lookup = self._lookup(pre_tokens.unique())
         ids = lookup["ids"].combine_chunks().take(pc.index_in(pre_tokens, lookup["pre_token"]))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
 import tiktoken
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.bpe import (
     SPLIT_PATTERN,
+    PreTokenizer,
     RankQueue,
     decode_ids,
     encode_texts,
@@ -51,12 +53,23 @@ def test_merges_follow_rank_then_position_even_if_a_merge_opens_a_lower_rank():
         assert merge_pairs(data, ranks, queue) == plain_merges(data, ranks)
 
 
+@pytest.mark.parametrize("kind, lead", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_letters_and_numbers_are_those_of_the_library(kind, lead):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    expected = bytes(sieve.encode_ordinary("".join(characters))).decode()
+    (split,) = PreTokenizer().split(["".join(f"{lead}{each}\n" for each in characters)])
+    pre_tokens = map(bytes.decode, split.to_pylist())
+    assert {token[1:] for token in pre_tokens if token[0] == lead} == {"", *expected}
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library_ids, monkeypatch):
     monkeypatch.setattr("fareflow.llm.bpe.MEMO_BYTES", 50_000)
     draw = random.Random(8)
     texts = ["".join(draw.choices(PARTS + SPACES, k=30)) for _ in range(2000)]
     texts += [None, "", "".join(draw.choices(PARTS + SPACES, k=150_000))]
-    texts += [prose("word", 4000).replace(" ", ""), "a" * 20_001]
+    texts += [prose("word", 4000).replace(" ", ""), "a" * 20_001, "\U000323b0's 1\U00011de0'd"]
     records = [(None, texts[0]), (0, texts[0]), *enumerate(texts)]
     found = encode_texts(documents(spark, records), decode=True)
     found = found.withColumn("again", decode_ids(spark, F.col("token_ids")))
