@@ -39,6 +39,7 @@ _NEWER_CHARACTERS = """
 
 MEMO_BYTES = 48 * 2**20
 
+_NO_RANK = 2**29
 _IDS = pa.list_(pa.int32())
 _MEMO = pa.schema({"pre_token": pa.binary(), "ids": _IDS})
 
@@ -47,13 +48,16 @@ class RankQueue:
     """Positions waiting to be merged, handed out by lowest rank and then from left to right.
 
     Bit ``r % 256`` of word ``r // 256`` is set while rank ``r`` has a bucket, and bit ``w`` of the
-    summary while word ``w`` is not zero. Two find-first-set steps give the next rank.
+    summary while word ``w`` is not zero. Two find-first-set steps give the next rank. Bits count
+    from the top, so that each step is one ``bit_length``.
     """
 
     def __init__(self, rank_limit: int):
         self._buckets: dict[int, list[int]] = {}
         self._words = [0] * ((rank_limit >> 8) + 1)
         self._summary = 0
+        self._word_bits = [1 << bit for bit in reversed(range(256))]
+        self._summary_bits = [1 << bit for bit in reversed(range(len(self._words)))]
 
     def push(self, rank: int, position: int) -> None:
         """Queue the pair that begins at ``position``."""
@@ -61,24 +65,24 @@ class RankQueue:
             heappush(self._buckets[rank], position)
         else:
             self._buckets[rank] = [position]
-            self._words[rank >> 8] |= 1 << (rank & 255)
-            self._summary |= 1 << (rank >> 8)
+            index = rank >> 8
+            self._words[index] |= self._word_bits[rank & 255]
+            self._summary |= self._summary_bits[index]
 
-    def drain(self):
+    def drain(self) -> Iterator[tuple[int, int]]:
         """Yield ``(rank, position)`` until the queue is empty; pushing meanwhile is allowed."""
-        buckets, words = self._buckets, self._words
-        while summary := self._summary:
-            index = (summary & -summary).bit_length() - 1
-            word = words[index]
-            lowest = word & -word
-            rank = (index << 8) + lowest.bit_length() - 1
+        buckets, words, word_count = self._buckets, self._words, len(self._words)
+        while self._summary:
+            index = word_count - self._summary.bit_length()
+            bit = 256 - words[index].bit_length()
+            rank = (index << 8) + bit
             bucket = buckets[rank]
             position = heappop(bucket)
             if not bucket:
                 del buckets[rank]
-                words[index] = word ^ lowest
-                if word == lowest:
-                    self._summary = summary & (summary - 1)
+                words[index] ^= self._word_bits[bit]
+                if not words[index]:
+                    self._summary ^= self._summary_bits[index]
             yield rank, position
 
 
@@ -86,14 +90,17 @@ def merge_pairs(data: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[
     """The token ids of one pre-token. ``queue`` must be empty, and is left so.
 
     The parts form a doubly linked list, each named by its first byte. ``pending`` holds the rank
-    of each part joined with the next; a queue entry that disagrees with it is stale.
+    of each part joined with the next, and its last entry stands for what lies beyond either end.
+    A queue entry that disagrees with it is stale. A pair cannot merge while a neighbour goes
+    before it, so it is queued only once none does.
     """
     size, rank_of, push = len(data), ranks.get, queue.push
     following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pending = [rank_of(data[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pending):
-        if rank is not None:
-            push(rank, start)
+    pending = [rank_of(data[start : start + 2], _NO_RANK) for start in range(size - 1)]
+    pending += _NO_RANK, _NO_RANK
+    for start in range(size - 1):
+        if pending[start - 1] > pending[start] <= pending[start + 1]:
+            push(pending[start], start)
 
     for rank, start in queue.drain():
         if pending[start] != rank:
@@ -101,15 +108,16 @@ def merge_pairs(data: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[
         absorbed = following[start]
         end = following[start] = following[absorbed]
         preceding[end] = start
-        pending[absorbed] = None
-        right = pending[start] = rank_of(data[start : following[end]]) if end < size else None
-        if right is not None:
-            push(right, start)
+        pending[absorbed] = _NO_RANK
+        pending[start] = rank_of(data[start : following[end]], _NO_RANK) if end < size else _NO_RANK
+        nearby = start, end
         if start:
             before = preceding[start]
-            left = pending[before] = rank_of(data[before:end])
-            if left is not None:
-                push(left, before)
+            pending[before] = rank_of(data[before:end], _NO_RANK)
+            nearby = preceding[before], before, start, end
+        for part in nearby:
+            if pending[preceding[part]] > pending[part] <= pending[following[part]]:
+                push(pending[part], part)
 
     ids, start = [], 0
     while start < size:
