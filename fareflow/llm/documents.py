@@ -97,7 +97,8 @@ def text_udf(
     It gets one list per argument column, with missing texts as empty ones and U+FFFD for invalid
     bytes. The lists hold only a chunk of an Arrow batch, so working memory follows the longest
     text and not the batch. Unless the session says otherwise, batches are made small too: each is
-    held several times over, outside the heap.
+    held several times over, outside the heap. Arrow's freed memory is handed back after each, or a
+    worker would hold on to its peak even while idle.
     """
     set_default(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
@@ -111,6 +112,7 @@ def text_udf(
             pa.array(function(*(texts(column[start:end]) for column in columns)), result)
             for start, end in chunk_bounds(sizes, chunk_bytes)
         ]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, from_arrow_type(result))
