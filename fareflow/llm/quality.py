@@ -25,6 +25,7 @@ ACCEPT_FROM = 0.5
 
 _SEEN_BEFORE = np.uint64(1)
 _MARKERS_PER_REPEAT = 8
+_VECTOR_BLOCKS = 64
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -157,10 +158,32 @@ def train_quality_model(
         sample = hash_sample(labelled, "key", max_examples)
         sample = sample.withColumn("fits", earlier_bytes < max_bytes).where("fits")
         chosen = texts.join(F.broadcast(sample), "key").dropDuplicates(["key"])
-        examples = chosen.select("draw", F.col("label").cast("int"), "text").toArrow()
-    examples, splitter = examples.sort_by("draw").to_pydict(), Words()
-    bags = [subword_bag(text, *splitter.hashes([text])) for text in examples["text"]]
-    return descend(bags, examples["label"], dimensions, epochs, learning_rate)
+        examples = chosen.select("draw", F.col("label").cast("int"), F.col("text").cast("binary"))
+        return _fit_in_task(examples, dimensions, epochs, learning_rate)
+
+
+def _fit_in_task(
+    examples: DataFrame, dimensions: int, epochs: int, learning_rate: float
+) -> QualityModel:
+    """Descend over the bounded sample on an executor, so that only the weights are collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, bags, labels = Words(), [], []
+        for batch in batches:
+            texts = (data.as_py().decode(errors="replace") for data in batch["text"])
+            bags += [subword_bag(text, *splitter.hashes([text])) for text in texts]
+            labels += batch["label"].to_pylist()
+        model = descend(bags, labels, dimensions, epochs, learning_rate)
+        for block in model.bias, model.output, *np.array_split(model.vectors, _VECTOR_BLOCKS):
+            yield pa.record_batch({"weights": [block.tobytes()]})
+
+    fitted = examples.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, "weights binary")
+    blocks = [np.frombuffer(row.weights, np.float32) for row in fitted.collect()]
+    if not blocks:
+        return descend([], [], dimensions, epochs, learning_rate)
+    bias, output, *vectors = blocks
+    vectors = np.concatenate(vectors).reshape(-1, dimensions)
+    return QualityModel(vectors, output.reshape(dimensions, -1), bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
