@@ -20,8 +20,11 @@ TRAINING_ENDS = date(2026, 3, 23)
 CELLS_PER_DEGREE = 500
 # The chance that a stray position touches a cell off the vehicle's route.
 STRAY_CHANCE = 0.01
+# About how many matches of a touched cell with a route one task adds up; this bounds its memory.
+MATCHES_PER_TASK = 1_000_000
 
 _CELL = ["cell_y", "cell_x"]
+_DAY = [*VEHICLE_DAY, "assigned_route"]
 
 
 def touched_cells(bus_taps: DataFrame) -> DataFrame:
@@ -44,6 +47,39 @@ def fit_route_cells(labelled_cells: DataFrame) -> DataFrame:
     )
 
 
+def _count_batches(cells: DataFrame, model: DataFrame) -> int:
+    """How many tasks the matches need, counted without making them; at least one per core."""
+    routes_per_touch = cells.join(model.groupBy(*_CELL).count(), _CELL, "left")
+    matches = routes_per_touch.agg(F.sum(F.coalesce("count", F.lit(1)))).first()[0] or 0
+    return max(matches // MATCHES_PER_TASK + 1, cells.sparkSession.sparkContext.defaultParallelism)
+
+
+def _best_routes(cells: DataFrame, model: DataFrame) -> DataFrame:
+    """Per vehicle-day: the ``route_code`` that best explains its cells; null if none was seen.
+
+    Stray positions and wrong assignments bring ever more routes into a busy cell, so matches far
+    outnumber touches. They are never shuffled: a task gets a batch of whole vehicle-days and, once
+    per cell, the routes seen there, and makes and adds up its matches by itself.
+    """
+    batches = _count_batches(cells, model)
+    batch = F.pmod(F.hash(*VEHICLE_DAY), batches).alias("batch")
+    touches = cells.groupBy(*_CELL, batch).agg(F.collect_list(F.struct(*_DAY)).alias("touches"))
+    route = F.struct("route_code", "days", "evidence")
+    routes = model.groupBy(*_CELL).agg(F.collect_list(route).alias("routes"))
+    # Grouping by the batch as well tells Spark that each group is in one task already.
+    return (
+        touches.join(routes, _CELL, "left")
+        .repartitionById(batches, "batch")
+        .select("batch", F.inline("touches"), "routes")
+        .select("batch", *_DAY, F.inline_outer("routes"))
+        .groupBy(*_DAY, "batch", "route_code")
+        .agg((F.sum("evidence") + F.log(F.max("days"))).alias("score"))
+        .groupBy(*_DAY, "batch")
+        .agg(F.max(F.struct("score", "route_code")).alias("best"))
+        .select(*_DAY, "best.route_code")
+    )
+
+
 def classify_vehicle_days(
     bus_taps: DataFrame, assignments: DataFrame, training_ends: date
 ) -> DataFrame:
@@ -56,16 +92,8 @@ def classify_vehicle_days(
     training = cells.where(F.col("route_code").isNotNull() & (F.col("tanggal") < training_ends))
     model = materialize(fit_route_cells(training))
     most_common = model.agg(F.max(F.struct("days", "route_code"))["route_code"]).scalar()
-    day = [*VEHICLE_DAY, "assigned_route"]
-    return (
-        cells.withColumnRenamed("route_code", "assigned_route")
-        .join(model, _CELL, "left")
-        .groupBy(*day, "route_code")
-        .agg((F.sum("evidence") + F.log(F.max("days"))).alias("score"))
-        .groupBy(*day)
-        .agg(F.max(F.struct("score", "route_code")).alias("best"))
-        .select(*day, F.coalesce("best.route_code", most_common).alias("predicted_route"))
-    )
+    best = _best_routes(cells.withColumnRenamed("route_code", "assigned_route"), model)
+    return best.select(*_DAY, F.coalesce("route_code", most_common).alias("predicted_route"))
 
 
 @uses_assignments

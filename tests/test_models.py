@@ -123,6 +123,21 @@ def test_route_recognition_ignores_later_assignments(spark, small_dir):
     assert set(rows(untrained, "predicted_route")) == {(None,)}
 
 
+def test_unseen_cells_count_for_nothing_and_alone_give_the_most_common_route(spark):
+    stops = {"AB 1": [1], "AB 2": [1], "AB 3": [2], "AB 4": [2, 8, 9], "AB 5": [8, 9]}
+    visits = [(vehicle, stop) for vehicle in stops for stop in stops[vehicle]]
+    taps = [
+        tap(line_no, vehicle=vehicle, lat=1.0, lon=stop / 100)
+        for line_no, (vehicle, stop) in enumerate(visits)
+    ]
+    assigned = [("3/2/2026", "AB1", "A"), ("3/2/2026", "AB2", "A"), ("3/2/2026", "AB3", "B")]
+    assignments = dated_assignments(frame(spark, LOOKUPS[ASSIGNMENTS], assigned))
+    ends = DAY + timedelta(1)
+    found = vehicle_routes.classify_vehicle_days(accepted(spark, taps), assignments, ends)
+    assert list(as_pandas(found).predicted_route) == ["A", "A", "B", "B", "A"]
+    assert rows(vehicle_routes.classify_vehicle_days(accepted(spark), assignments, ends)) == []
+
+
 def test_predicted_durations_beat_the_median(spark, any_dir):
     result = durations.predict_trip_duration(spark, any_dir)
     assert rows(result.drop("predicted_seconds")) == sql_rows("held_out_trips", any_dir)

@@ -3,12 +3,15 @@
 import contextlib
 import io
 import re
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareflow.catalog import all_queries
 from fareflow.jobs.incremental import TapStore
+from fareflow.models import vehicle_routes
 from fareflow.operators.dedup import keep_first
 from fareflow.operators.sequences import with_neighbours
 from fareflow.plans.deliveries import classify_lines, triage
@@ -16,6 +19,8 @@ from fareflow.plans.histories import card_history
 from fareflow.plans.reports import report_by_card_type, report_by_route
 from fareflow.schemas import BUS, BUS_LINES
 from fareflow.sources.tables import read_table
+from tests.builders import DAY, accepted, at, frame, tap
+from tests.compare import rows
 
 SHUFFLES = {
     "clean_bus_taps": 1,
@@ -94,3 +99,27 @@ def test_a_busy_card_with_a_frozen_clock_is_spread_and_stays_in_order(spark, man
     tasks = history.groupBy(F.spark_partition_id()).agg(linked, F.count("previous")).collect()
     assert sum(row[1] for row in tasks) == sum(row[2] for row in tasks) == 300_000 - 1
     assert max(row.linked for row in tasks) < 300_000 / 8 * 2
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_routes_that_share_a_cell_are_scored_in_bounded_tasks(
+    spark, request, monkeypatch, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("many_partitions")
+    monkeypatch.setattr(vehicle_routes, "MATCHES_PER_TASK", 4000)
+    # A made-up network: each bus has its own route, from one common terminal to its own stop.
+    buses, days = range(100, 300), [DAY, DAY + timedelta(1)]
+    visits = [(bus, day, stop) for bus in buses for day in days for stop in (0, bus)]
+    taps = [
+        tap(line_no, vehicle=f"AB {bus}", time=at("08:00", day), lat=1.0, lon=stop / 100)
+        for line_no, (bus, day, stop) in enumerate(visits)
+    ]
+    assigned = [(DAY, f"AB-{bus}", f"R{bus}") for bus in buses]
+    assignments = frame(spark, "tanggal date, vehicle_id string, rute_realisasi string", assigned)
+    found = vehicle_routes.classify_vehicle_days(accepted(spark, taps), assignments, days[1])
+    expected = [(day, f"AB-{bus}", f"R{bus}") for day in days for bus in buses]
+    assert rows(found, "tanggal", "vehicle_id", "predicted_route") == expected
+    days_per_task = Counter(rows(found.withColumn("task", F.spark_partition_id()), "task"))
+    assert max(days_per_task.values()) * (len(buses) + 1) < 4000 * 2
+    assert not re.search(r"Exchange .*route_code", explained(found))
