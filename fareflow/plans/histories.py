stream_pair_trips: join only earlier taps, and only once per batch

Symptom: Pairing read every new tap back from disk twice and ran the same join with the stored taps twice per batch.
Evidence: On 1.0 million taps the stream read 6,797,467 rows in 17 Parquet scans, with 44 exchanges and 6 joins; 3 of the joins only fed the sample for busy cards.
Fix: New taps go from the batch straight to pairing, the join fetches only earlier batches' taps for the days that border on them, and busy cards are sampled from the join's inputs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1448 -> 982 s, shuffle 4.20 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.85 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 5320 -> 3918 s, shuffle 25.66 -> 16.33 GB, spill 0.00 -> 0.00 GB, read 28.84 -> 27.20 GB, longest task 58 -> 54 s, peak JVM execution memory of a task 973 -> 773 MB; with hot keys, at 1 GB of input CPU 1372 -> 1101 s, shuffle 4.21 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.85 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import time_slot
+from fareflow.operators.combine import union_all
 from fareflow.operators.sequences import SLICE, hot_values, with_neighbours
 from fareflow.plans.taps import CARD, TAP_ORDER, TIME, accepted_taps, read_stacked, rider_taps
 from fareflow.schemas import Feed
@@ -29,10 +30,15 @@ def read_card_taps(spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFram
     return _marked(accepted_taps(stacked), stacked)
 
 
+def with_busy_cards(taps: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Mark busy cards by a sample of the ``sources`` of ``taps``, without computing ``taps``."""
+    return _marked(taps, union_all(rows.select(CARD) for rows in sources))
+
+
 def card_history(taps: DataFrame, *within: str, **wanted) -> DataFrame:
     """``with_neighbours`` for the taps with a card and a time, by card and ``within`` columns.
 
-    Taps that do not come from ``read_card_taps`` are first sampled for busy cards.
+    Taps from neither ``read_card_taps`` nor ``with_busy_cards`` are first sampled for busy cards.
     """
     marked = rider_taps(taps if _BUSY in taps.columns else _marked(taps, taps))
     keys = [CARD, *within]

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.clock import time_slot
+from fareflow.plans.histories import with_busy_cards
 from fareflow.plans.taps import CARD, TIME, rider_taps
 from fareflow.plans.trips import LONGEST_RIDE, starts_trip, trip_columns, with_next_tap
 from fareflow.schemas import DATE, FLAG, HALTE, LONG, TEXT, TIMESTAMP, combine, layout
 from fareflow.sources.batches import UpsertTable
 from fareflow.sources.dated import dates_of
 from fareflow.sources.files import exists
+from fareflow.sources.tables import no_rows
 from fareflow.streaming.taps import TapStream
 
 _TAPS = layout(
@@ -23,6 +25,7 @@ _TAPS = layout(
     gate_in_boo=FLAG,
     place=TEXT,
 )
+_STORED_TAPS = combine(_TAPS, layout(batch=LONG))
 _TRIPS = layout(
     entry_line_no=LONG,
     exit_line_no=LONG,
@@ -54,9 +57,10 @@ class ShelterTrips(TapStream):
         new = rider_taps(taps).withColumn("batch", F.lit(batch))
         if not (dates := dates_of(new)):
             return
+        stored_days = {day for day in _and_adjacent(dates) if exists(self.spark, self._folder(day))}
         writer = new.hint("rebalance", "tanggal").write.partitionBy("tanggal", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._history)
-        paired = with_next_tap(self._around(new, dates).where(F.col("batch") <= batch), "batch")
+        paired = with_next_tap(self._around(new, stored_days, batch), "batch")
         is_new, next_is_new = F.col("batch") == batch, F.col("following.batch") == batch
         next_is_near = F.col("following")[TIME] - F.col(TIME) <= LONGEST_RIDE
         affected = F.when(is_new, starts_trip()).otherwise(next_is_new & next_is_near)
@@ -67,13 +71,25 @@ class ShelterTrips(TapStream):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _around(self, new: DataFrame, dates: set[date]) -> DataFrame:
-        """The new taps as stored and, at least, all others of their cards within three hours."""
-        days = {day + timedelta(offset) for day in dates for offset in (-1, 0, 1)}
-        folders = [f"{self._history}/tanggal={day}" for day in sorted(days)]
-        reader = self.spark.read.schema(combine(_TAPS, layout(batch=LONG)))
-        reader = reader.option("basePath", self._history)
-        stored = reader.parquet(*[folder for folder in folders if exists(self.spark, folder)])
+    def _around(self, new: DataFrame, stored_days: set[date], batch: int) -> DataFrame:
+        """The new taps and, at least, all stored ones of their cards within three hours."""
+        earlier = self._stored(stored_days).where(F.col("batch") < batch)
+        bordering = new.where(F.col("tanggal").isin(sorted(_and_adjacent(stored_days))))
         slot = time_slot(F.col(TIME), LONGEST_RIDE)
-        nearby = new.select(CARD, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        return stored.withColumn("slot", slot).join(nearby.distinct(), [CARD, "slot"], "semi")
+        nearby = bordering.select(CARD, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        near = earlier.withColumn("slot", slot).join(nearby.distinct(), [CARD, "slot"], "semi")
+        # A union runs in its first part's session, and the stream's has no adaptive execution.
+        return with_busy_cards(near.drop("slot").unionByName(new), earlier, new)
+
+    def _stored(self, days: set[date]) -> DataFrame:
+        if not days:
+            return no_rows(self.spark, _STORED_TAPS)
+        reader = self.spark.read.schema(_STORED_TAPS).option("basePath", self._history)
+        return reader.parquet(*map(self._folder, sorted(days)))
+
+    def _folder(self, day: date) -> str:
+        return f"{self._history}/tanggal={day}"
+
+
+def _and_adjacent(days: set[date]) -> set[date]:
+    return {day + timedelta(offset) for day in days for offset in (-1, 0, 1)}

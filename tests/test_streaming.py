@@ -8,9 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fareflow.cli import main
+from fareflow.operators.sequences import HOT_ROWS, hot_values
+from fareflow.plans import histories
 from fareflow.plans.lookups import read_assignments
 from fareflow.plans.taps import read_taps
 from fareflow.schemas import BUS, FEEDS, HALTE, ROUTES
+from fareflow.sources.batches import UpsertTable
 from fareflow.sources.tables import read_table
 from fareflow.streaming.ingest import IngestStream
 from fareflow.streaming.taps import CleanTaps, TapStream
@@ -62,6 +65,20 @@ def arrive(tmp_path):
     return deliver
 
 
+@pytest.fixture
+def samples(monkeypatch):
+    """Lists the plan of each sample for busy cards, with the cards that it found."""
+    taken = []
+
+    def sample(taps, column):
+        busy = hot_values(taps, column)
+        taken.append((taps._jdf.queryExecution().optimizedPlan().toString(), busy))
+        return busy
+
+    monkeypatch.setattr(histories, "hot_values", sample)
+    return taken
+
+
 def test_clean_taps_equal_the_batch(spark, awkward_dir, tmp_path):
     place = F.expr("if(feed = 'bus', vehicle_id, nvl(shelter_name_var, 'UNKNOWN'))")
     columns = "feed line_no uuid waktu_transaksi tanggal place"
@@ -105,6 +122,52 @@ def test_late_taps_add_correct_and_withdraw_trips(spark, tmp_path, arrive):
     assert pairs(tap(5, time=at("07:00"))) == [(5, 4)]
 
 
+def test_pairing_joins_once_and_does_not_read_its_batch_back(
+    spark, tmp_path, arrive, samples, monkeypatch
+):
+    stream, upsert = ShelterTrips(spark, str(tmp_path / "out")), UpsertTable.upsert
+    arrive(stream, [tap(1)])
+
+    def upsert_without_own_taps(table, changes, batch, withdraw):
+        [own] = (tmp_path / "out" / "taps").glob(f"*/batch={batch}/*.parquet")
+        own.write_text("deliberately corrupted for the test")
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert plan.startswith("AdaptiveSparkPlan") and plan.count("LeftSemi") == 1
+        upsert(table, changes, batch, withdraw)
+
+    monkeypatch.setattr(UpsertTable, "upsert", upsert_without_own_taps)
+    trips = arrive(stream, [tap(2, time=at("09:00"), entry=False)])
+    assert rows(trips, "entry_line_no", "exit_line_no") == [(1, 2)]
+    assert ["Join" in plan for plan, _ in samples] == [False, False]
+
+
+def test_a_card_stays_busy_through_its_stored_taps(spark, tmp_path, arrive, samples):
+    stream, last = ShelterTrips(spark, str(tmp_path / "out")), 2 * HOT_ROWS
+    arrive(stream, [tap(n) for n in range(last + 1)])
+    trips = arrive(stream, [tap(last + 1, entry=False)])
+    assert rows(trips, "entry_line_no", "exit_line_no") == [(last, last + 1)]
+    assert [busy for _, busy in samples] == [["0001"], ["0001"]]
+
+
+def test_trips_cross_midnight_and_pass_over_odd_taps(spark, tmp_path, arrive):
+    stream = ShelterTrips(spark, str(tmp_path / "out"))
+
+    def trips(*taps):
+        return rows(arrive(stream, taps), "entry_line_no", "exit_line_no", "origin")
+
+    early, late = tap(1, time=at("00:30"), entry=False), tap(2, time=at("23:30"), shelter=None)
+    assert trips(early, late, tap(3, time=at("23:40"), card=None), tap(4, time=None)) == []
+    assert trips() == []
+    before, after = at("23:00", DAY - timedelta(1)), at("01:00", DAY + timedelta(1))
+    assert trips(
+        tap(5, time=after, entry=False, uuid="tap-1"),
+        tap(6, time=after, entry=False, card=None),
+        tap(7, time=after, entry=False, uuid=None),
+        tap(8, time=before),
+        tap(9, time=before, uuid=None),
+    ) == [(2, 7, None), (8, 1, "Quay")]
+
+
 def test_a_late_tap_corrects_its_three_crowding_windows(spark, tmp_path, arrive):
     stream = ShelterCrowding(spark, str(tmp_path / "out"))
     arrive(stream, [tap(1, time=at("08:00"), shelter=None), tap(2, time=None)])
