@@ -103,40 +103,49 @@ class Warehouse:
                 new = scratch.materialize(not_yet_stored(new, self.ids.read(), _ID, scratch))
                 if new.isEmpty():
                     return 0
-            facts = taps = new.where("successful")
-            side_by_side(self.spark, lambda dimension: self._extend(dimension, taps), DIMENSIONS)
+            facts = new.where("successful")
+            values = scratch.materialize(_dimension_values(facts))
+            side_by_side(self.spark, lambda dimension: self._extend(dimension, values), DIMENSIONS)
             for dimension in DIMENSIONS:
                 members = self.members(dimension).read().drop("batch")
                 key = F.when(F.isnull(dimension.value), MISSING_KEY).otherwise(F.col(dimension.key))
                 facts = facts.join(members, dimension.columns, "left")
                 facts = facts.withColumn(dimension.key, key)
             self.facts.rewrite(facts, load_no)
-            stored = self.facts.read([load_no])
-            self.check_keys(stored)
+            added = self.check_keys(self.facts.read([load_no]))
             self.ids.append(new, load_no)
-        return stored.count()
-
-    def check_keys(self, facts: DataFrame) -> None:
-        """Raise unless every key of the facts has exactly one row in its dimension."""
-
-        def faulty(dimension: Dimension) -> DataFrame:
-            rows = self.members(dimension).read().groupBy(dimension.key).count()
-            used = facts.select(dimension.key).distinct()
-            return used.join(rows.where("count = 1"), dimension.key, "anti").toDF("key")
-
-        faults = union_labelled("dimension", {each.name: faulty(each) for each in DIMENSIONS})
-        if fault := faults.first():
-            raise ValueError(f"The {fault.dimension} key {fault.key} has not exactly one row")
-
-    def _extend(self, dimension: Dimension, taps: DataFrame) -> None:
+        return added
+
+    def check_keys(self, facts: DataFrame) -> int:
+        """Count the facts, and raise unless each of their keys has exactly one dimension row."""
+        keys = facts.select(*[F.col(each.key).alias(each.name) for each in DIMENSIONS])
+        listed = {d.name: self.members(d).read().select(d.key).toDF("key") for d in DIMENSIONS}
+        sources = {
+            "facts": keys.unpivot([], keys.columns, "dimension", "key"),
+            "members": union_labelled("dimension", listed),
+        }
+        counts = [F.count_if(F.col("source") == name).alias(name) for name in sources]
+        by_key = union_labelled("source", sources).groupBy("dimension", "key").agg(*counts)
+        totals = (
+            by_key.where("facts > 0")
+            .groupBy("dimension", (F.col("members") != 1).alias("is_faulty"))
+            .agg(F.sum("facts").alias("facts"), F.min("key").alias("key"))
+            .collect()
+        )
+        for total in totals:
+            if total.is_faulty:
+                raise ValueError(f"The {total.dimension} key {total.key} has not exactly one row")
+        # Without a fault, each dimension's total covers all facts.
+        return totals[0].facts if totals else 0
+
+    def _extend(self, dimension: Dimension, values: DataFrame) -> None:
         """Give new values keys above all earlier ones. Each task numbers its own, so with gaps."""
         table = self.members(dimension)
         missing = [F.lit(None).alias(name) for name in dimension.columns]
         table.append(self.spark.range(1).toDF(dimension.key).select("*", *missing), 0)
         known = table.read()
         key = F.monotonically_increasing_id() + (known.agg(F.max(dimension.key)).first()[0] + 1)
-        values = taps.select(*dimension.columns).dropna().distinct()
-        unseen = values.join(known, dimension.columns, "anti")
+        unseen = values.select(*dimension.columns).dropna().join(known, dimension.columns, "anti")
         table.append(unseen.withColumn(dimension.key, key), table.next_batch())
 
 
@@ -147,6 +156,17 @@ def _cleaned_copies(stacked: DataFrame) -> DataFrame:
     return copies.select("uuid", "successful", *_MEASURED, *[each.value for each in DIMENSIONS])
 
 
+def _dimension_values(taps: DataFrame) -> DataFrame:
+    """Each value of each dimension once, in a row where the other dimensions' columns are null."""
+    columns = [name for dimension in DIMENSIONS for name in dimension.columns]
+    cells = [
+        F.col(name) if name in dimension.columns else F.lit(None)
+        for dimension in DIMENSIONS
+        for name in columns
+    ]
+    return taps.select(F.stack(F.lit(len(DIMENSIONS)), *cells).alias(*columns)).distinct()
+
+
 def load_delivery(
     warehouse: Warehouse, deliveries: Mapping[Feed, Delivery], quarantine_dir: str | None = None
 ) -> Figures:

@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareflow.cli import main
@@ -117,6 +118,69 @@ def test_an_interrupted_load_is_invisible_and_a_replay_adds_nothing(spark, tmp_p
         warehouse.check_keys(warehouse.facts.read().withColumn("place_key", F.lit(-1)))
 
 
+def load(warehouse: Warehouse, bus: list = (), halte: list = ()) -> int:
+    """Load some staged rows, and return the number of facts added."""
+    staged = {BUS: bus, HALTE: halte}
+    feeds = {feed: frame(warehouse.spark, feed.table_schema, taps) for feed, taps in staged.items()}
+    return warehouse.load(stack_feeds(feeds))
+
+
+def test_a_load_does_not_scan_its_taps_or_facts_for_each_dimension(spark, tmp_path, monkeypatch):
+    scans = []
+
+    def list_scans(kind: type, name: str) -> None:
+        action = getattr(kind, name)
+
+        def run(subject, *arguments):
+            query = subject._df if kind is DataFrameWriter else subject
+            plan = query._jdf.queryExecution().optimizedPlan().toString()
+            scans.extend(line for line in plan.splitlines() if line.endswith("] parquet"))
+            return action(subject, *arguments)
+
+        monkeypatch.setattr(kind, name, run)
+
+    list_scans(DataFrameWriter, "parquet")
+    for name in ("collect", "count"):
+        list_scans(type(spark.range(0)), name)
+    assert load(Warehouse(spark, str(tmp_path)), [tap(1), tap(2)], [tap(1)]) == 3
+    # The cleaned taps are read for the dimensions, for the facts and for the list of ids.
+    assert sum("successful" in scan for scan in scans) == 3
+    assert sum("fare_int" in scan and "card_key" in scan for scan in scans) == 1
+
+
+@pytest.mark.usefixtures("leaves_no_scratch", "many_partitions")
+def test_loads_keep_missing_empty_and_shared_values_apart(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    alike = tap(1, card="X", card_type="X", vehicle="X", shelter="X")
+    missing = tap(2, uuid=None, card=None, card_type=None, vehicle=None, shelter=None, time=None)
+    blank = tap(4, card="", card_type="", shelter="")
+    assert load(warehouse) == 0
+    assert load(warehouse, [alike, alike, missing, tap(3, uuid=None)], [alike]) == 3
+    assert load(warehouse, [tap(5, card="failed", status="F")]) == 0
+    assert load(warehouse, [tap(5)], [alike, missing, blank]) == 2
+    assert rows(warehouse.read(), "feed", "line_no", *[each.value for each in DIMENSIONS]) == [
+        ("bus", 1, "X", "X", "X"),
+        ("bus", 2, None, "UNKNOWN", None),
+        ("halte", 1, "X", "X", "X"),
+        ("halte", 2, None, "UNKNOWN", "UNKNOWN"),
+        ("halte", 4, "", "", ""),
+    ]
+    assert [warehouse.members(each).read().count() for each in DIMENSIONS] == [3, 4, 5]
+
+
+def test_a_null_key_or_one_listed_twice_fails_the_check(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load(warehouse, [tap(1)])
+    facts, cards = warehouse.facts.read(), warehouse.members(DIMENSIONS[0])
+    with pytest.raises(ValueError, match="card_type key None"):
+        warehouse.check_keys(facts.withColumn("card_type_key", F.lit(None).cast("long")))
+    cards.append(cards.read([0]), cards.next_batch())
+    warehouse.check_keys(facts)
+    cards.append(cards.read([1]), cards.next_batch())
+    with pytest.raises(ValueError, match="card key"):
+        warehouse.check_keys(facts)
+
+
 @pytest.mark.usefixtures("leaves_no_scratch")
 def test_fares_are_shared_to_the_last_unit_and_must_balance(spark, tmp_path):
     after_midnight = at("00:10", DAY + timedelta(1))
