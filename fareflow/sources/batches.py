@@ -39,6 +39,10 @@ class AppendTable:
         """The number after the last finished batch."""
         return max(self.batches(), default=-1) + 1
 
+    def is_finished(self, batch: int) -> bool:
+        """Whether a batch has been stored whole."""
+        return files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones, with their ``batch``."""
         batches = self.batches() if batches is None else batches
@@ -50,7 +54,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as a batch, unless that batch is finished already."""
-        if not files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+        if not self.is_finished(batch):
             self.rewrite(rows, batch)
 
     def rewrite(self, rows: DataFrame, batch: int) -> None:

@@ -22,12 +22,18 @@ def start_batches(
     checkpoint_dir: str,
     interval: timedelta | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Call ``handle(prepare(rows), batch)`` every ``interval``; without one, catch up and stop.
 
     After a failure Spark repeats a batch under the same number, so ``handle`` must be idempotent.
+    Batches are cached and empty ones skipped, unless ``handle`` makes a ``single_pass``. It must
+    then read every batch to its end, a repeated one too, since that commits the stream's state.
     """
 
+    def handle_uncached(rows: DataFrame, batch: int) -> None:
+        handle(prepare(rows), batch)
+
     def handle_cached(rows: DataFrame, batch: int) -> None:
         rows = prepare(rows).persist()
         try:
@@ -37,7 +43,8 @@ def start_batches(
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_cached)
+    handler = handle_uncached if single_pass else handle_cached
+    writer = stream.writeStream.outputMode("update").foreachBatch(handler)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -32,12 +32,12 @@ def arriving_taps(
 
 
 def with_copy_counts(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stream of each batch's rows, and of how often each of their ids has ever been seen.
+    """A stream of each batch's rows, and of how often their ids have been seen, if more than once.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch and send all copies of an id to
     one task. A running count is combined before the shuffle, and its state is one number per id.
     """
-    ever = stacked.groupBy(*_ID).agg(F.count("*").alias("seen"))
+    ever = stacked.groupBy(*_ID).agg(F.count("*").alias("seen")).where(F.col("seen") > 1)
     tap = F.when(is_successful(), F.struct(*columns)).alias("tap")
     return union_all([describe(stacked).select(*_ID, "line_no", tap), ever])
 
@@ -45,9 +45,9 @@ def with_copy_counts(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
 def newly_accepted(batch: DataFrame) -> DataFrame:
     """From a batch of ``with_copy_counts``: the successful first copies of ids that are new.
 
-    An id is new if all the copies ever seen are in this batch.
+    An id is new if all the copies ever seen are in this batch. Without a count, it has only one.
     """
-    is_new = (F.count("line_no") == F.max("seen")).alias("is_new")
+    is_new = (F.count("line_no") == F.coalesce(F.max("seen"), F.lit(1))).alias("is_new")
     ids = batch.groupBy(*_ID).agg(is_new, F.min_by("tap", "line_no").alias("tap"))
     return ids.where(F.col("is_new") & F.col("tap").isNotNull()).select("tap.*")
 
@@ -58,11 +58,12 @@ class TapStream(ABC):
     A subclass names the ``feeds`` it reads and the described ``columns`` it needs, and is handed
     each accepted tap exactly once. The first copy of an id is the one in the earliest batch, and
     there the one with the lowest ``line_no``. Ids are never forgotten, so they are kept in RocksDB
-    unless the session names another state store.
+    unless the session names another state store. For ``single_pass``, see ``start_batches``.
     """
 
     feeds: Sequence[Feed] = FEEDS
     columns: Sequence[str]
+    single_pass: bool = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -83,7 +84,9 @@ class TapStream(ABC):
         counted = with_copy_counts(arriving, self.columns)
         checkpoint_dir = f"{self.root}/_checkpoint"
         with state_settings(self.spark, state_partitions):
-            return start_batches(counted, self.absorb, checkpoint_dir, interval, newly_accepted)
+            return start_batches(
+                counted, self.absorb, checkpoint_dir, interval, newly_accepted, self.single_pass
+            )
 
     @abstractmethod
     def absorb(self, taps: DataFrame, batch: int) -> None:
@@ -98,6 +101,7 @@ class CleanTaps(TapStream):
     """One table of the clean taps of both feeds."""
 
     columns = (*_ID, "line_no", TIME, "tanggal", "place", CARD, "card_type", "fare", "gate_in_boo")
+    single_pass = True
     schema = layout(
         feed=TEXT,
         line_no=LONG,
@@ -116,6 +120,10 @@ class CleanTaps(TapStream):
         self.table = AppendTable(spark, f"{root}/taps", self.schema)
 
     def absorb(self, taps: DataFrame, batch: int) -> None:
+        if self.table.is_finished(batch):
+            # Nothing is left to write, but only reading the batch commits the stream's state.
+            taps.count()
+            return
         place = F.coalesce("place", F.when(is_feed(HALTE), UNKNOWN))
         names = {"card_type": "card_type_var", "fare": "fare_int"}
         self.table.append(taps.withColumn("place", place).withColumnsRenamed(names), batch)

@@ -16,7 +16,8 @@ from fareflow.schemas import BUS, FEEDS, HALTE, ROUTES
 from fareflow.sources.batches import UpsertTable
 from fareflow.sources.tables import read_table
 from fareflow.streaming.ingest import IngestStream
-from fareflow.streaming.taps import CleanTaps, TapStream
+from fareflow.streaming.runner import start_batches
+from fareflow.streaming.taps import CleanTaps, TapStream, arriving_taps, with_copy_counts
 from fareflow.streaming.totals import CardAndFareReports, CardBalances, RouteReport, ShelterCrowding
 from fareflow.streaming.trips import ShelterTrips
 from tests.builders import DAY, at, tap, write_csv_file, write_parquet
@@ -196,6 +197,44 @@ def test_a_failed_copy_in_an_earlier_batch_hides_a_success(spark, tmp_path, arri
     assert rows(stored, "feed", "line_no") == [("bus", 3), ("bus", 4)]
 
 
+def test_only_repeated_ids_get_a_row_for_their_count(spark, tmp_path):
+    counts = []
+
+    def note_counts(batch, _):
+        counts.append(rows(batch.select("uuid", "seen").dropna()))
+
+    for wave, taps in enumerate([[tap(1), tap(2), tap(2)], [tap(1), tap(3)]]):
+        write_parquet(tmp_path / HALTE.table / f"{wave}.parquet", HALTE.table_schema, taps)
+        counted = with_copy_counts(arriving_taps(spark, str(tmp_path), [HALTE]), ["fare"])
+        start_batches(counted, note_counts, str(tmp_path / "checkpoint")).awaitTermination()
+    assert counts == [[("tap-2", 2)], [("tap-1", 2)]]
+
+
+def test_clean_taps_are_written_without_caching_the_batch(spark, tmp_path, arrive):
+    stream, cached = CleanTaps(spark, str(tmp_path / "out")), []
+    absorb = stream.absorb
+
+    def note_and_absorb(taps, batch):
+        cached.append(taps.is_cached)
+        absorb(taps, batch)
+
+    stream.absorb = note_and_absorb
+    assert rows(arrive(stream, [tap(1)]), "line_no") == [(1,)]
+    assert cached == [False]
+
+
+def test_ids_are_remembered_from_a_repeated_batch_and_an_empty_one(spark, tmp_path, arrive):
+    stream, landing = CleanTaps(spark, str(tmp_path / "out")), tmp_path / "landing"
+    assert rows(arrive(stream)) == []
+    first = [tap(2, uuid=None), tap(1, uuid=None), tap(3), tap(3), tap(4, uuid="", time=None)]
+    write_parquet(landing / HALTE.table / "1.parquet", HALTE.table_schema, first)
+    crash_once_after_writing(stream, landing)
+    resent = [tap(5, uuid=None), tap(6, uuid="tap-3"), tap(7, uuid=""), tap(8, status=None)]
+    assert rows(arrive(stream, resent), "line_no") == [(1,), (3,), (4,)]
+    later = [tap(9, uuid="tap-8"), tap(10), tap(None)]
+    assert rows(arrive(stream, later), "line_no") == [(1,), (3,), (4,), (10,)]
+
+
 def test_a_running_stream_stores_each_file_as_its_own_batch(spark, tmp_path):
     for n in range(3):
         write_parquet(tmp_path / HALTE.table / f"{n}.parquet", HALTE.table_schema, [tap(n), tap(9)])
